@@ -1,0 +1,36 @@
+"""SHA-256 of whole files."""
+
+from __future__ import annotations
+
+import hashlib
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+_CHUNK_BYTES = 8 << 20
+
+
+def file_checksums(files: DataFrame, folder: str, tasks: int) -> DataFrame:
+    """`file_name` and `sha256` for each of `files` in `folder`, spread over `tasks` tasks.
+
+    The digest is sequential by definition, so a file cannot be split. Each is streamed in constant
+    memory, whereas Spark's `binaryFile` source would hold it whole and stops at 2 GiB. The nightly
+    load doesn't wait for this: it recognises files by a fingerprint that is computed in parallel.
+    """
+    location = folder.removeprefix("file:")
+
+    def digest_files(batches):
+        from pyarrow import fs
+
+        store, base = (fs.LocalFileSystem(), location) if location.startswith("/") else fs.FileSystem.from_uri(location)
+        for batch in batches:
+            for name in batch["file_name"].to_pylist():
+                digest = hashlib.sha256()
+                with store.open_input_stream(f"{base}/{name}", compression=None) as stream:
+                    while chunk := stream.read(_CHUNK_BYTES):
+                        digest.update(chunk)
+                yield pa.record_batch({"file_name": [name], "sha256": [digest.hexdigest()]})
+
+    slots = files.sparkSession.sparkContext.defaultParallelism
+    spread = files.select("file_name").repartition(max(1, min(tasks, slots)))
+    return spread.mapInArrow(digest_files, "file_name string, sha256 string")
