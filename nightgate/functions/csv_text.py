@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 _ENDS_INSIDE_QUOTES = rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z'
 _FIELD_AND_COMMA = rf'((?:"{_QUOTED_TEXT}")?+[^,]*+),'
-_QUOTED_PART = rf'\A"({_QUOTED_TEXT})"'
 
 
 def opens_quotes(line: Column) -> Column:
@@ -30,8 +29,8 @@ def stays_in_quotes(line: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    content = F.replace(F.regexp_replace(field, _QUOTED_PART, "$1"), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), content).otherwise(field)
+    content = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.like('"%"'), content).otherwise(field)
 
 
 def split_fields(record: Column) -> Column:

@@ -24,8 +24,12 @@ def is_one_of(column: str, days: Iterable[date]) -> Column:
 
 
 def those_that_apply(items: Iterable[tuple[Column, Column | str]]) -> Column:
-    """Given (condition, value) pairs, the array of the values whose condition holds, in order."""
-    return F.array_compact(F.array(*[F.when(condition, value) for condition, value in items]))
+    """Given (condition, value) pairs, the array of the values whose condition holds, in order.
+
+    `array_compact` would be shorter, but Spark interprets it and everything inside it.
+    """
+    nothing = F.array()
+    return F.concat(*[F.when(condition, F.array(F.lit(value))).otherwise(nothing) for condition, value in items])
 
 
 def or_zero(count: Column | str) -> Column:

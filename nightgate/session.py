@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from typing import Any
 
@@ -71,6 +72,21 @@ def concurrently[R](spark: SparkSession, actions: Iterable[Callable[[], R]]) ->
         return [action.result() for action in running]
 
 
+@contextmanager
+def compilable_code(spark: SparkSession) -> Iterator[None]:
+    """While parsing wide records, keep Spark's generated methods small enough for the JVM to compile.
+
+    HotSpot only interprets methods of over 8,000 bytes, which makes such a stage about four times slower.
+    """
+    setting = "spark.sql.codegen.hugeMethodLimit"
+    previous = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(previous), 8000))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, previous)
+
+
 def query_over(
     spark: SparkSession, tables: Mapping[str, DataFrame], text: str, params: Mapping[str, Any] | None = None
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import SparkSession
 
-_READ_STEP_BYTES = 8192
+_READ_STEP_BYTES = 4096
 
 
 @dataclass(frozen=True)
