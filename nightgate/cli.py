@@ -1,12 +1,11 @@
 """The command line: `python -m nightgate <command> --warehouse PATH ...`.
 
-Commands that reach a verdict exit with 0 if it is favourable and with 1 if not.
+A command returns a table to print, a verdict, or nothing. The exit code is 1 for an unfavourable verdict.
 """
 
 from __future__ import annotations
 
 import argparse
-import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -16,176 +15,280 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightgate.controls import register
+from nightgate.controls.register_file import read_register_file
 from nightgate.controls.severity import run_sign_procedure
-from nightgate.controls.suite import treating_warnings_as_blocking
+from nightgate.curation.classification import publish_extracts
 from nightgate.curation.conform import typed_snapshot
-from nightgate.curation.dimensions import DIMENSIONS, add_new_keys
-from nightgate.curation.events import merge_events
 from nightgate.curation.quarantine import salvage
-from nightgate.evidence import dashboard
 from nightgate.evidence.audit import Run
 from nightgate.evidence.export import EvidenceExport, evidence_documents
-from nightgate.evidence.results import upgrade_results, with_register
-from nightgate.ingest.deliveries import record_manifest
-from nightgate.ingest.loading import record_rejects
+from nightgate.evidence.results import upgrade_results
+from nightgate.ingest.deliveries import check_completeness, record_manifest
+from nightgate.ingest.rejects import record_rejects
+from nightgate.ingest.validation import record_violations
 from nightgate.marts.daily import refresh_mart, with_rates
-from nightgate.plans.layers import reset_data_layers, row_counts, set_up
+from nightgate.models.denial import DENIAL
+from nightgate.models.incurred import INCURRED
+from nightgate.models.training import score_with_saved, train_and_save
+from nightgate.plans import layers
+from nightgate.plans.derived import extend_derived_tables
 from nightgate.plans.nightly import run_backfill, run_nightly
+from nightgate.plans.recheck import check_batch
+from nightgate.plans.replay import replay_batches
 from nightgate.plans.resume import finish_stopped_runs
+from nightgate.reports import REPORTS, dashboard_panels, run_report
+from nightgate.schemas import RAW_EVENTS, RAW_SNAPSHOT
 from nightgate.session import build_session, utc_now
 from nightgate.sources.drop_folder import DropFolder
-from nightgate.sources.filesystem import Folder
-from nightgate.sources.warehouse import CORE_TABLES, Warehouse
+from nightgate.sources.warehouse import TABLES, Warehouse
+from nightgate.streaming.control_counts import follow_control_counts
 from nightgate.streaming.drop_watcher import watch_drop_folder
+from nightgate.streaming.events import follow_claim_states, follow_events, follow_payment_days
+from nightgate.streaming.increments import parquet_stream
 
 type Arguments = argparse.Namespace
 type Command = Callable[[Warehouse, Arguments], DataFrame | bool | None]
 
+_MODELS = {"denial": DENIAL, "incurred": INCURRED}
+_STREAMS = {
+    "events": (follow_events, RAW_EVENTS),
+    "claim-states": (follow_claim_states, RAW_EVENTS),
+    "payment-days": (follow_payment_days, RAW_EVENTS),
+    "control-counts": (follow_control_counts, RAW_SNAPSHOT),
+}
+
 _OPTIONS = {
     "--batch-date": {"type": date.fromisoformat, "required": True, "help": "the batch, as YYYY-MM-DD"},
     "--drop": {"required": True, "help": "the folder that the files are delivered to"},
     "--crlf": {"action": "store_true", "help": "the files end their lines with CR LF"},
-    "--register": {"type": Path, "help": "a JSON list of register entries, instead of the default controls"},
+    "--register": {"type": Path, "help": "a JSON or YAML register, instead of the default controls"},
     "--fail-on-warning": {"action": "store_true", "help": "let every failed control block"},
     "--first": {"type": date.fromisoformat, "help": "the first day; by default the earliest delivered"},
     "--last": {"type": date.fromisoformat, "help": "the last day; by default the latest delivered"},
     "--retry-failed": {"action": "store_true", "help": "give days that failed a new run"},
     "--every": {"help": "keep running at this interval, such as '5 minutes'; by default stop when caught up"},
     "--adopt": {"help": "a folder of <table>.parquet exports to start the tables from"},
-    "--run-id": {"required": True},
+    "--run-id": {"help": "an existing run; by default the latest for a dashboard, and a new id for a check"},
+    "--source": {"required": True, "help": "a folder of Parquet files in a RAW layout"},
     "--to": {"required": True, "help": "the folder to write to"},
+    "--model-dir": {"required": True, "help": "the folder of the saved model"},
+    "--test-from": {"type": date.fromisoformat, "required": True, "help": "hold out the claims from this batch on"},
+    "report": {"choices": REPORTS, "metavar": "report", "help": ", ".join(REPORTS)},
+    "stream": {"choices": _STREAMS},
+    "model": {"choices": _MODELS},
+    "table": {"choices": TABLES, "metavar": "table"},
     "query": {"help": "a query that names warehouse tables, such as run_audit"},
 }
 _FILES = ("--drop", "--crlf")
 _GOVERNED = (*_FILES, "--register", "--fail-on-warning")
 
+_COMMANDS: dict[Command, Sequence[str]] = {}
 
-def _drop(warehouse: Warehouse, args: Arguments) -> DropFolder:
-    return DropFolder(warehouse.spark, args.drop, "\r\n" if args.crlf else "\n")
 
+def _command(*options: str) -> Callable[[Command], Command]:
+    """Offer a function under its own name, with its docstring as help."""
 
-def _register(warehouse: Warehouse, args: Arguments) -> DataFrame:
-    entries = json.loads(args.register.read_text("utf-8")) if args.register else map(vars, register.DEFAULT_CONTROLS)
-    return register.register_table(warehouse.spark, entries)
+    def offer(command: Command) -> Command:
+        _COMMANDS[command] = options
+        return command
 
-
-def _controls(warehouse: Warehouse, args: Arguments) -> list[register.Control]:
-    controls = list(register.load_controls(_register(warehouse, args)).values())
-    return treating_warnings_as_blocking(controls) if args.fail_on_warning else controls
+    return offer
 
 
+@_command("--adopt")
 def setup(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Create the layers, tables and KPI views that don't exist yet."""
-    if args.adopt:
-        exported = Folder(warehouse.spark, args.adopt)
-        lacking = [name for name in CORE_TABLES if not warehouse[name].exists()]
-        warehouse.adopt(args.adopt, *[name for name in lacking if exported.exists(f"{name}.parquet")])
-    set_up(warehouse)
-    return row_counts(warehouse)
-
-
-def reset(warehouse: Warehouse, _: Arguments) -> DataFrame:
-    """Empty the RAW, INT and GOLD tables; the evidence stays."""
-    reset_data_layers(warehouse)
-    return row_counts(warehouse)
+    layers.set_up(warehouse, args.adopt)
+    return layers.row_counts(warehouse)
 
 
+@_command("--batch-date", *_GOVERNED)
 def nightly(warehouse: Warehouse, args: Arguments) -> bool:
-    """Load, check and promote one date."""
+    """Load, check and promote one date; exits with 1 unless it is promoted."""
     return run_nightly(warehouse, _drop(warehouse, args), args.batch_date, _controls(warehouse, args))
 
 
+@_command("--first", "--last", "--retry-failed", *_GOVERNED)
 def backfill(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Run the nightly job for a range of dates."""
     drop, controls = _drop(warehouse, args), _controls(warehouse, args)
-    return run_backfill(warehouse, drop, args.first, args.last, controls, retry_failed=args.retry_failed).sort("batch_date")
+    outcomes = run_backfill(warehouse, drop, args.first, args.last, controls, retry_failed=args.retry_failed)
+    return outcomes.sort("batch_date")
 
 
+@_command("--every", *_GOVERNED)
 def watch(warehouse: Warehouse, args: Arguments) -> None:
     """Send each pair of files through the gate as soon as it is complete."""
-    line_end = _drop(warehouse, args).line_end
-    watch_drop_folder(warehouse, args.drop, _controls(warehouse, args), every=args.every, line_end=line_end).awaitTermination()
+    controls = _controls(warehouse, args)
+    watch_drop_folder(warehouse, args.drop, controls, every=args.every, crlf=args.crlf).awaitTermination()
 
 
+@_command()
 def resume(warehouse: Warehouse, _: Arguments) -> DataFrame:
     """Finish the runs that stopped after their load."""
     return finish_stopped_runs(warehouse)
 
 
+@_command("--batch-date", "--run-id", *_GOVERNED)
+def check(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """Evaluate the register on a batch as it stands in RAW; nothing is loaded or promoted."""
+    results = check_batch(warehouse, _run(args), _controls(warehouse, args), _drop(warehouse, args))
+    return results.select("run_id", "control_id", "blocking_flag", "status", "total_count", "fail_count", "details")
+
+
+@_command("--batch-date", "--run-id")
 def check_signs(warehouse: Warehouse, args: Arguments) -> bool:
-    """Check a batch's amounts by hand, and judge the run by the severity of its evidence."""
-    return run_sign_procedure(warehouse, [Run(args.batch_date, args.run_id, utc_now())]).first().verdict == "PASS"
+    """Check a batch's amounts by hand; exits with 1 if the run has any failure of severity BLOCK."""
+    return run_sign_procedure(warehouse, [_run(args)]).first().verdict == "PASS"
 
 
+@_command("--batch-date")
 def salvage_batch(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Quarantine the offending rows of a blocked batch and promote the rest."""
-    return salvage(warehouse, typed_snapshot(warehouse["raw_snapshot"].read([args.batch_date])))
+    return salvage(warehouse, typed_snapshot(warehouse["raw_snapshot"].read(batch_date=[args.batch_date])))
+
 
+@_command("--source")
+def replay(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """Send archived snapshot batches through the gate, and list the claims that they change."""
+    return replay_batches(warehouse, warehouse.spark.read.parquet(args.source))
 
-def promote_events(warehouse: Warehouse, args: Arguments) -> None:
-    """Merge a batch's events into the curated events."""
-    merge_events(warehouse, warehouse["raw_events"].read([args.batch_date]))
 
+@_command("--batch-date")
+def derive(warehouse: Warehouse, args: Arguments) -> bool:
+    """Add a promoted batch to the events, dimensions, status history, sketches and policy mart."""
+    return extend_derived_tables(warehouse, args.batch_date)
 
+
+@_command()
 def refresh(warehouse: Warehouse, _: Arguments) -> DataFrame:
-    """Bring the dimensions, the daily mart and the KPI views up to date with the curated claims."""
-    for dimension in DIMENSIONS:
-        add_new_keys(warehouse, dimension, warehouse["curated_claims"].read())
+    """Bring the daily mart and the KPI views up to date with the curated claims."""
     refresh_mart(warehouse)
     return with_rates(warehouse["daily_mart"].read()).sort(F.desc("batch_date"))
 
 
+@_command("stream", "--source", "--every")
+def follow(warehouse: Warehouse, args: Arguments) -> None:
+    """Keep a table current from RAW rows that arrive as Parquet files."""
+    start, schema = _STREAMS[args.stream]
+    start(warehouse, parquet_stream(warehouse.spark, args.source, schema), args.every).awaitTermination()
+
+
+@_command(*_FILES)
+def arrivals(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """Show for each day which of its two files are still missing."""
+    return check_completeness(_drop(warehouse, args).files()).sort(F.desc("batch_date"))
+
+
+@_command(*_FILES)
 def manifest(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Record the record count and checksum of every delivered file."""
     return record_manifest(warehouse, _drop(warehouse, args)).sort("file_name")
 
 
+@_command(*_FILES)
 def rejects(warehouse: Warehouse, args: Arguments) -> DataFrame:
-    """List everything that would make the load refuse a file."""
+    """Record everything that would make the load refuse a file."""
     return record_rejects(warehouse, _drop(warehouse, args)).sort("file_name", "record_no")
 
 
-def show_run(warehouse: Warehouse, args: Arguments) -> DataFrame:
-    """Show a run's results in triage order."""
-    results = dashboard.evidence_of_runs(warehouse["control_result"].read(), warehouse["run_audit"].read(), [args.run_id])
-    ranked = dashboard.triage(with_register(results, register.entries_by_id(_register(warehouse, args))))
-    return ranked.sort("triage_rank").select("control_id", "blocking_flag", "status", "total_count", "fail_count", "details")
+@_command(*_FILES)
+def violations(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """Record every rule of the row contracts that a delivered record breaks."""
+    return record_violations(warehouse, _drop(warehouse, args)).sort("file_name", "line_no")
+
+
+@_command("--run-id", "--register")
+def dashboard(warehouse: Warehouse, args: Arguments) -> None:
+    """Show a run's summary, results and failures, and the recent trends."""
+    for title, panel in dashboard_panels(warehouse, _register(warehouse, args), args.run_id).items():
+        print(title)
+        panel.show(args.rows, truncate=False)
+
+
+@_command("report", "--register")
+def report(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """Run one of the read-only reports."""
+    return run_report(warehouse, args.report, _register(warehouse, args))
+
+
+@_command("query")
+def sql(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """Run a read-only query over the warehouse."""
+    return warehouse.sql(args.query)
+
+
+@_command("model", "--model-dir", "--test-from")
+def train(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """Train a model on the claims in RAW, and save it with its quality on the held-out claims."""
+    snapshot = typed_snapshot(warehouse["raw_snapshot"].read())
+    return train_and_save(_MODELS[args.model], snapshot, args.test_from, args.model_dir)
+
 
+@_command("model", "--model-dir", "--batch-date")
+def score(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """Score the claims of a batch with a saved model."""
+    snapshot = typed_snapshot(warehouse["raw_snapshot"].read(batch_date=[args.batch_date]))
+    return score_with_saved(_MODELS[args.model], snapshot, args.model_dir)
 
+
+@_command("--to")
 def export_evidence(warehouse: Warehouse, args: Arguments) -> None:
     """Write every run's evidence as a JSON document."""
     documents = evidence_documents(warehouse["control_result"].read(), warehouse["run_audit"].read())
     EvidenceExport(warehouse.spark, args.to).write(documents)
 
 
+@_command("--to")
+def export_claims(warehouse: Warehouse, args: Arguments) -> None:
+    """Write the curated claims once per clearance level, without what is classed above it."""
+    publish_extracts(warehouse["curated_claims"].read(), args.to)
+
+
+@_command()
 def upgrade_evidence(warehouse: Warehouse, _: Arguments) -> None:
     """Migrate the result table to the current layout."""
     upgrade_results(warehouse["control_result"])
 
 
-def sql(warehouse: Warehouse, args: Arguments) -> DataFrame:
-    """Run a read-only query over the warehouse."""
-    return warehouse.sql(args.query)
+@_command("table")
+def compact(warehouse: Warehouse, args: Arguments) -> None:
+    """Rewrite a table that has gathered many small files."""
+    layers.compact(warehouse, args.table)
 
 
-_COMMANDS: dict[Command, Sequence[str]] = {
-    setup: ["--adopt"],
-    reset: [],
-    nightly: ["--batch-date", *_GOVERNED],
-    backfill: ["--first", "--last", "--retry-failed", *_GOVERNED],
-    watch: ["--every", *_GOVERNED],
-    resume: [],
-    check_signs: ["--batch-date", "--run-id"],
-    salvage_batch: ["--batch-date"],
-    promote_events: ["--batch-date"],
-    refresh: [],
-    manifest: _FILES,
-    rejects: _FILES,
-    show_run: ["--run-id", "--register"],
-    export_evidence: ["--to"],
-    upgrade_evidence: [],
-    sql: ["query"],
-}
+@_command()
+def superseded(warehouse: Warehouse, _: Arguments) -> None:
+    """List the folders that no table uses any more, for a retention job to delete while no job runs."""
+    for name in TABLES:
+        for folder in warehouse[name].superseded_folders():
+            print(folder)
+
+
+@_command()
+def reset(warehouse: Warehouse, _: Arguments) -> DataFrame:
+    """Empty the RAW, INT and GOLD tables; the evidence stays."""
+    layers.reset_data_layers(warehouse)
+    return layers.row_counts(warehouse)
+
+
+def _drop(warehouse: Warehouse, args: Arguments) -> DropFolder:
+    return DropFolder(warehouse.spark, args.drop, args.crlf)
+
+
+def _run(args: Arguments) -> Run:
+    return Run(args.batch_date, args.run_id, utc_now()) if args.run_id else Run.starting(args.batch_date, utc_now())
+
+
+def _register(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    if args.register:
+        return read_register_file(warehouse.spark, args.register)
+    return register.register_table(warehouse.spark, map(vars, register.DEFAULT_CONTROLS))
+
+
+def _controls(warehouse: Warehouse, args: Arguments) -> list[register.Control]:
+    controls = register.load_controls(_register(warehouse, args))
+    return register.treating_warnings_as_blocking(controls) if args.fail_on_warning else controls
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -195,9 +298,10 @@ def _parser() -> argparse.ArgumentParser:
         sub = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__, description=command.__doc__)
         sub.set_defaults(command=command)
         sub.add_argument("--warehouse", required=True, help="the warehouse's root folder")
-        sub.add_argument("--rows", type=int, default=50, help="how many rows of a report to print")
         for option in options:
             sub.add_argument(option, **_OPTIONS[option])
+        sub.add_argument("--rows", type=int, default=50, help="how many rows of a table to print")
+        sub.add_argument("--save", help="write the whole table to this new Parquet folder instead of printing it")
     return parser
 
 
@@ -207,5 +311,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("nightgate").setLevel(logging.INFO)
     outcome = args.command(Warehouse(build_session(), args.warehouse), args)
     if isinstance(outcome, DataFrame):
-        outcome.show(args.rows, truncate=False)
+        if args.save:
+            outcome.write.parquet(args.save)
+        else:
+            outcome.show(args.rows, truncate=False)
     return 1 if outcome is False else 0

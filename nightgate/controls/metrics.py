@@ -47,6 +47,6 @@ def evaluate_metrics(snapshot: DataFrame, metrics: Sequence[Metric] = MONEY_METR
             "status": pass_or_fail(passed),
             "fail_count": F.when(passed, 0).otherwise(F.col("metric_value").cast("bigint")),
             "blocking_flag": F.col("severity") == "BLOCK",
-            "details": F.concat_ws(" ", F.lit("Measured"), "metric_value", F.lit("against a threshold of"), "threshold"),
+            "details": F.expr("concat('Measured ', metric_value, ' against a threshold of ', threshold)"),
         }
     )

@@ -15,14 +15,13 @@ from nightgate.controls import register
 from nightgate.controls.gate import gate_results, with_gate
 from nightgate.controls.prechecks import check_run_audit
 from nightgate.controls.severity import run_sign_procedure
-from nightgate.controls.suite import SUITE_RESULT, Batches, run_suite
 from nightgate.controls.table_checks import check_batches, check_datasets, repeated_keys
 from nightgate.curation.conform import typed_events
 from nightgate.evidence.audit import Run, latest_statuses, scheduled_run_id
 from nightgate.evidence.results import append_results
 from nightgate.operators.keyed import union_all
-from nightgate.schemas import BIGINT, layout
-from nightgate.session import local_frame, materialize
+from nightgate.plans.recheck import check_batch
+from nightgate.session import materialize
 from nightgate.sources.tables import read_any_layout, read_table
 from nightgate.sources.warehouse import Warehouse
 
@@ -63,8 +62,10 @@ def control_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the table controls on every batch, store their results, and say which batches may be promoted."""
     snapshot, events = _raw_batches(spark, tables_dir)
     dates = snapshot.select("batch_date").union(events.select("batch_date")).distinct()
-    checked = materialize(check_datasets({"snapshot": snapshot, "events": events}, register.TABLE_CONTROLS, dates), "results")
-    append_results(Warehouse.sandbox(spark)["control_result"], with_gate(checked).withColumn("run_id", scheduled_run_id()))
+    checked = check_datasets({"snapshot": snapshot, "events": events}, register.TABLE_CONTROLS, dates)
+    checked = materialize(checked, "results")
+    evidence = Warehouse.sandbox(spark)["control_result"]
+    append_results(evidence, with_gate(checked).withColumn("run_id", scheduled_run_id()))
     return gate_results(checked).select("batch_date", *_COUNTS, "offenders", "warnings", "blocking_failures")
 
 
@@ -87,13 +88,10 @@ def control_run_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def control_custom_sql(spark: SparkSession, tables_dir: str, batch_date: date = date(2026, 2, 8)) -> DataFrame:
     """Run and store the register's enabled SQL controls for the scheduled run of one batch."""
-    entries = register.load_controls(read_table(spark, tables_dir, "control_register"))
-    written = {number: control for number, control in entries.items() if control.enabled and control.control_type == "sql"}
+    controls = register.load_controls(read_table(spark, tables_dir, "control_register"))
+    written = [control for control in controls if control.enabled and control.control_type == "sql"]
     warehouse = Warehouse.sandbox(spark, tables_dir, "raw_snapshot", "raw_events")
-    results = run_suite(Batches(warehouse, [Run.scheduled(batch_date)]), written.values())
-    results.store()
-    rows = [{"entry_no": number, **row} for number, row in zip(written, results.rows, strict=True)]
-    return local_frame(spark, rows, layout(SUITE_RESULT, entry_no=BIGINT)).select(
+    return check_batch(warehouse, Run.scheduled(batch_date), written).select(
         "entry_no", "control_id", "status", "total_count", "fail_count", "variance", "executed_sql_hash"
     )
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +40,7 @@ class Control:
     blocking: bool = True
     enabled: bool = True
     threshold: float = 0.0
+    entry_no: int | None = None
 
     @property
     def settings(self) -> dict[str, Any]:
@@ -83,6 +84,9 @@ RUN_IS_AUDITED = Control("C6_RUN_AUDIT", "precheck", "The run has an audit recor
 UNIQUE_CLAIM = Control("C8_DUPLICATE_CLAIM_ID", "unique_key", "No claim comes twice in a batch.", CLAIM_KEY_SQL)
 PROMOTION_GATE = Control("C7_PROMOTION_GATE", "gate", "No blocking control failed.")
 
+# Not part of any register: it comes before all controls, and has a result only when it fails.
+FILE_LOAD = Control("FILE_LOAD", "precheck", "Both files are in RAW.")
+
 DEFAULT_CONTROLS = (
     FILE_SCHEMA,
     NON_NEGATIVE,
@@ -136,21 +140,27 @@ def register_entries(register: DataFrame) -> DataFrame:
 def entries_by_id(register: DataFrame) -> DataFrame:
     """`register_entries` with only the first entry of each id, so that a lookup never multiplies rows."""
     entries = register_entries(register)
-    return entries.groupBy("control_id").agg(F.min_by(F.struct(*entries.columns), "entry_no").alias("entry")).select("entry.*")
+    first = F.min_by(F.struct(*entries.columns), "entry_no").alias("entry")
+    return entries.coalesce(1).groupBy("control_id").agg(first).select("entry.*")
 
 
-def load_controls(register: DataFrame) -> dict[int, Control]:
-    """The controls of a register table by entry number, in order. A register is configuration, and small."""
+def load_controls(register: DataFrame) -> list[Control]:
+    """The controls of a register table, in order. A register is configuration, and small."""
     rows = sorted(register_entries(register).collect(), key=lambda row: row.entry_no)
-    return {row.entry_no: Control(**{field.name: row[field.name] for field in fields(Control)}) for row in rows}
+    return [Control(**{field.name: row[field.name] for field in fields(Control)}) for row in rows]
+
+
+def treating_warnings_as_blocking(controls: Iterable[Control]) -> list[Control]:
+    """The fail-on-warning policy: the same controls, all of them blocking."""
+    return [replace(control, blocking=True) for control in controls]
 
 
 def register_table(spark: SparkSession, entries: Iterable[Mapping[str, Any]]) -> DataFrame:
     """A register table from mappings keyed by its column names, such as those of a JSON file."""
-    rows = [{"entry_no": number, **entry} for number, entry in enumerate(entries, start=1)]
+    rows = [{**entry, "entry_no": number} for number, entry in enumerate(entries, start=1)]
     for row in rows:
         if unknown := set(row) - set(CONTROL_REGISTER.names):
             raise ValueError(f"Register entry {row['entry_no']} has unknown keys: {sorted(unknown)}")
         if isinstance(row.get("params"), Mapping):
-            row["params"] = json.dumps(row["params"])
+            row["params"] = json.dumps(row["params"], default=str)
     return local_frame(spark, rows, CONTROL_REGISTER)

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from nightgate.controls.register import NON_NEGATIVE
 from nightgate.controls.table_checks import check_batches
 from nightgate.curation.conform import typed_snapshot
-from nightgate.evidence.audit import Run, runs_frame
+from nightgate.evidence.audit import Run, runs_frame, with_run_ids
 from nightgate.evidence.exceptions import append_exceptions, row_exceptions
 from nightgate.evidence.results import append_results
 from nightgate.functions.values import or_zero, pass_or_fail
@@ -28,16 +29,14 @@ SIGN_CHECK = replace(NON_NEGATIVE, params=None)
 def run_sign_procedure(warehouse: Warehouse, runs: Sequence[Run]) -> DataFrame:
     """Check the signs in each run's batch, store the result and its exceptions, and give the run's verdict."""
     run_ids = runs_frame(warehouse.spark, runs)
-    rows = typed_snapshot(warehouse["raw_snapshot"].read(run.batch_date for run in runs))
-    results = check_batches(rows, [SIGN_CHECK], run_ids).join(F.broadcast(run_ids), "batch_date")
-    exceptions = row_exceptions(rows.join(F.broadcast(run_ids), "batch_date"), [SIGN_CHECK])
-
-    evidence = warehouse["control_result"]
-    earlier = evidence.read()
-    appended, _ = concurrently(
-        warehouse.spark,
-        [lambda: append_results(evidence, results), lambda: append_exceptions(warehouse["control_exceptions"], exceptions)],
-    )
+    rows = typed_snapshot(warehouse["raw_snapshot"].read(batch_date=[run.batch_date for run in runs]))
+    results = with_run_ids(check_batches(rows, [SIGN_CHECK], run_ids), runs)
+    exceptions = row_exceptions(with_run_ids(rows, runs), [SIGN_CHECK])
+
+    earlier = warehouse["control_result"].read()
+    store_results = partial(append_results, warehouse["control_result"], results)
+    store_exceptions = partial(append_exceptions, warehouse["control_exceptions"], exceptions)
+    appended, _ = concurrently(warehouse.spark, [store_results, store_exceptions])
 
     # Ids are sometimes reused for another date, so the new result is counted by its own row, not by id.
     blocks = (F.col("severity") == "BLOCK") & (F.col("status") == "FAIL")

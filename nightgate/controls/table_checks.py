@@ -52,8 +52,13 @@ def repeated_keys(rows: DataFrame, control: Control) -> DataFrame:
 
 
 def _check_in_one_scan(rows: DataFrame, controls: Mapping[int, Control], dates: DataFrame | None) -> DataFrame:
-    offends = {f"failed_{order}": F.expr(each.sql_text) for order, each in controls.items() if each.control_type == "row_rule"}
-    key = next((F.expr(each.sql_text) for each in controls.values() if each.control_type == "unique_key"), None)
+    """`check_batches` for any number of row rules and at most one unique key."""
+    offends, key = {}, None
+    for order, control in controls.items():
+        if control.control_type == "unique_key":
+            key = F.expr(control.sql_text)
+        else:
+            offends[f"failed_{order}"] = F.expr(control.sql_text)
 
     if key is None:
         flags = [F.when(condition, 1).alias(name) for name, condition in offends.items()]

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from nightgate.evidence.audit import Run
 from nightgate.functions.values import is_one_of
-from nightgate.operators.keyed import latest_per_key, union_all, upsert
+from nightgate.operators.keyed import latest_per_key
 from nightgate.schemas import CURATED_CLAIMS, FILE_LINEAGE, LOAD_ORDER
-from nightgate.sources.stored_table import StoredTable
+from nightgate.sources.stored_table import Receipts, StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -48,9 +48,9 @@ def final_rows(snapshot: DataFrame) -> DataFrame:
     return latest_per_key(keyed, ["claim_id", "_without_id"], ["batch_date", *LOAD_ORDER]).select(*CURATED_CLAIMS.names)
 
 
-def merge_batches(curated: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """`curated` after merging every date of `snapshot`. Nothing is deleted."""
-    return upsert(curated, final_rows(snapshot), ["claim_id"])
+def merge_batches(table: StoredTable, snapshot: DataFrame, receipts: Receipts | None = None) -> DataFrame:
+    """Merge every date of `snapshot` into the stored table and return the rows that went in. Nothing is deleted."""
+    return table.upsert(final_rows(snapshot), ["claim_id"], receipts)
 
 
 def rows_per_date(curated: DataFrame) -> DataFrame:
@@ -59,37 +59,20 @@ def rows_per_date(curated: DataFrame) -> DataFrame:
 
 
 def rows_after_each_merge(curated: DataFrame, batches: DataFrame, dates: Collection[date]) -> dict[date, int]:
-    """For each date, the curated rows that carry it right after its own merge.
+    """For each date, the curated rows that would carry it right after its own merge, before later dates move them.
 
     These are the batch's claims, plus the stored rows of that date that no merge so far replaced.
     """
-    carried = batches.select("claim_id", F.col("batch_date").alias("carried_on"))
-    # Stored rows without an id stay whatever is merged; grouping them by date keeps them apart.
-    stored = in_batches(curated, dates).select(
-        "claim_id",
-        F.col("batch_date").alias("stored_on"),
-        F.when(F.isnull("claim_id"), F.col("batch_date")).alias("_without_id"),
-    )
-    claims = union_all([carried, stored]).groupBy("claim_id", "_without_id")
-    claims = claims.agg(
-        F.collect_set("carried_on").alias("carried_on"),
-        F.max("stored_on").alias("stored_on"),
-        F.count("stored_on").alias("stored_rows"),
-    )
-    not_replaced = F.coalesce(F.array_min("carried_on") > F.col("stored_on"), F.lit(True))
-    entries = F.array_append(
-        F.transform("carried_on", lambda day: F.struct(day.alias("day"), F.lit(1).cast("bigint").alias("rows"))),
-        F.struct(F.when(not_replaced, F.col("stored_on")).alias("day"), F.col("stored_rows").alias("rows")),
-    )
-    counts = dict(claims.select(F.inline(entries)).groupBy("day").sum("rows").collect())
-    return {day: counts.get(day, 0) for day in dates}
+    carried = batches.select(F.col("claim_id").alias("carried_id"), F.col("batch_date").alias("carried_on")).distinct()
+    is_replaced = (F.col("claim_id") == F.col("carried_id")) & (F.col("carried_on") <= F.col("batch_date"))
+    kept = in_batches(curated, dates).join(carried, is_replaced, "left_anti")
+    return _counts_of(kept.select("batch_date").union(carried.select("carried_on")), dates)
 
 
 def promote_dates(table: StoredTable, snapshot: DataFrame, dates: Collection[date]) -> dict[date, int]:
-    """Merge `dates` of `snapshot` into the stored table, unchecked. Returns each date's curated row count."""
-    curated, batches = table.read(), in_batches(snapshot, dates)
-    counts = rows_after_each_merge(curated, batches, dates)
-    table.overwrite(merge_batches(curated, batches))
+    """Merge `dates` of `snapshot` into the stored table, unchecked. Returns how many curated rows each has now."""
+    merge_batches(table, in_batches(snapshot, dates))
+    counts = _counts_of(table.read(), dates)
     log.info("Promoted %s", ", ".join(f"{day}: {rows} rows" for day, rows in counts.items()))
     return counts
 
@@ -98,9 +81,9 @@ def promote_runs(table: StoredTable, snapshot: DataFrame, runs: Sequence[Run]) -
     """Merge the batches of `runs`, except those that were merged before a stop. Returns each one's row count."""
     if pending := [run for run in runs if not is_promoted(table, run)]:
         dates = [run.batch_date for run in pending]
-        curated, batches = table.read(), in_batches(snapshot, dates)
-        counts = rows_after_each_merge(curated, batches, dates)
-        table.overwrite(merge_batches(curated, batches), {_receipt(run): counts[run.batch_date] for run in pending})
+        batches = in_batches(snapshot, dates)
+        counts = rows_after_each_merge(table.read(), batches, dates)
+        merge_batches(table, batches, {_receipt(run): counts[run.batch_date] for run in pending})
     receipts = table.receipts
     return {run: receipts[_receipt(run)] for run in runs}
 
@@ -114,5 +97,10 @@ def promoted_dates(table: StoredTable) -> set[date]:
     return {date.fromisoformat(receipt.partition(" ")[0]) for receipt in table.receipts}
 
 
+def _counts_of(rows: DataFrame, dates: Collection[date]) -> dict[date, int]:
+    counts = dict(rows_per_date(rows).collect())
+    return {day: counts.get(day, 0) for day in dates}
+
+
 def _receipt(run: Run) -> str:
     return f"{run.batch_date} {run.run_id}"

@@ -51,8 +51,8 @@ def extracts_by_clearance(tagged: DataFrame) -> DataFrame:
     """
     levels = text_array(PRIVACY_CLASSES)
     lowest = F.coalesce(F.nullifzero(F.array_position(levels, F.col("pii_class"))), F.lit(len(PRIVACY_CLASSES)))
-    cleared = tagged.select(F.explode(F.slice(levels, lowest.cast("int"), len(PRIVACY_CLASSES))).alias("clearance"), "*")
-    return cleared.withColumns(
+    cleared_levels = F.slice(levels, lowest.cast("int"), len(PRIVACY_CLASSES))
+    return tagged.select(F.explode(cleared_levels).alias("clearance"), "*").withColumns(
         {
             name: F.when(F.col("clearance").isin(*PRIVACY_CLASSES[PRIVACY_CLASSES.index(level) :]), F.col(name))
             for name, level in column_classes(tagged).items()

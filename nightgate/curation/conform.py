@@ -11,35 +11,41 @@ from pyspark.sql.types import StructType
 from nightgate.functions.parsing import read_as
 from nightgate.functions.values import time_literal
 from nightgate.operators.keyed import latest_per_key
-from nightgate.schemas import EVENT_FIELDS, EVENT_KEY, FILE_LINEAGE, LOAD_ORDER, SNAPSHOT_FIELDS, TEXT
+from nightgate.schemas import EVENT_FIELDS, EVENT_KEY, FILE_LINEAGE, LOAD_ORDER, SNAPSHOT_FIELDS, TEXT, positional
 from nightgate.session import utc_now
 
+# An event that lacks any of these cannot be merged.
+EVENT_IDENTITY = ["batch_date", *EVENT_KEY]
+
 
 def raw_layout(raw: DataFrame) -> str:
     """`named` if the table's columns carry the field names, `positional` if they are `col_1` and so on."""
     return "named" if "batch_date" in map(str.lower, raw.columns) else "positional"
 
 
-def load_time(raw: DataFrame) -> Column:
-    """The table's load time under either of its names; the current time if it has no such column."""
-    present = [name for name in ("loaded_at", "load_ts") if name in map(str.lower, raw.columns)]
-    return F.col(present[0]) if present else time_literal(utc_now())
+def load_time_column(raw: DataFrame) -> str | None:
+    """Which of its two names the table has for the load time, if any."""
+    return next((name for name in ("loaded_at", "load_ts") if name in map(str.lower, raw.columns)), None)
 
 
 def with_named_fields(raw: DataFrame, fields: StructType, *extra: Column) -> DataFrame:
-    """`raw` as the typed `fields`, file lineage, `loaded_at` and `extra`. Unreadable values become null."""
+    """`raw` as the typed `fields`, file lineage, `loaded_at` and `extra`. Unreadable values become null.
+
+    Only a table without any column for the load time gets the current time.
+    """
     stored_types = {column.name.lower(): column.dataType for column in raw.schema}
-    sources = fields.names if raw_layout(raw) == "named" else [f"col_{at}" for at in range(1, len(fields) + 1)]
-    columns = []
+    sources = fields.names if raw_layout(raw) == "named" else positional(len(fields)).names
+    values = {}
     for field, source in zip([*fields, *FILE_LINEAGE], [*sources, *FILE_LINEAGE.names], strict=True):
         if source not in stored_types:
-            value = F.lit(None).cast(field.dataType.simpleString())
-        elif stored_types[source] == TEXT:
-            value = read_as(F.col(source), field.dataType)
+            values[field.name] = F.lit(None).cast(field.dataType)
+        elif stored_types[source] == TEXT != field.dataType:
+            values[field.name] = read_as(F.col(source), field.dataType)
         else:
-            value = F.col(source)
-        columns.append(value.alias(field.name))
-    return raw.select(*columns, load_time(raw).alias("loaded_at"), *extra)
+            values[field.name] = source
+    values["loaded_at"] = load_time_column(raw) or time_literal(utc_now())
+    typed = raw.select(*values.values(), *extra)
+    return typed.toDF(*values, *typed.columns[len(values) :])
 
 
 def typed_snapshot(raw: DataFrame) -> DataFrame:
@@ -60,14 +66,12 @@ def current_claims(snapshot: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _last_loaded(_dated_claims(snapshot), ["claim_id"], ["batch_date"], ["batch_date", *columns])
 
 
-def is_identified_event() -> Column:
-    """Whether a typed event has its whole key and a batch date, without which it cannot be merged."""
-    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in ("batch_date", *EVENT_KEY)))
-
-
 def current_events(events: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per claim, time and type of typed `events`, with `columns` of its latest delivery."""
-    return _last_loaded(events.where(is_identified_event()), EVENT_KEY, ["batch_date"], columns)
+    """One row per claim, time and type of typed `events`: `batch_date` and `columns` of its latest delivery.
+
+    Rows that lack part of their identity are dropped afterwards, as a filter before would parse their text twice.
+    """
+    return _last_loaded(events, EVENT_KEY, ["batch_date"], ["batch_date", *columns]).dropna(subset=EVENT_IDENTITY)
 
 
 def _dated_claims(snapshot: DataFrame) -> DataFrame:

@@ -2,46 +2,53 @@
 
 from __future__ import annotations
 
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightgate.curation.conform import current_events, is_identified_event, typed_events
+from nightgate.curation.conform import EVENT_IDENTITY, current_events, typed_events
 from nightgate.schemas import EVENT_KEY
 from nightgate.session import concurrently
-from nightgate.sources.stored_table import StoredTable
-from nightgate.sources.warehouse import BY_EVENT_MONTH, Warehouse
+from nightgate.sources.stored_table import Draft, StoredTable
+from nightgate.sources.warehouse import EVENT_WEEK, Warehouse
 
 
-def unidentified_rows(raw: DataFrame) -> DataFrame:
-    """The RAW rows, as delivered, that lack a readable batch date or key, with the `reason` and a `row_hash`."""
-    lacking = F.concat_ws(", ", *[F.when(F.isnull(name), name) for name in ("batch_date", *EVENT_KEY)])
-    rows = typed_events(raw, F.struct(*raw.columns).alias("_raw")).where(~is_identified_event())
-    return rows.select(
-        "_raw.*",
-        F.concat(F.lit("Missing or unreadable: "), lacking).alias("reason"),
-        F.sha2(F.to_json("_raw"), 256).alias("row_hash"),
-    )
+def merge_events(warehouse: Warehouse, raw: DataFrame) -> None:
+    """Upsert RAW event rows and quarantine those without a key. Merging them again changes neither table."""
+    upsert = partial(upsert_events, warehouse["curated_events"], typed_events(raw))
+    set_aside = partial(warehouse["quarantined_events"].append_new, unidentified_rows(raw), ["row_hash"])
+    concurrently(warehouse.spark, [upsert, set_aside])
 
 
-def upsert_events(table: StoredTable, events: DataFrame) -> list[date]:
-    """Merge typed `events` of any dates into the curated table. Returns the months that they fall in.
+def upsert_events(table: StoredTable, events: DataFrame) -> Draft:
+    """Merge typed `events` of any dates into a table that is divided by event week. Returns the distinct events.
 
     The table keeps each event's lineage, so the latest delivery wins in whatever order deliveries
-    are merged. It is partitioned by the month of the event, and as the time is part of the key,
-    only the months that `events` touch are read and rewritten.
+    are merged. The time is part of the key, so an event can only meet its earlier deliveries in its
+    own week. Only the weeks where that happens are rewritten; in all others, new and late events
+    are simply added.
     """
-    touched = events.select(BY_EVENT_MONTH.derive()).distinct().collect()
-    months = sorted(month for (month,) in touched if month is not None)
-    candidates = table.read(months).unionByName(events, allowMissingColumns=True)
-    table.overwrite_dates(current_events(candidates, events.columns), months)
-    return months
+    columns = table.schema.names
+    incoming = table.stage(current_events(events, columns))
+    stored = table.read(event_week=incoming.values("event_week"))
+    redelivered = stored.join(incoming.read(), list(EVENT_KEY), "left_semi")
+    weeks = [week for (week,) in redelivered.select(EVENT_WEEK.derive()).distinct().collect()]
 
+    contested, uncontested = incoming.split(event_week=weeks)
+    drafts = [uncontested]
+    if weeks:
+        drafts.append(table.stage(current_events(table.read(event_week=weeks).unionByName(contested.read()), columns)))
+    table.publish(drafts, event_week=weeks)
+    return incoming
 
-def merge_events(warehouse: Warehouse, raw: DataFrame) -> None:
-    """Upsert RAW event rows and quarantine those without a key. Merging them again changes neither table."""
-    upsert = partial(upsert_events, warehouse["curated_events"], typed_events(raw))
-    set_aside = partial(warehouse["quarantined_events"].append_new, unidentified_rows(raw), ["row_hash"])
-    concurrently(warehouse.spark, [upsert, set_aside])
+
+def unidentified_rows(raw: DataFrame) -> DataFrame:
+    """The RAW rows, as delivered, that lack a readable batch date or key, with the `reason` and a `row_hash`."""
+    rows = typed_events(raw, F.struct(*raw.columns).alias("_raw"))
+    lacking = F.concat_ws(", ", *[F.when(F.isnull(name), name) for name in EVENT_IDENTITY])
+    return rows.where(" OR ".join(f"{name} IS NULL" for name in EVENT_IDENTITY)).select(
+        "_raw.*",
+        F.concat(F.lit("Missing or unreadable: "), lacking).alias("reason"),
+        F.sha2(F.to_json("_raw"), 256).alias("row_hash"),
+    )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,52 +19,57 @@ from nightgate.sources.warehouse import Warehouse
 _CLAIM_IN_BATCH = ["batch_date", "claim_key"]
 
 
+def salvage(warehouse: Warehouse, snapshot: DataFrame) -> DataFrame:
+    """Quarantine and promote whole batches, then account for every row by date and disposition.
+
+    The quarantine of a batch is replaced, not added to, so a rerun changes nothing.
+    """
+    promoted, rejected = split_rows(snapshot)
+    batch = F.coalesce(F.col("batch_date").cast("string"), F.lit("undated"))
+    set_aside = partial(warehouse["quarantined_claims"].upsert, rejected.withColumn("batch", batch), ["batch"])
+    promote = partial(merge_batches, warehouse["curated_claims"], promoted)
+    quarantined, _ = concurrently(warehouse.spark, [set_aside, promote])
+    return _account(snapshot, quarantined)
+
+
 def split_rows(snapshot: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Every row of `snapshot` with its `disposition`, as (promoted, rejected).
+    """The rows of `snapshot` that can be promoted, and the others with their `disposition`.
 
     Rows are rejected as NO_KEY, NEGATIVE_AMOUNT or BAD_CLASS, and of the sound rows of one claim in
     one batch all but the last loaded as DUPLICATE. Identical copies can be told apart only by an
-    id, so the contested rows, usually few, are numbered and written to the work folder.
+    id, so the doubtful rows, usually few, are numbered and written to the work folder.
     """
     fault = (
         F.when(F.isnull("batch_date") | F.isnull("claim_key"), "NO_KEY")
         .when(F.expr(NON_NEGATIVE.sql_text), "NEGATIVE_AMOUNT")
         .when(F.expr(PRIVACY_DOMAIN.sql_text), "BAD_CLASS")
     )
-    rows = snapshot.select(*TRACED_COLUMNS, claim_key().alias("claim_key")).withColumn("disposition", fault)
-    sound = rows.where(F.isnull("disposition"))
-
-    repeated = sound.groupBy(*_CLAIM_IN_BATCH).count().where(F.col("count") > 1)
-    repeated = materialize(repeated.select(*_CLAIM_IN_BATCH), "repeated_claims")
-    contested = sound.join(repeated, _CLAIM_IN_BATCH, "left_semi").withColumn("row_id", F.monotonically_increasing_id())
-    contested = materialize(contested, "contested_rows")
-    winners = latest_per_key(contested, _CLAIM_IN_BATCH, LOAD_ORDER)
-    losers = contested.join(winners.select("row_id"), "row_id", "left_anti")
-
-    columns = [*TRACED_COLUMNS, "disposition"]
-    promoted = sound.join(repeated, _CLAIM_IN_BATCH, "left_anti").select(*columns).union(winners.select(*columns))
-    rejected = rows.where(F.isnotnull("disposition")).select(*columns).union(losers.select(*columns))
-    return promoted.withColumn("disposition", F.lit("PROMOTED")), rejected.fillna({"disposition": "DUPLICATE"})
+    rows = snapshot.select(*TRACED_COLUMNS, claim_key().alias("claim_key")).withColumn("fault", fault)
+    copies = rows.where(F.isnull("fault")).groupBy(*_CLAIM_IN_BATCH).agg(F.count("*").alias("copies"))
+    rows = lookup(rows, materialize(copies.where(F.col("copies") > 1), "repeated_claims"), _CLAIM_IN_BATCH)
 
+    is_plain = F.isnull("fault") & F.isnull("copies")
+    doubtful = materialize(rows.where(~is_plain).withColumn("row_id", F.monotonically_increasing_id()), "doubtful")
+    winners = latest_per_key(doubtful.where(F.isnull("fault")), _CLAIM_IN_BATCH, LOAD_ORDER)
+    rejected = doubtful.join(winners.select("row_id"), "row_id", "left_anti")
+    return (
+        rows.where(is_plain).select(*TRACED_COLUMNS).union(winners.select(*TRACED_COLUMNS)),
+        rejected.select(*TRACED_COLUMNS, F.coalesce("fault", F.lit("DUPLICATE")).alias("disposition")),
+    )
 
-def salvage(warehouse: Warehouse, snapshot: DataFrame) -> DataFrame:
-    """Quarantine and promote whole batches, then account for every row by date and disposition.
 
-    The quarantine of a date is replaced, not added to, so a rerun changes nothing.
-    """
-    promoted, rejected = split_rows(snapshot)
-    curated, quarantine = warehouse["curated_claims"], warehouse["quarantined_claims"]
-    salvaged = snapshot.select("batch_date", F.lit(True).alias("_salvaged")).distinct()
+def _account(snapshot: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """Book every row as PROMOTED, then move each quarantined row from there to its own disposition."""
 
-    def quarantined(of_these_dates: bool) -> DataFrame:
-        marked = lookup(quarantine.read(), salvaged, ["batch_date"])
-        return marked.where(F.isnotnull("_salvaged") == of_these_dates).drop("_salvaged")
+    def booked(rows: DataFrame, disposition: str, sign: int) -> DataFrame:
+        amount = f"{sign} * claim_amount_incurred AS incurred"
+        return rows.selectExpr("batch_date", f"{disposition} AS disposition", f"{sign} AS rows", amount)
 
-    content = rejected.unionByName(quarantined(False)) if quarantine.exists() else rejected
-    merged = merge_batches(curated.read(), promoted)
-    concurrently(warehouse.spark, [lambda: quarantine.overwrite(content), lambda: curated.overwrite(merged)])
+    moves = booked(quarantined, "'PROMOTED'", -1).union(booked(quarantined, "disposition", 1))
     return (
-        promoted.unionByName(quarantined(True))
+        booked(snapshot, "'PROMOTED'", 1)
+        .union(moves)
         .groupBy("batch_date", "disposition")
-        .agg(F.count("*").alias("row_count"), money_total("claim_amount_incurred").alias("incurred_sum"))
+        .agg(F.sum("rows").alias("row_count"), money_total("incurred").alias("incurred_sum"))
+        .where(F.col("row_count") > 0)
     )

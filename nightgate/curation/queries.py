@@ -63,14 +63,14 @@ def promote_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dimension_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The policy and customer dimensions, started from the curated claims and extended by RAW (`is_new`)."""
     warehouse = Warehouse.sandbox(spark)
-    sources = {False: read_table(spark, tables_dir, "curated_claims"), True: read_table(spark, tables_dir, "raw_snapshot")}
+    curated, raw = read_table(spark, tables_dir, "curated_claims"), read_table(spark, tables_dir, "raw_snapshot")
 
     def build(dimension: str) -> DataFrame:
         return union_all(
             dimensions.add_new_keys(warehouse, dimension, rows)
             .toDF("key_value", "first_seen_at")
             .select(F.lit(dimension).alias("dimension"), "*", F.lit(is_new).alias("is_new"))
-            for is_new, rows in sources.items()
+            for rows, is_new in [(curated, False), (raw, True)]
         )
 
     return union_all(concurrently(spark, [partial(build, dimension) for dimension in dimensions.DIMENSIONS]))
@@ -92,7 +92,8 @@ def column_classification(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def classified_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The curated claims as published for each clearance level."""
-    return classification.publish_extracts(read_table(spark, tables_dir, "curated_claims"), work_folder(spark, "extracts"))
+    curated = read_table(spark, tables_dir, "curated_claims")
+    return classification.publish_extracts(curated, work_folder(spark, "extracts"))
 
 
 def quarantine_promotion(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -36,7 +36,11 @@ def status_periods(snapshot: DataFrame, history: DataFrame | None = None) -> Dat
         stretches.withColumn("step", F.when(is_first, F.col("period_no")).otherwise(changed.cast("bigint")))
         .withColumn("period_no", F.sum("step").over(by_date))
         .groupBy("claim_id", "period_no", "claim_status")
-        .agg(F.min("valid_from").alias("valid_from"), F.max("last_seen").alias("last_seen"), F.sum("nights").alias("nights"))
+        .agg(
+            F.min("valid_from").alias("valid_from"),
+            F.max("last_seen").alias("last_seen"),
+            F.sum("nights").alias("nights"),
+        )
         .withColumn("valid_to", F.lead("valid_from").over(by_date))
         .select("claim_id", "period_no", "claim_status", "valid_from", "valid_to", "last_seen", "nights")
         .withColumn("is_current", F.isnull("valid_to"))

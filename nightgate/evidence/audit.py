@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightgate.functions.file_names import NIGHTLY_DATASETS, nightly_name
-from nightgate.functions.values import time_literal
+from nightgate.functions.values import is_one_of, time_literal
 from nightgate.operators.keyed import latest_per_key
 from nightgate.schemas import BIGINT, DATE, RUN_AUDIT, TEXT, layout
 from nightgate.session import local_frame, utc_now
@@ -58,7 +58,12 @@ def runs_frame(spark: SparkSession, runs: Iterable[Run]) -> DataFrame:
 
 def for_runs(runs: Iterable[Run]) -> Column:
     """A filter on `run_id` that reaches the scan of an evidence table."""
-    return F.col("run_id").isin([run.run_id for run in runs])
+    return is_one_of("run_id", {run.run_id for run in runs})
+
+
+def with_run_ids(rows: DataFrame, runs: Iterable[Run]) -> DataFrame:
+    """The `rows` of the batches of `runs`, each with its `run_id`. There is one run per calendar day at most."""
+    return rows.join(F.broadcast(runs_frame(rows.sparkSession, runs)), "batch_date")
 
 
 def latest_runs(audit: DataFrame) -> DataFrame:
@@ -92,7 +97,8 @@ def open_runs(warehouse: Warehouse, runs: Sequence[Run]) -> None:
         }
         for run in runs
     ]
-    warehouse["run_audit"].append_new(local_frame(warehouse.spark, records, RUN_AUDIT).coalesce(1), RUN_KEY, for_runs(runs))
+    opened = local_frame(warehouse.spark, records, RUN_AUDIT).coalesce(1)
+    warehouse["run_audit"].append_new(opened, RUN_KEY, for_runs(runs))
 
 
 def close_runs(warehouse: Warehouse, runs: Sequence[Run], promoted: Mapping[Run, int]) -> None:

@@ -14,7 +14,7 @@ from nightgate.evidence.audit import audited_dates, latest_runs
 from nightgate.evidence.results import conform_results, passed_count, with_audited_dates
 from nightgate.functions.claims import has_failed
 from nightgate.functions.values import pass_or_fail
-from nightgate.operators.ranking import hour_band, magnitude_band, with_rank
+from nightgate.operators.ranking import rank_in_groups, rank_overall, time_band
 
 RECENT_BATCHES = 7
 
@@ -52,19 +52,19 @@ def with_record_counts(enriched: DataFrame) -> DataFrame:
 def triage(enriched: DataFrame) -> DataFrame:
     """`with_record_counts` and a `triage_rank` within each run: blocking controls first, then by status."""
     order = {"blocking_flag": F.desc_nulls_last, "status": F.asc_nulls_last, "control_id": F.asc}
-    return with_rank(with_record_counts(enriched), "triage_rank", order, within=["run_id"])
+    return rank_in_groups(with_record_counts(enriched), "triage_rank", ["run_id"], order)
 
 
 def rank_failures(results: DataFrame) -> DataFrame:
     """The failed controls of each run with a `failure_rank`, the most failing records first."""
     failed = results.where(has_failed()).withColumns({"status": F.upper("status"), "_size": F.zeroifnull("fail_count")})
-    ranked = with_rank(failed, "failure_rank", {"_size": F.desc, "control_id": F.asc}, within=["run_id"], band=magnitude_band)
+    ranked = rank_in_groups(failed, "failure_rank", ["run_id"], {"_size": F.desc, "control_id": F.asc})
     return ranked.drop("_size").select("*", passed_count())
 
 
 def log_order(results: DataFrame) -> DataFrame:
     """All results with a `log_rank`: newest first, then by control."""
-    return with_rank(results, "log_rank", {"executed_ts": F.desc_nulls_last, "control_id": F.asc}, band=hour_band)
+    return rank_overall(results, "log_rank", {"executed_ts": F.desc_nulls_last, "control_id": F.asc}, time_band)
 
 
 def scorecards(enriched: DataFrame, audit: DataFrame) -> DataFrame:
@@ -72,7 +72,8 @@ def scorecards(enriched: DataFrame, audit: DataFrame) -> DataFrame:
     counts = enriched.groupBy("run_id").agg(
         F.count("*").alias("total_controls"), _failures("failed"), _blocking_failures("blocking_failed")
     )
-    return audited_dates(audit).join(counts, "run_id").withColumn("gate_status", pass_or_fail(F.col("blocking_failed") == 0))
+    gate_status = pass_or_fail(F.col("blocking_failed") == 0)
+    return audited_dates(audit).join(counts, "run_id").withColumn("gate_status", gate_status)
 
 
 def status_counts(results: DataFrame) -> DataFrame:

@@ -84,7 +84,9 @@ EXCEPTION_RECONCILIATION = f"""
         SELECT run_id, control_id,
             CASE WHEN regexp_full_match(claim_id, 'batch_exception_[0-9]{{1,9}}') THEN claim_id[17:]::BIGINT END AS n
         FROM control_exceptions
-    ), stored AS (SELECT run_id, control_id, {rows_where("n IS NULL")} AS singles, sum(n) AS condensed FROM sized GROUP BY ALL)
+    ), stored AS (
+        SELECT run_id, control_id, {rows_where("n IS NULL")} AS singles, sum(n) AS condensed FROM sized GROUP BY ALL
+    )
     SELECT run_id, control_id, reported, coalesce(singles, 0) AS row_exceptions,
         coalesce(condensed, 0)::BIGINT AS batch_total,
         CASE WHEN reported IS NULL THEN 'NO_RESULT' WHEN reported = row_exceptions + batch_total THEN 'MATCH'
@@ -126,7 +128,8 @@ PROMOTION_HISTORY = """
 _LABELLED_VINTAGES = """(
     SELECT 'current' AS vintage, * FROM control_result
     UNION ALL BY NAME
-    SELECT 'legacy' AS vintage, *, control_value AS total_count, executed_ts AS executed_at FROM control_result_legacy)"""
+    SELECT 'legacy' AS vintage, *, control_value AS total_count, executed_ts AS executed_at
+    FROM control_result_legacy)"""
 
 EVIDENCE_CONFORM = f"SELECT vintage, {_EVIDENCE_COLUMNS} FROM {_dated(_LABELLED_VINTAGES)}"
 

@@ -21,7 +21,8 @@ from nightgate.sources.stored_table import fit_to
 ENTRIES_PER_PAGE = 10_000
 SHARDS = 16
 
-_RESULT, _AUDIT = (StructType([field for field in table if field.name != "run_id"]) for table in (CONTROL_RESULT, RUN_AUDIT))
+_RESULT = StructType([field for field in CONTROL_RESULT if field.name != "run_id"])
+_AUDIT = StructType([field for field in RUN_AUDIT if field.name != "run_id"])
 DOCUMENT = layout(
     run_id=TEXT, page=BIGINT, pages=BIGINT, audit_rows=BIGINT, results=ArrayType(_RESULT), audit=ArrayType(_AUDIT)
 )
@@ -74,7 +75,8 @@ class EvidenceExport:
         reader = self.spark.read.schema(layout(DOCUMENT, shard=BIGINT)).options(**_JSON_OPTIONS, mode="FAILFAST")
         documents = reader.json(literal_path(f"{self.folder.path}/{complete[-1]}"))
         if run_id is not None:
-            documents = documents.where((F.col("shard") == zlib.crc32(run_id.encode()) % SHARDS) & (F.col("run_id") == run_id))
+            shard = zlib.crc32(run_id.encode()) % SHARDS
+            documents = documents.where((F.col("shard") == shard) & (F.col("run_id") == run_id))
         return documents.drop("shard")
 
     def results(self) -> DataFrame:

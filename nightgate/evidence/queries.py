@@ -54,7 +54,8 @@ def _stored_copy(spark: SparkSession, tables_dir: str, name: str) -> StoredTable
 
 def evidence_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append each batch's sign check to result tables of both layouts, and show the rows as each stored them."""
-    snapshot, events = read_table(spark, tables_dir, "raw_snapshot"), typed_events(read_table(spark, tables_dir, "raw_events"))
+    snapshot = read_table(spark, tables_dir, "raw_snapshot")
+    events = typed_events(read_table(spark, tables_dir, "raw_events"))
     checked = table_checks.check_batches(snapshot, [register.NON_NEGATIVE], dates=events)
     new_results = materialize(checked.withColumn("run_id", audit.scheduled_run_id()), "new_results")
 
@@ -109,7 +110,8 @@ def exception_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def exception_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether the stored exceptions account for the failing rows that each control reported."""
-    return exceptions.reconcile_exceptions(_results(spark, tables_dir), read_table(spark, tables_dir, "control_exceptions"))
+    stored = read_table(spark, tables_dir, "control_exceptions")
+    return exceptions.reconcile_exceptions(_results(spark, tables_dir), stored)
 
 
 def recurring_exception_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -196,7 +198,9 @@ def evidence_facets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def evidence_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All evidence that matches the standing search for blocking data failures."""
     found = dashboard.search(_enriched(spark, tables_dir), **BLOCKING_DATA_FAILURES)
-    return found.select("run_id", "control_id", "severity", "status", "total_count", "fail_count", "details", "executed_at")
+    return found.select(
+        "run_id", "control_id", "severity", "status", "total_count", "fail_count", "details", "executed_at"
+    )
 
 
 def control_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -208,13 +212,15 @@ def control_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All runs, ranked newest first, overall and within each batch date."""
     ranked = run_reports.ranked_runs(_audit(spark, tables_dir))
-    return ranked.select("newest_rank", "rank_in_date", "run_id", "batch_date", "status", "record_count", "start_ts", "end_ts")
+    return ranked.select(
+        "newest_rank", "rank_in_date", "run_id", "batch_date", "status", "record_count", "start_ts", "end_ts"
+    )
 
 
 def latest_run_per_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The run that counts for each batch date."""
-    deciding = run_reports.deciding_runs(_audit(spark, tables_dir))
-    return deciding.select("batch_date", "recency", "run_id", "status", "record_count", "start_ts", "end_ts", "attempts")
+    runs = run_reports.deciding_runs(_audit(spark, tables_dir))
+    return runs.select("batch_date", "recency", "run_id", "status", "record_count", "start_ts", "end_ts", "attempts")
 
 
 def promotion_decision(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,7 +44,7 @@ def append_results(table: StoredTable, results: DataFrame) -> DataFrame:
     return table.append(_stamped(results))
 
 
-def append_missing_results(table: StoredTable, results: DataFrame, runs: Sequence[Run]) -> None:
+def append_missing_results(table: StoredTable, results: DataFrame, runs: Iterable[Run]) -> None:
     """Append those results of `runs` that the table doesn't hold yet, so a restart repeats none."""
     keys = [name for name in (*RUN_KEY, "control_id", "status") if name in table.schema.names]
     table.append_new(_stamped(results), keys, for_runs(runs))
@@ -53,8 +53,9 @@ def append_missing_results(table: StoredTable, results: DataFrame, runs: Sequenc
 def upgrade_results(table: StoredTable) -> None:
     """Bring a stored result table to the current layout without losing a row or a column."""
     stored = table.read()
-    lacking = {field.name: F.lit(None).cast(field.dataType) for field in CONTROL_RESULT if field.name not in stored.columns}
-    table.overwrite(stored.withColumns(lacking).withColumn("executed_at", F.coalesce("executed_at", "executed_ts")))
+    lacking = [field for field in CONTROL_RESULT if field.name not in stored.columns]
+    widened = stored.withColumns({field.name: F.lit(None).cast(field.dataType) for field in lacking})
+    table.overwrite(widened.withColumn("executed_at", F.coalesce("executed_at", "executed_ts")))
 
 
 def vintage(results: DataFrame) -> str:

@@ -9,14 +9,14 @@ from nightgate.evidence.audit import latest_runs
 from nightgate.functions.claims import has_failed
 from nightgate.functions.values import those_that_apply
 from nightgate.operators.keyed import lookup, union_all
-from nightgate.operators.ranking import hour_band, with_rank
+from nightgate.operators.ranking import rank_in_groups, rank_overall, time_band
 
 
 def ranked_runs(audit: DataFrame) -> DataFrame:
     """Every audit row with its place, newest first: `newest_rank` overall and `rank_in_date`."""
     newest_first = {"start_ts": F.desc}
-    ranked = with_rank(audit, "rank_in_date", newest_first, within=["batch_date"], band=hour_band)
-    return with_rank(ranked, "newest_rank", newest_first, band=hour_band)
+    ranked = rank_in_groups(audit, "rank_in_date", ["batch_date"], newest_first)
+    return rank_overall(ranked, "newest_rank", newest_first, time_band)
 
 
 def deciding_runs(audit: DataFrame) -> DataFrame:
@@ -72,7 +72,8 @@ _FINDINGS = {
 def integrity_findings(audit: DataFrame, enriched: DataFrame) -> DataFrame:
     """Runs whose audit record is missing, repeated, unfinished or at odds with their evidence."""
     findings = those_that_apply((F.expr(condition), finding) for finding, condition in _FINDINGS.items())
-    return run_facts(audit, enriched).select("run_id", F.explode(findings).alias("finding"), "audit_rows", "result_rows")
+    runs = run_facts(audit, enriched).withColumn("findings", findings)
+    return runs.select("run_id", F.explode("findings").alias("finding"), "audit_rows", "result_rows")
 
 
 def failure_streaks(results: DataFrame, audit: DataFrame) -> DataFrame:
@@ -97,7 +98,11 @@ def sql_versions(results: DataFrame) -> DataFrame:
     per_run = (
         results.where(F.isnotnull("executed_sql_hash"))
         .groupBy(*version, "run_id")
-        .agg(F.min(used_at).alias("first_used"), F.max(used_at).alias("last_used"), F.bool_or(has_failed()).alias("failed"))
+        .agg(
+            F.min(used_at).alias("first_used"),
+            F.max(used_at).alias("last_used"),
+            F.bool_or(has_failed()).alias("failed"),
+        )
     )
     versions = per_run.groupBy(*version).agg(
         F.min("first_used").alias("first_used"),
@@ -127,7 +132,10 @@ def recovery_times(audit: DataFrame) -> DataFrame:
         lookup(passed, first_failures, ["batch_date"])
         .where(F.col("start_ts") > F.col("first_failed_at"))
         .groupBy("batch_date")
-        .agg(F.min_by("run_id", F.struct("start_ts", "run_id")).alias("recovery_run_id"), F.min("start_ts").alias("recovered_at"))
+        .agg(
+            F.min_by("run_id", F.struct("start_ts", "run_id")).alias("recovery_run_id"),
+            F.min("start_ts").alias("recovered_at"),
+        )
     )
     attempts = failed.groupBy("batch_date", "run_id").agg(F.min("start_ts").alias("start_ts"))
     unrecovered = F.isnull("recovered_at") | (F.col("start_ts") < F.col("recovered_at"))

@@ -11,6 +11,9 @@ from nightgate.schemas import TRUE_SPELLINGS
 CLAIM_KEY_SQL = "nullif(upper(trim(claim_id)), '')"
 RETURNED_TO_WORK_SQL = f"lower(trim(r_tw_flag)) IN {TRUE_SPELLINGS}"
 
+# A control that broke has not shown the data to be sound, so ERROR counts like FAIL.
+FAILED_STATUSES = ("FAIL", "ERROR")
+
 
 def claim_key() -> Column:
     """The claim id without regard to case and outer spaces; null if it is blank."""
@@ -23,5 +26,5 @@ def returned_to_work() -> Column:
 
 
 def has_failed() -> Column:
-    """Whether a control result is FAIL or ERROR. A control that broke has not shown the data to be sound."""
-    return F.upper("status").isin("FAIL", "ERROR")
+    """Whether a stored control result is a failure, in any case."""
+    return F.upper("status").isin(*FAILED_STATUSES)

@@ -1,11 +1,4 @@
-"""The feeds' CSV dialect as column expressions.
-
-Commas separate fields. A field that starts with a double quote may hold commas, line feeds and
-doubled quotes. Backslashes, spaces and quotes inside an unquoted field are ordinary characters.
-
-Unlike `from_csv`, `split_fields` tells an empty field from one that a short record lacks, which
-the load and the row contracts both depend on.
-"""
+"""Splitting a header line by the feeds' CSV dialect, which `sources.csv_blocks` describes."""
 
 from __future__ import annotations
 
@@ -13,19 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # All repeats are possessive, so matching is linear and needs no stack however long a field is.
-_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
-_ENDS_INSIDE_QUOTES = rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z'
-_FIELD_AND_COMMA = rf'((?:"{_QUOTED_TEXT}")?+[^,]*+),'
-
-
-def opens_quotes(line: Column) -> Column:
-    """Whether a line that begins a record ends inside a quoted field."""
-    return line.contains('"') & line.rlike(_ENDS_INSIDE_QUOTES)
-
-
-def stays_in_quotes(line: Column) -> Column:
-    """Whether a line that begins inside a quoted field also ends inside one."""
-    return ~line.contains('"') | F.concat(F.lit('"'), line).rlike(_ENDS_INSIDE_QUOTES)
+_FIELD_AND_COMMA = r'((?:"[^"]*+(?:""[^"]*+)*+")?+[^,]*+),'
 
 
 def _unquote(field: Column) -> Column:
@@ -33,7 +14,6 @@ def _unquote(field: Column) -> Column:
     return F.when(field.like('"%"'), content).otherwise(field)
 
 
-def split_fields(record: Column) -> Column:
-    """The unquoted fields of one whole record, as an array without nulls."""
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.when(record.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(record, ","))
+def split_fields(line: Column) -> Column:
+    """The unquoted fields of a line. Unlike `from_csv`, this needn't know how many there are."""
+    return F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1), _unquote)

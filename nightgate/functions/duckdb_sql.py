@@ -4,7 +4,7 @@ Each package states the results of its queries a second time, in plain DuckDB SQ
 tables and with no regard for scale. The tests hold the Spark jobs to those statements.
 """
 
-from nightgate.schemas import CURATED_CLAIMS, EVENT_FIELDS
+from nightgate.schemas import CURATED_CLAIMS, EVENT_FIELDS, LOAD_ORDER
 
 
 def readable_date(text: str) -> str:
@@ -33,7 +33,7 @@ def rows_where(condition: str) -> str:
 
 def _last_loaded(values: list[str]) -> str:
     """Rows that tie in their whole lineage are ordered by their `values`, as in the library."""
-    return ", ".join(f"{name} DESC NULLS LAST" for name in ["loaded_at", "src_filename", "src_file_row_number", *values])
+    return ", ".join(f"{name} DESC NULLS LAST" for name in [*LOAD_ORDER, *values])
 
 
 LAST_LOADED = _last_loaded(CURATED_CLAIMS.names)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import re
+from collections.abc import Collection, Iterable
 from datetime import date, datetime
 
 from pyspark.sql import Column
@@ -14,22 +15,40 @@ from nightgate.schemas import MONEY_TOTAL
 
 def time_literal(moment: datetime) -> Column:
     """A `timestamp_ntz` constant. `lit` would pass the value through the machine's time zone."""
-    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+    return F.expr(sql_literal(moment))
 
 
-def is_one_of(column: str, days: Iterable[date]) -> Column:
-    """Whether the date in `column` is among `days`, in a form that Spark can push into a scan."""
-    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(days))
-    return F.expr(f"{column} IN ({listed})") if listed else F.lit(False)
+def date_literal(day: date) -> Column:
+    return F.expr(sql_literal(day))
+
+
+def is_one_of(column: str, values: Collection[date | str | None]) -> Column:
+    """Whether `column` holds one of some dates or texts, or null if that is among them.
+
+    Spark can push this into a scan. It is stated as SQL because `isin` takes a call to the JVM per value.
+    """
+    listed = ", ".join(sorted(sql_literal(value) for value in values if value is not None))
+    conditions = [f"{column} IN ({listed})"] if listed else []
+    if None in values:
+        conditions.append(f"{column} IS NULL")
+    return F.expr(" OR ".join(conditions) or "false")
+
+
+def sql_literal(value: datetime | date | str) -> str:
+    """A constant as SQL text. Text that would need escaping is spelled in hex, which no parser setting affects."""
+    if isinstance(value, date):
+        return f"{'TIMESTAMP_NTZ' if isinstance(value, datetime) else 'DATE'} '{value}'"
+    return f"'{value}'" if re.fullmatch(r"[\w .:-]*", value) else f"string(X'{value.encode().hex()}')"
 
 
 def those_that_apply(items: Iterable[tuple[Column, Column | str]]) -> Column:
     """Given (condition, value) pairs, the array of the values whose condition holds, in order.
 
-    `array_compact` would be shorter, but Spark interprets it and everything inside it.
+    Usually none does, so the array is put together only for the rows where one is true.
     """
-    nothing = F.array()
-    return F.concat(*[F.when(condition, F.array(F.lit(value))).otherwise(nothing) for condition, value in items])
+    conditions, values = zip(*items, strict=True)
+    applying = F.array_compact(F.array(*map(F.when, conditions, values)))
+    return F.when(F.greatest(F.lit(False), *conditions), applying).otherwise(F.array())
 
 
 def or_zero(count: Column | str) -> Column:
@@ -49,4 +68,4 @@ def pass_or_fail(passed: Column) -> Column:
 
 def text_array(texts: Iterable[str]) -> Column:
     """A constant array of strings."""
-    return F.array(*map(F.lit, texts)).cast("array<string>")
+    return F.expr(f"CAST(array({', '.join(map(sql_literal, texts))}) AS array<string>)")

@@ -11,7 +11,6 @@ from nightgate.functions.csv_text import split_fields
 from nightgate.functions.file_names import NIGHTLY_DATASETS, nightly_name_for
 from nightgate.functions.values import text_array, those_that_apply
 from nightgate.ingest.feeds import FEEDS, Feed
-from nightgate.sources.checksums import file_checksums
 from nightgate.sources.drop_folder import DropFolder, nightly_files
 from nightgate.sources.warehouse import Warehouse
 
@@ -19,17 +18,15 @@ from nightgate.sources.warehouse import Warehouse
 def list_files(drop: DropFolder) -> DataFrame:
     """Every claim file with its size, numbered by name within its date."""
     file_order = F.row_number().over(Window.partitionBy("file_date").orderBy("file_name")).cast("bigint")
-    return drop.files.select(
+    return drop.files().select(
         "file_name", F.col("file_date").alias("batch_date"), "dataset", file_order.alias("file_order"), "size_bytes"
     )
 
 
 def check_completeness(files: DataFrame) -> DataFrame:
     """From `file_name` and `arrived_at`, one row per day of the delivered period: is its pair of files there?"""
-    arrivals = nightly_files(files).groupBy(F.col("file_date").alias("batch_date"))
-    arrivals = arrivals.agg(
-        *[F.max(F.when(F.col("dataset") == dataset, F.col("arrived_at"))).alias(dataset) for dataset in NIGHTLY_DATASETS]
-    )
+    by_date = nightly_files(files).groupBy(F.col("file_date").alias("batch_date"))
+    arrivals = by_date.pivot("dataset", list(NIGHTLY_DATASETS)).agg(F.max("arrived_at"))
     period = arrivals.agg(F.sequence(F.min("batch_date"), F.max("batch_date")).alias("days"))
     days = period.select(F.explode("days").alias("batch_date")).join(arrivals, "batch_date", "left")
     missing = those_that_apply(
@@ -69,5 +66,5 @@ def check_headers(files: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
 
 def record_manifest(warehouse: Warehouse, drop: DropFolder) -> DataFrame:
     """Store the name, record count and SHA-256 of each file as proof of delivery, and return these rows."""
-    manifest = drop.record_counts().join(file_checksums(drop.files, drop.folder.path, len(drop.names)), "file_name")
-    return warehouse["file_manifest"].append(manifest.select("file_name", "row_count", "sha256"))
+    manifest = drop.record_counts().coalesce(1).join(F.broadcast(drop.checksums()), "file_name")
+    return warehouse["file_manifest"].append(manifest)

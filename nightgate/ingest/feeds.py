@@ -120,7 +120,14 @@ EVENTS = Feed(
     required_headers=tuple(schemas.EVENT_FIELDS.names),
     contract=EVENTS_CONTRACT,
     raw_table="raw_events",
-    raw_fields=schemas.positional(schemas.EVENT_FIELDS),
+    raw_fields=schemas.positional(len(schemas.EVENT_FIELDS)),
     load_time_column="load_ts",
 )
 FEEDS = (SNAPSHOT, EVENTS)
+
+
+def feed_of(dataset: str) -> Feed:
+    for feed in FEEDS:
+        if feed.dataset == dataset:
+            return feed
+    raise ValueError(f"There is no dataset {dataset!r}.")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from nightgate.curation.conform import with_named_fields
 from nightgate.ingest import deliveries, lineage
-from nightgate.ingest.feeds import FEEDS
+from nightgate.ingest.feeds import FEEDS, Feed
 from nightgate.operators.keyed import union_all
 from nightgate.sources.drop_folder import nightly_files
 from nightgate.sources.tables import read_any_layout, read_table
@@ -42,8 +42,8 @@ def reconcile_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _per_dataset(spark: SparkSession, tables_dir: str, report: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
-    reports = {
-        feed.dataset: report(with_named_fields(read_table(spark, tables_dir, feed.raw_table), feed.fields), feed.dataset)
-        for feed in FEEDS
-    }
-    return union_all(rows.select(F.lit(dataset).alias("dataset"), "*") for dataset, rows in reports.items())
+    def report_on(feed: Feed) -> DataFrame:
+        rows = with_named_fields(read_table(spark, tables_dir, feed.raw_table), feed.fields)
+        return report(rows, feed.dataset).select(F.lit(feed.dataset).alias("dataset"), "*")
+
+    return union_all(map(report_on, FEEDS))

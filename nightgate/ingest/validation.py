@@ -11,9 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightgate.functions.csv_text import split_fields
 from nightgate.functions.parsing import is_number, read_number
-from nightgate.functions.values import or_zero, text_array, those_that_apply
+from nightgate.functions.values import text_array, those_that_apply
 from nightgate.ingest.feeds import FEEDS, SNAPSHOT, Feed, FieldRule, RowContract
 from nightgate.operators.keyed import union_all
 from nightgate.schemas import AMOUNTS
@@ -21,41 +20,85 @@ from nightgate.sources.drop_folder import DropFolder
 from nightgate.sources.warehouse import Warehouse
 
 
-def split_records(files: DropFolder, names: Sequence[str]) -> DataFrame:
-    """The files' records with their `fields`, and `places`: where the header has each of `names`, if it does.
+def contract_violations(drop: DropFolder, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """One row per record, column and broken keyword in the nightly files of `feeds`."""
+
+    def violations_of(feed: Feed) -> DataFrame:
+        records = drop.nightly(feed.dataset).records(names=feed.contract.names)
+        return list_violations(records.withColumn("broken_rules", broken_rules(feed.contract)))
+
+    return union_all(map(violations_of, feeds))
 
-    Of a repeated name the last counts. Places are worked out once per file, not per record.
-    """
-    header = split_fields(F.col("header_line"))
-    places = F.transform(
-        text_array(names), lambda name: F.size(header) - F.nullifzero(F.array_position(F.reverse(header), name))
+
+def record_violations(warehouse: Warehouse, drop: DropFolder, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """Store every contract violation in the folder, outside any run, and return them."""
+    violations = contract_violations(drop, feeds)
+    return warehouse["contract_violations"].append(violations).select(*violations.columns)
+
+
+def missing_values(drop: DropFolder, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """The light validation: one row per record and required column that is empty or absent."""
+
+    def missing_in(feed: Feed) -> DataFrame:
+        names = feed.contract.required
+        missing = those_that_apply((_is_empty(_field(name)), name) for name in names)
+        records = drop.nightly(feed.dataset).records(names=names).withColumn("missing", missing)
+        return records.select("file_name", _line_no(), F.explode("missing").alias("column_name"))
+
+    return union_all(map(missing_in, feeds))
+
+
+def amount_totals(drop: DropFolder, feed: Feed = SNAPSHOT, columns: Sequence[str] = AMOUNTS) -> DataFrame:
+    """Per file and amount column: how many values are blank, numbers or other text, and the control total."""
+    files = drop.nightly(feed.dataset)
+    values = (
+        files.records(names=columns)
+        .select("file_name", "by_name.*")
+        .unpivot("file_name", None, "column_name", "text")
+        .withColumns({"is_blank": _is_empty(F.col("text")), "number": read_number(F.col("text"))})
+    )
+    # These rows count for nothing, but give a file without records its zeros.
+    every_pair = files.files().select("file_name", F.explode(text_array(columns)).alias("column_name"))
+    return (
+        union_all([values, every_pair])
+        .groupBy("file_name", "column_name")
+        .agg(
+            F.count_if("is_blank").alias("blank_count"),
+            F.count("number").alias("number_count"),
+            F.count_if(~F.col("is_blank") & F.isnull("number")).alias("text_count"),
+            F.sum("number").alias("number_sum"),
+        )
     )
-    per_file = files.headers.select("file_name", places.cast("array<int>").alias("places"))
-    records = files.records().join(F.broadcast(per_file), "file_name", "left")
-    return records.withColumn("fields", split_fields(F.col("record_text")))
 
 
-def _field(index: int) -> Column:
-    """The text of the name at `index`; null if the header or the record lacks it."""
-    return F.expr(f"get(fields, places[{index}])")
+def broken_rules(contract: RowContract) -> Column:
+    """The [column, keyword] pairs that a record breaks. It must have been read with the contract's names."""
+    return those_that_apply(
+        (is_broken, text_array([rule.name, keyword]))
+        for rule in contract.rules
+        for keyword, is_broken in _keyword_checks(rule).items()
+    )
 
 
-def _line_no() -> Column:
-    return (F.col("record_no") + 1).alias("line_no")
+def list_violations(records: DataFrame) -> DataFrame:
+    """One row per record and entry of its column `broken_rules`."""
+    pairs = records.select("file_name", _line_no(), F.explode("broken_rules").alias("pair"))
+    return pairs.selectExpr("file_name", "line_no", "pair[0] AS column_name", "pair[1] AS keyword")
 
 
-def _keyword_checks(rule: FieldRule, text: Column, in_header: Column) -> dict[str, Column]:
+def _keyword_checks(rule: FieldRule) -> dict[str, Column]:
     """For each keyword of `rule`, the condition under which a record breaks it."""
-    numeric, nullable = "string" not in rule.types, "null" in rule.types
-    cut_off = F.lit(False) if nullable else in_header & text.isNull()
+    text, not_in_header = _field(rule.name), F.array_contains("absent_names", rule.name)
+    may_be_null = "null" in rule.types
+    cut_off = F.lit(False) if may_be_null else text.isNull() & ~not_in_header
     checks = {}
-    if numeric:
-        # An absent amount is a value of the wrong type, however it came to be absent.
-        checks["type"] = F.coalesce(~is_number(text), F.lit(True) if rule.required and not nullable else cut_off)
-    else:
+    if "string" in rule.types:
         checks["type"] = cut_off
         if rule.required:
-            checks["required"] = ~in_header
+            checks["required"] = not_in_header
+    else:
+        # An absent amount is a value of the wrong type, however it came to be absent.
+        checks["type"] = F.coalesce(~is_number(text), F.lit(True) if rule.required and not may_be_null else cut_off)
     if rule.pattern is not None:
         checks["pattern"] = ~text.rlike(rule.pattern)
     if rule.min_length is not None:
@@ -63,63 +106,17 @@ def _keyword_checks(rule: FieldRule, text: Column, in_header: Column) -> dict[st
     if rule.max_length is not None:
         checks["maxLength"] = F.length(text) > rule.max_length
     if rule.enum is not None:
-        checks["enum"] = cut_off | ~text.isin(*rule.enum)
+        checks["enum"] = cut_off | ~F.array_contains(text_array(rule.enum), text)
     return checks
 
 
-def broken_rules(contract: RowContract) -> Column:
-    """The (`column_name`, `keyword`) pairs that a record breaks, for `split_records` of the contract's names."""
-    return those_that_apply(
-        (broken, F.struct(F.lit(rule.name).alias("column_name"), F.lit(keyword).alias("keyword")))
-        for index, rule in enumerate(contract.rules)
-        for keyword, broken in _keyword_checks(rule, _field(index), F.expr(f"places[{index}] IS NOT NULL")).items()
-    )
-
+def _field(name: str) -> Column:
+    return F.col("by_name")[name]
 
-def list_violations(records: DataFrame, broken: Column) -> DataFrame:
-    """One row per record and entry of `broken`."""
-    return records.select("file_name", _line_no(), F.inline(broken))
 
+def _is_empty(text: Column) -> Column:
+    return text.isNull() | (text == "")
 
-def contract_violations(drop: DropFolder, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-    """One row per record, column and broken keyword in the nightly files of `feeds`."""
-    return union_all(
-        list_violations(split_records(drop.nightly(feed.dataset), feed.contract.names), broken_rules(feed.contract))
-        for feed in feeds
-    )
-
-
-def record_violations(warehouse: Warehouse, drop: DropFolder, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-    """Store every contract violation in the folder, outside any run, and return them."""
-    violations = contract_violations(drop, feeds)
-    return warehouse["contract_violations"].append(violations).select(*violations.columns)
 
-
-def missing_values(drop: DropFolder, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-    """The light validation: one row per record and required column that is empty or absent."""
-
-    def of(feed: Feed) -> DataFrame:
-        names = feed.contract.required
-        empty = those_that_apply((or_zero(F.length(_field(index))) == 0, name) for index, name in enumerate(names))
-        records = split_records(drop.nightly(feed.dataset), names)
-        return records.select("file_name", _line_no(), F.explode(empty).alias("column_name"))
-
-    return union_all(map(of, feeds))
-
-
-def amount_totals(drop: DropFolder, feed: Feed = SNAPSHOT, columns: Sequence[str] = AMOUNTS) -> DataFrame:
-    """Per file and amount column: how many values are blank, numbers or other text, and the control total."""
-    files = drop.nightly(feed.dataset)
-    texts = split_records(files, columns).select("file_name", *[_field(at).alias(name) for at, name in enumerate(columns)])
-    values = texts.unpivot("file_name", list(columns), "column_name", "text").withColumn("number", read_number(F.col("text")))
-    blank = or_zero(F.length("text")) == 0
-    counts = {
-        "blank_count": F.count_if(blank),
-        "number_count": F.count("number"),
-        "text_count": F.count_if(~blank & F.isnull("number")),
-    }
-    totals = values.groupBy("file_name", "column_name").agg(
-        *[count.alias(name) for name, count in counts.items()], F.sum("number").alias("number_sum")
-    )
-    every_pair = files.files.select("file_name", F.explode(text_array(columns)).alias("column_name"))
-    return every_pair.join(totals, ["file_name", "column_name"], "left").fillna(0, list(counts))
+def _line_no() -> Column:
+    return (F.col("record_no") + 1).alias("line_no")

@@ -9,15 +9,18 @@ from nightgate.curation.conform import current_claims
 from nightgate.functions.claims import returned_to_work
 from nightgate.functions.values import money_total
 from nightgate.marts.daily import claim_figures
-from nightgate.operators.ranking import magnitude_band, with_rank
+from nightgate.operators.ranking import magnitude_band, rank_overall
 from nightgate.schemas import AMOUNTS
+from nightgate.session import materialize
+from nightgate.sources.warehouse import Warehouse
 
 OPEN_STATUSES = ("OPEN", "PENDING", "REOPENED")
 _SEGMENT = ("jurisdiction", "claim_type")
+_RATES = {"denial_rate": "denied_claim_count", "rtw_proxy_rate": "paid_claim_count", "rtw_flag_rate": "flagged_count"}
 
 
 def kpis_by_segment(snapshot: DataFrame) -> DataFrame:
-    """The KPIs per jurisdiction and claim type, with subtotals, and the flagged return-to-work rate beside its proxy.
+    """The KPIs per jurisdiction and claim type, with subtotals, and the flagged return rate beside its proxy.
 
     The rollup runs over the segments' totals, so the claims themselves are aggregated only once.
     """
@@ -25,15 +28,14 @@ def kpis_by_segment(snapshot: DataFrame) -> DataFrame:
     figures = claim_figures() | {"flagged_count": F.count_if(returned_to_work())}
     segments = claims.groupBy(*[F.upper(F.trim(name)).alias(name) for name in _SEGMENT])
     segments = segments.agg(*[figure.alias(name) for name, figure in figures.items()])
-    rates = {"denial_rate": "denied_claim_count", "rtw_proxy_rate": "paid_claim_count", "rtw_flag_rate": "flagged_count"}
     grain = F.when(F.grouping("jurisdiction") == 1, "TOTAL").when(F.grouping("claim_type") == 1, "JURISDICTION")
     totals = segments.rollup(*_SEGMENT).agg(
         grain.otherwise("SEGMENT").alias("grain"),
         F.sum("claim_count").alias("claim_count"),
         money_total("total_amount").alias("total_amount"),
-        *[(F.sum(count) / F.sum("claim_count")).alias(rate) for rate, count in rates.items()],
+        *[(F.sum(count) / F.sum("claim_count")).alias(rate) for rate, count in _RATES.items()],
     )
-    return totals.select("grain", *_SEGMENT, "claim_count", "total_amount", *rates)
+    return totals.select("grain", *_SEGMENT, "claim_count", "total_amount", *_RATES)
 
 
 def exposure_by_policy(curated: DataFrame) -> DataFrame:
@@ -50,6 +52,8 @@ def exposure_by_policy(curated: DataFrame) -> DataFrame:
     )
 
 
-def rank_by_exposure(policies: DataFrame) -> DataFrame:
-    """`policies` with an `exposure_rank`, the greatest incurred cost first."""
-    return with_rank(policies, "exposure_rank", {"incurred_sum": F.desc}, band=magnitude_band)
+def refresh_policy_mart(warehouse: Warehouse) -> None:
+    """Rebuild the policy mart from the curated claims, with an `exposure_rank`: the greatest incurred cost first."""
+    policies = materialize(exposure_by_policy(warehouse["curated_claims"].read()), "policies")
+    ranked = rank_overall(policies, "exposure_rank", {"incurred_sum": F.desc}, magnitude_band)
+    warehouse["policy_mart"].overwrite(ranked)

@@ -55,6 +55,7 @@ def _rate_sql(rate: str) -> str:
 
 
 def with_rates(mart: DataFrame) -> DataFrame:
+    """The mart with both KPIs beside its counts."""
     return mart.selectExpr("*", *map(_rate_sql, KPI_COUNTS))
 
 
@@ -72,12 +73,14 @@ def publish_views(warehouse: Warehouse) -> None:
     if not mart.locations():
         mart.overwrite(mart.read())
     (location,) = mart.locations()
-    table = f"`{warehouse.catalog_schema}`.daily_mart"
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{warehouse.catalog_schema}` LOCATION :path", {"path": warehouse.path("sem")})
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({DAILY_MART.toDDL()}) USING parquet LOCATION :path", {"path": location})
+    schema = f"`{warehouse.catalog_schema}`"
+    table, columns = f"{schema}.daily_mart", DAILY_MART.toDDL()
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION :path", {"path": warehouse.path("sem")})
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet LOCATION :path", {"path": location})
     spark.sql(f"ALTER TABLE {table} SET LOCATION :path", {"path": location})
     for rate in KPI_COUNTS:
-        spark.sql(f"CREATE VIEW IF NOT EXISTS {kpi_view(warehouse, rate)} AS SELECT batch_date, {_rate_sql(rate)} FROM {table}")
+        definition = f"SELECT batch_date, {_rate_sql(rate)} FROM {table}"
+        spark.sql(f"CREATE VIEW IF NOT EXISTS {kpi_view(warehouse, rate)} AS {definition}")
 
 
 def validate_layers(audit: DataFrame, curated: DataFrame, mart: DataFrame) -> DataFrame:

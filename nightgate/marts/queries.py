@@ -7,7 +7,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from nightgate.marts import breakdowns, daily, history
-from nightgate.session import materialize
 from nightgate.sources.tables import read_table
 from nightgate.sources.warehouse import Warehouse
 
@@ -34,7 +33,8 @@ def kpi_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def layer_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The operator's check after loads: do the audit, the curated table and the mart agree on each date?"""
-    return daily.validate_layers(*(read_table(spark, tables_dir, name) for name in ("run_audit", "curated_claims", "daily_mart")))
+    tables = [read_table(spark, tables_dir, name) for name in ("run_audit", "curated_claims", "daily_mart")]
+    return daily.validate_layers(*tables)
 
 
 def nightly_mart_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,7 +49,6 @@ def segment_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def policy_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the policy mart, ranked by incurred cost."""
-    policies = materialize(breakdowns.exposure_by_policy(read_table(spark, tables_dir, "curated_claims")), "policies")
-    mart = Warehouse.sandbox(spark)["policy_mart"]
-    mart.overwrite(breakdowns.rank_by_exposure(policies))
-    return mart.read()
+    warehouse = Warehouse.sandbox(spark, tables_dir, "curated_claims")
+    breakdowns.refresh_policy_mart(warehouse)
+    return warehouse["policy_mart"].read()

@@ -8,7 +8,7 @@ made a claim stand out.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightgate.controls.register import NON_NEGATIVE, PRIVACY_DOMAIN, RULE_LIBRARY, UNIQUE_CLAIM
@@ -16,7 +16,7 @@ from nightgate.controls.table_checks import repeated_keys
 from nightgate.functions.claims import claim_key
 from nightgate.monitoring.event_checks import with_payments_since
 from nightgate.operators.keyed import latest_per_key, lookup
-from nightgate.operators.ranking import magnitude_band, with_rank
+from nightgate.operators.ranking import magnitude_band, rank_overall
 from nightgate.session import materialize
 
 
@@ -43,6 +43,12 @@ _MOVING = ["claim_status", "claim_amount_incurred", "paid_amount_to_date"]
 _FIXED = ["claim_type", "injury_severity", "lodgement_channel", "source_system", "loss_date", "report_date"]
 
 
+def unusual_claims(snapshot: DataFrame, events: DataFrame) -> DataFrame:
+    """Learn the model from the very rows that it then scores, and rank their claims for review."""
+    observations = materialize(observe(snapshot, events), "observations")
+    return review_queue(score(observations, materialize(learn(observations), "anomaly_model")))
+
+
 def observe(snapshot: DataFrame, events: DataFrame) -> DataFrame:
     """The signals of each snapshot row that breaks no row rule and whose claim isn't repeated in its batch."""
     offends = " OR ".join(f"({rule.sql_text})" for rule in (NON_NEGATIVE, PRIVACY_DOMAIN, *RULE_LIBRARY))
@@ -84,4 +90,4 @@ def score(observations: DataFrame, model: DataFrame) -> DataFrame:
 def review_queue(scored: DataFrame) -> DataFrame:
     """Every claim by its most unusual state, with a `review_rank` from 1 for the most unusual claim."""
     worst = materialize(latest_per_key(scored, ["claim_id"], ["anomaly_score", "batch_date"]), "worst_states")
-    return with_rank(worst, "review_rank", {"anomaly_score": F.desc}, band=magnitude_band)
+    return rank_overall(worst, "review_rank", {"anomaly_score": F.desc}, magnitude_band)

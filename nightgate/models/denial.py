@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightgate.curation.conform import current_claims
-from nightgate.models.training import data_split, fit_linear_model
+from nightgate.models.training import ClaimModel, data_split, fit_linear_model
 
 CATEGORIES = ("claim_type", "lodgement_channel", "jurisdiction", "injury_severity")
 _INPUTS = (*CATEGORIES, "log_delay", "delay_band")
@@ -26,7 +26,8 @@ def labelled_claims(snapshot: DataFrame, test_from: date) -> DataFrame:
     claims = current_claims(snapshot, [*CATEGORIES, "loss_date", "report_date", "liability_decision"])
     decision, delay = F.col("liability_decision"), F.datediff("report_date", "loss_date")
     log_delay = F.log1p(F.when(delay < 0, 0).otherwise(delay))
-    return claims.withColumn("label", F.when(decision == "REFUSED", 1).when(decision == "ADMITTED", 0).cast("bigint")).select(
+    label = F.when(decision == "REFUSED", 1).when(decision == "ADMITTED", 0).cast("bigint")
+    return claims.withColumn("label", label).select(
         "claim_id",
         data_split("label", test_from).alias("data_split"),
         "label",
@@ -40,9 +41,8 @@ def _label_counts(claims: DataFrame) -> dict[int, int]:
     return dict(claims.groupBy("label").count().collect())
 
 
-def train(claims: DataFrame) -> PipelineModel | None:
-    """Learn from the train split; None unless it has claims of both labels."""
-    known = claims.where(F.col("data_split") == "train")
+def fit(known: DataFrame) -> PipelineModel | None:
+    """Learn from labelled claims; None unless there are some of both labels."""
     counts = _label_counts(known)
     if len(counts) < 2:
         return None
@@ -61,5 +61,9 @@ def quality(scored: DataFrame) -> dict[str, float | None]:
     """The area under the ROC curve on the test split, if that has claims of both labels."""
     held_out = scored.where(F.col("data_split") == "test")
     counts = _label_counts(held_out)
-    area = BinaryClassificationEvaluator(rawPredictionCol="denial_probability").evaluate(held_out) if len(counts) == 2 else None
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="denial_probability")
+    area = evaluator.evaluate(held_out) if len(counts) == 2 else None
     return {"test_claims": sum(counts.values()), "area_under_roc": area}
+
+
+DENIAL = ClaimModel(labelled_claims, fit, score, quality)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightgate.curation.conform import current_claims
-from nightgate.models.training import data_split, fit_linear_model
+from nightgate.models.training import ClaimModel, data_split, fit_linear_model
 
 INPUTS = ("claim_type", "lodgement_channel", "jurisdiction", "injury_code", "injury_severity")
 SETTLED_STATUSES = ("PAID", "CLOSED")
@@ -32,9 +32,8 @@ def costed_claims(snapshot: DataFrame, test_from: date) -> DataFrame:
     return claims.withColumn("final_cost", final_cost).select("claim_id", split, "final_cost", *INPUTS)
 
 
-def train(claims: DataFrame) -> PipelineModel | None:
-    """Learn from the train split; None if it is empty."""
-    known = claims.where(F.col("data_split") == "train")
+def fit(known: DataFrame) -> PipelineModel | None:
+    """Learn from settled claims; None if there are none."""
     size = known.count()
     if not size:
         return None
@@ -59,3 +58,6 @@ def quality(scored: DataFrame) -> dict[str, float | None]:
         *[F.avg(F.abs(F.log(guess) - F.log("final_cost"))).alias(name) for name, guess in errors.items()],
     )
     return figures.first().asDict()
+
+
+INCURRED = ClaimModel(costed_claims, fit, score, quality)

@@ -7,9 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from nightgate.curation.conform import typed_events
-from nightgate.models import anomalies, denial, incurred
-from nightgate.models.training import save_model
-from nightgate.session import materialize, work_folder
+from nightgate.models.anomalies import unusual_claims
+from nightgate.models.denial import DENIAL
+from nightgate.models.incurred import INCURRED
+from nightgate.models.training import train_and_save
+from nightgate.session import work_folder
 from nightgate.sources.tables import read_table
 
 TEST_FROM = date(2026, 1, 29)
@@ -17,27 +19,17 @@ TEST_FROM = date(2026, 1, 29)
 
 def denial_model(spark: SparkSession, tables_dir: str, test_from: date = TEST_FROM) -> DataFrame:
     """Learn from the decided claims, save the model, and give every claim's probability of denial."""
-    claims = materialize(denial.labelled_claims(read_table(spark, tables_dir, "raw_snapshot"), test_from), "claims")
-    model = denial.train(claims)
-    scored = denial.score(claims, model)
-    if model:
-        save_model(spark, model, denial.quality(scored), work_folder(spark, "denial_model"))
-    return scored
+    snapshot = read_table(spark, tables_dir, "raw_snapshot")
+    return train_and_save(DENIAL, snapshot, test_from, work_folder(spark, "denial_model"))
 
 
 def incurred_model(spark: SparkSession, tables_dir: str, test_from: date = TEST_FROM) -> DataFrame:
     """Learn from the settled claims, save the model, and predict every claim's final cost."""
-    claims = materialize(incurred.costed_claims(read_table(spark, tables_dir, "raw_snapshot"), test_from), "claims")
-    model = incurred.train(claims)
-    scored = incurred.score(claims, model)
-    if model:
-        save_model(spark, model, incurred.quality(scored), work_folder(spark, "incurred_model"))
-    return scored
+    snapshot = read_table(spark, tables_dir, "raw_snapshot")
+    return train_and_save(INCURRED, snapshot, test_from, work_folder(spark, "incurred_model"))
 
 
 def claim_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Learn what sound claim rows and movements look like, and rank the claims by how unusual they are."""
-    snapshot, events = read_table(spark, tables_dir, "raw_snapshot"), typed_events(read_table(spark, tables_dir, "raw_events"))
-    observations = materialize(anomalies.observe(snapshot, events), "observations")
-    model = materialize(anomalies.learn(observations), "anomaly_model")
-    return anomalies.review_queue(anomalies.score(observations, model))
+    events = typed_events(read_table(spark, tables_dir, "raw_events"))
+    return unusual_claims(read_table(spark, tables_dir, "raw_snapshot"), events)

@@ -1,18 +1,20 @@
-"""What the claim models share: the split by time, the encoding of inputs and how they are saved."""
+"""What the claim models share: the split by time, the encoding of inputs, and how they are saved and reused."""
 
 from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel, Predictor
 from pyspark.ml.feature import FeatureHasher
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightgate.session import materialize
+from nightgate.functions.values import date_literal
+from nightgate.session import concurrently, materialize
 from nightgate.sources.filesystem import Folder
 
 log = logging.getLogger(__name__)
@@ -20,12 +22,47 @@ log = logging.getLogger(__name__)
 _HASHED_FEATURES = 1 << 16
 
 
+@dataclass(frozen=True)
+class ClaimModel:
+    """The steps of one model.
+
+    `prepare` makes one row per claim of a snapshot, split at a date. `fit` learns from the train
+    split, or gives None if that holds too little. `score` predicts for every claim, and `quality`
+    measures those predictions on the test split.
+    """
+
+    prepare: Callable[[DataFrame, date], DataFrame]
+    fit: Callable[[DataFrame], PipelineModel | None]
+    score: Callable[[DataFrame, PipelineModel | None], DataFrame]
+    quality: Callable[[DataFrame], dict[str, float | None]]
+
+
+def train_and_save(model: ClaimModel, snapshot: DataFrame, test_from: date, path: str) -> DataFrame:
+    """Train `model`, save it in the new folder `path` with its `quality.json`, and return every claim's score."""
+    spark = snapshot.sparkSession
+    claims = materialize(model.prepare(snapshot, test_from), "claims")
+    fitted = model.fit(claims.where(F.col("data_split") == "train"))
+    scored = model.score(claims, fitted)
+    if fitted is None:
+        log.warning("There are too few claims before %s to learn from; no model is saved.", test_from)
+        return scored
+    quality, _ = concurrently(spark, [lambda: model.quality(scored), lambda: fitted.save(f"{path}/model")])
+    Folder(spark, path).publish_line("quality.json", json.dumps(quality))
+    log.info("Saved a model to %s; on the test claims: %s", path, quality)
+    return scored
+
+
+def score_with_saved(model: ClaimModel, snapshot: DataFrame, path: str) -> DataFrame:
+    """Score the claims of later batches with what `train_and_save` left in `path`."""
+    return model.score(model.prepare(snapshot, date.min), PipelineModel.load(f"{path}/model")).drop("data_split")
+
+
 def data_split(target: str, test_from: date) -> Column:
     """`score` for claims without a `target`; otherwise `train` before `test_from` and `test` from then on.
 
     Splitting by time tests a model the way it will be used: on claims that came after it was trained.
     """
-    is_early = F.col("batch_date") < F.lit(str(test_from)).cast("date")
+    is_early = F.col("batch_date") < date_literal(test_from)
     return F.when(F.isnull(target), "score").when(is_early, "train").otherwise("test")
 
 
@@ -37,14 +74,3 @@ def fit_linear_model(learner: Predictor, examples: DataFrame, inputs: Sequence[s
     """
     hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=_HASHED_FEATURES)
     return Pipeline(stages=[hasher, learner.setWeightCol("weight")]).fit(materialize(examples, "examples"))
-
-
-def save_model(spark: SparkSession, model: PipelineModel, quality: Mapping[str, float | None], path: str) -> None:
-    """Save `model` in the new folder `path`, with its quality on the test claims in `quality.json`."""
-    model.save(f"{path}/model")
-    Folder(spark, path).publish_line("quality.json", json.dumps(quality))
-    log.info("Saved a model to %s; on the test claims: %s", path, quality)
-
-
-def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(f"{path}/model")

@@ -4,7 +4,9 @@ from nightgate.functions.duckdb_sql import CLAIM_KEY, CLAIM_STATES, CURRENT_EVEN
 from nightgate.monitoring.changes import COMPARED_COLUMNS
 from nightgate.schemas import SNAPSHOT_FIELDS
 
-_DIFFERING = " || ".join(f"if(later.{name} IS DISTINCT FROM earlier.{name}, ['{name}'], [])" for name in COMPARED_COLUMNS)
+_DIFFERING = " || ".join(
+    f"if(later.{name} IS DISTINCT FROM earlier.{name}, ['{name}'], [])" for name in COMPARED_COLUMNS
+)
 
 SNAPSHOT_DAY_CHANGES = f"""
     WITH states AS {CLAIM_STATES}, pairs AS (

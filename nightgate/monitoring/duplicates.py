@@ -23,4 +23,5 @@ def claim_clusters(snapshot: DataFrame) -> DataFrame:
     shared = lodged.groupBy(*_LOSS).agg(F.min("a").alias("b"), F.count("*").alias("keys")).where(F.col("keys") > 1)
     members = materialize(connected_components(lookup(lodged, shared, _LOSS).select("a", "b")), "members")
     clusters = members.groupBy("component").agg(F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size"))
-    return lookup(members, clusters, ["component"]).select(F.col("node").alias("claim_key"), "cluster_id", "cluster_size")
+    clustered = lookup(members, clusters, ["component"])
+    return clustered.select(F.col("node").alias("claim_key"), "cluster_id", "cluster_size")

@@ -1,7 +1,7 @@
 """Checks of the event feed, against itself and against the snapshots. `events` are typed RAW rows.
 
 A clearing claim can hold a large share of all events, so nothing here gathers the events of one
-claim in one task: they are first reduced to days, or cut into hours.
+claim in one task: they are first reduced to days, or cut into minutes.
 """
 
 from __future__ import annotations
@@ -9,13 +9,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightgate.curation.conform import claim_states, current_events, is_identified_event
+from nightgate.curation.conform import EVENT_IDENTITY, claim_states, current_events
 from nightgate.functions.values import or_zero
 from nightgate.operators.keyed import union_all
-from nightgate.operators.ranking import hour_band
+from nightgate.operators.ranking import time_band
 from nightgate.operators.sequences import join_as_of_day, with_previous
 from nightgate.schemas import EVENT_KEY, MONEY_TOTAL
 
@@ -67,8 +67,9 @@ def events_with_claim_state(events: DataFrame, snapshot: DataFrame) -> DataFrame
     """Each event with its claim's state as known on its day. `link` exposes events that have none."""
     known = ["policy_id", "claim_status", "reserve_amount"]
     states = claim_states(snapshot, known).withColumnRenamed("batch_date", "snapshot_date")
-    keys = events.where(is_identified_event()).select(*EVENT_KEY).distinct()
-    linked = join_as_of_day(keys.withColumn("day", F.col("event_ts").cast("date")), states, "claim_id", "day", "snapshot_date")
+    keys = events.groupBy(*EVENT_KEY).agg(F.max("batch_date").alias("batch_date")).dropna(subset=EVENT_IDENTITY)
+    days = keys.select(*EVENT_KEY, F.col("event_ts").cast("date").alias("day"))
+    linked = join_as_of_day(days, states, "claim_id", "day", "snapshot_date")
     link = F.when(F.isnotnull("snapshot_date"), "MATCHED").when(F.col("has_states"), "EARLY").otherwise("ORPHAN")
     return linked.select(*EVENT_KEY, link.alias("link"), "snapshot_date", *known)
 
@@ -84,7 +85,7 @@ def chain_breaks(events: DataFrame) -> DataFrame:
         ["event_ts", "new_status"],
         keys=["claim_id"],
         order=["event_ts", "event_type"],
-        band=hour_band(F.col("event_ts")),
+        band=time_band(F.col("event_ts"), minutes=1),
     )
     expected = F.col("previous.new_status")
     breaks = (F.col("event_type") == "STATUS_CHANGE") & expected.isNotNull() & ~expected.eqNullSafe(F.col("old_status"))
@@ -100,15 +101,16 @@ def chain_breaks(events: DataFrame) -> DataFrame:
 
 def lateness_by_source(events: DataFrame) -> DataFrame:
     """Per batch and source system: how late its events came, and how many an earlier batch had already brought."""
-    deliveries = events.where(is_identified_event()).groupBy(*EVENT_KEY, "batch_date", "source_system").count()
+    deliveries = events.groupBy(*EVENT_IDENTITY, "source_system").count()
     first_delivery = F.min("batch_date").over(Window.partitionBy(*EVENT_KEY))
     delay = F.datediff("batch_date", F.col("event_ts").cast("date"))
 
-    def rows_where(condition, name):
+    def rows_where(condition: Column, name: str) -> Column:
         return or_zero(F.sum(F.when(condition, F.col("count")))).alias(name)
 
     return (
         deliveries.withColumn("first_delivery", first_delivery)
+        .dropna(subset=EVENT_IDENTITY)
         .groupBy("batch_date", "source_system")
         .agg(
             F.sum("count").alias("deliveries"),

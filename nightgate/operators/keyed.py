@@ -1,4 +1,4 @@
-"""Keeping one row per key, merging by key and looking rows up by key."""
+"""Keeping one row per key, and looking rows up by key."""
 
 from __future__ import annotations
 
@@ -24,12 +24,6 @@ def latest_per_key(
     return groups.select(*columns, *([F.col("_rows").alias(count_as)] if count_as else []))
 
 
-def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`stored` with each row of `changes` replacing the row of its key, or added. Null keys never match."""
-    kept = stored.join(changes.select(*keys), list(keys), "left_anti")
-    return kept.select(*stored.columns).unionByName(changes.select(*stored.columns))
-
-
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`rows` with the columns of `table`, which has one row per key; null matches null.
 

@@ -1,4 +1,7 @@
-"""Exact ranks that never send a large group, or a whole table, through one task."""
+"""Exact ranks that never send a large group, or a whole table, through one task.
+
+A row's rank is 1 plus the number of rows strictly before it, so tied rows share theirs.
+"""
 
 from __future__ import annotations
 
@@ -9,16 +12,18 @@ from pyspark.sql import functions as F
 
 from nightgate.functions.values import or_zero
 from nightgate.operators.keyed import lookup
+from nightgate.session import materialize
 
 # Column names, most significant first, each with its direction, such as `F.desc_nulls_last`.
 type SortOrder = Mapping[str, Callable[[str], Column]]
 
-SMALL_GROUP_ROWS = 10_000
+# A group up to this size is ranked by a plain window.
+SMALL_GROUP_ROWS = 50_000
 
 
-def hour_band(moment: Column) -> Column:
-    """The hour that a `timestamp_ntz` falls in, as a number that rises with it."""
-    return F.unix_date(moment.cast("date")) * 24 + F.hour(moment)
+def time_band(moment: Column, minutes: int = 60) -> Column:
+    """The stretch of so many `minutes` that a `timestamp_ntz` falls in, as a number that rises with it."""
+    return F.floor((moment - F.expr("TIMESTAMP_NTZ '1970-01-01'")).cast("bigint") / (60 * minutes))
 
 
 def magnitude_band(number: Column) -> Column:
@@ -26,39 +31,55 @@ def magnitude_band(number: Column) -> Column:
     return F.floor(F.signum(number) * F.log1p(F.abs(number.cast("double"))) * 256)
 
 
-def with_rank(
-    rows: DataFrame,
-    name: str,
-    order: SortOrder,
-    *,
-    within: Sequence[str] = (),
-    band: Callable[[Column], Column] = lambda value: value,
-    small_group_rows: int = SMALL_GROUP_ROWS,
-) -> DataFrame:
-    """Add column `name`: 1 plus the number of rows of the same group strictly before in `order`.
-
-    If a count shows all groups to be small, this is a plain window. Otherwise tied rows are
-    counted once, and the distinct sort keys are cut into bands by `band`, a function of the first
-    sort column that never falls as its argument rises. A rank is then the rows in earlier bands
-    plus the rows earlier in its own, so a task sees only one band's keys or one total per band.
-    """
-    sort_keys = [direction(column) for column, direction in order.items()]
-    if within and rows.groupBy(*within).count().where(F.col("count") > small_group_rows).isEmpty():
-        return rows.withColumn(name, F.rank().over(Window.partitionBy(*within).orderBy(*sort_keys)).cast("bigint"))
+def rank_in_groups(rows: DataFrame, name: str, group: Sequence[str], order: SortOrder) -> DataFrame:
+    """Add the rank `name` of each row within its `group`, however large that is."""
+    return _rank_by_size(rows, name, group, order, sizes=rows.groupBy(*group).count())
+
+
+def rank_overall(rows: DataFrame, name: str, order: SortOrder, band: Callable[[Column], Column]) -> DataFrame:
+    """Add the rank `name` of each row within the whole table.
 
+    `band` is a coarse function of the first sort column that never falls as that rises. Rows are
+    ranked within their band, and only one count per band goes through the task that adds up the
+    rows of the earlier bands.
+    """
     first_column, first_direction = next(iter(order.items()))
-    banded = [*within, "_band"]
-    ties = rows.groupBy(*within, *order).agg(F.count("*").alias("_rows")).withColumn("_band", band(F.col(first_column)))
-    earlier_bands = (
-        ties.groupBy(*banded)
-        .agg(F.sum("_rows").alias("_rows"))
-        .select(*banded, _rows_before(within, [first_direction("_band")]).alias("_before_band"))
-    )
-    ranks = lookup(ties.withColumn("_before_tie", _rows_before(banded, sort_keys)), earlier_bands, banded)
-    rank = (F.col("_before_band") + F.col("_before_tie") + 1).alias(name)
-    return lookup(rows, ranks.select(*within, *order, rank), [*within, *order])
+    banded = rows.withColumn("_band", band(F.col(first_column)))
+    before = _rows_before([], [first_direction("_band")]).alias("_before_band")
+    sizes = materialize(banded.groupBy("_band").count().select("*", before), "bands")
+    ranked = lookup(_rank_by_size(banded, name, ["_band"], order, sizes), sizes.drop("count"), ["_band"])
+    return ranked.withColumn(name, F.col(name) + F.col("_before_band")).drop("_band", "_before_band")
+
+
+def _rank_by_size(rows: DataFrame, name: str, group: Sequence[str], order: SortOrder, sizes: DataFrame) -> DataFrame:
+    by_window = F.rank().over(Window.partitionBy(*group).orderBy(*_sort_keys(order))).cast("bigint")
+    large = sizes.where(F.col("count") > SMALL_GROUP_ROWS).select(*group, F.lit(True).alias("_large"))
+    if large.isEmpty():
+        return rows.withColumn(name, by_window)
+    marked = lookup(rows, materialize(large, "large_groups"), group)
+    small_groups = marked.where(F.isnull("_large")).withColumn(name, by_window)
+    return small_groups.unionByName(_rank_large_groups(marked.where("_large"), name, group, order)).drop("_large")
+
+
+def _rank_large_groups(rows: DataFrame, name: str, group: Sequence[str], order: SortOrder) -> DataFrame:
+    """Count tied rows once, cut the distinct sort keys into even ranges, and add up the counts before each.
+
+    The ranges come from a sample, so they are stored to stay the same if a task has to run again.
+    """
+    ties = rows.groupBy(*group, *order).count().repartitionByRange(*group, *_sort_keys(order))
+    ties = materialize(ties.withColumn("_range", F.spark_partition_id()), "ties")
+    in_range = [*group, "_range"]
+    ranges = ties.groupBy(*in_range).agg(F.sum("count").alias("count"))
+    ranges = ranges.select(*in_range, _rows_before(group, [F.asc("_range")]).alias("_before_range"))
+    ranks = lookup(ties.withColumn("_before_tie", _rows_before(in_range, _sort_keys(order))), ranges, in_range)
+    rank = (F.col("_before_range") + F.col("_before_tie") + 1).alias(name)
+    return lookup(rows, ranks.select(*group, *order, rank), [*group, *order])
+
+
+def _sort_keys(order: SortOrder) -> list[Column]:
+    return [direction(column) for column, direction in order.items()]
 
 
 def _rows_before(group: Sequence[str], sort_keys: Sequence[Column]) -> Column:
     earlier = Window.partitionBy(*group).orderBy(*sort_keys).rowsBetween(Window.unboundedPreceding, -1)
-    return or_zero(F.sum("_rows").over(earlier))
+    return or_zero(F.sum("count").over(earlier))

@@ -5,16 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nightgate.functions.values import or_zero
 from nightgate.marts.daily import publish_views
 from nightgate.operators.keyed import union_all
+from nightgate.schemas import TEXT, layout
+from nightgate.session import local_frame
+from nightgate.sources.filesystem import Folder
+from nightgate.sources.tables import table_path
 from nightgate.sources.warehouse import CORE_TABLES, TABLES, Warehouse
 
 DATA_LAYERS = ("RAW", "INT", "GOLD")
 
 
-def set_up(warehouse: Warehouse) -> None:
-    """Create the layers, their typed tables and the KPI views. What exists is left as it is."""
+def set_up(warehouse: Warehouse, exports_dir: str | None = None) -> None:
+    """Create the layers, their typed tables and the KPI views. What exists is left as it is.
+
+    A new table starts from its `<name>.parquet` in `exports_dir`, if there is one, in whatever layout that has.
+    """
+    exported = Folder(warehouse.spark, exports_dir).names() if exports_dir else []
     for name in CORE_TABLES:
+        if f"{name}.parquet" in exported and not warehouse[name].exists():
+            warehouse[name].adopt(table_path(exports_dir, name))
         warehouse[name].create()
     publish_views(warehouse)
 
@@ -28,9 +39,17 @@ def reset_data_layers(warehouse: Warehouse) -> None:
         publish_views(warehouse)
 
 
+def compact(warehouse: Warehouse, name: str) -> None:
+    """Rewrite a table into fewer files. The KPI views follow the mart to its new folder."""
+    warehouse[name].compact()
+    if name == "daily_mart":
+        publish_views(warehouse)
+
+
 def row_counts(warehouse: Warehouse, count_as: str = "row_count") -> DataFrame:
     """The size of each core table as it is now."""
-    return union_all(
-        warehouse[name].read().select(F.lit(spec.layer).alias("layer"), F.lit(name).alias("table_name"), F.count("*").alias(count_as))
-        for name, spec in CORE_TABLES.items()
-    )
+    listed = [{"layer": spec.layer, "table_name": name} for name, spec in CORE_TABLES.items()]
+    rows = union_all(warehouse[name].read().select(F.lit(name).alias("table_name")) for name in CORE_TABLES)
+    counts = rows.groupBy("table_name").agg(F.count("*").alias(count_as))
+    tables = local_frame(warehouse.spark, listed, layout(layer=TEXT, table_name=TEXT))
+    return tables.join(counts, "table_name", "left").select("layer", "table_name", or_zero(count_as).alias(count_as))

@@ -15,7 +15,15 @@ from nightgate.session import concurrently
 from nightgate.sources.tables import read_any_layout, read_table
 from nightgate.sources.warehouse import Warehouse
 
-_EXPORTED = ("raw_snapshot", "raw_events", "curated_claims", "daily_mart", "run_audit", "control_result", "control_exceptions")
+_EXPORTED = (
+    "raw_snapshot",
+    "raw_events",
+    "curated_claims",
+    "daily_mart",
+    "run_audit",
+    "control_result",
+    "control_exceptions",
+)
 
 
 def gated_daily_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,14 +36,14 @@ def gated_daily_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def resume_stopped_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Finish the runs that stopped after their load."""
-    return finish_stopped_runs(Warehouse.sandbox(spark, tables_dir, "run_audit", "control_result", "raw_snapshot", "curated_claims"))
+    warehouse = Warehouse.sandbox(spark, tables_dir, "run_audit", "control_result", "raw_snapshot", "curated_claims")
+    return finish_stopped_runs(warehouse)
 
 
 def replay_legacy_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bring the curated table up to date with RAW, then replay the batches in the old layout over it."""
-    warehouse = Warehouse.sandbox(spark)
-    curated, snapshot = (read_table(spark, tables_dir, name) for name in ("curated_claims", "raw_snapshot"))
-    warehouse["curated_claims"].overwrite(merge_batches(curated, snapshot))
+    warehouse = Warehouse.sandbox(spark, tables_dir, "curated_claims")
+    merge_batches(warehouse["curated_claims"], read_table(spark, tables_dir, "raw_snapshot"))
     return replay_batches(warehouse, read_any_layout(spark, tables_dir, "raw_snapshot_legacy"))
 
 

@@ -1,0 +1,25 @@
+"""Evaluating a register on a batch as it stands in RAW, without loading or promoting anything."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame
+
+from nightgate.controls.batches import Batches
+from nightgate.controls.register import Control
+from nightgate.controls.results import results_frame, store_results
+from nightgate.controls.suite import run_suite
+from nightgate.evidence.audit import Run
+from nightgate.sources.drop_folder import DropFolder
+from nightgate.sources.warehouse import Warehouse
+
+
+def check_batch(
+    warehouse: Warehouse, run: Run, controls: Iterable[Control], drop: DropFolder | None = None
+) -> DataFrame:
+    """Evaluate `controls` for `run`, store the evidence and return the results. The file checks need `drop`."""
+    batches = Batches(warehouse, [run], drop)
+    results = run_suite(batches, controls)
+    store_results(batches, results)
+    return results_frame(warehouse.spark, results)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from nightgate.controls.gate import open_gates, with_gate
 from nightgate.controls.register import SNAPSHOT_CONTROLS
 from nightgate.controls.table_checks import check_batches
-from nightgate.curation.claims import batch_dates, final_rows, in_batches, merge_batches
+from nightgate.curation.claims import batch_dates, in_batches, merge_batches
 from nightgate.curation.conform import typed_snapshot
 from nightgate.evidence.audit import scheduled_run_id
 from nightgate.evidence.results import append_results
@@ -17,14 +17,14 @@ from nightgate.sources.warehouse import Warehouse
 
 
 def gate_and_promote(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
-    """Judge every date of a RAW snapshot table, store the results and merge the dates that pass. Returns their rows."""
+    """Judge every date of a RAW snapshot table, store the results and merge the dates that pass.
+
+    Returns the rows that went into the curated table.
+    """
     snapshot = typed_snapshot(raw)
     results = with_gate(materialize(check_batches(snapshot, SNAPSHOT_CONTROLS), "results"))
     stored = append_results(warehouse["control_result"], results.withColumn("run_id", scheduled_run_id()))
-    passed = in_batches(snapshot, batch_dates(open_gates(stored)))
-    curated = warehouse["curated_claims"]
-    curated.overwrite(merge_batches(curated.read(), passed))
-    return passed
+    return merge_batches(warehouse["curated_claims"], in_batches(snapshot, batch_dates(open_gates(stored))))
 
 
 def replay_batches(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
@@ -32,14 +32,13 @@ def replay_batches(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
 
     A merge doesn't guard recency, so the claims that were ROLLED_BACK to an older state need attention.
     """
-    before = warehouse["curated_claims"].read()
-    before = before.select(
+    before = warehouse["curated_claims"].read().select(
         "claim_id",
         F.col("batch_date").alias("old_batch_date"),
         F.col("claim_status").alias("old_claim_status"),
         F.col("claim_amount_incurred").alias("old_amount_incurred"),
     )
-    merged = final_rows(gate_and_promote(warehouse, raw).where(F.isnotnull("claim_id")))
+    merged = gate_and_promote(warehouse, raw).where(F.isnotnull("claim_id"))
     effect = (
         F.when(F.isnull("old_batch_date"), "INSERTED")
         .when(F.col("old_batch_date") > F.col("batch_date"), "ROLLED_BACK")

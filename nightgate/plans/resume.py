@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightgate.controls import register
-from nightgate.controls.suite import Batches, run_suite
+from nightgate.controls.batches import Batches
+from nightgate.controls.results import cleared_runs, store_results
+from nightgate.controls.suite import load_failure, run_suite
 from nightgate.curation.claims import is_promoted, promote_runs
-from nightgate.evidence.audit import close_runs, for_runs, latest_statuses
+from nightgate.evidence.audit import Run, close_runs, for_runs, latest_statuses
 from nightgate.marts.daily import refresh_mart
 from nightgate.schemas import BIGINT, BOOLEAN, DATE, TEXT, layout
 from nightgate.session import local_frame
 from nightgate.sources.warehouse import Warehouse
 
 _FILE_CHECKS = [register.FILE_SCHEMA.control_id, register.ROW_COUNT.control_id]
-_REPORT = layout(batch_date=DATE, run_id=TEXT, raw_rows=BIGINT, file_checks_passed=BOOLEAN, status=TEXT, record_count=BIGINT)
+_REPORT = layout(
+    batch_date=DATE, run_id=TEXT, raw_rows=BIGINT, file_checks_passed=BOOLEAN, status=TEXT, record_count=BIGINT
+)
 
 
 def finish_stopped_runs(warehouse: Warehouse) -> DataFrame:
@@ -28,32 +34,36 @@ def finish_stopped_runs(warehouse: Warehouse) -> DataFrame:
     if not runs:
         return local_frame(warehouse.spark, [], _REPORT)
 
-    file_checks = warehouse["control_result"].read().where(for_runs(runs) & F.col("control_id").isin(_FILE_CHECKS))
-    all_passed = F.bool_and(F.upper("status").eqNullSafe("PASS")) & (F.size(F.collect_set("control_id")) == len(_FILE_CHECKS))
-    vouched = dict(file_checks.groupBy("run_id").agg(all_passed).collect())
-    doubts = {run.batch_date: "The file checks had not passed when the run stopped" for run in runs if not vouched.get(run.run_id)}
-
+    vouched = _passed_file_checks(warehouse, runs)
+    doubts = [load_failure(run, "The file checks had not passed before the stop") for run in runs if run not in vouched]
     table_controls = register.TABLE_CONTROLS if warehouse["raw_events"].exists() else register.SNAPSHOT_CONTROLS
-    batches = Batches(warehouse, runs, load_failures=doubts)
-    results = run_suite(batches, [*table_controls, register.RUN_IS_AUDITED, register.PROMOTION_GATE])
-    results.store()
+    batches = Batches(warehouse, runs)
+    results = run_suite(batches, [*table_controls, register.RUN_IS_AUDITED, register.PROMOTION_GATE], settled=doubts)
+    store_results(batches, results)
 
     curated = warehouse["curated_claims"]
-    cleared = {*results.cleared_runs(), *(run for run in runs if is_promoted(curated, run))}
+    cleared = {*cleared_runs(runs, results), *(run for run in runs if is_promoted(curated, run))}
     promoted = promote_runs(curated, batches.rows("snapshot"), sorted(cleared))
     if promoted:
         refresh_mart(warehouse)
     close_runs(warehouse, runs, promoted)
 
-    raw_rows = {row["batch_date"]: row.get("total_count") for row in results.rows if row["control_id"] == register.NON_NEGATIVE.control_id}
+    raw_rows = {result.run: result.total_count for result in results if result.control == register.NON_NEGATIVE}
     report = [
         {
             **vars(run),
-            "raw_rows": raw_rows[run.batch_date],
-            "file_checks_passed": run.batch_date not in doubts,
+            "raw_rows": raw_rows[run],
+            "file_checks_passed": run in vouched,
             "status": "PASSED" if run in promoted else "FAILED",
             "record_count": promoted.get(run, 0),
         }
         for run in runs
     ]
     return local_frame(warehouse.spark, report, _REPORT)
+
+
+def _passed_file_checks(warehouse: Warehouse, runs: Sequence[Run]) -> set[Run]:
+    stored = warehouse["control_result"].read().where(for_runs(runs) & F.col("control_id").isin(_FILE_CHECKS))
+    has_both = F.size(F.collect_set("control_id")) == len(_FILE_CHECKS)
+    passed = dict(stored.groupBy("run_id").agg(has_both & F.bool_and(F.upper("status").eqNullSafe("PASS"))).collect())
+    return {run for run in runs if passed.get(run.run_id)}

@@ -82,13 +82,13 @@ APPROVED_EVENT_TYPES = ("CREATED", "UPDATED", "STATUS_CHANGE", "PAYMENT", "NOTE"
 TRUE_SPELLINGS = ("true", "t", "yes", "y", "on", "1")
 
 
-def positional(fields: T.StructType) -> T.StructType:
-    """The untyped RAW layout of a feed: its fields as text columns `col_1`, `col_2` and so on."""
-    return layout(**{f"col_{position}": TEXT for position in range(1, len(fields) + 1)})
+def positional(width: int) -> T.StructType:
+    """The untyped layout of a feed with `width` fields: text columns `col_1`, `col_2` and so on."""
+    return layout(**{f"col_{position}": TEXT for position in range(1, width + 1)})
 
 
 RAW_SNAPSHOT = layout(SNAPSHOT_FIELDS, FILE_LINEAGE, loaded_at=TIME)
-RAW_EVENTS = layout(positional(EVENT_FIELDS), FILE_LINEAGE, load_ts=TIME)
+RAW_EVENTS = layout(positional(len(EVENT_FIELDS)), FILE_LINEAGE, load_ts=TIME)
 
 CURATED_CLAIMS = layout(
     claim_id=TEXT,
@@ -189,14 +189,20 @@ BATCH_STATUS = layout(
 PAYMENT_DAYS = layout(
     event_date=DATE, currency=TEXT, payment_count=BIGINT, reversal_count=BIGINT, payment_sum=MONEY_TOTAL
 )
-
-_EVENT_SPAN = layout(event_count=BIGINT, first_event_ts=TIME, last_event_ts=TIME)
-_CLAIM_MONTH = layout(
-    layout(month=DATE),
-    _EVENT_SPAN,
-    last_status=layout(event_ts=TIME, event_type=TEXT, new_status=TEXT),
-    payment_sum=MONEY_TOTAL,
-)
 CLAIM_EVENT_STATE = layout(
-    layout(claim_id=TEXT), _EVENT_SPAN, current_status=TEXT, payment_sum=MONEY_TOTAL, months=T.ArrayType(_CLAIM_MONTH)
+    claim_id=TEXT,
+    event_count=BIGINT,
+    first_event_ts=TIME,
+    last_event_ts=TIME,
+    current_status=TEXT,
+    payment_sum=MONEY_TOTAL,
 )
+
+
+def _event_ledger(*columns: str) -> T.StructType:
+    """Some columns of the curated events, with what it takes to tell the latest delivery of each event."""
+    return T.StructType([CURATED_EVENTS[name] for name in (*EVENT_KEY, "batch_date", *LOAD_ORDER, *columns)])
+
+
+CLAIM_LEDGER = _event_ledger("new_status", "amount_delta")
+PAYMENT_LEDGER = _event_ledger("amount_delta", "currency")

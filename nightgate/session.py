@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from datetime import UTC, datetime
 from typing import Any
 
@@ -43,7 +43,7 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="nightgate-"))
         shared = context.getCheckpointDir()
@@ -72,29 +72,22 @@ def concurrently[R](spark: SparkSession, actions: Iterable[Callable[[], R]]) ->
         return [action.result() for action in running]
 
 
-@contextmanager
-def compilable_code(spark: SparkSession) -> Iterator[None]:
-    """While parsing wide records, keep Spark's generated methods small enough for the JVM to compile.
-
-    HotSpot only interprets methods of over 8,000 bytes, which makes such a stage about four times slower.
-    """
-    setting = "spark.sql.codegen.hugeMethodLimit"
-    previous = spark.conf.get(setting)
-    spark.conf.set(setting, min(int(previous), 8000))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, previous)
-
-
 def query_over(
-    spark: SparkSession, tables: Mapping[str, DataFrame], text: str, params: Mapping[str, Any] | None = None
+    spark: SparkSession,
+    tables: Mapping[str, Callable[[], DataFrame]],
+    text: str,
+    params: Mapping[str, Any] | None = None,
 ) -> DataFrame:
     """Run a user's SQL query in which `tables` are visible by name and `:name` markers take `params`.
 
     The text becomes the body of a WITH clause, so it leaves no views behind and cannot be a
-    command that changes anything. Spark binds the parameters as values, never as SQL.
+    command that changes anything. Spark binds the parameters as values, never as SQL. Only the
+    tables that the text mentions are opened.
     """
-    named = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
-    body = text.rstrip("; \t\r\n").replace("{", "{{").replace("}", "}}")
-    return spark.sql(f"WITH {named} (\n{body}\n)", args=dict(params or {}), **tables)
+    mentioned = {name: read() for name, read in tables.items() if re.search(rf"\b{name}\b", text, re.IGNORECASE)}
+    named = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in mentioned)
+    body = text.rstrip("; \t\r\n")
+    if not mentioned:
+        return spark.sql(f"(\n{body}\n)", args=dict(params or {}))
+    body = body.replace("{", "{{").replace("}", "}}")
+    return spark.sql(f"WITH {named} (\n{body}\n)", args=dict(params or {}), **mentioned)

@@ -1,0 +1,189 @@
+"""What a task of the CSV reader does with one block of a file, on whole arrays rather than row by row.
+
+Commas separate fields. A field that starts with a double quote may hold commas, line feeds and
+doubled quotes. Backslashes, spaces and quotes inside an unquoted field are ordinary characters.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import io
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
+from urllib.parse import quote
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import fs
+
+_QUOTE, _COMMA, _LINE_FEED = b'",\n'
+_RECORDS_PER_BATCH = 8192
+
+
+class Block(NamedTuple):
+    """The lines that start in bytes `start` to `end` of a file. The last three fields come from the first pass."""
+
+    path: str
+    start: int
+    end: int
+    crlf: bool = False
+    digest: str = ""
+    begins_inside: bool = False
+    records_before: int = 0
+
+    @property
+    def file_name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+
+def locate(path: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system and location of a fully qualified Spark path."""
+    scheme, _, rest = path.partition(":")
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
+
+
+def open_file(path: str) -> io.BufferedReader:
+    store, location = locate(path)
+    return io.BufferedReader(store.open_input_file(location))
+
+
+def digest_file(block: Block) -> Iterator[pa.RecordBatch]:
+    """The SHA-256 of the block's whole file, streamed in constant memory."""
+    with open_file(block.path) as stream:
+        digest = hashlib.file_digest(stream, "sha256").hexdigest()
+    yield pa.record_batch({"file_name": [block.file_name], "sha256": [digest]})
+
+
+def summarise(block: Block) -> Iterator[pa.RecordBatch]:
+    """How many records start in the block and whether it ends inside quotes: if it begins outside, and if inside."""
+    with open_file(block.path) as stream:
+        header, lines = _read_lines(stream, block)
+    text = _as_array(lines, block)
+    line_starts = np.concatenate([[0], np.flatnonzero(text == _LINE_FEED) + 1])
+    is_filled = np.diff(line_starts) > 1
+    cases = [_inside_quotes(text, line_starts, begins_inside) for begins_inside in (False, True)]
+    summary = {
+        "path": block.path,
+        "start": block.start,
+        "digest": _digest(header, lines),
+        "records": [int(np.sum(is_filled & ~inside[:-1])) for inside in cases],
+        "ends_inside": [bool(inside[-1]) for inside in cases],
+    }
+    yield pa.RecordBatch.from_pylist([summary])
+
+
+def split_records(block: Block, width: int, names: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """The records that start in the block, with the columns that `csv_records.read_records` describes."""
+    header, text = _read_whole_records(block)
+    places = {name: place for place, name in enumerate(header)}
+    absent = pa.scalar([name for name in names if name not in places], pa.list_(pa.string()))
+
+    field_edges = _field_edges(text, block.begins_inside)
+    first_fields = np.flatnonzero(text[field_edges - 1] == _LINE_FEED)
+    record_edges = field_edges[first_fields]
+    fields, records = _pieces(text, field_edges), _pieces(text, record_edges)
+    field_counts = np.diff(first_fields)
+    is_own_record = np.diff(record_edges) > 1
+    is_own_record[0] &= not block.begins_inside
+    own_records = np.flatnonzero(is_own_record)
+
+    def column(chosen: np.ndarray, place: int | None) -> pa.Array:
+        if place is None:
+            return pa.nulls(len(chosen), pa.string())
+        picked = fields.take(pa.array(first_fields[chosen] + place, mask=field_counts[chosen] <= place))
+        return _unquoted(picked).view(pa.string())
+
+    for done in range(0, len(own_records), _RECORDS_PER_BATCH):
+        chosen = own_records[done : done + _RECORDS_PER_BATCH]
+        values = {place: column(chosen, place) for place in {*range(width), *map(places.get, names)}}
+        columns = {
+            "file_name": pa.repeat(block.file_name, len(chosen)),
+            "record_no": block.records_before + done + 1 + np.arange(len(chosen)),
+            "record_text": pc.binary_slice(records.take(chosen), 0, -1).view(pa.string()),
+            "fits_header": field_counts[chosen] == len(header),
+            **{f"col_{place + 1}": values[place] for place in range(width)},
+        }
+        if names:
+            columns["by_name"] = pa.StructArray.from_arrays([values[places.get(name)] for name in names], names)
+            columns["absent_names"] = pa.repeat(absent, len(chosen))
+        yield pa.record_batch(columns)
+
+
+def _inside_quotes(text: np.ndarray, positions: np.ndarray, begins_inside: bool) -> np.ndarray:
+    """Whether each of `positions` in some whole lines lies inside a quoted field.
+
+    Only a run of an odd number of quotes changes anything. After a delimiter it opens a field or
+    closes the open one. Anywhere else it closes the open field or is plain text, so the state is
+    outside after it, and from there on simply alternates.
+    """
+    quotes = np.flatnonzero(text == _QUOTE)
+    runs = np.flatnonzero(np.diff(quotes, prepend=-2) > 1)
+    turns = quotes[runs[np.diff(runs, append=len(quotes)) % 2 == 1]]
+    turn_no = np.arange(1, len(turns) + 1)
+    follows_delimiter = np.isin(text[turns - 1], (_COMMA, _LINE_FEED))
+    last_outside = np.maximum.accumulate(np.where(follows_delimiter, -int(begins_inside), turn_no))
+    states = np.concatenate([[begins_inside], (turn_no - last_outside) % 2 == 1])
+    return states[np.searchsorted(turns, positions)]
+
+
+def _field_edges(text: np.ndarray, begins_inside: bool) -> np.ndarray:
+    """Where each field starts, and where the last one ends even if its quote is never closed."""
+    delimiters = np.flatnonzero((text == _COMMA) | (text == _LINE_FEED))[:-1]
+    return np.concatenate([[0], delimiters[~_inside_quotes(text, delimiters, begins_inside)] + 1, [len(text)]])
+
+
+def _pieces(text: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """`text` cut at `edges`, without copying. Each piece still ends with its delimiter."""
+    buffers = [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(text)]
+    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, buffers)
+
+
+def _unquoted(pieces: pa.Array) -> pa.Array:
+    fields = pc.binary_slice(pieces, 0, -1)
+    opens = pc.starts_with(fields, '"')
+    if not opens.true_count:
+        return fields
+    content = pc.replace_substring(pc.binary_slice(fields, 1, -1), '""', '"')
+    return pc.if_else(pc.and_(opens, pc.ends_with(fields, '"')), content, fields)
+
+
+def _read_lines(stream: io.BufferedReader, block: Block) -> tuple[bytes, bytes]:
+    """The file's header line, and the other lines that start in the block."""
+    header = stream.readline()
+    if block.start > stream.tell():
+        stream.seek(block.start - 1)
+        stream.readline()
+    lines = stream.read(max(0, block.end - stream.tell()))
+    return header, lines if not lines or lines.endswith(b"\n") else lines + stream.readline()
+
+
+def _read_whole_records(block: Block) -> tuple[list[str], np.ndarray]:
+    """The header's names, and the block's lines with as many more as its last record takes."""
+    with open_file(block.path) as stream:
+        header, lines = _read_lines(stream, block)
+        if _digest(header, lines) != block.digest:
+            raise OSError(f"{block.path} changed while it was being read.")
+        parts, inside = [], block.begins_inside
+        while lines:
+            parts.append(_as_array(lines, block))
+            inside = _inside_quotes(parts[-1], len(parts[-1]), inside)
+            if stream.tell() - block.start >= np.iinfo(np.int32).max:
+                raise OSError(f"A quoted field after byte {block.start} of {block.path} isn't closed within 2 GiB.")
+            lines = stream.readline() if inside else b""
+    header = _as_array(header, block)
+    names = _unquoted(_pieces(header, _field_edges(header, False))).to_pylist()
+    return [name.decode(errors="replace") for name in names], np.concatenate(parts)
+
+
+def _as_array(lines: bytes, block: Block) -> np.ndarray:
+    """Lines that all end with a bare line feed. So `text[-1]` is also what comes before `text[0]` in the file."""
+    if block.crlf:
+        lines = lines.replace(b"\r\n", b"\n")
+    return np.frombuffer(lines if not lines or lines.endswith(b"\n") else lines + b"\n", np.uint8)
+
+
+def _digest(header: bytes, lines: bytes) -> str:
+    digest = hashlib.sha256(header)
+    digest.update(lines)
+    return digest.hexdigest()

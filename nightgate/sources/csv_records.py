@@ -1,116 +1,128 @@
-"""Numbered CSV records from files of any size, quoted line breaks included.
+"""Numbered CSV records from files of any size, in parallel and without a shuffle.
 
-Spark's CSV reader accepts line breaks in fields only with `multiLine`, which reads each file in a
-single task, and it has no record numbers. So the files are read as text, in ordinary splits:
+Spark's CSV reader accepts line breaks in fields only with `multiLine`, which reads each file in one
+task. It also has no record numbers, and can't tell an empty field from one that a short record
+lacks. So files are cut into blocks and read in two passes, as in Ge et al., "Speculative
+Distributed CSV Data Parsing for Big Data Analytics" (SIGMOD 2019):
 
-1. Each split is summed up for both ways it can begin, outside or inside a quoted field: how many
-   records start in it, and which way it ends.
-2. A window over those one-row summaries settles how each split really begins and how many records
-   come before it.
-3. The lines are numbered split by split, and the few that continue a record are joined to it.
+1. Each block is summed up for both ways it can begin, outside or inside a quoted field. Chaining
+   these summaries settles how it really begins and how many records come before it.
+2. Each block is split into records and fields. Typing and checking them is left to Spark.
 
-No task sees more than a few splits, and the result is exact for every placing of quotes.
+Only the list of blocks is held centrally, like the list of splits of any other scan.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
-from pyspark.sql import functions as F
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.types import ArrayType, StructType
 
-from nightgate.functions.csv_text import opens_quotes, stays_in_quotes
-from nightgate.functions.values import or_zero
-from nightgate.sources.filesystem import literal_path
+from nightgate.schemas import BIGINT, BOOLEAN, TEXT, layout, positional
+from nightgate.sources import csv_blocks
+from nightgate.sources.csv_blocks import Block
 
-_SPLIT = ["file", "split_start", "split_length"]
+MIN_BLOCK_BYTES = 1 << 20
+MAX_BLOCK_BYTES = 32 << 20
+MAX_TASK_BYTES = 128 << 20
+_BLOCKS_PER_FILE = 16
 
+_SUMMARY = layout(path=TEXT, start=BIGINT, digest=TEXT, records=ArrayType(BIGINT), ends_inside=ArrayType(BOOLEAN))
+_RECORD = layout(file_name=TEXT, record_no=BIGINT, record_text=TEXT, fits_header=BOOLEAN)
 
-def read_records(spark: SparkSession, paths: Sequence[str], line_end: str = "\n") -> DataFrame:
-    """One row per record: `file_name`, `position` in its file from 1, and the unparsed `record_text`.
+# The tasks carry their code with them, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(csv_blocks)
 
-    A header counts as a record. Blank lines don't.
-    """
-    lines = _read_lines(spark, paths, line_end)
-    splits = _place_splits(lines).select(*_SPLIT, "file_name", "split_inside", "records_before")
-    unplaced = F.raise_error(F.concat(F.lit("A file changed while it was read: "), "file"))
-    lines = (
-        lines.join(splits, _SPLIT, "left")
-        .withColumn("inside", _begins_inside(F.col("split_inside")))
-        .withColumn(
-            "position",
-            F.coalesce("records_before", unplaced)
-            + F.count_if(_starts_record(F.col("inside"))).over(_by_line().rowsBetween(Window.unboundedPreceding, 0)),
-        )
-    )
-    is_fragment = F.col("inside") | F.col("opens")
-    one_line = lines.where(~is_fragment & ~F.col("blank")).select("file_name", "position", "text")
-    fragments = F.sort_array(F.collect_list(F.struct("split_start", "line", "text")))["text"]
-    rejoined = lines.where(is_fragment).groupBy("file_name", "position").agg(F.array_join(fragments, line_end))
-    return one_line.union(rejoined).withColumnRenamed("text", "record_text")
-
-
-def count_records(spark: SparkSession, paths: Sequence[str], line_end: str = "\n") -> DataFrame:
-    """`file_name` and `records`, header included, for each file that isn't empty."""
-    splits = _place_splits(_read_lines(spark, paths, line_end))
-    return splits.groupBy("file_name").agg(F.sum("records").alias("records"))
-
-
-def _by_line() -> WindowSpec:
-    return Window.partitionBy(*_SPLIT).orderBy("line")
-
-
-def _read_lines(spark: SparkSession, paths: Sequence[str], line_end: str) -> DataFrame:
-    lines = spark.read.text([literal_path(path) for path in paths], lineSep=line_end).select(
-        F.col("_metadata.file_name").alias("file"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("_metadata.file_block_length").alias("split_length"),
-        F.monotonically_increasing_id().alias("line"),
-        F.col("value").alias("text"),
-    )
-    text = F.col("text")
-    flagged = lines.withColumns({"opens": opens_quotes(text), "stays": stays_in_quotes(text), "blank": text == ""})
-    return _track_quotes(flagged, _by_line())
-
-
-def _track_quotes(steps: DataFrame, sequence: WindowSpec) -> DataFrame:
-    """Prepare a sequence of lines or splits for `_begins_inside`.
-
-    `opens` and `stays` say whether a step ends inside quotes when it begins outside or inside. A
-    step with both alike fixes the state; any other keeps or flips it. So the state before a step is
-    the last fixed one, flipped once for every flip since. `flipped` is the parity of all earlier
-    flips, and `anchor` the last fixed state with the flips before it undone.
-    """
-    earlier = sequence.rowsBetween(Window.unboundedPreceding, -1)
-    opens, stays = F.col("opens"), F.col("stays")
-    return steps.withColumn("flipped", F.count_if(opens & ~stays).over(earlier) % 2 == 1).withColumn(
-        "anchor", F.last(F.when(opens == stays, opens != F.col("flipped")), ignorenulls=True).over(earlier)
-    )
 
+@dataclass(frozen=True)
+class FileIndex:
+    """What the first pass learns of a file. Files of equal content have the same `fingerprint`."""
 
-def _begins_inside(sequence_begins_inside: Column) -> Column:
-    return F.coalesce("anchor", sequence_begins_inside) != F.col("flipped")
+    row_count: int
+    fingerprint: str
+    blocks: list[Block]
 
 
-def _starts_record(inside: Column) -> Column:
-    return ~inside & ~F.col("blank")
+def index_files(
+    spark: SparkSession, sizes: Mapping[str, int], crlf: bool = False, block_bytes: int | None = None
+) -> dict[str, FileIndex]:
+    """The first pass over the files whose qualified paths and sizes are given."""
+    blocks = {path: _cut(path, size, crlf, block_bytes) for path, size in sizes.items()}
+    every_block = [block for of_file in blocks.values() for block in of_file]
+    summaries = _map_blocks(spark, every_block, csv_blocks.summarise, _SUMMARY).collect()
+    summary_of = {(row.path, row.start): row for row in summaries}
+    return {path: _chain((block, summary_of[path, block.start]) for block in blocks[path]) for path in sizes}
 
 
-def _place_splits(lines: DataFrame) -> DataFrame:
-    """One row per split: whether it begins inside quotes, and the records that start in and before it."""
+def read_records(
+    spark: SparkSession, indexes: Iterable[FileIndex], width: int = 0, names: Sequence[str] = ()
+) -> DataFrame:
+    """The second pass: one row per record after a header. Blank lines are no records.
 
-    def summary(split_begins_inside: bool, ending: str, records: str) -> list[Column]:
-        inside = _begins_inside(F.lit(split_begins_inside))
-        ends_inside = F.when(inside, F.col("stays")).otherwise(F.col("opens"))
-        return [F.max_by(ends_inside, "line").alias(ending), F.count_if(_starts_record(inside)).alias(records)]
+    Each has its `file_name`, its `record_no` from 1, the unparsed `record_text`, and `fits_header`:
+    whether it has as many fields as the header. `col_1` to `col_<width>` are its first fields. The
+    struct `by_name` holds those that the header calls `names`, the last if it repeats one, and
+    `absent_names` lists those that it lacks. A field that isn't there is null; an empty one isn't.
+
+    Spark can't estimate the size of these rows, so aggregate or store them before an inner join.
+    """
+    schema = layout(_RECORD, positional(width))
+    if names:
+        schema = layout(schema, by_name=layout(**dict.fromkeys(names, TEXT)), absent_names=ArrayType(TEXT))
+    blocks = [block for index in indexes for block in index.blocks]
+    return _map_blocks(spark, blocks, partial(csv_blocks.split_records, width=width, names=names), schema)
 
-    summaries = lines.groupBy(*_SPLIT).agg(*summary(False, "opens", "if_outside"), *summary(True, "stays", "if_inside"))
-    by_split = Window.partitionBy("file").orderBy("split_start")
-    return (
-        _track_quotes(summaries, by_split)
-        .withColumn("split_inside", _begins_inside(F.lit(False)))
-        .withColumn("records", F.when(F.col("split_inside"), F.col("if_inside")).otherwise(F.col("if_outside")))
-        .withColumn("records_before", or_zero(F.sum("records").over(by_split.rowsBetween(Window.unboundedPreceding, -1))))
-        # Spark reports the name as part of a URI, where a plus sign stands for itself.
-        .withColumn("file_name", F.url_decode(F.replace(F.col("file"), F.lit("+"), F.lit("%2B"))))
-    )
+
+def file_checksums(spark: SparkSession, sizes: Mapping[str, int]) -> DataFrame:
+    """`file_name` and `sha256` of whole files.
+
+    The digest is sequential by definition, so here alone a file cannot be split. The nightly load
+    doesn't wait for it: it knows files by their fingerprint.
+    """
+    files = [Block(path, 0, size) for path, size in sizes.items()]
+    return _map_blocks(spark, files, csv_blocks.digest_file, layout(file_name=TEXT, sha256=TEXT))
+
+
+def _cut(path: str, size: int, crlf: bool, block_bytes: int | None) -> list[Block]:
+    """The blocks depend on nothing but the file's size, so its fingerprint is the same on any cluster."""
+    step = block_bytes or min(max(size // _BLOCKS_PER_FILE + 1, MIN_BLOCK_BYTES), MAX_BLOCK_BYTES)
+    return [Block(path, start, min(start + step, size), crlf) for start in range(0, size, step)]
+
+
+def _chain(summarised: Iterable[tuple[Block, Row]]) -> FileIndex:
+    inside, records, fingerprint, with_records = False, 0, hashlib.sha256(), []
+    for block, summary in summarised:
+        if summary.records[inside]:
+            with_records.append(block._replace(digest=summary.digest, begins_inside=inside, records_before=records))
+        fingerprint.update(summary.digest.encode())
+        records += summary.records[inside]
+        inside = summary.ends_inside[inside]
+    return FileIndex(records, fingerprint.hexdigest(), with_records)
+
+
+def _map_blocks(
+    spark: SparkSession, blocks: Sequence[Block], work: Callable[[Block], Iterator[pa.RecordBatch]], schema: StructType
+) -> DataFrame:
+    """The rows that `work` makes of `blocks`, in tasks of about equal size that keep every core busy."""
+    total = sum(block.end - block.start for block in blocks)
+    task_bytes = min(max(total // spark.sparkContext.defaultParallelism + 1, MIN_BLOCK_BYTES), MAX_TASK_BYTES)
+    shares: dict[int, list[Block]] = {}
+    handed_out = 0
+    for block in blocks:
+        shares.setdefault(handed_out // task_bytes, []).append(block)
+        handed_out += block.end - block.start
+    tasks = list(shares.values())
+
+    def run_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for task in batch["id"].to_pylist():
+                for block in tasks[task]:
+                    yield from work(block)
+
+    return spark.range(len(tasks), numPartitions=max(1, len(tasks))).mapInArrow(run_tasks, schema)

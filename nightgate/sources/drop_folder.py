@@ -2,24 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable, Sequence
+from copy import copy
+from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightgate.functions.file_names import NIGHTLY_DATASETS, dataset_in, date_in
-from nightgate.functions.values import or_zero
 from nightgate.schemas import BIGINT, DATE, TEXT, TIME, layout
 from nightgate.session import local_frame
-from nightgate.sources.csv_records import count_records, read_records
-from nightgate.sources.filesystem import Folder
+from nightgate.sources.csv_records import FileIndex, file_checksums, index_files, read_records
+from nightgate.sources.filesystem import FileInfo, Folder
 
 _LISTING = layout(file_name=TEXT, size_bytes=BIGINT, arrived_at=TIME)
 _CLAIM_FILES = layout(_LISTING, dataset=TEXT, file_date=DATE)
 
 
+@dataclass(frozen=True)
+class ClaimFile(FileInfo):
+    dataset: str
+    file_date: date
+
+
 def claim_files(files: DataFrame) -> DataFrame:
     """The rows whose `file_name` is `claims_<dataset>_<YYYYMMDD>.csv`, with `dataset` and `file_date`."""
     name = F.col("file_name")
@@ -34,61 +41,74 @@ def nightly_files(files: DataFrame) -> DataFrame:
 class DropFolder:
     """The claim files of a folder as they were listed once, or a selection of them.
 
-    Only the listing and the header lines, a couple per day, are held in memory. Records stay in Spark.
+    Only the listing, a couple of entries per day, is held in memory. Records stay in Spark. With
+    `crlf`, every CR LF in the files is read as a line feed.
     """
 
-    def __init__(self, spark: SparkSession, path: str, line_end: str = "\n", entries: list[dict] | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str, crlf: bool = False) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
-        self.line_end = line_end
-        if entries is None:
-            listing = local_frame(spark, map(vars, self.folder.files()), _LISTING)
-            entries = [row.asDict() for row in claim_files(listing).collect()]
-        self.entries = sorted(entries, key=lambda entry: entry["file_name"])
+        self.crlf = crlf
+        listing = claim_files(local_frame(spark, map(vars, self.folder.files()), _LISTING))
+        self.entries = [ClaimFile(*row) for row in sorted(listing.collect())]
+        # Shared with all selections, so a file is indexed once however many jobs read it.
+        self._indexes: dict[str, FileIndex] = {}
+        self._indexing = Lock()
+
+    def named(self, names: Collection[str]) -> DropFolder:
+        """Those of `names` that have been delivered."""
+        selection = copy(self)
+        selection.entries = [entry for entry in self.entries if entry.file_name in names]
+        return selection
 
     def nightly(self, dataset: str | None = None, dates: Iterable[date] | None = None) -> DropFolder:
         """The nightly files, or those of one dataset or of some file dates."""
         datasets = NIGHTLY_DATASETS if dataset is None else [dataset]
         days = set(self.dates if dates is None else dates)
-        chosen = [entry for entry in self.entries if entry["dataset"] in datasets and entry["file_date"] in days]
-        return DropFolder(self.spark, self.folder.path, self.line_end, chosen)
+        chosen = [entry for entry in self.entries if entry.dataset in datasets and entry.file_date in days]
+        return self.named({entry.file_name for entry in chosen})
 
     @property
     def names(self) -> list[str]:
-        return [entry["file_name"] for entry in self.entries]
+        return [entry.file_name for entry in self.entries]
 
     @property
     def dates(self) -> list[date]:
-        return sorted({entry["file_date"] for entry in self.entries})
-
-    @property
-    def paths(self) -> list[str]:
-        return [f"{self.folder.path}/{name}" for name in self.names]
+        return sorted({entry.file_date for entry in self.entries})
 
-    @cached_property
     def files(self) -> DataFrame:
         """One row per file: `file_name`, `size_bytes`, `arrived_at`, `dataset` and `file_date`."""
-        return local_frame(self.spark, self.entries, _CLAIM_FILES)
+        return local_frame(self.spark, map(vars, self.entries), _CLAIM_FILES)
+
+    def header_lines(self) -> dict[str, str]:
+        """The first line of each file, which is empty if it has none."""
+        return {name: self.folder.first_line(name).removesuffix("\r" if self.crlf else "") for name in self.names}
 
-    @cached_property
     def headers(self) -> DataFrame:
-        """`files` with each one's `header_line`, which is empty if it has none."""
-        lines = [self.folder.first_line(name, self.line_end) for name in self.names]
-        rows = [{**entry, "header_line": line} for entry, line in zip(self.entries, lines, strict=True)]
+        """`files` with each one's `header_line`."""
+        lines = self.header_lines()
+        rows = [{**vars(entry), "header_line": lines[entry.file_name]} for entry in self.entries]
         return local_frame(self.spark, rows, layout(_CLAIM_FILES, header_line=TEXT))
 
-    def records(self) -> DataFrame:
-        """Every record after a header: `file_name`, `record_no` from 1, and the unparsed `record_text`."""
-        records = read_records(self.spark, self.paths, self.line_end).join(self._header_counts(), "file_name", "left")
-        record_no = (F.col("position") - F.col("header_records")).alias("record_no")
-        return records.select("file_name", record_no, "record_text").where(F.col("record_no") > 0)
+    def indexes(self) -> dict[str, FileIndex]:
+        """The record count and fingerprint of each file, by name."""
+        with self._indexing:
+            if lacking := {path: size for path, size in self._sizes().items() if path not in self._indexes}:
+                self._indexes.update(index_files(self.spark, lacking, self.crlf))
+        return {name: self._indexes[self.folder.path_of(name)] for name in self.names}
+
+    def records(self, width: int = 0, names: Sequence[str] = ()) -> DataFrame:
+        """Every record with its first `width` fields and those called `names`; see `csv_records.read_records`."""
+        return read_records(self.spark, self.indexes().values(), width, names)
 
     def record_counts(self) -> DataFrame:
-        """`files` with `row_count`, the number of records after the header."""
-        counts = count_records(self.spark, self.paths, self.line_end).join(self._header_counts(), "file_name")
-        row_count = or_zero(F.col("records") - F.col("header_records")).alias("row_count")
-        return self.files.join(counts, "file_name", "left").select(*self.files.columns, row_count)
-
-    def _header_counts(self) -> DataFrame:
-        header_records = (F.col("header_line") != "").cast("int").alias("header_records")
-        return F.broadcast(self.headers.select("file_name", header_records))
+        """`file_name` and `row_count`, the number of records after the header."""
+        counts = [{"file_name": name, "row_count": index.row_count} for name, index in self.indexes().items()]
+        return local_frame(self.spark, counts, layout(file_name=TEXT, row_count=BIGINT))
+
+    def checksums(self) -> DataFrame:
+        """`file_name` and the `sha256` of all its bytes."""
+        return file_checksums(self.spark, self._sizes())
+
+    def _sizes(self) -> dict[str, int]:
+        return {self.folder.path_of(entry.file_name): entry.size_bytes for entry in self.entries}

@@ -11,6 +11,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import SparkSession
 
 _READ_STEP_BYTES = 4096
+_EPOCH = datetime(1970, 1, 1)
 
 
 @dataclass(frozen=True)
@@ -32,10 +33,11 @@ class Folder:
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         location = self._path_class(str(path))
         self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._invented: set[str] = set()
         self.path = self._files.makeQualified(location).toString().rstrip("/")
 
-    def _at(self, name: str):
-        return self._path_class(f"{self.path}/{name}")
+    def path_of(self, name: str) -> str:
+        return f"{self.path}/{name}"
 
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._at(name))
@@ -51,29 +53,45 @@ class Folder:
 
     def files(self) -> list[FileInfo]:
         """The files directly in the folder, including empty ones, which Spark's readers leave out."""
-        epoch = datetime(1970, 1, 1)
-        return [
-            FileInfo(each.getPath().getName(), each.getLen(), epoch + timedelta(milliseconds=each.getModificationTime()))
-            for each in self._files.listStatus(self._at(""))
-            if each.isFile()
-        ]
-
-    def first_line(self, name: str, line_end: str = "\n") -> str:
-        """The text of a file up to its first line end."""
-        head, end = b"", line_end.encode()
+        return [_describe(entry) for entry in self._files.listStatus(self._at("")) if entry.isFile()]
+
+    def first_line(self, name: str) -> str:
+        """The text of a file up to its first line feed."""
+        head = b""
         with closing(self._files.open(self._at(name))) as stream:
-            while end not in head and (more := stream.readNBytes(max(_READ_STEP_BYTES, len(head)))):
+            while b"\n" not in head and (more := stream.readNBytes(max(_READ_STEP_BYTES, len(head)))):
                 head += more
-        return head.partition(end)[0].decode(errors="replace")
+        return head.partition(b"\n")[0].decode(errors="replace")
 
     def rename(self, name: str, new_name: str) -> None:
         """Move a file into place; never over another."""
         if self.exists(new_name) or not self._files.rename(self._at(name), self._at(new_name)):
-            raise FileExistsError(f"{self.path}/{new_name}")
+            raise FileExistsError(self.path_of(new_name))
 
     def publish_line(self, name: str, line: str) -> None:
         """Create a small file that readers see whole or not at all."""
-        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        draft = self.new_name(f"{name}.draft-")
         with closing(self._files.create(self._at(draft), False)) as stream:
             stream.write(line.encode())
         self.rename(draft, name)
+
+    def new_name(self, prefix: str) -> str:
+        """A name that nothing in the folder has had before."""
+        name = prefix + uuid.uuid4().hex
+        self._invented.add(name)
+        return name
+
+    def discard(self, name: str) -> None:
+        """Delete what was written under a `new_name` of this very object. Anything else is refused."""
+        parts = name.split("/")
+        if parts[0] not in self._invented or ".." in parts:
+            raise PermissionError(f"{self.path_of(name)} was not made by this job.")
+        self._files.delete(self._at(name), True)
+
+    def _at(self, name: str):
+        return self._path_class(self.path_of(name))
+
+
+def _describe(entry) -> FileInfo:
+    modified = _EPOCH + timedelta(milliseconds=entry.getModificationTime())
+    return FileInfo(entry.getPath().getName(), entry.getLen(), modified)

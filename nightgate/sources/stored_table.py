@@ -1,44 +1,67 @@
-"""Tables of plain files whose changes appear all at once.
+"""Write, check, publish: Parquet tables whose changes appear all at once.
 
 Spark cannot overwrite a Parquet folder that it is reading, and a stopped append leaves some of
 its files behind. So every write goes to a new subfolder, and a small JSON file, published last,
 lists the subfolders that now make up the table. A stop leaves the old table or the new one.
 
-One job writes a table at a time. Nothing is ever deleted here: `superseded_folders` tells a
+One job writes a table at a time. Published data is never deleted here: `superseded_folders` tells a
 retention job what may go.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from datetime import date
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from nightgate.functions.values import is_one_of
 from nightgate.operators.keyed import union_all
-from nightgate.schemas import DATE, TEXT, layout
+from nightgate.schemas import TEXT, layout
 from nightgate.session import local_frame
 from nightgate.sources.filesystem import Folder, literal_path
 
 type Receipts = Mapping[str, Any]
 
+_WRITE = "write="
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
-class DatePartitioning:
-    """A date column that divides a table into folders. `derive` computes it if the table doesn't hold it."""
+class Partition:
+    """A column that divides a table into folders. `derive` computes it for rows that don't have it."""
 
-    column: str
+    name: str
+    kind: DataType
     derive: Callable[[], Column]
 
-    def add_to(self, rows: DataFrame) -> DataFrame:
-        return rows if self.column in map(str.lower, rows.columns) else rows.withColumn(self.column, self.derive())
+
+@dataclass(frozen=True)
+class Draft:
+    """Rows that are written to a table's folder, but aren't part of the table until they are published."""
+
+    table: StoredTable
+    schema: StructType
+    folders: list[str]
+
+    def read(self) -> DataFrame:
+        return self.table.scan(self.folders, self.schema)
+
+    def values(self, partition: str) -> set[str]:
+        """The values that the rows have in a partition column, as text."""
+        return {_partition_values(folder)[partition] for folder in self.folders}
+
+    def split(self, **partitions: Collection) -> tuple[Draft, Draft]:
+        """The rows in some partitions, and the others."""
+        chosen = _within(self.folders, partitions)
+        return replace(self, folders=chosen), replace(self, folders=sorted(set(self.folders) - set(chosen)))
+
+    def discard(self) -> None:
+        for folder in self.folders:
+            self.table.folder.discard(folder)
 
 
 @dataclass(frozen=True)
@@ -63,16 +86,12 @@ class StoredTable:
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        declared: StructType | None = None,
-        partitioning: DatePartitioning | None = None,
+        self, spark: SparkSession, path: str, declared: StructType | None = None, partitions: Sequence[Partition] = ()
     ) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
         self._declared = declared
-        self._partitioning = partitioning
+        self._partitions = partitions
         self._seen: _Version | None = None
 
     def exists(self) -> bool:
@@ -90,94 +109,119 @@ class StoredTable:
     def locations(self) -> list[str]:
         """The paths that hold the table's rows now, for readers outside this library."""
         version = self._current()
-        return ([version.adopted] if version.adopted else []) + self._paths(version.folders)
+        return ([version.adopted] if version.adopted else []) + [self.folder.path_of(each) for each in version.folders]
 
     def superseded_folders(self) -> list[str]:
         """Subfolders that the table no longer uses: replaced data, and what stopped writes left behind."""
-        in_use = {folder.partition("/")[0] for folder in self._current().folders}
-        return self._paths(name for name in self.folder.names() if name.startswith("write=") and name not in in_use)
+        writes = [name for name in self.folder.names() if name.startswith(_WRITE)]
+        written = {leaf for name in writes for leaf in self._leaves(name) or [name]}
+        return [self.folder.path_of(each) for each in sorted(written - set(self._current().folders))]
+
+    def read(self, **partitions: Collection) -> DataFrame:
+        """The table as it is now; later writes don't change the DataFrame.
 
-    def read(self, dates: Iterable[date] | None = None) -> DataFrame:
-        """The table as it is now, or its partitions for `dates`. Later writes don't change the DataFrame."""
+        `read(batch_date=days)` gives only those partitions, without even listing the others.
+        """
         version, schema = self._current(), self.schema
         if schema is None:
             raise FileNotFoundError(f"Nothing has been written to {self.folder.path}")
-        parts = [self._scan(version.folders, schema)] if version.folders else []
-        if version.adopted:
-            parts.append(self.spark.read.schema(schema).parquet(literal_path(version.adopted)))
-        if dates is not None:
-            wanted = is_one_of(self._partitioning.column, dates)
-            parts = [self._partitioning.add_to(part).where(wanted) for part in parts]
-        return union_all(part.select(*schema.names) for part in parts) if parts else local_frame(self.spark, [], schema)
+        folders = _within(version.folders, partitions)
+        if not version.adopted:
+            return self.scan(folders, schema)
+        adopted = self.spark.read.schema(schema).parquet(literal_path(version.adopted))
+        for name, values in partitions.items():
+            adopted = fit_to(self._with_partitions(adopted).where(is_one_of(name, values)), schema)
+        return union_all([adopted, self.scan(folders, schema)]) if folders else adopted
+
+    def scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        """The rows in some of the table's subfolders, published or not."""
+        if not folders:
+            return local_frame(self.spark, [], schema)
+        derived = {each.name: each.kind for each in self._partitions if each.name not in map(str.lower, schema.names)}
+        reader = self.spark.read.schema(layout(schema, write=TEXT, **derived)).option("basePath", self.folder.path)
+        return fit_to(reader.parquet(*[literal_path(self.folder.path_of(each)) for each in folders]), schema)
 
     def create(self) -> None:
         """Record the declared schema, unless the table exists."""
         if not self.exists():
             self._commit(self._current(), schema=self._declared.jsonValue())
 
-    def adopt(self, path: str) -> None:
-        """Start the table from existing Parquet data, in whatever layout it has, without copying or changing it."""
+    def adopt(self, path: str, schema: StructType | None = None) -> None:
+        """Start the table from existing Parquet data without copying or changing it, by default in its own layout."""
         if self.exists():
             raise FileExistsError(self.folder.path)
         path = Folder(self.spark, path).path
-        schema = self.spark.read.parquet(literal_path(path)).schema
+        schema = schema or self.spark.read.parquet(literal_path(path)).schema
         self._commit(self._current(), schema=schema.jsonValue(), adopted=path)
 
+    def stage(self, rows: DataFrame) -> Draft:
+        """Write `rows` where readers of the table don't see them yet."""
+        name = self.folder.new_name(_WRITE)
+        by = [partition.name for partition in self._partitions]
+        self._with_partitions(rows).write.parquet(self.folder.path_of(name), partitionBy=by or None)
+        return Draft(self, rows.schema.toNullable(), self._leaves(name))
+
+    def publish(self, drafts: Sequence[Draft], receipts: Receipts | None = None, **replaced: Collection) -> None:
+        """Add `drafts` to the table, in place of the `replaced` partitions if any are named."""
+        if replaced and self._current().adopted:
+            self.compact()
+        base, schema = self._current(), self.schema or drafts[0].schema
+        dropped = set(_within(base.folders, replaced) if replaced else ())
+        folders = [each for each in base.folders if each not in dropped] + _folders_of(drafts)
+        self._commit(base, receipts, schema=schema.jsonValue(), folders=folders)
+
     def append(self, rows: DataFrame, receipts: Receipts | None = None) -> DataFrame:
         """Add `rows`, keeping only the columns that the table has. Returns them as stored."""
-        base, schema = self._current(), self.schema or rows.schema.toNullable()
-        written = self._write(fit_to(rows, schema))
-        self._commit(base, receipts, schema=schema.jsonValue(), folders=base.folders + written)
-        return self._scan(written, schema).select(*schema.names)
+        draft = self.stage(fit_to(rows, self.schema or rows.schema))
+        self.publish([draft], receipts)
+        return draft.read()
 
     def append_new(
         self, rows: DataFrame, keys: Sequence[str], scope: Column | None = None, receipts: Receipts | None = None
     ) -> DataFrame:
         """Append the rows whose `keys` the table lacks. `scope` narrows where to look for them."""
-        if self.exists():
+        if self.locations():
             stored = self.read() if scope is None else self.read().where(scope)
-            rows = rows.join(stored.select(*keys), list(keys), "left_anti").select(*rows.columns)
+            rows = rows.join(stored.select(*keys), list(keys), "left_anti")
         return self.append(rows, receipts)
 
+    def upsert(self, rows: DataFrame, keys: Sequence[str], receipts: Receipts | None = None) -> DataFrame:
+        """Let `rows` replace the stored rows of their `keys`, or add them; null keys never match.
+
+        They are written first and their keys read back, so they are computed once. Returns them as stored.
+        """
+        base, schema = self._current(), self.schema or rows.schema.toNullable()
+        drafts = [self.stage(fit_to(rows, schema))]
+        fresh = drafts[0].read()
+        if self.locations():
+            drafts.append(self.stage(fit_to(self.read().join(fresh.select(*keys), list(keys), "left_anti"), schema)))
+        self._commit(base, receipts, schema=schema.jsonValue(), adopted=None, folders=_folders_of(drafts))
+        return fresh
+
     def overwrite(self, rows: DataFrame, receipts: Receipts | None = None) -> None:
         """Make `rows` the whole table, schema included. They may be computed from the table itself."""
-        base = self._current()
-        self._commit(base, receipts, schema=rows.schema.toNullable().jsonValue(), adopted=None, folders=self._write(rows))
-
-    def overwrite_dates(self, rows: DataFrame, dates: Iterable[date], receipts: Receipts | None = None) -> None:
-        """Make `rows` the content of the partitions for `dates`; the others are not rewritten."""
-        base, schema, dates = self._current(), self.schema or rows.schema.toNullable(), list(dates)
-        rows = fit_to(rows, schema)
-        if base.adopted:
-            untouched = ~F.coalesce(is_one_of(self._partitioning.column, dates), F.lit(False))
-            others = self._partitioning.add_to(self.read()).where(untouched)
-            self.overwrite(fit_to(others, schema).union(rows), receipts)
-            return
-        replaced = {day.isoformat() for day in dates}
-        kept = [folder for folder in base.folders if folder.rpartition("=")[2] not in replaced]
-        self._commit(base, receipts, schema=schema.jsonValue(), folders=kept + self._write(rows))
+        base, draft = self._current(), self.stage(rows)
+        self._commit(base, receipts, schema=draft.schema.jsonValue(), adopted=None, folders=draft.folders)
+
+    def compact(self) -> None:
+        """Rewrite the table, which gathers the small files of many appends."""
+        self.overwrite(self.read())
 
     def truncate(self) -> None:
         """Empty the table and forget its receipts. The schema stays."""
         self._commit(replace(self._current(), receipts={}), adopted=None, folders=[])
 
-    def _paths(self, folders: Iterable[str]) -> list[str]:
-        return [f"{self.folder.path}/{folder}" for folder in folders]
-
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        derived = self._partitioning and self._partitioning.column not in schema.names
-        on_disk = layout(schema, write=TEXT, **({self._partitioning.column: DATE} if derived else {}))
-        reader = self.spark.read.schema(on_disk).option("basePath", self.folder.path)
-        return reader.parquet(*map(literal_path, self._paths(folders)))
+    def _with_partitions(self, rows: DataFrame) -> DataFrame:
+        lacking = [each for each in self._partitions if each.name not in map(str.lower, rows.columns)]
+        return rows.withColumns({each.name: each.derive() for each in lacking}) if lacking else rows
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        name = f"write={uuid.uuid4().hex}"
-        if self._partitioning is None:
-            rows.write.parquet(f"{self.folder.path}/{name}")
-            return [name]
-        column = self._partitioning.column
-        self._partitioning.add_to(rows).write.parquet(f"{self.folder.path}/{name}", partitionBy=column)
-        return [f"{name}/{part}" for part in self.folder.names(name) if part.startswith(f"{column}=")]
+    def _leaves(self, written: str) -> list[str]:
+        """The subfolders of one write that hold its files."""
+        leaves = [written]
+        for partition in self._partitions:
+            below = [(leaf, name) for leaf in leaves for name in self.folder.names(leaf)]
+            leaves = [f"{leaf}/{name}" for leaf, name in below if name.startswith(f"{partition.name}=")]
+        return leaves
 
     def _current(self) -> _Version:
         if self._seen is None or self.folder.exists(_version_file(self._seen.number + 1)):
@@ -195,3 +239,18 @@ class StoredTable:
 
 def _version_file(number: int) -> str:
     return f"_versions/{number:010d}.json"
+
+
+def _folders_of(drafts: Iterable[Draft]) -> list[str]:
+    return [folder for draft in drafts for folder in draft.folders]
+
+
+def _partition_values(folder: str) -> dict[str, str]:
+    return dict(part.split("=", 1) for part in folder.split("/"))
+
+
+def _within(folders: list[str], partitions: Mapping[str, Collection]) -> list[str]:
+    for name, values in partitions.items():
+        wanted = {_NULL_PARTITION if value is None else str(value) for value in values}
+        folders = [folder for folder in folders if _partition_values(folder)[name] in wanted]
+    return folders

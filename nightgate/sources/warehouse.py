@@ -6,8 +6,8 @@ RAW holds rows as delivered, INT the curated state, GOLD the marts and CTRL the
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +16,15 @@ from pyspark.sql.types import StructType
 
 from nightgate import schemas
 from nightgate.functions.parsing import read_date
-from nightgate.session import concurrently, query_over, work_folder
+from nightgate.session import query_over, work_folder
 from nightgate.sources.filesystem import Folder
-from nightgate.sources.stored_table import DatePartitioning, StoredTable
+from nightgate.sources.stored_table import Partition, StoredTable
 from nightgate.sources.tables import table_path
 
-BY_BATCH_DATE = DatePartitioning("batch_date", lambda: read_date(F.col("col_1")))
-BY_EVENT_MONTH = DatePartitioning("event_month", lambda: F.trunc(F.col("event_ts").cast("date"), "month"))
+BATCH_DATE = Partition("batch_date", schemas.DATE, lambda: read_date(F.col("col_1")))
+# The nightly file that the load took a row from; null for rows that reached RAW in another way.
+DELIVERY = Partition("delivery", schemas.TEXT, lambda: F.lit(None).cast("string"))
+EVENT_WEEK = Partition("event_week", schemas.DATE, lambda: F.trunc(F.col("event_ts").cast("date"), "week"))
 
 
 @dataclass(frozen=True)
@@ -31,7 +33,7 @@ class TableSpec:
 
     layer: str
     schema: StructType | None = None
-    partitioning: DatePartitioning | None = None
+    partitions: tuple[Partition, ...] = ()
 
 
 def _dimension(key: str) -> TableSpec:
@@ -39,10 +41,10 @@ def _dimension(key: str) -> TableSpec:
 
 
 CORE_TABLES = {
-    "raw_snapshot": TableSpec("RAW", schemas.RAW_SNAPSHOT, BY_BATCH_DATE),
-    "raw_events": TableSpec("RAW", schemas.RAW_EVENTS, BY_BATCH_DATE),
+    "raw_snapshot": TableSpec("RAW", schemas.RAW_SNAPSHOT, (BATCH_DATE, DELIVERY)),
+    "raw_events": TableSpec("RAW", schemas.RAW_EVENTS, (BATCH_DATE, DELIVERY)),
     "curated_claims": TableSpec("INT", schemas.CURATED_CLAIMS),
-    "curated_events": TableSpec("INT", schemas.CURATED_EVENTS, BY_EVENT_MONTH),
+    "curated_events": TableSpec("INT", schemas.CURATED_EVENTS, (EVENT_WEEK,)),
     "dim_policy": _dimension("policy_id"),
     "dim_customer": _dimension("customer_id"),
     "dim_actor": _dimension("actor_id"),
@@ -58,6 +60,8 @@ JOB_TABLES = {
     "classified_snapshot": TableSpec("RAW"),
     "seen_claim_keys": TableSpec("RAW", schemas.SEEN_CLAIM_KEYS),
     "claim_status_history": TableSpec("INT"),
+    "claim_ledger": TableSpec("INT", schemas.CLAIM_LEDGER, (EVENT_WEEK,)),
+    "payment_ledger": TableSpec("INT", schemas.PAYMENT_LEDGER, (EVENT_WEEK,)),
     "claim_event_state": TableSpec("INT", schemas.CLAIM_EVENT_STATE),
     "batch_sketches": TableSpec("GOLD"),
     "batch_status": TableSpec("GOLD", schemas.BATCH_STATUS),
@@ -90,18 +94,15 @@ class Warehouse:
         Jobs can run against it for real while the exported files stay untouched and uncopied.
         """
         warehouse = cls(spark, work_folder(spark, "warehouse"))
-        warehouse.adopt(tables_dir, *names)
+        for name in names:
+            warehouse[name].adopt(table_path(tables_dir, name), TABLES[name].schema)
         return warehouse
 
-    def adopt(self, tables_dir: str, *names: str) -> None:
-        """Start the tables `names` from the exported tables in `tables_dir`."""
-        concurrently(self.spark, [partial(self[name].adopt, table_path(tables_dir, name)) for name in names])
-
     def __getitem__(self, name: str) -> StoredTable:
         if name not in self._tables:
             spec = TABLES[name]
             path = self.path(spec.layer.lower(), name)
-            self._tables[name] = StoredTable(self.spark, path, spec.schema, spec.partitioning)
+            self._tables[name] = StoredTable(self.spark, path, spec.schema, spec.partitions)
         return self._tables[name]
 
     def path(self, *parts: str) -> str:
@@ -112,7 +113,10 @@ class Warehouse:
         """The schema of Spark's catalog that holds this warehouse's views; named after its folder."""
         return re.sub(r"\W", "_", self.root.rpartition("/")[2], flags=re.ASCII).lower() + "_sem"
 
+    def readers(self) -> dict[str, Callable[[], DataFrame]]:
+        """For each table, a function that reads it."""
+        return {name: lambda name=name: self[name].read() for name in TABLES}
+
     def sql(self, text: str, **params: Any) -> DataFrame:
         """Run an ad-hoc query over the warehouse's tables."""
-        tables = {name: self[name].read() for name in TABLES if self[name].schema is not None}
-        return query_over(self.spark, tables, text, params)
+        return query_over(self.spark, self.readers(), text, params)

@@ -1,102 +1,58 @@
-"""Keeping the curated events, and the tables derived from them, current from a stream of RAW event rows."""
+"""Three jobs that follow a stream of RAW event rows. Each has its own tables and progress, and can run alone.
+
+The two that keep totals hold a ledger of the events so far, in just the columns that they need.
+Totals are restated from it rather than adjusted by the increment, so a correction replaces what it
+corrects and applying an increment twice changes nothing.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from datetime import date
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from nightgate.curation.conform import is_identified_event, typed_events
+from nightgate.curation.conform import typed_events
 from nightgate.curation.events import unidentified_rows, upsert_events
-from nightgate.functions.values import is_one_of, money_total
+from nightgate.marts.event_totals import claim_totals, daily_payments
 from nightgate.session import concurrently
-from nightgate.sources.warehouse import BY_EVENT_MONTH, Warehouse
+from nightgate.sources.warehouse import Warehouse
 from nightgate.streaming.increments import follow, has_applied
 
-# Restates a derived table, given an increment's typed events and the months that they fall in.
-type Restatement = Callable[[Warehouse, DataFrame, Sequence[date]], None]
-
-
-def follow_events(
-    warehouse: Warehouse, stream: DataFrame, derived: Sequence[Restatement] = (), every: str | None = None
-) -> StreamingQuery:
-    """Start upserting `stream` into the curated events, restating the `derived` tables after each increment.
 
-    They are restated from the merged events, not adjusted by the increment, so a correction
-    replaces what it corrects and applying an increment twice changes nothing.
-    """
+def follow_events(warehouse: Warehouse, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Start keeping `curated_events`, and `quarantined_events` for the rows without a key."""
     quarantine = warehouse["quarantined_events"]
 
     def apply(raw: DataFrame, increment: int) -> None:
-        def merge() -> None:
-            events = typed_events(raw).where(is_identified_event())
-            months = upsert_events(warehouse["curated_events"], events)
-            for restate in derived:
-                restate(warehouse, events, months)
+        writes = [partial(upsert_events, warehouse["curated_events"], typed_events(raw))]
+        if not has_applied(quarantine, increment):
+            writes.append(partial(quarantine.append, unidentified_rows(raw), {"increment": increment}))
+        concurrently(warehouse.spark, writes)
 
-        def set_aside() -> None:
-            if not has_applied(quarantine, increment):
-                quarantine.append(unidentified_rows(raw), {"increment": increment})
+    return follow(stream, warehouse, "events", apply, every)
 
-        concurrently(warehouse.spark, [merge, set_aside])
 
-    return follow(stream, warehouse, "events", apply, every)
+def follow_claim_states(warehouse: Warehouse, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Start keeping `claim_event_state`: each claim's status and payments according to its events."""
+    ledger = warehouse["claim_ledger"]
+
+    def apply(events: DataFrame, _: int) -> None:
+        changed = upsert_events(ledger, events).read().select("claim_id").distinct()
+        restated = claim_totals(ledger.read()).join(changed, "claim_id", "left_semi")
+        warehouse["claim_event_state"].upsert(restated, ["claim_id"])
+
+    return follow(typed_events(stream).select(*ledger.schema.names), warehouse, "claim_states", apply, every)
+
+
+def follow_payment_days(warehouse: Warehouse, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Start keeping `payment_days`: the payment totals by the day on which they were made."""
+    ledger = warehouse["payment_ledger"]
 
+    def apply(payments: DataFrame, _: int) -> None:
+        changed_weeks = upsert_events(ledger, payments).values("event_week")
+        warehouse["payment_days"].upsert(daily_payments(ledger.read(event_week=changed_weeks)), ["event_date"])
 
-def restate_payment_days(warehouse: Warehouse, events: DataFrame, months: Sequence[date]) -> None:
-    """Recompute the payment totals, per day and currency, of the days that `events` has payments on."""
-    is_payment, day = F.col("event_type") == "PAYMENT", F.col("event_ts").cast("date").alias("event_date")
-    changed = is_one_of("event_date", [row.event_date for row in events.where(is_payment).select(day).distinct().collect()])
-    payments = warehouse["curated_events"].read(months).where(is_payment).select(day, "currency", "amount_delta")
-    totals = payments.where(changed).groupBy("event_date", "currency")
-    totals = totals.agg(
-        F.count("*").alias("payment_count"),
-        F.count_if(F.col("amount_delta") < 0).alias("reversal_count"),
-        money_total("amount_delta").alias("payment_sum"),
-    )
-    table = warehouse["payment_days"]
-    table.overwrite(table.read().where(~changed).unionByName(totals))
-
-
-def restate_claims(warehouse: Warehouse, events: DataFrame, months: Sequence[date]) -> None:
-    """Recompute the status and payments of the claims in `events`.
-
-    A claim's row keeps a subtotal for each month that it has events in. Only the touched months are
-    summed again, so the work doesn't grow with the length of the event history.
-    """
-    table = warehouse["claim_event_state"]
-    stored, changed = table.read(), events.select("claim_id").distinct()
-
-    status = F.when(F.isnotnull("new_status"), F.struct("event_ts", "event_type", "new_status"))
-    single_events = warehouse["curated_events"].read(months)
-    single_events = single_events.select(
-        "claim_id",
-        BY_EVENT_MONTH.derive().alias("month"),
-        F.lit(1).alias("event_count"),
-        F.col("event_ts").alias("first_event_ts"),
-        F.col("event_ts").alias("last_event_ts"),
-        status.alias("last_status"),
-        F.when(F.col("event_type") == "PAYMENT", F.col("amount_delta")).alias("payment_sum"),
-    )
-    resummed = single_events.groupBy("claim_id", "month").agg(*_claim_totals())
-    untouched = stored.select("claim_id", F.inline("months")).where(~is_one_of("month", months))
-    subtotals = resummed.unionByName(untouched).join(changed, "claim_id", "left_semi")
-
-    restated = subtotals.groupBy("claim_id").agg(
-        *_claim_totals(), F.sort_array(F.collect_list(F.struct(*resummed.columns[1:]))).alias("months")
-    )
-    restated = restated.withColumn("current_status", F.col("last_status.new_status")).select(*stored.columns)
-    table.overwrite(stored.join(changed, "claim_id", "left_anti").unionByName(restated))
-
-
-def _claim_totals() -> list[Column]:
-    return [
-        F.sum("event_count").alias("event_count"),
-        F.min("first_event_ts").alias("first_event_ts"),
-        F.max("last_event_ts").alias("last_event_ts"),
-        F.max("last_status").alias("last_status"),
-        money_total("payment_sum").alias("payment_sum"),
-    ]
+    payments = typed_events(stream).where(F.col("event_type") == "PAYMENT").select(*ledger.schema.names)
+    return follow(payments, warehouse, "payment_days", apply, every)

@@ -24,7 +24,7 @@ LAYOUTS = {
     "drop_files": layout(file_name=TEXT, header_line=TEXT, arrived_at=TIME),
     "drop_records": layout(record_id=BIGINT, file_name=TEXT, record_text=TEXT),
     "raw_snapshot": schemas.RAW_SNAPSHOT,
-    "raw_snapshot_legacy": layout(schemas.positional(schemas.SNAPSHOT_FIELDS), schemas.FILE_LINEAGE, load_ts=TIME),
+    "raw_snapshot_legacy": layout(schemas.positional(32), schemas.FILE_LINEAGE, load_ts=TIME),
     "raw_events": schemas.RAW_EVENTS,
     "curated_claims": schemas.CURATED_CLAIMS,
     "daily_mart": schemas.DAILY_MART,
@@ -32,20 +32,26 @@ LAYOUTS = {
     "run_audit": schemas.RUN_AUDIT,
     "control_result": schemas.CONTROL_RESULT,
     "control_result_legacy": layout(
-        run_id=TEXT, control_id=TEXT, status=TEXT, control_value=BIGINT, fail_count=BIGINT, severity=TEXT, executed_ts=TIME
+        run_id=TEXT,
+        control_id=TEXT,
+        status=TEXT,
+        control_value=BIGINT,
+        fail_count=BIGINT,
+        severity=TEXT,
+        executed_ts=TIME,
     ),
     "control_exceptions": schemas.CONTROL_EXCEPTIONS[:6],
 }
 
 DAYS = [date(2026, 2, day) for day in (1, 2, 3, 5, 7, 8, 9, 10, 23)]
-SOUND_DAYS = DAYS[::2]
 # The second and third fall in the hours that Sydney's clocks skip and repeat.
 TIMES = [datetime(2026, 2, 9, 2, 15), datetime(2025, 10, 5, 2, 30), datetime(2026, 4, 5, 2, 30, 0, 1)]
 TIMES += [datetime(2026, 2, 9, hour, 59, 59, 999_999) for hour in (1, 2, 23)]
 IDS = [f"CL{number}" for number in range(30)]
 ODD_IDS = [None, "", "  ", "cl1", " CL1 ", "CL1\t", "Ωmega", "ωMEGA", "😀", "\uff21", "batch_exception_7"]
 AMOUNTS = [Decimal(text) for text in ("0.00", "0.01", "0.02", "40.00", "60.00", "100.00", "99999999999999.99")]
-NOTES = ["plain", "", " ", "a,b", 'say "hi"', '"', "back\\slash\\", "two\nlines", "\n\n", 'x\n",\ny', "é😀\u2028", "NULL", "a\rb"]
+NOTES = ["plain", "", " ", "a,b", 'say "hi"', '"', "back\\slash\\"]
+NOTES += ["two\nlines", "\n\n", 'x\n",\ny', "é😀\u2028", "NULL", "a\rb"]
 DATE_TEXTS = [" 2026-02-03 ", "2026", "2026-2-3", "2026-02-30", "2026-02-03\n", "2026-02-03T00:00:00", "٢٠٢٦-02-03", ""]
 TIME_TEXTS = [
     f"2026-02-0{day}{clock}"
@@ -56,7 +62,8 @@ BAD_TIME_TEXTS = ["2026-02-03", "2026-02-03T24:00:00", "2026-02-03T10:00:60", "2
 NUMBER_TEXTS = ["5", " 60 ", "+.5", "5.", "0.005", "0.004", "2.5e1", "4E+1", "1e-9", "0e50", "00000000000000000040"]
 BAD_NUMBER_TEXTS = ["-0.005", "-20", "1,000", "1d", "1_0", "NaN", "Infinity", "0x10", ".", "1e", " ", "5\t", "1e16"]
 STATUSES = [*schemas.CLAIM_STATUSES, "paid", "PAID ", "", None]
-CONTROL_IDS = ["C1_SCHEMA", "C3_RECON_ROWCOUNT", "C2_DQ_NON_NEGATIVE", "C5_EVENT_DOMAIN", "TWICE", " TWICE", "RETIRED", ""]
+CONTROL_IDS = ["C1_SCHEMA", "C3_RECON_ROWCOUNT", "C2_DQ_NON_NEGATIVE", "C5_EVENT_DOMAIN"]
+CONTROL_IDS += ["TWICE", " TWICE", "RETIRED", ""]
 RUN_IDS = [f"run_{number}" for number in range(24)] + ["run_2026-02-08_021500", "", "a/b=c é", "RUN_1"]
 
 
@@ -85,8 +92,8 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
         **_evidence(random),
     }
     with_copies = {name: rows + random.sample(_unsound(rows), 12) for name, rows in tables.items()}
-    fixed = {"drop_files": drop_files, "drop_records": drop_records, "control_register": _register(), "daily_mart": mart}
-    write_tables(folder, with_copies | fixed | {"curated_claims": list(curated.values())})
+    fixed = {"drop_files": drop_files, "drop_records": drop_records, "control_register": _register()}
+    write_tables(folder, with_copies | fixed | {"daily_mart": mart, "curated_claims": list(curated.values())})
 
 
 def _unsound(rows: list[dict]) -> list[dict]:
@@ -105,7 +112,8 @@ def _with_lineage(random: Random, rows: list[dict], dataset: str) -> list[dict]:
     numbers = [None, *random.sample(range(-70, 900), len(rows) - 1)]
     random.shuffle(rows)
     return [
-        row | {"src_filename": random.choice(staged), "src_file_row_number": number, "loaded_at": moment, "load_ts": moment}
+        row
+        | {"src_filename": random.choice(staged), "src_file_row_number": number, "loaded_at": moment, "load_ts": moment}
         for row, number, moment in zip(rows, numbers, random.choices([None, *TIMES], k=len(rows)), strict=True)
     ]
 
@@ -153,7 +161,8 @@ def _event_rows(random: Random) -> list[dict]:
         col_1=[*map(str, DAYS * 4), "2026-02-04", None, *DATE_TEXTS],
         col_2=[*IDS[:5], IDS[0], IDS[0], "cl1", "", "UNKNOWN", None],
         col_3=[*TIME_TEXTS, *BAD_TIME_TEXTS, None],
-        col_4=["CREATED", "STATUS_CHANGE", "STATUS_CHANGE", "PAYMENT", "PAYMENT", "NOTE", None] * 9 + ["payment", "ADJUSTMENT"],
+        col_4=["CREATED", "STATUS_CHANGE", "STATUS_CHANGE", "PAYMENT", "PAYMENT", "NOTE", None] * 9
+        + ["payment", "ADJUSTMENT"],
         col_5=["OPEN", "PAID", None],
         col_6=["OPEN", "PAID", "", None],
         col_7=[*NUMBER_TEXTS, *BAD_NUMBER_TEXTS, None],
@@ -195,13 +204,16 @@ def _evidence(random: Random) -> dict[str, list[dict]]:
         | {"start_ts": datetime(2026, 5, 1)}
         for day in random.sample(DAYS, 6)
     ]
-    file_checks = [run | {"control_id": control, "status": "pass"} for run in stopped[1:] for control in CONTROL_IDS[:2]]
+    file_checks = [
+        run | {"control_id": control, "status": "pass"} for run in stopped[1:] for control in CONTROL_IDS[:2]
+    ]
+    batch_ids = ["batch_exception_0", "batch_exception_", "batch_exception_1234567890", "BATCH_EXCEPTION_1"]
     exceptions = _pick(
         random,
         150,
         run_id=RUN_IDS,
         control_id=CONTROL_IDS[2:5],
-        claim_id=[*IDS[:6], *ODD_IDS, "batch_exception_0", "batch_exception_", "batch_exception_1234567890", "BATCH_EXCEPTION_1"],
+        claim_id=[*IDS[:6], *ODD_IDS, *batch_ids],
     )
     return {
         "run_audit": audit + stopped,
@@ -224,8 +236,15 @@ def _register() -> list[dict]:
         {"control_id": "TWICE ", "sql_text": count, "params": '{"batch_date": "2026-02-04", "more": [1]}'},
         {"control_id": None, "sql_text": count},
         {"control_id": "OFF", "enabled": False, "sql_text": count},
-        {"control_id": "STATED", "sql_text": "SELECT ' skip ' AS STATUS, 0 AS Fail_Count, 4 AS control_value, 1.5 AS variance"},
-        {"control_id": "QUOTED", "sql_text": "SELECT length(:text) AS total_count -- {note}", "params": '{"text": "\' OR \'"}'},
+        {
+            "control_id": "STATED",
+            "sql_text": "SELECT ' skip ' AS STATUS, 0 AS Fail_Count, 4 AS control_value, 1.5 AS variance",
+        },
+        {
+            "control_id": "QUOTED",
+            "sql_text": "SELECT length(:text) AS total_count -- {note}",
+            "params": '{"text": "\' OR \'"}',
+        },
         {"control_id": "NO_ROW", "sql_text": "SELECT 1 AS fail_count FROM raw_events WHERE 1 = 0"},
         {"control_id": "BROKEN", "severity": "INFO", "sql_text": "SELEC 1"},
         {"control_id": "STRANGE", "control_type": "python"},
@@ -250,14 +269,17 @@ def _drop_folder(random: Random) -> tuple[list[dict], list[dict]]:
         day, victims = date(2026, 2, 6) + timedelta(offset), random.choice([["snapshot"], ["events"], FIELD_NAMES])
         for dataset in FIELD_NAMES:
             if fault != "absent" or dataset not in victims:
-                files[nightly_name(dataset, day)] = _file_lines(random, dataset, day, fault if dataset in victims else None)
+                suffered = fault if dataset in victims else None
+                files[nightly_name(dataset, day)] = _file_lines(random, dataset, day, suffered)
 
     listed = [
         {"file_name": name, "header_line": lines[0] if lines else None, "arrived_at": random.choice(TIMES)}
         for name, lines in files.items()
     ]
     texts = [(name, line) for name, lines in [*files.items(), ("unlisted.csv", ["a", "1"])] for line in lines[1:]]
-    records = [{"record_id": 3 * at - 50, "file_name": name, "record_text": text} for at, (name, text) in enumerate(texts)]
+    records = [
+        {"record_id": 3 * at - 50, "file_name": name, "record_text": text} for at, (name, text) in enumerate(texts)
+    ]
     return listed, random.sample(records, len(records))
 
 

@@ -43,8 +43,8 @@ def assert_matches_sql(actual: DataFrame, sql: str, tables_dir: str) -> None:
     """Same column names, types and rows as the DuckDB query."""
     with connect(tables_dir) as connection:
         expected = connection.sql(sql)
-        types = [str(kind).lower() for kind in expected.types]
-        assert actual.dtypes == [(name, _DUCKDB_TYPES.get(kind, kind)) for name, kind in zip(expected.columns, types, strict=True)]
+        types = [_DUCKDB_TYPES.get(kind, kind) for kind in map(str.lower, map(str, expected.types))]
+        assert actual.dtypes == list(zip(expected.columns, types, strict=True))
         assert_same_rows(actual, expected.fetchall())
 
 

@@ -64,6 +64,8 @@ def write_file(
     return path
 
 
-def write_pair(folder: Path, day: date, claims: Iterable[dict | str], events: Iterable[dict | str] | None = None) -> None:
+def write_pair(
+    folder: Path, day: date, claims: Iterable[dict | str], events: Iterable[dict | str] | None = None
+) -> None:
     write_file(folder, "snapshot", day, claims)
     write_file(folder, "events", day, [event(day, "A")] if events is None else events)

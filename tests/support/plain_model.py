@@ -106,7 +106,8 @@ class PlainFile:
         ]
 
     def missing_values(self) -> list[tuple]:
-        return [(self.name, no, name) for no, row in self.by_name() for name in REQUIRED[self.dataset] if not row.get(name)]
+        required = REQUIRED[self.dataset]
+        return [(self.name, no, name) for no, row in self.by_name() for name in required if not row.get(name)]
 
     def keeps_schema(self) -> bool:
         return set(CHECKED[self.dataset]) <= set(self.header) and not self.violations()
