@@ -40,6 +40,7 @@ from nightgate.reports import REPORTS, dashboard_panels, run_report
 from nightgate.schemas import RAW_EVENTS, RAW_SNAPSHOT
 from nightgate.session import build_session, utc_now
 from nightgate.sources.drop_folder import DropFolder
+from nightgate.sources.filesystem import Folder
 from nightgate.sources.warehouse import TABLES, Warehouse
 from nightgate.streaming.control_counts import follow_control_counts
 from nightgate.streaming.drop_watcher import watch_drop_folder
@@ -65,7 +66,7 @@ _OPTIONS = {
     "--fail-on-warning": {"action": "store_true", "help": "let every failed control block"},
     "--first": {"type": date.fromisoformat, "help": "the first day; by default the earliest delivered"},
     "--last": {"type": date.fromisoformat, "help": "the last day; by default the latest delivered"},
-    "--retry-failed": {"action": "store_true", "help": "give days that failed a new run"},
+    "--rerun": {"nargs": "+", "default": (), "choices": ("FAILED", "PASSED"), "help": "repeat days that ended so"},
     "--every": {"help": "keep running at this interval, such as '5 minutes'; by default stop when caught up"},
     "--adopt": {"help": "a folder of <table>.parquet exports to start the tables from"},
     "--run-id": {"help": "an existing run; by default the latest for a dashboard, and a new id for a check"},
@@ -108,12 +109,11 @@ def nightly(warehouse: Warehouse, args: Arguments) -> bool:
     return run_nightly(warehouse, _drop(warehouse, args), args.batch_date, _controls(warehouse, args))
 
 
-@_command("--first", "--last", "--retry-failed", *_GOVERNED)
+@_command("--first", "--last", "--rerun", *_GOVERNED)
 def backfill(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Run the nightly job for a range of dates."""
     drop, controls = _drop(warehouse, args), _controls(warehouse, args)
-    outcomes = run_backfill(warehouse, drop, args.first, args.last, controls, retry_failed=args.retry_failed)
-    return outcomes.sort("batch_date")
+    return run_backfill(warehouse, drop, args.first, args.last, controls, rerun=args.rerun).sort("batch_date")
 
 
 @_command("--every", *_GOVERNED)
@@ -219,10 +219,11 @@ def sql(warehouse: Warehouse, args: Arguments) -> DataFrame:
 
 
 @_command("model", "--model-dir", "--test-from")
-def train(warehouse: Warehouse, args: Arguments) -> DataFrame:
-    """Train a model on the claims in RAW, and save it with its quality on the held-out claims."""
+def train(warehouse: Warehouse, args: Arguments) -> bool:
+    """Train a model on RAW and save it with its quality; exits with 1 if there is too little to learn."""
     snapshot = typed_snapshot(warehouse["raw_snapshot"].read())
-    return train_and_save(_MODELS[args.model], snapshot, args.test_from, args.model_dir)
+    train_and_save(_MODELS[args.model], snapshot, args.test_from, args.model_dir)
+    return Folder(warehouse.spark, args.model_dir).exists("quality.json")
 
 
 @_command("model", "--model-dir", "--batch-date")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 from nightgate.curation.conform import EVENT_IDENTITY, current_events, typed_events
 from nightgate.schemas import EVENT_KEY
 from nightgate.session import concurrently
-from nightgate.sources.stored_table import Draft, StoredTable
-from nightgate.sources.warehouse import EVENT_WEEK, Warehouse
+from nightgate.sources.stored_table import StoredTable
+from nightgate.sources.warehouse import BATCH_WEEK, Warehouse
 
 
 def merge_events(warehouse: Warehouse, raw: DataFrame) -> None:
@@ -21,26 +22,24 @@ def merge_events(warehouse: Warehouse, raw: DataFrame) -> None:
     concurrently(warehouse.spark, [upsert, set_aside])
 
 
-def upsert_events(table: StoredTable, events: DataFrame) -> Draft:
-    """Merge typed `events` of any dates into a table that is divided by event week. Returns the distinct events.
+def upsert_events(table: StoredTable, events: DataFrame) -> None:
+    """Merge typed `events` of any dates into the curated table.
 
     The table keeps each event's lineage, so the latest delivery wins in whatever order deliveries
-    are merged. The time is part of the key, so an event can only meet its earlier deliveries in its
-    own week. Only the weeks where that happens are rewritten; in all others, new and late events
-    are simply added.
+    are merged. Events come weeks late, but a second delivery follows the first within days. So the
+    table is divided by the week of delivery, and only the weeks in which deliveries of one event
+    meet are rewritten. They are looked for only in the months that the new events fall in.
     """
     columns = table.schema.names
     incoming = table.stage(current_events(events, columns))
-    stored = table.read(event_week=incoming.values("event_week"))
-    redelivered = stored.join(incoming.read(), list(EVENT_KEY), "left_semi")
-    weeks = [week for (week,) in redelivered.select(EVENT_WEEK.derive()).distinct().collect()]
+    weeks = _weeks_of_rivals(table.read(event_month=incoming.values("event_month")), incoming.read())
 
-    contested, uncontested = incoming.split(event_week=weeks)
+    contested, uncontested = incoming.split(batch_week=weeks)
     drafts = [uncontested]
     if weeks:
-        drafts.append(table.stage(current_events(table.read(event_week=weeks).unionByName(contested.read()), columns)))
-    table.publish(drafts, event_week=weeks)
-    return incoming
+        drafts.append(table.stage(current_events(table.read(batch_week=weeks).unionByName(contested.read()), columns)))
+    table.publish(drafts, batch_week=weeks)
+    contested.discard()
 
 
 def unidentified_rows(raw: DataFrame) -> DataFrame:
@@ -52,3 +51,11 @@ def unidentified_rows(raw: DataFrame) -> DataFrame:
         F.concat(F.lit("Missing or unreadable: "), lacking).alias("reason"),
         F.sha2(F.to_json("_raw"), 256).alias("row_hash"),
     )
+
+
+def _weeks_of_rivals(stored: DataFrame, incoming: DataFrame) -> set[date]:
+    """The weeks of delivery, on either side, of the events that both sides hold."""
+    earlier = stored.select(*EVENT_KEY, BATCH_WEEK.derive().alias("stored_week"))
+    later = incoming.select(*EVENT_KEY, BATCH_WEEK.derive().alias("incoming_week"))
+    rivals = earlier.join(later, list(EVENT_KEY)).select("stored_week", "incoming_week")
+    return {week for weeks in rivals.distinct().collect() for week in weeks}

@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from nightgate.schemas import BIGINT, DATE, MONEY, TEXT, TIME
+from nightgate.schemas import BIGINT, DATE, MONEY, TIME
 
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"\d\d:\d\d:\d\d(?:\.\d{1,6})?"
@@ -71,5 +71,5 @@ _READERS = {DATE: read_date, TIME: read_time, MONEY: read_money, BIGINT: read_bi
 
 
 def read_as(text: Column, kind: DataType) -> Column:
-    """`text` as a value of a feed column's type. Text columns are kept exactly."""
-    return text if kind == TEXT else _READERS[kind](text)
+    """`text` as a date, a time, money or a whole number."""
+    return _READERS[kind](text)

@@ -8,6 +8,8 @@ made a claim stand out.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,30 +19,32 @@ from nightgate.functions.claims import claim_key
 from nightgate.monitoring.event_checks import with_payments_since
 from nightgate.operators.keyed import latest_per_key, lookup
 from nightgate.operators.ranking import magnitude_band, rank_overall
+from nightgate.schemas import CLAIM_STATUSES
 from nightgate.session import materialize
 
 
+class Signal(NamedTuple):
+    """The column that tells a state's peers, and SQL for its `bucket` from the state and its `previous` one."""
+
+    peers: str
+    bucket: str
+
+
 def _doublings(amount: str) -> str:
     return f"signum({amount}) * ceil(log2(1 + abs({amount})))"
 
 
-_PAID_MOVE = "(paid_amount_to_date - previous.paid_amount_to_date)"
-_INCURRED_MOVE = "(claim_amount_incurred - previous.claim_amount_incurred)"
-
-# Each signal's peer group and bucket, as SQL over a claim state and its `previous` one.
 SIGNALS = {
-    "cost": ("concat_ws('/', claim_type, injury_severity)", _doublings("claim_amount_incurred")),
-    "report_delay": ("lodgement_channel", _doublings("datediff(report_date, loss_date)")),
-    "paid_share": ("claim_status", "floor(5 * try_divide(double(paid_amount_to_date), claim_amount_incurred))"),
-    "status_move": ("previous.claim_status", "CASE WHEN previous IS NOT NULL THEN claim_status END"),
-    "cost_move": ("claim_status", _doublings(f"10D * {_INCURRED_MOVE} / (1 + previous.claim_amount_incurred)")),
-    "paid_move": ("claim_status", _doublings(f"10D * {_PAID_MOVE} / (1 + claim_amount_incurred)")),
-    "unexplained_payment": ("source_system", _doublings(f"({_PAID_MOVE} - payment_sum) / 100D")),
-    "payment_burst": ("source_system", _doublings("payment_count")),
+    "cost": Signal("kind", _doublings("incurred")),
+    "report_delay": Signal("lodgement_channel", _doublings("delay")),
+    "paid_share": Signal("claim_status", "least(floor(5 * paid / (1 + incurred)), 10)"),
+    "status_move": Signal("claim_status", f"array_position(array{CLAIM_STATUSES}, previous.claim_status)"),
+    "cost_move": Signal("claim_status", _doublings("10 * (incurred - previous.incurred) / (1 + previous.incurred)")),
+    "paid_move": Signal("claim_status", _doublings("10 * (paid - previous.paid) / (1 + incurred)")),
+    "unexplained_payment": Signal("source_system", _doublings("rint(paid - previous.paid - payment_sum) / 100")),
+    "payment_burst": Signal("source_system", _doublings("payment_count")),
 }
-
-_MOVING = ["claim_status", "claim_amount_incurred", "paid_amount_to_date"]
-_FIXED = ["claim_type", "injury_severity", "lodgement_channel", "source_system", "loss_date", "report_date"]
+_PEER_COLUMNS = list(dict.fromkeys(signal.peers for signal in SIGNALS.values()))
 
 
 def unusual_claims(snapshot: DataFrame, events: DataFrame) -> DataFrame:
@@ -52,23 +56,30 @@ def unusual_claims(snapshot: DataFrame, events: DataFrame) -> DataFrame:
 def observe(snapshot: DataFrame, events: DataFrame) -> DataFrame:
     """The signals of each snapshot row that breaks no row rule and whose claim isn't repeated in its batch."""
     offends = " OR ".join(f"({rule.sql_text})" for rule in (NON_NEGATIVE, PRIVACY_DOMAIN, *RULE_LIBRARY))
-    states = (
-        snapshot.where(f"({offends}) IS NOT TRUE")
-        .select("claim_id", "batch_date", *_MOVING, *_FIXED, claim_key().alias("key"))
-        .dropna(subset=["batch_date", "key"])
-        .join(materialize(repeated_keys(snapshot, UNIQUE_CLAIM), "repeated_claims"), ["batch_date", "key"], "left_anti")
+    sound = snapshot.where(f"({offends}) IS NOT TRUE").select(
+        "claim_id",
+        "batch_date",
+        claim_key().alias("key"),
+        "claim_status",
+        "lodgement_channel",
+        "source_system",
+        F.concat_ws("/", "claim_type", "injury_severity").alias("kind"),
+        F.datediff("report_date", "loss_date").alias("delay"),
+        F.col("claim_amount_incurred").cast("double").alias("incurred"),
+        F.col("paid_amount_to_date").cast("double").alias("paid"),
     )
-    signals = [
-        f"named_struct('peers', string({peers}), 'bucket', string({bucket})) AS {name}"
-        for name, (peers, bucket) in SIGNALS.items()
-    ]
-    return with_payments_since(states, events, _MOVING).selectExpr("claim_id", "batch_date", *signals)
+    repeated = materialize(repeated_keys(snapshot, UNIQUE_CLAIM), "repeated_claims")
+    states = sound.dropna(subset=["batch_date", "key"]).join(repeated, ["batch_date", "key"], "left_anti").drop("key")
+    movements = with_payments_since(states, events, ["claim_status", "incurred", "paid"])
+    buckets = [f"int({signal.bucket}) AS {name}" for name, signal in SIGNALS.items()]
+    return movements.selectExpr("claim_id", "batch_date", *_PEER_COLUMNS, *buckets)
 
 
 def learn(observations: DataFrame) -> DataFrame:
-    """The model: the `rarity` of each `observed` peer group and bucket of each `signal`."""
-    counts = observations.unpivot([], list(SIGNALS), "signal", "observed").select("signal", "observed.*")
-    counts = counts.where(F.isnotnull("bucket")).groupBy("signal", "peers", "bucket").count()
+    """The model: the `rarity` of each `bucket` of each `signal` among some `peers`."""
+    cells = [f"struct('{name}' AS signal, {each.peers} AS peers, {name} AS bucket)" for name, each in SIGNALS.items()]
+    observed = observations.selectExpr(f"inline(array({', '.join(cells)}))").where(F.isnotnull("bucket"))
+    counts = observed.groupBy("signal", "peers", "bucket").count()
     commonest = counts.groupBy("signal", "peers").agg(F.max("count").alias("commonest"))
     return lookup(counts, commonest, ["signal", "peers"]).select(
         "signal", "peers", "bucket", F.log(F.col("commonest") / F.col("count")).alias("rarity")
@@ -76,15 +87,15 @@ def learn(observations: DataFrame) -> DataFrame:
 
 
 def score(observations: DataFrame, model: DataFrame) -> DataFrame:
-    """Each observed state with its `anomaly_score` and the `main_signal` behind it."""
+    """Each observed state with its `anomaly_score` and the `main_signal` behind it, if any signal is rare."""
     scored = observations
-    for name in SIGNALS:
-        rarities = model.where(F.col("signal") == name).drop("signal")
-        scored = lookup(scored.select("*", f"{name}.*"), rarities, ["peers", "bucket"])
-        scored = scored.withColumn(name, F.zeroifnull("rarity")).drop(*rarities.columns)
-    rarest = F.greatest(*[F.struct(F.col(name).alias("rarity"), F.lit(name).alias("signal")) for name in SIGNALS])
-    total = F.round(sum(map(F.col, SIGNALS)), 6)
-    return scored.select("claim_id", "batch_date", total.alias("anomaly_score"), rarest["signal"].alias("main_signal"))
+    for name, signal in SIGNALS.items():
+        rarities = model.where(F.col("signal") == name).drop("signal").toDF(signal.peers, name, "rarity")
+        scored = lookup(scored, rarities, [signal.peers, name]).withColumn(name, F.zeroifnull("rarity")).drop("rarity")
+    rarest = F.greatest(*SIGNALS)
+    main_signal = F.coalesce(*[F.when((F.col(name) == rarest) & (rarest > 0), name) for name in SIGNALS])
+    total = sum(map(F.col, SIGNALS))
+    return scored.select("claim_id", "batch_date", total.alias("anomaly_score"), main_signal.alias("main_signal"))
 
 
 def review_queue(scored: DataFrame) -> DataFrame:

@@ -20,7 +20,10 @@ def day_changes(snapshot: DataFrame) -> DataFrame:
     """
     by_date = Window.orderBy("batch_date")
     calendar = snapshot.dropna(subset=["claim_id", "batch_date"]).select("batch_date").distinct()
-    calendar = calendar.withColumns({"prev_date": F.lag("batch_date").over(by_date), "next_date": F.lead("batch_date").over(by_date)})
+    # One row per calendar day, so a single window and a broadcast are safe.
+    calendar = calendar.withColumns(
+        {"prev_date": F.lag("batch_date").over(by_date), "next_date": F.lead("batch_date").over(by_date)}
+    )
 
     of_claim = by_date.partitionBy("claim_id")
     neighbours = {
@@ -44,7 +47,9 @@ def day_changes(snapshot: DataFrame) -> DataFrame:
     leaves = ~F.col("next_date").eqNullSafe(F.col("next_seen"))
     removal = F.when(leaves, _change("REMOVED", "next_date", "batch_date", text_array([]), -incurred))
     changes = states.select("claim_id", F.inline(F.array(arrival, removal))).where(F.isnotnull("prev_batch_date"))
-    return changes.select("batch_date", "claim_id", "prev_batch_date", "change_type", "changed_columns", "incurred_change")
+    return changes.select(
+        "batch_date", "claim_id", "prev_batch_date", "change_type", "changed_columns", "incurred_change"
+    )
 
 
 def _change(kind: str, day: str, previous_day: str, columns: Column, amount: Column) -> Column:

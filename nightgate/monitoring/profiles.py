@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from nightgate.functions.values import or_zero
-from nightgate.operators.keyed import latest_per_key, union_all
+from nightgate.functions.values import or_zero, text_array
 from nightgate.schemas import AMOUNTS, BIGINT, DATE, MONEY, SNAPSHOT_FIELDS, TIME
 from nightgate.sources.stored_table import StoredTable
 
@@ -42,7 +41,7 @@ _AS_INTEGER = {
 def _cell(position: int, field: StructField) -> Column:
     as_integer = _AS_INTEGER.get(field.dataType)
     number, text = (as_integer(F.col(field.name)), F.lit(None)) if as_integer else (F.lit(None), F.col(field.name))
-    return F.struct(F.lit(position).alias("position"), number.cast("bigint").alias("number"), text.cast("string").alias("text"))
+    return F.struct(F.lit(position), number, text).cast("struct<position int, number bigint, text string>")
 
 
 def field_profiles(snapshot: DataFrame, fields: Sequence[StructField] = SNAPSHOT_FIELDS[1:]) -> DataFrame:
@@ -53,7 +52,7 @@ def field_profiles(snapshot: DataFrame, fields: Sequence[StructField] = SNAPSHOT
     profiles = (
         values.groupBy(*values.columns)
         .count()
-        .groupBy("batch_date", F.array(*[F.lit(field.name) for field in fields])[F.col("position")].alias("column_name"))
+        .groupBy("batch_date", text_array(field.name for field in fields)[F.col("position")].alias("column_name"))
         .agg(
             F.sum("count").alias("row_count"),
             or_zero(F.sum(F.when(is_null, F.col("count")))).alias("null_count"),
@@ -74,13 +73,9 @@ def store_distinct_sketches(table: StoredTable, batches: DataFrame, columns: Seq
 
     Values are hashed first, because the sketch would otherwise skip empty text.
     """
-    hashed = F.when(F.isnotnull("value"), F.xxhash64("value"))
-    sketches = _values_by_column(batches, columns).groupBy(*_PROFILED)
-    sketches = sketches.agg(F.count("value").alias("value_count"), F.hll_sketch_agg(hashed, _DISTINCT_SKETCH_BITS).alias("sketch"))
-    if table.exists():
-        both = union_all([sketches.withColumn("is_fresh", F.lit(True)), table.read()])
-        sketches = latest_per_key(both, _PROFILED, ["is_fresh"]).drop("is_fresh")
-    table.overwrite(sketches)
+    sketch = F.hll_sketch_agg(F.when(F.isnotnull("value"), F.xxhash64("value")), _DISTINCT_SKETCH_BITS)
+    values = _values_by_column(batches, columns).groupBy(*_PROFILED)
+    table.upsert(values.agg(F.count("value").alias("value_count"), sketch.alias("sketch")), _PROFILED)
 
 
 def distinct_estimates(sketches: DataFrame) -> DataFrame:

@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date, datetime, timedelta
 from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightgate.controls.register import DEFAULT_CONTROLS, Control
-from nightgate.evidence.audit import Run, close_runs, latest_runs
+from nightgate.evidence.audit import close_runs, latest_runs
 from nightgate.evidence.results import conform_results
 from nightgate.functions.claims import has_failed
 from nightgate.functions.values import is_one_of, or_zero, text_array
 from nightgate.marts.daily import refresh_mart
-from nightgate.plans.governed import Clock, audited_runs, govern, runs_to_do
+from nightgate.plans.governed import Clock, audited_runs, govern, new_run, runs_to_do
 from nightgate.session import utc_now
 from nightgate.sources.drop_folder import DropFolder
 from nightgate.sources.warehouse import Warehouse
@@ -35,12 +35,13 @@ def run_nightly(
     If the date's last run stopped half way, that run is finished instead of starting another.
     Repeating a finished run, by giving its start time again, only reports how it ended.
     """
-    run = Run.starting(batch_date, started_at or utc_now())
     last, status = audited_runs(warehouse, [batch_date]).get(batch_date, (None, None))
     if status == "STARTED":
         run = last
-    elif last == run:
+    elif last and last.started_at == started_at:
         return status == "PASSED"
+    else:
+        run = new_run(warehouse, batch_date, started_at or utc_now(), last)
 
     promoted = govern(warehouse, drop, [run], controls)
     if promoted:
@@ -56,18 +57,19 @@ def run_backfill(
     last: date | None = None,
     controls: Sequence[Control] = DEFAULT_CONTROLS,
     clock: Clock = lambda _: utc_now(),
-    retry_failed: bool = False,
+    rerun: Collection[str] = (),
     days_per_step: int = DAYS_PER_STEP,
 ) -> DataFrame:
     """Run every day from `first` to `last`, by default all that the folder spans, and report each one's outcome.
 
     No failure stops later days. Days that have finished are skipped, so a restart goes on where the
-    job stopped; `retry_failed` gives those that failed a new run.
+    job stopped. Those whose audit status is in `rerun` get a new run: FAILED ones after their files
+    were repaired, PASSED ones after a reset.
     """
     delivered = drop.nightly().dates
     first, last = first or min(delivered, default=None), last or max(delivered, default=None)
     days = [first + timedelta(days=offset) for offset in range((last - first).days + 1)] if first and last else []
-    for step in batched(runs_to_do(warehouse, days, clock, retry_failed), days_per_step):
+    for step in batched(runs_to_do(warehouse, days, clock, rerun), days_per_step):
         close_runs(warehouse, step, govern(warehouse, drop, step, controls))
     refresh_mart(warehouse)
     return outcomes(warehouse, days, controls)
@@ -77,7 +79,7 @@ def outcomes(warehouse: Warehouse, days: Sequence[date], controls: Sequence[Cont
     """What became of the latest run of each of `days`, from the stored evidence."""
     runs = latest_runs(warehouse["run_audit"].read().where(is_one_of("batch_date", days)))
 
-    def rows_loaded(dataset: str):
+    def rows_loaded(dataset: str) -> Column:
         return F.sum(F.when((F.col("dataset") == dataset) & (F.col("status") == "LOADED"), F.col("row_count")))
 
     loads = warehouse["load_log"].read().where(is_one_of("file_date", days)).groupBy("run_id")

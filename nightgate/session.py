@@ -18,16 +18,20 @@ from pyspark.sql.types import StructType
 
 MAX_CONCURRENT_ACTIONS = 8
 
+# What the jobs run best with. The first two are Spark's defaults, which they rely on to split hot keys.
+SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Recording a call site for each column expression takes several calls to the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
 
-def build_session(app_name: str = "nightgate") -> SparkSession:
+
+def build_session() -> SparkSession:
     """A session for the command line. Master, memory and partition counts come from spark-submit."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+    builder = SparkSession.builder.appName("nightgate").config(map=SETTINGS)
+    return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
 def utc_now() -> datetime:

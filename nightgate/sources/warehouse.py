@@ -24,7 +24,8 @@ from nightgate.sources.tables import table_path
 BATCH_DATE = Partition("batch_date", schemas.DATE, lambda: read_date(F.col("col_1")))
 # The nightly file that the load took a row from; null for rows that reached RAW in another way.
 DELIVERY = Partition("delivery", schemas.TEXT, lambda: F.lit(None).cast("string"))
-EVENT_WEEK = Partition("event_week", schemas.DATE, lambda: F.trunc(F.col("event_ts").cast("date"), "week"))
+BATCH_WEEK = Partition("batch_week", schemas.DATE, lambda: F.trunc("batch_date", "week"))
+EVENT_MONTH = Partition("event_month", schemas.DATE, lambda: F.trunc(F.col("event_ts").cast("date"), "month"))
 
 
 @dataclass(frozen=True)
@@ -44,7 +45,7 @@ CORE_TABLES = {
     "raw_snapshot": TableSpec("RAW", schemas.RAW_SNAPSHOT, (BATCH_DATE, DELIVERY)),
     "raw_events": TableSpec("RAW", schemas.RAW_EVENTS, (BATCH_DATE, DELIVERY)),
     "curated_claims": TableSpec("INT", schemas.CURATED_CLAIMS),
-    "curated_events": TableSpec("INT", schemas.CURATED_EVENTS, (EVENT_WEEK,)),
+    "curated_events": TableSpec("INT", schemas.CURATED_EVENTS, (BATCH_WEEK, EVENT_MONTH)),
     "dim_policy": _dimension("policy_id"),
     "dim_customer": _dimension("customer_id"),
     "dim_actor": _dimension("actor_id"),
@@ -60,8 +61,8 @@ JOB_TABLES = {
     "classified_snapshot": TableSpec("RAW"),
     "seen_claim_keys": TableSpec("RAW", schemas.SEEN_CLAIM_KEYS),
     "claim_status_history": TableSpec("INT"),
-    "claim_ledger": TableSpec("INT", schemas.CLAIM_LEDGER, (EVENT_WEEK,)),
-    "payment_ledger": TableSpec("INT", schemas.PAYMENT_LEDGER, (EVENT_WEEK,)),
+    "claim_ledger": TableSpec("INT", schemas.CLAIM_LEDGER),
+    "payment_ledger": TableSpec("INT", schemas.PAYMENT_LEDGER, (EVENT_MONTH,)),
     "claim_event_state": TableSpec("INT", schemas.CLAIM_EVENT_STATE),
     "batch_sketches": TableSpec("GOLD"),
     "batch_status": TableSpec("GOLD", schemas.BATCH_STATUS),

@@ -1,4 +1,8 @@
-"""Keeping the blocking control counts of every batch current while its rows are still arriving."""
+"""Keeping the blocking control counts of every batch current while its rows are still arriving.
+
+The counts add up across increments. Duplicates do too, as an increment's rows that have a claim
+key less the keys that it is the first to bring, so the copies may arrive far apart.
+"""
 
 from __future__ import annotations
 
@@ -12,31 +16,26 @@ from nightgate.functions.claims import claim_key
 from nightgate.functions.values import is_one_of, or_zero, pass_or_fail
 from nightgate.operators.keyed import union_all
 from nightgate.sources.warehouse import Warehouse
-from nightgate.streaming.increments import follow, has_applied
+from nightgate.streaming.increments import follow, has_applied, receipt_of
 
+_CLAIM_IN_BATCH = ["batch_date", "claim_key"]
 _FAULTS = ["negative_rows", "bad_class_rows", "duplicate_rows"]
 
 
-def follow_control_counts(warehouse: Warehouse, snapshot_stream: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Start keeping the table `batch_status` from a stream of RAW snapshot rows.
-
-    The counts add up across increments. Duplicates do too, as an increment's rows that have a
-    claim key less the keys that it is the first to bring, so the copies may arrive far apart.
-    """
+def follow_control_counts(warehouse: Warehouse, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Start keeping the table `batch_status` from a stream of RAW snapshot rows."""
     seen, status = warehouse["seen_claim_keys"], warehouse["batch_status"]
 
     def apply(rows: DataFrame, increment: int) -> None:
-        receipt = {"increment": increment}
         if not has_applied(seen, increment):
-            keys = rows.select("batch_date", "claim_key").dropna().distinct().withColumn("increment", F.lit(increment))
-            seen.append_new(keys, ["batch_date", "claim_key"], is_one_of("batch_date", batch_dates(rows)), receipt)
+            keys = rows.select(*_CLAIM_IN_BATCH).dropna().distinct().withColumn("increment", F.lit(increment))
+            seen.append_new(keys, _CLAIM_IN_BATCH, is_one_of("batch_date", batch_dates(rows)), receipt_of(increment))
         if not has_applied(status, increment):
             first_seen = seen.read().where(F.col("increment") == increment)
-            terms = union_all([status.read(), rows, first_seen.select("batch_date", F.lit(-1).alias("duplicate_rows"))])
-            counts = terms.groupBy("batch_date").agg(*[or_zero(F.sum(name)).alias(name) for name in ["total_count", *_FAULTS]])
-            status.overwrite(counts.withColumn("gate_status", pass_or_fail(F.greatest(*_FAULTS) == 0)), receipt)
+            not_duplicates = first_seen.select("batch_date", F.lit(-1).alias("duplicate_rows"))
+            status.overwrite(_add_up(union_all([status.read(), rows, not_duplicates])), receipt_of(increment))
 
-    tallies = snapshot_stream.where(F.isnotnull("batch_date")).select(
+    tallies = stream.where(F.isnotnull("batch_date")).select(
         "batch_date",
         claim_key().alias("claim_key"),
         F.lit(1).alias("total_count"),
@@ -45,3 +44,8 @@ def follow_control_counts(warehouse: Warehouse, snapshot_stream: DataFrame, ever
         claim_key().isNotNull().cast("int").alias("duplicate_rows"),
     )
     return follow(tallies, warehouse, "control_counts", apply, every)
+
+
+def _add_up(tallies: DataFrame) -> DataFrame:
+    sums = [or_zero(F.sum(name)).alias(name) for name in ["total_count", *_FAULTS]]
+    return tallies.groupBy("batch_date").agg(*sums).withColumn("gate_status", pass_or_fail(F.greatest(*_FAULTS) == 0))

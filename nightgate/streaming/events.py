@@ -1,8 +1,8 @@
 """Three jobs that follow a stream of RAW event rows. Each has its own tables and progress, and can run alone.
 
-The two that keep totals hold a ledger of the events so far, in just the columns that they need.
-Totals are restated from it rather than adjusted by the increment, so a correction replaces what it
-corrects and applying an increment twice changes nothing.
+The two that keep totals append every delivery to a ledger, in just the columns that they need.
+What an increment touches is restated from the latest deliveries in that ledger rather than
+adjusted, so a correction replaces what it corrects and applying an increment twice changes nothing.
 """
 
 from __future__ import annotations
@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from nightgate.curation.conform import typed_events
+from nightgate.curation.conform import current_events, typed_events
 from nightgate.curation.events import unidentified_rows, upsert_events
+from nightgate.functions.values import is_one_of
 from nightgate.marts.event_totals import claim_totals, daily_payments
+from nightgate.operators.keyed import lookup
 from nightgate.session import concurrently
 from nightgate.sources.warehouse import Warehouse
-from nightgate.streaming.increments import follow, has_applied
+from nightgate.streaming.increments import follow, has_applied, receipt_of
 
 
 def follow_events(warehouse: Warehouse, stream: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -28,7 +30,7 @@ def follow_events(warehouse: Warehouse, stream: DataFrame, every: str | None = N
     def apply(raw: DataFrame, increment: int) -> None:
         writes = [partial(upsert_events, warehouse["curated_events"], typed_events(raw))]
         if not has_applied(quarantine, increment):
-            writes.append(partial(quarantine.append, unidentified_rows(raw), {"increment": increment}))
+            writes.append(partial(quarantine.append, unidentified_rows(raw), receipt_of(increment)))
         concurrently(warehouse.spark, writes)
 
     return follow(stream, warehouse, "events", apply, every)
@@ -38,9 +40,10 @@ def follow_claim_states(warehouse: Warehouse, stream: DataFrame, every: str | No
     """Start keeping `claim_event_state`: each claim's status and payments according to its events."""
     ledger = warehouse["claim_ledger"]
 
-    def apply(events: DataFrame, _: int) -> None:
-        changed = upsert_events(ledger, events).read().select("claim_id").distinct()
-        restated = claim_totals(ledger.read()).join(changed, "claim_id", "left_semi")
+    def apply(deliveries: DataFrame, _: int) -> None:
+        changed = ledger.append(deliveries).select("claim_id", F.lit(True).alias("has_changed")).distinct()
+        of_changed = lookup(ledger.read(), changed, ["claim_id"]).where("has_changed")
+        restated = claim_totals(current_events(of_changed, ledger.schema.names))
         warehouse["claim_event_state"].upsert(restated, ["claim_id"])
 
     return follow(typed_events(stream).select(*ledger.schema.names), warehouse, "claim_states", apply, every)
@@ -50,9 +53,13 @@ def follow_payment_days(warehouse: Warehouse, stream: DataFrame, every: str | No
     """Start keeping `payment_days`: the payment totals by the day on which they were made."""
     ledger = warehouse["payment_ledger"]
 
-    def apply(payments: DataFrame, _: int) -> None:
-        changed_weeks = upsert_events(ledger, payments).values("event_week")
-        warehouse["payment_days"].upsert(daily_payments(ledger.read(event_week=changed_weeks)), ["event_date"])
+    def apply(deliveries: DataFrame, _: int) -> None:
+        event_date = F.col("event_ts").cast("date").alias("event_date")
+        changed = [row.event_date for row in ledger.append(deliveries).select(event_date).dropna().distinct().collect()]
+        of_months = ledger.read(event_month={day.replace(day=1) for day in changed})
+        of_changed = of_months.select("*", event_date).where(is_one_of("event_date", changed))
+        restated = daily_payments(current_events(of_changed, ledger.schema.names))
+        warehouse["payment_days"].upsert(restated, ["event_date"])
 
     payments = typed_events(stream).where(F.col("event_type") == "PAYMENT").select(*ledger.schema.names)
     return follow(payments, warehouse, "payment_days", apply, every)

@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from nightgate.session import SETTINGS
+from nightgate.sources.drop_folder import DropFolder
 from nightgate.sources.warehouse import Warehouse
 from tests.support.awkward_tables import write_awkward_tables, write_empty_tables
 
@@ -19,7 +21,7 @@ def spark(tmp_path_factory) -> SparkSession:
         .config("spark.sql.session.timeZone", "Australia/Sydney")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
+        .config(map=SETTINGS)
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
@@ -51,7 +53,18 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 
 @pytest.fixture
-def settings(spark):
+def drop_path(tmp_path) -> Path:
+    return tmp_path / "drop"
+
+
+@pytest.fixture
+def open_drop(spark, drop_path):
+    """Lists the drop folder as it is now."""
+    return lambda: DropFolder(spark, str(drop_path))
+
+
+@pytest.fixture
+def spark_settings(spark):
     """Sets Spark options for one test."""
     previous = {}
 

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import importlib
 import inspect
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
+from functools import cache
 
 import pytest
 
@@ -14,18 +17,30 @@ from tests.support.compare import assert_matches_sql
 PACKAGES = ["ingest", "controls", "curation", "marts", "evidence", "monitoring", "plans"]
 
 
-def _stated_queries():
-    for package in PACKAGES:
-        statements = vars(importlib.import_module(f"nightgate.{package}.duckdb_sql"))
-        queries = importlib.import_module(f"nightgate.{package}.queries")
-        for name, query in inspect.getmembers(queries, inspect.isfunction):
-            if query.__module__ == queries.__name__ and name.upper() in statements:
-                yield pytest.param(query, statements[name.upper()], id=name)
+def stated_queries(package: str) -> dict[str, tuple[Callable, str]]:
+    statements = vars(importlib.import_module(f"nightgate.{package}.duckdb_sql"))
+    queries = importlib.import_module(f"nightgate.{package}.queries")
+    return {
+        name: (query, statements[name.upper()])
+        for name, query in inspect.getmembers(queries, inspect.isfunction)
+        if query.__module__ == queries.__name__ and name.upper() in statements
+    }
 
 
-@pytest.mark.parametrize(("query", "sql"), list(_stated_queries()))
-def test_query_matches_its_sql(spark, tables_dir, query, sql):
-    assert_matches_sql(query(spark, tables_dir), sql, tables_dir)
+@cache
+def comparisons(spark, tables_dir: str, package: str) -> dict[str, Future]:
+    """A package's comparisons are run side by side, since one of them alone leaves most cores idle."""
+
+    def compare(query: Callable, sql: str) -> None:
+        assert_matches_sql(query(spark, tables_dir), sql, tables_dir)
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare, *stated) for name, stated in stated_queries(package).items()}
+
+
+@pytest.mark.parametrize(("package", "name"), [(each, name) for each in PACKAGES for name in stated_queries(each)])
+def test_query_matches_its_sql(spark, tables_dir, package, name):
+    comparisons(spark, tables_dir, package)[name].result()
 
 
 def test_exception_rows_match_their_sql_and_name_the_rule(spark, tables_dir):
