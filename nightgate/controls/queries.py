@@ -15,7 +15,7 @@ from nightgate.controls import register
 from nightgate.controls.gate import gate_results, with_gate
 from nightgate.controls.prechecks import check_run_audit
 from nightgate.controls.severity import run_sign_procedure
-from nightgate.controls.table_checks import check_batches, check_datasets, repeated_keys
+from nightgate.controls.table_checks import check_batches, check_datasets, check_known_repeats, repeated_keys
 from nightgate.curation.conform import typed_events
 from nightgate.evidence.audit import Run, latest_statuses, scheduled_run_id
 from nightgate.evidence.results import append_results
@@ -53,9 +53,10 @@ def control_event_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
 def control_duplicate_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per batch: no claim comes twice. Every key that does is stored as evidence."""
     snapshot, events = _raw_batches(spark, tables_dir)
-    repeated = repeated_keys(snapshot, register.UNIQUE_CLAIM)
-    Warehouse.sandbox(spark)["duplicate_keys"].append(repeated.withColumn("run_id", scheduled_run_id()))
-    return check_batches(snapshot, [register.UNIQUE_CLAIM], dates=events).select("batch_date", *_COUNTS, "variance")
+    repeated = repeated_keys(snapshot, register.UNIQUE_CLAIM).withColumn("run_id", scheduled_run_id())
+    stored = Warehouse.sandbox(spark)["duplicate_keys"].append(repeated)
+    checked = check_known_repeats(snapshot, register.UNIQUE_CLAIM, stored, dates=events)
+    return checked.select("batch_date", *_COUNTS, "variance")
 
 
 def control_gate(spark: SparkSession, tables_dir: str) -> DataFrame:

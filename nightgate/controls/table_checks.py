@@ -51,6 +51,13 @@ def repeated_keys(rows: DataFrame, control: Control) -> DataFrame:
     return counts.withColumns({"key": F.col("key").cast("string"), "control_id": F.lit(control.control_id)})
 
 
+def check_known_repeats(rows: DataFrame, control: Control, repeated: DataFrame, dates: DataFrame) -> DataFrame:
+    """`check_batches` for a unique key whose `repeated_keys` are at hand, which spares shuffling the keys again."""
+    sizes = rows.where(F.isnotnull("batch_date")).selectExpr("batch_date", "1 AS rows")
+    repeats = repeated.selectExpr("batch_date", "row_count - 1 AS surplus", "1 AS repeated_keys")
+    return _judge(union_all([sizes, repeats]), {1: control}, dates)
+
+
 def _check_in_one_scan(rows: DataFrame, controls: Mapping[int, Control], dates: DataFrame | None) -> DataFrame:
     """`check_batches` for any number of row rules and at most one unique key."""
     offends, key = {}, None
@@ -69,9 +76,13 @@ def _check_in_one_scan(rows: DataFrame, controls: Mapping[int, Control], dates:
         repeated = F.isnotnull("key") & (F.col("rows") > 1)
         surplus = {"surplus": F.when(repeated, F.col("rows") - 1), "repeated_keys": F.when(repeated, 1)}
         tallies = per_key.withColumns(surplus).drop("key")
+    return _judge(tallies, controls, dates)
+
+
+def _judge(tallies: DataFrame, controls: Mapping[int, Control], dates: DataFrame | None) -> DataFrame:
+    """Add up `tallies`, a `batch_date` followed by counts, and make each control's result of them."""
     if dates is not None:
         tallies = union_all([tallies, dates.select("batch_date").dropna()])
-
     totals = tallies.groupBy("batch_date").agg(*[or_zero(F.sum(name)).alias(name) for name in tallies.columns[1:]])
     return totals.select("batch_date", F.inline(F.array(*[_result(order, each) for order, each in controls.items()])))
 

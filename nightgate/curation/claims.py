@@ -3,6 +3,9 @@
 Any number of dates is merged in one write, with the result of merging them one by one in
 ascending order. Ids match exactly. There is no guard for recency: replaying an old date puts its
 claims back to that date. Rows without an id never match, so each date that has some adds one row.
+
+The table is divided by the month in which a claim was last carried. Settled claims stay behind in
+old months, which a merge leaves alone unless one of them comes back.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 
 from nightgate.evidence.audit import Run
 from nightgate.functions.values import is_one_of
-from nightgate.operators.keyed import latest_per_key
+from nightgate.operators.keyed import latest_per_key, latest_with_count
 from nightgate.schemas import CURATED_CLAIMS, FILE_LINEAGE, LOAD_ORDER
 from nightgate.sources.stored_table import Receipts, StoredTable
 
@@ -38,7 +41,7 @@ def in_batches(rows: DataFrame, dates: Collection[date]) -> DataFrame:
 def last_loaded_rows(snapshot: DataFrame) -> DataFrame:
     """Each batch reduced to the last loaded row of every claim, with the number of `copies` it had."""
     dated = snapshot.where(F.isnotnull("batch_date")).select(*TRACED_COLUMNS)
-    return latest_per_key(dated, ["batch_date", "claim_id"], LOAD_ORDER, count_as="copies")
+    return latest_with_count(dated, ["batch_date", "claim_id"], LOAD_ORDER, count_as="copies")
 
 
 def final_rows(snapshot: DataFrame) -> DataFrame:
@@ -82,7 +85,7 @@ def promote_runs(table: StoredTable, snapshot: DataFrame, runs: Sequence[Run]) -
     if pending := [run for run in runs if not is_promoted(table, run)]:
         dates = [run.batch_date for run in pending]
         batches = in_batches(snapshot, dates)
-        counts = rows_after_each_merge(table.read(), batches, dates)
+        counts = rows_after_each_merge(table.read(batch_month={day.replace(day=1) for day in dates}), batches, dates)
         merge_batches(table, batches, {_receipt(run): counts[run.batch_date] for run in pending})
     receipts = table.receipts
     return {run: receipts[_receipt(run)] for run in runs}

@@ -15,6 +15,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from nightgate.operators.keyed import lookup, union_all
 from nightgate.schemas import BIGINT, CONTROL_RESULT, RUN_AUDIT, TEXT, layout
+from nightgate.session import materialize
 from nightgate.sources.filesystem import Folder, literal_path
 from nightgate.sources.stored_table import fit_to
 
@@ -26,7 +27,8 @@ _AUDIT = StructType([field for field in RUN_AUDIT if field.name != "run_id"])
 DOCUMENT = layout(
     run_id=TEXT, page=BIGINT, pages=BIGINT, audit_rows=BIGINT, results=ArrayType(_RESULT), audit=ArrayType(_AUDIT)
 )
-_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "lineSep": "\n", "encoding": "UTF-8"}
+# Spark would write only milliseconds. It reads any ISO time without being told the format, and faster so.
+_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def evidence_documents(results: DataFrame, audit: DataFrame, entries_per_page: int = ENTRIES_PER_PAGE) -> DataFrame:
@@ -37,18 +39,22 @@ def evidence_documents(results: DataFrame, audit: DataFrame, entries_per_page: i
             fit_to(audit, RUN_AUDIT).select("run_id", F.struct(*_AUDIT.names).alias("audit")),
         ]
     )
-    kinds = union_all([results.select("run_id"), audit.select("run_id", F.lit(True).alias("is_audit"))])
-    runs = kinds.groupBy("run_id").agg(F.count("*").alias("entries"), F.count("is_audit").alias("audit_rows"))
+    sizes = union_all([results.select("run_id"), audit.select("run_id", F.lit(True).alias("is_audit"))])
+    sizes = sizes.groupBy("run_id").agg(F.count("*").alias("entries"), F.count("is_audit").alias("audit_rows"))
+    large_runs = sizes.where(F.col("entries") > entries_per_page)
+
     # Numbering at the scan spreads even identical rows evenly over the pages of a large run.
-    paged = (
-        lookup(entries.withColumn("entry_no", F.monotonically_increasing_id()), runs, ["run_id"])
-        .where(F.col("entries") > F.col("audit_rows"))
-        .withColumn("pages", F.ceil(F.col("entries") / entries_per_page))
-        .withColumn("page", F.pmod(F.xxhash64("entry_no"), "pages") + 1)
-    )
-    return paged.groupBy("run_id", "page", "pages", "audit_rows").agg(
-        F.sort_array(F.collect_list("result")).alias("results"), F.sort_array(F.collect_list("audit")).alias("audit")
+    numbered = entries.withColumn("entry_no", F.monotonically_increasing_id())
+    pages = F.coalesce(F.ceil(F.col("entries") / entries_per_page), F.lit(1))
+    documents = (
+        lookup(numbered, materialize(large_runs, "large_runs"), ["run_id"])
+        .withColumns({"pages": pages, "page": F.pmod(F.xxhash64("entry_no"), pages) + 1})
+        .groupBy("run_id", "page", "pages", "entries", "audit_rows")
+        .agg(F.collect_list("result").alias("results"), F.collect_list("audit").alias("audit"))
     )
+    has_results = F.coalesce(F.col("entries") > F.col("audit_rows"), F.size("results") > 0)
+    audit_rows = F.coalesce("audit_rows", F.size("audit"))
+    return documents.where(has_results).withColumn("audit_rows", audit_rows).select(*DOCUMENT.names)
 
 
 class EvidenceExport:
@@ -63,17 +69,17 @@ class EvidenceExport:
         number = max((int(name.partition("=")[2]) for name in self._exports()), default=0) + 1
         name = f"export={number:06d}"
         sharded = documents.withColumn("shard", F.crc32(F.col("run_id").cast("binary")) % SHARDS)
-        sharded.write.options(**_JSON_OPTIONS).partitionBy("shard").json(f"{self.folder.path}/{name}")
+        sharded.write.save(self.folder.path_of(name), "json", partitionBy="shard", timestampNTZFormat=_TIME_FORMAT)
         self.folder.publish_line(f"{name}/_COMPLETE", "")
-        return f"{self.folder.path}/{name}"
+        return self.folder.path_of(name)
 
     def documents(self, run_id: str | None = None) -> DataFrame:
         """All documents, or that of one run, for which only its shard is read."""
         complete = [name for name in self._exports() if self.folder.exists(f"{name}/_COMPLETE")]
         if not complete:
             raise FileNotFoundError(f"No complete export in {self.folder.path}")
-        reader = self.spark.read.schema(layout(DOCUMENT, shard=BIGINT)).options(**_JSON_OPTIONS, mode="FAILFAST")
-        documents = reader.json(literal_path(f"{self.folder.path}/{complete[-1]}"))
+        reader = self.spark.read.schema(layout(DOCUMENT, shard=BIGINT)).option("mode", "FAILFAST")
+        documents = reader.json(literal_path(self.folder.path_of(complete[-1])))
         if run_id is not None:
             shard = zlib.crc32(run_id.encode()) % SHARDS
             documents = documents.where((F.col("shard") == shard) & (F.col("run_id") == run_id))

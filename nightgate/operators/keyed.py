@@ -5,23 +5,25 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count_as: str | None = None
-) -> DataFrame:
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that is greatest in `order`, nulls lowest. Null keys form a group.
 
-    This is an aggregate, not a window, so every task reduces its share of a hot key to one row
-    before the shuffle. The other columns break full ties, so a retried task picks the same row.
-    `count_as` names an extra column for the size of each group.
+    Spark applies this limit of one row in every task before the shuffle, so a hot key does no harm.
+    The other columns break full ties, so a retried task picks the same row.
     """
-    carried = [*order, *(name for name in rows.columns if name not in (*keys, *order))]
-    groups = rows.groupBy(*keys).agg(F.max(F.struct(*carried)).alias("_latest"), F.count("*").alias("_rows"))
+    latest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, _in_full(order, rows, keys)))
+    return rows.withColumn("_place", F.row_number().over(latest_first)).where("_place = 1").drop("_place")
+
+
+def latest_with_count(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count_as: str) -> DataFrame:
+    """`latest_per_key` and the size of each group. As an aggregate, this too is reduced before the shuffle."""
+    groups = rows.groupBy(*keys).agg(F.max(F.struct(*_in_full(order, rows, keys))), F.count("*"))
     columns = [name if name in keys else f"_latest.{name}" for name in rows.columns]
-    return groups.select(*columns, *([F.col("_rows").alias(count_as)] if count_as else []))
+    return groups.toDF(*keys, "_latest", count_as).select(*columns, count_as)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -39,3 +41,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of `frames`, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def _in_full(order: Sequence[str], rows: DataFrame, keys: Sequence[str]) -> list[str]:
+    return [*order, *(name for name in rows.columns if name not in (*keys, *order))]

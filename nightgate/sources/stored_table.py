@@ -188,14 +188,20 @@ class StoredTable:
     def upsert(self, rows: DataFrame, keys: Sequence[str], receipts: Receipts | None = None) -> DataFrame:
         """Let `rows` replace the stored rows of their `keys`, or add them; null keys never match.
 
-        They are written first and their keys read back, so they are computed once. Returns them as stored.
+        They are written first and their keys read back, so they are computed once. Only the partitions
+        that hold one of those keys are rewritten. Returns `rows` as stored.
         """
         base, schema = self._current(), self.schema or rows.schema.toNullable()
         drafts = [self.stage(fit_to(rows, schema))]
         fresh = drafts[0].read()
-        if self.locations():
-            drafts.append(self.stage(fit_to(self.read().join(fresh.select(*keys), list(keys), "left_anti"), schema)))
-        self._commit(base, receipts, schema=schema.jsonValue(), adopted=None, folders=_folders_of(drafts))
+        new_keys = fresh.select(*keys)
+
+        touched = self._partitions_holding(new_keys) if self._partitions and not base.adopted else {}
+        replaced = set(_within(base.folders, touched))
+        if replaced or base.adopted:
+            drafts.append(self.stage(fit_to(self.read(**touched).join(new_keys, list(keys), "left_anti"), schema)))
+        folders = [each for each in base.folders if each not in replaced] + _folders_of(drafts)
+        self._commit(base, receipts, schema=schema.jsonValue(), adopted=None, folders=folders)
         return fresh
 
     def overwrite(self, rows: DataFrame, receipts: Receipts | None = None) -> None:
@@ -215,6 +221,12 @@ class StoredTable:
         lacking = [each for each in self._partitions if each.name not in map(str.lower, rows.columns)]
         return rows.withColumns({each.name: each.derive() for each in lacking}) if lacking else rows
 
+    def _partitions_holding(self, keys: DataFrame) -> dict[str, set]:
+        names = [partition.name for partition in self._partitions]
+        holders = self._with_partitions(self.read().join(keys, keys.columns, "left_semi"))
+        found = holders.select(*names).distinct().collect()
+        return {name: {row[name] for row in found} for name in names}
+
     def _leaves(self, written: str) -> list[str]:
         """The subfolders of one write that hold its files."""
         leaves = [written]

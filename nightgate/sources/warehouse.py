@@ -25,6 +25,7 @@ BATCH_DATE = Partition("batch_date", schemas.DATE, lambda: read_date(F.col("col_
 # The nightly file that the load took a row from; null for rows that reached RAW in another way.
 DELIVERY = Partition("delivery", schemas.TEXT, lambda: F.lit(None).cast("string"))
 BATCH_WEEK = Partition("batch_week", schemas.DATE, lambda: F.trunc("batch_date", "week"))
+BATCH_MONTH = Partition("batch_month", schemas.DATE, lambda: F.trunc("batch_date", "month"))
 EVENT_MONTH = Partition("event_month", schemas.DATE, lambda: F.trunc(F.col("event_ts").cast("date"), "month"))
 
 
@@ -44,7 +45,7 @@ def _dimension(key: str) -> TableSpec:
 CORE_TABLES = {
     "raw_snapshot": TableSpec("RAW", schemas.RAW_SNAPSHOT, (BATCH_DATE, DELIVERY)),
     "raw_events": TableSpec("RAW", schemas.RAW_EVENTS, (BATCH_DATE, DELIVERY)),
-    "curated_claims": TableSpec("INT", schemas.CURATED_CLAIMS),
+    "curated_claims": TableSpec("INT", schemas.CURATED_CLAIMS, (BATCH_MONTH,)),
     "curated_events": TableSpec("INT", schemas.CURATED_EVENTS, (BATCH_WEEK, EVENT_MONTH)),
     "dim_policy": _dimension("policy_id"),
     "dim_customer": _dimension("customer_id"),

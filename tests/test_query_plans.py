@@ -8,7 +8,7 @@ import pytest
 
 from nightgate.controls import register
 from nightgate.controls.table_checks import check_batches
-from nightgate.curation import queries as curation
+from nightgate.curation import claims
 from nightgate.evidence import queries as evidence
 from nightgate.marts import queries as marts
 from nightgate.monitoring import queries as monitoring
@@ -32,9 +32,12 @@ def test_all_row_rules_share_one_scan_and_a_unique_key_adds_one_shuffle(spark, t
     assert "injury_code" not in plans[1]
 
 
-def test_copies_of_a_claim_are_reduced_before_the_only_shuffle(spark, tables):
-    plan = final_plan(curation.dedup_latest(spark, tables))
-    assert shuffles(plan) == 1 and "partial_max" in plan.partition("- Exchange ")[2]
+@pytest.mark.parametrize(
+    ("reduce", "step"), [(claims.last_loaded_rows, "partial_max"), (claims.final_rows, "WindowGroupLimit")]
+)
+def test_copies_of_a_claim_are_reduced_before_the_only_shuffle(spark, tables, reduce, step):
+    plan = final_plan(reduce(read_table(spark, tables, "raw_snapshot")))
+    assert shuffles(plan) == 1 and step in plan.partition("- Exchange ")[2]
 
 
 def test_the_mart_reads_three_columns(spark, tables):

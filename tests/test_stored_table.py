@@ -40,6 +40,13 @@ def test_upsert_replaces_by_key_and_never_matches_null(table, rows):
     assert values(before, "value") == [1, 2, 3]
 
 
+def test_upsert_rewrites_only_the_partitions_that_hold_its_keys(table, rows):
+    table.append(rows(("ax", 1), ("bx", 2), ("by", 3)))
+    table.upsert(rows(("ay", 4), ("bx", 5)), ["key"])
+    assert values(table, "value") == [1, 3, 4, 5]
+    assert [folder.rpartition("/")[2] for folder in table.superseded_folders()] == ["initial=b"]
+
+
 def test_append_new_adds_only_unknown_keys(table, rows):
     table.append(rows(("a", 1)))
     assert values(table.append_new(rows(("a", 2), ("b", 3)), ["key"]), "key") == ["b"]
