@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from nightgate.controls import register
 from nightgate.controls.register_file import read_register_file
 from nightgate.controls.severity import run_sign_procedure
+from nightgate.controls.suite import check_run
 from nightgate.curation.classification import publish_extracts
 from nightgate.curation.conform import typed_snapshot
 from nightgate.curation.quarantine import salvage
@@ -33,7 +34,6 @@ from nightgate.models.training import score_with_saved, train_and_save
 from nightgate.plans import layers
 from nightgate.plans.derived import extend_derived_tables
 from nightgate.plans.nightly import run_backfill, run_nightly
-from nightgate.plans.recheck import check_batch
 from nightgate.plans.replay import replay_batches
 from nightgate.plans.resume import finish_stopped_runs
 from nightgate.reports import REPORTS, dashboard_panels, run_report
@@ -132,7 +132,7 @@ def resume(warehouse: Warehouse, _: Arguments) -> DataFrame:
 @_command("--batch-date", "--run-id", *_GOVERNED)
 def check(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Evaluate the register on a batch as it stands in RAW; nothing is loaded or promoted."""
-    results = check_batch(warehouse, _run(args), _controls(warehouse, args), _drop(warehouse, args))
+    results = check_run(warehouse, _run(args), _controls(warehouse, args), _drop(warehouse, args))
     return results.select("run_id", "control_id", "blocking_flag", "status", "total_count", "fail_count", "details")
 
 

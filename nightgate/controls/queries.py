@@ -15,12 +15,12 @@ from nightgate.controls import register
 from nightgate.controls.gate import gate_results, with_gate
 from nightgate.controls.prechecks import check_run_audit
 from nightgate.controls.severity import run_sign_procedure
+from nightgate.controls.suite import check_run
 from nightgate.controls.table_checks import check_batches, check_datasets, check_known_repeats, repeated_keys
 from nightgate.curation.conform import typed_events
 from nightgate.evidence.audit import Run, latest_statuses, scheduled_run_id
 from nightgate.evidence.results import append_results
 from nightgate.operators.keyed import union_all
-from nightgate.plans.recheck import check_batch
 from nightgate.session import materialize
 from nightgate.sources.tables import read_any_layout, read_table
 from nightgate.sources.warehouse import Warehouse
@@ -92,7 +92,7 @@ def control_custom_sql(spark: SparkSession, tables_dir: str, batch_date: date =
     controls = register.load_controls(read_table(spark, tables_dir, "control_register"))
     written = [control for control in controls if control.enabled and control.control_type == "sql"]
     warehouse = Warehouse.sandbox(spark, tables_dir, "raw_snapshot", "raw_events")
-    return check_batch(warehouse, Run.scheduled(batch_date), written).select(
+    return check_run(warehouse, Run.scheduled(batch_date), written).select(
         "entry_no", "control_id", "status", "total_count", "fail_count", "variance", "executed_sql_hash"
     )
 

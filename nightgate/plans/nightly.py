@@ -10,10 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightgate.controls.register import DEFAULT_CONTROLS, Control
+from nightgate.curation.claims import is_promoted
 from nightgate.evidence.audit import close_runs, latest_runs
 from nightgate.evidence.results import conform_results
 from nightgate.functions.claims import has_failed
 from nightgate.functions.values import is_one_of, or_zero, text_array
+from nightgate.ingest.loading import are_loaded
 from nightgate.marts.daily import refresh_mart
 from nightgate.plans.governed import Clock, audited_runs, govern, new_run, runs_to_do
 from nightgate.session import utc_now
@@ -32,17 +34,15 @@ def run_nightly(
 ) -> bool:
     """Load and check one date, then promote it and refresh the mart, or block it. True if it was promoted.
 
-    If the date's last run stopped half way, that run is finished instead of starting another.
-    Repeating a finished run, by giving its start time again, only reports how it ended.
+    It is safe to repeat. If the date's last run stopped half way, that run is finished instead of
+    starting another, and a promoted date whose files haven't changed since is left alone.
     """
     last, status = audited_runs(warehouse, [batch_date]).get(batch_date, (None, None))
-    if status == "STARTED":
-        run = last
-    elif last and last.started_at == started_at:
-        return status == "PASSED"
-    else:
-        run = new_run(warehouse, batch_date, started_at or utc_now(), last)
+    was_promoted = status == "PASSED" and is_promoted(warehouse["curated_claims"], last)
+    if was_promoted and are_loaded(warehouse, drop.nightly(dates=[batch_date])):
+        return True
 
+    run = last if status == "STARTED" else new_run(warehouse, batch_date, started_at or utc_now(), last)
     promoted = govern(warehouse, drop, [run], controls)
     if promoted:
         refresh_mart(warehouse)

@@ -19,10 +19,12 @@ from pyarrow import fs
 
 _QUOTE, _COMMA, _LINE_FEED = b'",\n'
 _RECORDS_PER_BATCH = 8192
+# Arrow addresses text with 32-bit offsets.
+_MAX_TEXT_BYTES = 2**31 - 2
 
 
 class Block(NamedTuple):
-    """The lines that start in bytes `start` to `end` of a file. The last three fields come from the first pass."""
+    """The lines that start in bytes `start` to `end` of a file. The last four fields come from the first pass."""
 
     path: str
     start: int
@@ -30,6 +32,7 @@ class Block(NamedTuple):
     crlf: bool = False
     digest: str = ""
     begins_inside: bool = False
+    ends_inside: bool = False
     records_before: int = 0
 
     @property
@@ -100,10 +103,11 @@ def split_records(block: Block, width: int, names: Sequence[str]) -> Iterator[pa
         columns = {
             "file_name": pa.repeat(block.file_name, len(chosen)),
             "record_no": block.records_before + done + 1 + np.arange(len(chosen)),
-            "record_text": pc.binary_slice(records.take(chosen), 0, -1).view(pa.string()),
             "fits_header": field_counts[chosen] == len(header),
-            **{f"col_{place + 1}": values[place] for place in range(width)},
         }
+        if width:
+            columns |= {f"col_{place + 1}": values[place] for place in range(width)}
+            columns["record_text"] = pc.binary_slice(records.take(chosen), 0, -1).view(pa.string())
         if names:
             columns["by_name"] = pa.StructArray.from_arrays([values[places.get(name)] for name in names], names)
             columns["absent_names"] = pa.repeat(absent, len(chosen))
@@ -164,16 +168,15 @@ def _read_whole_records(block: Block) -> tuple[list[str], np.ndarray]:
         header, lines = _read_lines(stream, block)
         if _digest(header, lines) != block.digest:
             raise OSError(f"{block.path} changed while it was being read.")
-        parts, inside = [], block.begins_inside
-        while lines:
-            parts.append(_as_array(lines, block))
-            inside = _inside_quotes(parts[-1], len(parts[-1]), inside)
-            if stream.tell() - block.start >= np.iinfo(np.int32).max:
-                raise OSError(f"A quoted field after byte {block.start} of {block.path} isn't closed within 2 GiB.")
-            lines = stream.readline() if inside else b""
+        records, inside = bytearray(lines), block.ends_inside
+        while inside and len(records) <= _MAX_TEXT_BYTES and (line := stream.readline()):
+            records += line
+            inside = b'"' not in line or _inside_quotes(_as_array(line, block), len(line), True)
+    if len(records) > _MAX_TEXT_BYTES:
+        raise OSError(f"A record that starts before byte {block.end} of {block.path} doesn't end within 2 GiB.")
     header = _as_array(header, block)
     names = _unquoted(_pieces(header, _field_edges(header, False))).to_pylist()
-    return [name.decode(errors="replace") for name in names], np.concatenate(parts)
+    return [name.decode(errors="replace") for name in names], _as_array(records, block)
 
 
 def _as_array(lines: bytes, block: Block) -> np.ndarray:

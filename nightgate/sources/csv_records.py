@@ -34,7 +34,7 @@ MAX_TASK_BYTES = 128 << 20
 _BLOCKS_PER_FILE = 16
 
 _SUMMARY = layout(path=TEXT, start=BIGINT, digest=TEXT, records=ArrayType(BIGINT), ends_inside=ArrayType(BOOLEAN))
-_RECORD = layout(file_name=TEXT, record_no=BIGINT, record_text=TEXT, fits_header=BOOLEAN)
+_RECORD = layout(file_name=TEXT, record_no=BIGINT, fits_header=BOOLEAN)
 
 # The tasks carry their code with them, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(csv_blocks)
@@ -65,14 +65,16 @@ def read_records(
 ) -> DataFrame:
     """The second pass: one row per record after a header. Blank lines are no records.
 
-    Each has its `file_name`, its `record_no` from 1, the unparsed `record_text`, and `fits_header`:
-    whether it has as many fields as the header. `col_1` to `col_<width>` are its first fields. The
-    struct `by_name` holds those that the header calls `names`, the last if it repeats one, and
-    `absent_names` lists those that it lacks. A field that isn't there is null; an empty one isn't.
+    - Always: `file_name`, `record_no` from 1, and `fits_header`, true if both have as many fields.
+    - With a `width`: the first fields as `col_1`, `col_2` and so on, and the unparsed `record_text`.
+    - With `names`: the struct `by_name` of the fields that the header calls so, the last if it repeats
+      a name, and the `absent_names` that the header lacks.
+
+    A field that isn't there is null; an empty one isn't.
 
     Spark can't estimate the size of these rows, so aggregate or store them before an inner join.
     """
-    schema = layout(_RECORD, positional(width))
+    schema = layout(_RECORD, positional(width), record_text=TEXT) if width else _RECORD
     if names:
         schema = layout(schema, by_name=layout(**dict.fromkeys(names, TEXT)), absent_names=ArrayType(TEXT))
     blocks = [block for index in indexes for block in index.blocks]
@@ -96,14 +98,16 @@ def _cut(path: str, size: int, crlf: bool, block_bytes: int | None) -> list[Bloc
 
 
 def _chain(summarised: Iterable[tuple[Block, Row]]) -> FileIndex:
-    inside, records, fingerprint, with_records = False, 0, hashlib.sha256(), []
+    """Walk a file's blocks in order: each begins the way the one before it ended."""
+    inside, row_count, fingerprint, with_records = False, 0, hashlib.sha256(), []
     for block, summary in summarised:
-        if summary.records[inside]:
-            with_records.append(block._replace(digest=summary.digest, begins_inside=inside, records_before=records))
+        records, ends_inside = summary.records[inside], summary.ends_inside[inside]
+        if records:
+            placed = block._replace(begins_inside=inside, ends_inside=ends_inside, records_before=row_count)
+            with_records.append(placed._replace(digest=summary.digest))
         fingerprint.update(summary.digest.encode())
-        records += summary.records[inside]
-        inside = summary.ends_inside[inside]
-    return FileIndex(records, fingerprint.hexdigest(), with_records)
+        inside, row_count = ends_inside, row_count + records
+    return FileIndex(row_count, fingerprint.hexdigest(), with_records)
 
 
 def _map_blocks(

@@ -110,7 +110,10 @@ def test_sql_controls_see_markers_typed_views_and_other_tables(loaded):
         SELECT count(*) AS Total_Count, 0 AS fail_count, 2 + (SELECT count(*) FROM run_audit) AS control_value,
             :run_id AS details
         FROM before;"""
-    (result,) = run_suite(Batches(loaded, [FAULTY_RUN]), [sql_control(text, params='{"kind": "NOTE"}', threshold=2)])
+    control = sql_control(text, params='{"kind": "NOTE"}', threshold=2)
+    assert statuses(loaded, FAULTY_RUN, control) == ["ERROR"]
+    loaded["run_audit"].create()
+    (result,) = run_suite(Batches(loaded, [FAULTY_RUN]), [control])
     assert (result.status, result.total_count, result.fail_count, result.details) == ("PASS", 1, 2, FAULTY_RUN.run_id)
     assert result.executed_sql_hash == hashlib.sha256(text.encode()).hexdigest()
 

@@ -53,6 +53,7 @@ def read_in_blocks(path: Path, block_bytes: int) -> list[dict]:
         (summary,) = next(summarise(block)).to_pylist()
         if summary["records"][inside]:
             block = block._replace(digest=summary["digest"], begins_inside=inside, records_before=len(rows))
+            block = block._replace(ends_inside=summary["ends_inside"][inside])
             found = [row for batch in split_records(block, WIDTH, ()) for row in batch.to_pylist()]
             assert len(found) == summary["records"][inside]
             rows += found

@@ -38,11 +38,17 @@ def assert_promoted_once(warehouse: Warehouse) -> None:
     assert values(warehouse.spark.table(kpi_view(warehouse, "rtw_rate")), "batch_date", "rtw_rate") == [(DAY_1, 0.5)]
 
 
-def test_a_sound_batch_is_promoted_and_repeating_its_run_changes_nothing(warehouse, open_drop, sound_night):
+def test_a_sound_batch_is_promoted_once_and_a_changed_delivery_blocked(warehouse, drop_path, open_drop, sound_night):
     for _ in range(2):
-        assert run_nightly(warehouse, open_drop(), DAY_1, started_at=scheduled_start(DAY_1))
+        assert run_nightly(warehouse, open_drop(), DAY_1)
     assert_promoted_once(warehouse)
 
+    write_file(drop_path, "snapshot", DAY_1, [claim(DAY_1, "B")])
+    assert not run_nightly(warehouse, open_drop(), DAY_1)
+    row_counts = warehouse["control_result"].read().where("control_id = 'C3_RECON_ROWCOUNT'")
+    assert values(row_counts, "status", "variance") == [("FAIL", 2.0), ("PASS", 0.0)]
+    assert values(warehouse["curated_claims"], "claim_id") == [None, "A"]
+
 
 def test_a_run_that_is_stopped_at_every_write_in_turn_does_each_once(spark, warehouse, open_drop, sound_night):
     writes = ["run_audit", "raw_snapshot", "raw_events", "load_log", "control_exceptions", "control_result"]
