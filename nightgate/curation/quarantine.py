@@ -25,11 +25,11 @@ def salvage(warehouse: Warehouse, snapshot: DataFrame) -> DataFrame:
     The quarantine of a batch is replaced, not added to, so a rerun changes nothing.
     """
     promoted, rejected = split_rows(snapshot)
-    batch = F.coalesce(F.col("batch_date").cast("string"), F.lit("undated"))
-    set_aside = partial(warehouse["quarantined_claims"].upsert, rejected.withColumn("batch", batch), ["batch"])
+    quarantine = warehouse["quarantined_claims"]
     promote = partial(merge_batches, warehouse["curated_claims"], promoted)
-    quarantined, _ = concurrently(warehouse.spark, [set_aside, promote])
-    return _account(snapshot, quarantined)
+    set_aside, _ = concurrently(warehouse.spark, [partial(quarantine.stage, rejected), promote])
+    quarantine.publish([set_aside], batch_date=set_aside.values("batch_date"))
+    return _account(snapshot, set_aside.read())
 
 
 def split_rows(snapshot: DataFrame) -> tuple[DataFrame, DataFrame]:

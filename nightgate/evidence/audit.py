@@ -14,6 +14,7 @@ from nightgate.functions.values import is_one_of, time_literal
 from nightgate.operators.keyed import latest_per_key
 from nightgate.schemas import BIGINT, DATE, RUN_AUDIT, TEXT, layout
 from nightgate.session import local_frame, utc_now
+from nightgate.sources.stored_table import StoredTable
 from nightgate.sources.warehouse import Warehouse
 
 # A batch is scheduled for this time of the following night.
@@ -23,8 +24,6 @@ SCHEDULED_TIME = time(2, 15)
 AUDITED_DATASET = "claims_snapshot_events"
 PROMOTED_DATASET = "CLAIMS_SNAPSHOT"
 
-RUN_KEY = ["run_id", "batch_date"]
-
 
 @dataclass(frozen=True, order=True)
 class Run:
@@ -66,6 +65,18 @@ def with_run_ids(rows: DataFrame, runs: Iterable[Run]) -> DataFrame:
     return rows.join(F.broadcast(runs_frame(rows.sparkSession, runs)), "batch_date")
 
 
+def append_once(table: StoredTable, rows: DataFrame, runs: Iterable[Run], per: Sequence[str]) -> DataFrame:
+    """Append the evidence of `runs`, except what they stored before a stop. Returns the rows as stored.
+
+    `per` names what a run stores in one piece, such as all its rows of one control or file. Those
+    pieces are few but may be huge, so the stored ones are broadcast rather than shuffling `rows`.
+    """
+    if table.locations():
+        stored = table.read().where(for_runs(runs)).select("run_id", *per).distinct()
+        rows = rows.join(F.broadcast(stored), stored.columns, "left_anti")
+    return table.append(rows)
+
+
 def latest_runs(audit: DataFrame) -> DataFrame:
     """The audit row that counts for each batch date: that of the last run started, however it ended."""
     order = ["start_ts", "run_id", "end_ts", "status", "record_count"]
@@ -98,13 +109,14 @@ def open_runs(warehouse: Warehouse, runs: Sequence[Run]) -> None:
         for run in runs
     ]
     opened = local_frame(warehouse.spark, records, RUN_AUDIT).coalesce(1)
-    warehouse["run_audit"].append_new(opened, RUN_KEY, for_runs(runs))
+    append_once(warehouse["run_audit"], opened, runs, per=["batch_date"])
 
 
 def close_runs(warehouse: Warehouse, runs: Sequence[Run], promoted: Mapping[Run, int]) -> None:
     """End `runs`: those in `promoted` as PASSED with their row count and a history entry, the others as FAILED.
 
     The audit record is closed last, so a run that stops anywhere before is still seen as unfinished.
+    The audit has only a row per run, and rewriting it also keeps it in few files.
     """
     table = warehouse["run_audit"]
     endings = [
@@ -116,7 +128,7 @@ def close_runs(warehouse: Warehouse, runs: Sequence[Run], promoted: Mapping[Run,
     closing = (F.col("status") == "STARTED") & F.isnotnull("final_status")
     final = {"status": F.col("final_status"), "record_count": F.col("final_count"), "end_ts": time_literal(utc_now())}
     closed = (
-        audit.join(F.broadcast(local_frame(warehouse.spark, endings, shape)), RUN_KEY, "left")
+        audit.join(F.broadcast(local_frame(warehouse.spark, endings, shape)), ["run_id", "batch_date"], "left")
         .withColumns({name: F.when(closing, value).otherwise(F.col(name)) for name, value in final.items()})
         .select(*audit.columns)
     )

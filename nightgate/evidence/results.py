@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightgate.evidence.audit import RUN_KEY, Run, audited_dates, for_runs
+from nightgate.evidence.audit import Run, append_once, audited_dates
 from nightgate.functions.values import time_literal
 from nightgate.operators.keyed import lookup
 from nightgate.schemas import CONTROL_RESULT
@@ -46,8 +46,8 @@ def append_results(table: StoredTable, results: DataFrame) -> DataFrame:
 
 def append_missing_results(table: StoredTable, results: DataFrame, runs: Iterable[Run]) -> None:
     """Append those results of `runs` that the table doesn't hold yet, so a restart repeats none."""
-    keys = [name for name in (*RUN_KEY, "control_id", "status") if name in table.schema.names]
-    table.append_new(_stamped(results), keys, for_runs(runs))
+    identity = [name for name in ("batch_date", "control_id", "status") if name in table.schema.names]
+    append_once(table, _stamped(results), runs, per=identity)
 
 
 def upgrade_results(table: StoredTable) -> None:

@@ -24,6 +24,7 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording a call site for each column expression takes several calls to the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.parquet.compression.codec": "zstd",
     "spark.ui.enabled": "false",
 }
 

@@ -177,12 +177,11 @@ class StoredTable:
         return draft.read()
 
     def append_new(
-        self, rows: DataFrame, keys: Sequence[str], scope: Column | None = None, receipts: Receipts | None = None
+        self, rows: DataFrame, keys: Sequence[str], receipts: Receipts | None = None, **partitions: Collection
     ) -> DataFrame:
-        """Append the rows whose `keys` the table lacks. `scope` narrows where to look for them."""
+        """Append the rows whose `keys` the table lacks. Naming `partitions` narrows where to look for them."""
         if self.locations():
-            stored = self.read() if scope is None else self.read().where(scope)
-            rows = rows.join(stored.select(*keys), list(keys), "left_anti")
+            rows = rows.join(self.read(**partitions).select(*keys), list(keys), "left_anti")
         return self.append(rows, receipts)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], receipts: Receipts | None = None) -> DataFrame:

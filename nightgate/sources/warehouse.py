@@ -60,7 +60,7 @@ CORE_TABLES = {
 # These appear when the job that keeps them first runs.
 JOB_TABLES = {
     "classified_snapshot": TableSpec("RAW"),
-    "seen_claim_keys": TableSpec("RAW", schemas.SEEN_CLAIM_KEYS),
+    "seen_claim_keys": TableSpec("RAW", schemas.SEEN_CLAIM_KEYS, (BATCH_WEEK,)),
     "claim_status_history": TableSpec("INT"),
     "claim_ledger": TableSpec("INT", schemas.CLAIM_LEDGER),
     "payment_ledger": TableSpec("INT", schemas.PAYMENT_LEDGER, (EVENT_MONTH,)),
@@ -75,7 +75,7 @@ JOB_TABLES = {
     "file_manifest": TableSpec("CTRL"),
     "load_log": TableSpec("CTRL", schemas.LOAD_LOG),
     "load_rejects": TableSpec("CTRL", schemas.LOAD_REJECTS),
-    "quarantined_claims": TableSpec("CTRL"),
+    "quarantined_claims": TableSpec("CTRL", partitions=(BATCH_DATE,)),
     "quarantined_events": TableSpec("CTRL"),
 }
 TABLES = CORE_TABLES | JOB_TABLES

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -91,7 +92,7 @@ def test_a_warehouse_from_exported_tables_can_be_repaired_compacted_and_reset(sp
     site.run("salvage-batch", "--batch-date", "2026-02-02")
     assert "ARCHIVED" in values(warehouse["curated_claims"], "claim_id")
     assert values(warehouse["batch_status"], "gate_status") == ["PASS"]
-    assert set(values(warehouse["quarantined_claims"], "batch")) == {"2026-02-02"}
+    assert set(values(warehouse["quarantined_claims"], "batch_date")) == {date(2026, 2, 2)}
 
     for command in (["upgrade-evidence"], ["compact", "daily_mart"], ["reset"]):
         site.run(*command)
