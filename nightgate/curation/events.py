@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightgate.curation.conform import EVENT_IDENTITY, current_events, typed_events
+from nightgate.operators.keyed import broadcast_if_few
 from nightgate.schemas import EVENT_KEY
 from nightgate.session import concurrently
 from nightgate.sources.stored_table import StoredTable
@@ -57,5 +58,5 @@ def _weeks_of_rivals(stored: DataFrame, incoming: DataFrame) -> set[date]:
     """The weeks of delivery, on either side, of the events that both sides hold."""
     earlier = stored.select(*EVENT_KEY, BATCH_WEEK.derive().alias("stored_week"))
     later = incoming.select(*EVENT_KEY, BATCH_WEEK.derive().alias("incoming_week"))
-    rivals = earlier.join(later, list(EVENT_KEY)).select("stored_week", "incoming_week")
+    rivals = earlier.join(broadcast_if_few(later), list(EVENT_KEY)).select("stored_week", "incoming_week")
     return {week for weeks in rivals.distinct().collect() for week in weeks}

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_KEYS = 300_000
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that is greatest in `order`, nulls lowest. Null keys form a group.
@@ -38,6 +40,14 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.join(table.withColumnsRenamed(renamed), matches, "left").drop(*renamed.values())
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Stored `keys` as one side of a join: broadcast if a count shows them to be few, and else shuffled.
+
+    Left to itself, Spark judges a few columns of compressed files to be far smaller than they are in memory.
+    """
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys.hint("merge")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of `frames`, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

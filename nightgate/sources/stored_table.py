@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructType
 
 from nightgate.functions.values import is_one_of
-from nightgate.operators.keyed import union_all
+from nightgate.operators.keyed import broadcast_if_few, union_all
 from nightgate.schemas import TEXT, layout
 from nightgate.session import local_frame
 from nightgate.sources.filesystem import Folder, literal_path
@@ -181,7 +181,7 @@ class StoredTable:
     ) -> DataFrame:
         """Append the rows whose `keys` the table lacks. Naming `partitions` narrows where to look for them."""
         if self.locations():
-            rows = rows.join(self.read(**partitions).select(*keys), list(keys), "left_anti")
+            rows = rows.join(broadcast_if_few(self.read(**partitions).select(*keys)), list(keys), "left_anti")
         return self.append(rows, receipts)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], receipts: Receipts | None = None) -> DataFrame:
@@ -192,12 +192,11 @@ class StoredTable:
         """
         base, schema = self._current(), self.schema or rows.schema.toNullable()
         drafts = [self.stage(fit_to(rows, schema))]
-        fresh = drafts[0].read()
-        new_keys = fresh.select(*keys)
-
-        touched = self._partitions_holding(new_keys) if self._partitions and not base.adopted else {}
-        replaced = set(_within(base.folders, touched))
-        if replaced or base.adopted:
+        fresh, replaced = drafts[0].read(), set()
+        if self.locations():
+            new_keys = broadcast_if_few(fresh.select(*keys))
+            touched = self._partitions_holding(new_keys) if self._partitions and not base.adopted else {}
+            replaced = set(_within(base.folders, touched))
             drafts.append(self.stage(fit_to(self.read(**touched).join(new_keys, list(keys), "left_anti"), schema)))
         folders = [each for each in base.folders if each not in replaced] + _folders_of(drafts)
         self._commit(base, receipts, schema=schema.jsonValue(), adopted=None, folders=folders)

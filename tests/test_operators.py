@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from nightgate.operators import ranking
+from nightgate.operators import keyed, ranking
 from nightgate.operators.components import connected_components
 from nightgate.operators.keyed import latest_per_key, lookup
 from nightgate.operators.sequences import join_as_of_day, with_previous
@@ -99,6 +99,12 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     assert sorted(groups) == [list(range(151)), list(range(1000, 1101)), [2000, 2001, 2002]]
 
 
+@pytest.mark.parametrize(("limit", "join"), [(600, "BroadcastHashJoin"), (599, "SortMergeJoin")])
+def test_keys_are_broadcast_only_up_to_a_counted_size(skewed, monkeypatch, limit, join):
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_KEYS", limit)
+    assert join in final_plan(skewed.join(keyed.broadcast_if_few(skewed.select("id")), "id"))
+
+
 def test_a_hot_key_of_a_lookup_is_split_over_tasks(spark, spark_settings):
     spark_settings(
         {
