@@ -70,6 +70,9 @@ _OPTIONS = {
     "--every": {"help": "keep running at this interval, such as '5 minutes'; by default stop when caught up"},
     "--adopt": {"help": "a folder of <table>.parquet exports to start the tables from"},
     "--run-id": {"help": "an existing run; by default the latest for a dashboard, and a new id for a check"},
+    "--severity": {"nargs": "+", "type": str.upper, "help": "list only controls of these severities"},
+    "--status": {"nargs": "+", "type": str.upper, "help": "list only results of these statuses"},
+    "--control": {"nargs": "+", "help": "list only these controls"},
     "--source": {"required": True, "help": "a folder of Parquet files in a RAW layout"},
     "--to": {"required": True, "help": "the folder to write to"},
     "--model-dir": {"required": True, "help": "the folder of the saved model"},
@@ -198,10 +201,11 @@ def violations(warehouse: Warehouse, args: Arguments) -> DataFrame:
     return record_violations(warehouse, _drop(warehouse, args)).sort("file_name", "line_no")
 
 
-@_command("--run-id", "--register")
+@_command("--run-id", "--register", "--severity", "--status", "--control")
 def dashboard(warehouse: Warehouse, args: Arguments) -> None:
     """Show a run's summary, results and failures, and the recent trends."""
-    for title, panel in dashboard_panels(warehouse, _register(warehouse, args), args.run_id).items():
+    filters = {"severities": args.severity, "statuses": args.status, "control_ids": args.control}
+    for title, panel in dashboard_panels(warehouse, _register(warehouse, args), args.run_id, **filters).items():
         print(title)
         panel.show(args.rows, truncate=False)
 

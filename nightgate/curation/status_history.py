@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightgate.curation.conform import claim_states
+from nightgate.functions.values import date_literal
 from nightgate.sources.stored_table import StoredTable
 
 
-def status_periods(snapshot: DataFrame, history: DataFrame | None = None) -> DataFrame:
-    """The periods that `snapshot` shows, continuing `history` if its batches all come later.
+def status_periods(snapshot: DataFrame, current: DataFrame | None = None) -> DataFrame:
+    """The periods that `snapshot` shows, continuing the `current` periods of earlier batches.
 
     A period starts when a claim first appears or changes status; absence doesn't end it. States
     are reduced to one per claim and date first, so a claim's window is bounded by the calendar.
-    Of `history`, only the current periods are shuffled.
     """
     stretches = claim_states(snapshot, ["claim_status"]).select(
         "claim_id",
@@ -26,13 +26,13 @@ def status_periods(snapshot: DataFrame, history: DataFrame | None = None) -> Dat
         F.col("batch_date").alias("last_seen"),
         F.lit(1).cast("bigint").alias("nights"),
     )
-    if history is not None:
-        stretches = stretches.unionByName(history.where("is_current").select(*stretches.columns))
+    if current is not None:
+        stretches = stretches.unionByName(current.select(*stretches.columns))
 
     by_date = Window.partitionBy("claim_id").orderBy("valid_from")
     is_first = F.lag("valid_from").over(by_date).isNull()
     changed = ~F.col("claim_status").eqNullSafe(F.lag("claim_status").over(by_date))
-    periods = (
+    return (
         stretches.withColumn("step", F.when(is_first, F.col("period_no")).otherwise(changed.cast("bigint")))
         .withColumn("period_no", F.sum("step").over(by_date))
         .groupBy("claim_id", "period_no", "claim_status")
@@ -45,15 +45,17 @@ def status_periods(snapshot: DataFrame, history: DataFrame | None = None) -> Dat
         .select("claim_id", "period_no", "claim_status", "valid_from", "valid_to", "last_seen", "nights")
         .withColumn("is_current", F.isnull("valid_to"))
     )
-    return periods if history is None else periods.unionByName(history.where(~F.col("is_current")))
 
 
 def extend_status_history(table: StoredTable, snapshot: DataFrame) -> None:
-    """Add the batches of `snapshot` that come after the last one the stored history covers."""
-    covered = table.receipts.get("covered_through")
-    if covered:
-        snapshot = snapshot.where(F.col("batch_date") > F.lit(covered).cast("date"))
-    newest: date | None = snapshot.agg(F.max("batch_date")).first()[0]
+    """Add the batches of `snapshot` that come after the last one the stored history covers.
+
+    Only the current periods of the claims in those batches can change.
+    """
+    current = None
+    if covered := table.receipts.get("covered_through"):
+        snapshot = snapshot.where(F.col("batch_date") > date_literal(date.fromisoformat(covered)))
+        current = table.read().where("is_current").join(snapshot.select("claim_id").distinct(), "claim_id", "left_semi")
+    (newest,) = snapshot.agg(F.max("batch_date").cast("string")).first()
     if newest or not table.exists():
-        periods = status_periods(snapshot, table.read() if covered else None)
-        table.overwrite(periods, {"covered_through": newest and newest.isoformat()})
+        table.upsert(status_periods(snapshot, current), ["claim_id", "period_no"], {"covered_through": newest})

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from nightgate.evidence.audit import audited_dates, latest_runs
 from nightgate.evidence.results import conform_results, passed_count, with_audited_dates
 from nightgate.functions.claims import has_failed
-from nightgate.functions.values import pass_or_fail
+from nightgate.functions.values import is_one_of, pass_or_fail
 from nightgate.operators.ranking import rank_in_groups, rank_overall, time_band
 
 RECENT_BATCHES = 7
@@ -34,7 +34,7 @@ def recent_runs(audit: DataFrame, batches: int = RECENT_BATCHES) -> DataFrame:
 
 def evidence_of_runs(results: DataFrame, audit: DataFrame, run_ids: Collection[str]) -> DataFrame:
     """The conformed, dated results of some runs. The ids are pushed into the scans of both tables."""
-    chosen = F.col("run_id").isin(list(run_ids))
+    chosen = is_one_of("run_id", run_ids)
     return with_audited_dates(conform_results(results.where(chosen)), audit.where(chosen))
 
 
@@ -107,11 +107,14 @@ def facets(enriched: DataFrame) -> DataFrame:
 
 
 def search(
-    enriched: DataFrame, severities: Collection[str], statuses: Collection[str], control_ids: Collection[str]
+    enriched: DataFrame,
+    severities: Collection[str] | None = None,
+    statuses: Collection[str] | None = None,
+    control_ids: Collection[str] | None = None,
 ) -> DataFrame:
-    """The results whose severity, status and control are all among the chosen ones."""
-    return with_record_counts(enriched).where(
-        F.col("severity").isin(list(severities))
-        & F.col("status").isin(list(statuses))
-        & F.col("control_id").isin(list(control_ids))
-    )
+    """The results whose severity, status and control are all among the chosen ones. None leaves a choice open."""
+    found = with_record_counts(enriched)
+    for column, chosen in {"severity": severities, "status": statuses, "control_id": control_ids}.items():
+        if chosen is not None:
+            found = found.where(is_one_of(column, chosen))
+    return found

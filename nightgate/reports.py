@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +28,8 @@ REPORTS: dict[str, tuple[Callable[..., DataFrame], list[str]]] = {
     "latest-runs": (run_reports.deciding_runs, ["run_audit"]),
     "recovery-times": (run_reports.recovery_times, ["run_audit"]),
     "scorecards": (dashboard.scorecards, ["evidence", "run_audit"]),
+    "status-counts": (dashboard.status_counts, ["control_result"]),
+    "facets": (dashboard.facets, ["evidence"]),
     "control-log": (dashboard.log_order, ["control_result"]),
     "promotion-decisions": (run_reports.promotion_decisions, ["run_audit", "evidence"]),
     "audit-integrity": (run_reports.integrity_findings, ["run_audit", "evidence"]),
@@ -60,18 +62,24 @@ def run_report(warehouse: Warehouse, name: str, register: DataFrame) -> DataFram
     return report(*[inputs[input_name]() for input_name in input_names])
 
 
-def dashboard_panels(warehouse: Warehouse, register: DataFrame, run_id: str | None = None) -> dict[str, DataFrame]:
-    """The control dashboard of one run, by default the last one started, as sorted tables by title."""
+def dashboard_panels(
+    warehouse: Warehouse, register: DataFrame, run_id: str | None = None, **filters: Collection[str] | None
+) -> dict[str, DataFrame]:
+    """The control dashboard of one run, by default the last one started, as sorted tables by title.
+
+    `filters` narrow the table of controls to some `severities`, `statuses` or `control_ids`.
+    """
     results, audit = warehouse["control_result"].read(), warehouse["run_audit"].read()
     entries = entries_by_id(register)
     chosen = [run_id] if run_id else [row.run_id for row in audit.sort(F.desc("start_ts"), F.desc("run_id")).take(1)]
     of_run = with_register(dashboard.evidence_of_runs(results, audit, chosen), entries)
     recent = with_register(dashboard.recent_evidence(results, audit), entries)
+    listed = dashboard.triage(dashboard.search(of_run, **filters))
 
     counts = ["control_id", "status", "total_count", "fail_count", "passed_count"]
     return {
         "Summary": dashboard.scorecards(of_run, audit),
-        "Controls": dashboard.triage(of_run).sort("triage_rank").select(*counts, "blocking_flag", "description"),
+        "Controls": listed.sort("triage_rank").select(*counts, "severity", "blocking_flag", "description"),
         "Failures": dashboard.rank_failures(of_run).sort("failure_rank").select(*counts, "details"),
         "Recent batches": dashboard.trends(recent).sort("batch_date"),
     }

@@ -24,6 +24,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording a call site for each column expression takes several calls to the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One night compiles more than the default of 100 classes, which the next night could then not reuse.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.ui.enabled": "false",
 }

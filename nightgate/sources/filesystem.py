@@ -42,9 +42,6 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._at(name))
 
-    def make(self, name: str = "") -> None:
-        self._files.mkdirs(self._at(name))
-
     def names(self, subfolder: str = "") -> list[str]:
         """The sorted names of everything in `subfolder`; none if it doesn't exist."""
         if not self.exists(subfolder):
@@ -63,17 +60,13 @@ class Folder:
                 head += more
         return head.partition(b"\n")[0].decode(errors="replace")
 
-    def rename(self, name: str, new_name: str) -> None:
-        """Move a file into place; never over another."""
-        if self.exists(new_name) or not self._files.rename(self._at(name), self._at(new_name)):
-            raise FileExistsError(self.path_of(new_name))
-
     def publish_line(self, name: str, line: str) -> None:
-        """Create a small file that readers see whole or not at all."""
+        """Create a small file that readers see whole or not at all; never over another."""
         draft = self.new_name(f"{name}.draft-")
         with closing(self._files.create(self._at(draft), False)) as stream:
             stream.write(line.encode())
-        self.rename(draft, name)
+        if self.exists(name) or not self._files.rename(self._at(draft), self._at(name)):
+            raise FileExistsError(self.path_of(name))
 
     def new_name(self, prefix: str) -> str:
         """A name that nothing in the folder has had before."""

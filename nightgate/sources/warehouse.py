@@ -26,6 +26,7 @@ BATCH_DATE = Partition("batch_date", schemas.DATE, lambda: read_date(F.col("col_
 DELIVERY = Partition("delivery", schemas.TEXT, lambda: F.lit(None).cast("string"))
 BATCH_WEEK = Partition("batch_week", schemas.DATE, lambda: F.trunc("batch_date", "week"))
 BATCH_MONTH = Partition("batch_month", schemas.DATE, lambda: F.trunc("batch_date", "month"))
+SEEN_MONTH = Partition("seen_month", schemas.DATE, lambda: F.trunc("last_seen", "month"))
 EVENT_MONTH = Partition("event_month", schemas.DATE, lambda: F.trunc(F.col("event_ts").cast("date"), "month"))
 
 
@@ -61,7 +62,7 @@ CORE_TABLES = {
 JOB_TABLES = {
     "classified_snapshot": TableSpec("RAW"),
     "seen_claim_keys": TableSpec("RAW", schemas.SEEN_CLAIM_KEYS, (BATCH_WEEK,)),
-    "claim_status_history": TableSpec("INT"),
+    "claim_status_history": TableSpec("INT", partitions=(SEEN_MONTH,)),
     "claim_ledger": TableSpec("INT", schemas.CLAIM_LEDGER),
     "payment_ledger": TableSpec("INT", schemas.PAYMENT_LEDGER, (EVENT_MONTH,)),
     "claim_event_state": TableSpec("INT", schemas.CLAIM_EVENT_STATE),

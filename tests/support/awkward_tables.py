@@ -47,6 +47,8 @@ DAYS = [date(2026, 2, day) for day in (1, 2, 3, 5, 7, 8, 9, 10, 23)]
 # The second and third fall in the hours that Sydney's clocks skip and repeat.
 TIMES = [datetime(2026, 2, 9, 2, 15), datetime(2025, 10, 5, 2, 30), datetime(2026, 4, 5, 2, 30, 0, 1)]
 TIMES += [datetime(2026, 2, 9, hour, 59, 59, 999_999) for hour in (1, 2, 23)]
+# The calendar's ends, and a day that the Julian calendar's end skipped.
+FAR_DAYS = [date(1, 1, 1), date(1582, 10, 10), date(9999, 12, 31)]
 IDS = [f"CL{number}" for number in range(30)]
 ODD_IDS = [None, "", "  ", "cl1", " CL1 ", "CL1\t", "Ωmega", "ωMEGA", "😀", "\uff21", "batch_exception_7"]
 AMOUNTS = [Decimal(text) for text in ("0.00", "0.01", "0.02", "40.00", "60.00", "100.00", "99999999999999.99")]
@@ -119,7 +121,8 @@ def _with_lineage(random: Random, rows: list[dict], dataset: str) -> list[dict]:
 
 
 def _snapshot_rows(random: Random) -> list[dict]:
-    by_type = {TEXT: ["a", "A", " a", "", None], DATE: [None, *DAYS[:3]], MONEY: [None, *AMOUNTS], BIGINT: [None, 1, 2]}
+    by_type = {TEXT: ["a", "A", " a", "", None], DATE: [None, *DAYS[:3], *FAR_DAYS]}
+    by_type |= {MONEY: [None, *AMOUNTS], BIGINT: [None, 1, 2]}
     choices = {field.name: by_type.get(field.dataType, [None, *TIMES]) for field in schemas.SNAPSHOT_FIELDS} | {
         "customer_id": [None, " ", *(f"U{number}" for number in range(150))],
         "claim_status": STATUSES,
@@ -135,7 +138,7 @@ def _snapshot_rows(random: Random) -> list[dict]:
         for claim_id in [*random.sample(IDS, 15), *random.choices([None, " "], k=random.randrange(3))]
     ]
     faults = {
-        "batch_date": [None, *DAYS[1::2]],
+        "batch_date": [None, *DAYS[1::2] * 2, *FAR_DAYS],
         "claim_id": IDS[:8] + ODD_IDS,
         "reserve_amount": [None, Decimal("-0.01"), Decimal("-5.75"), *AMOUNTS],
         "pii_class": [*schemas.PRIVACY_CLASSES, None, "low", "", "SECRET"],
@@ -158,9 +161,9 @@ def _event_rows(random: Random) -> list[dict]:
     rows = _pick(
         random,
         700,
-        col_1=[*map(str, DAYS * 4), "2026-02-04", None, *DATE_TEXTS],
+        col_1=[*map(str, DAYS * 4 + FAR_DAYS), "2026-02-04", None, *DATE_TEXTS],
         col_2=[*IDS[:5], IDS[0], IDS[0], "cl1", "", "UNKNOWN", None],
-        col_3=[*TIME_TEXTS, *BAD_TIME_TEXTS, None],
+        col_3=[*TIME_TEXTS, *BAD_TIME_TEXTS, *(f"{day} 23:59:59" for day in FAR_DAYS), None],
         col_4=["CREATED", "STATUS_CHANGE", "STATUS_CHANGE", "PAYMENT", "PAYMENT", "NOTE", None] * 9
         + ["payment", "ADJUSTMENT"],
         col_5=["OPEN", "PAID", None],
@@ -176,17 +179,17 @@ def _event_rows(random: Random) -> list[dict]:
 def _evidence(random: Random) -> dict[str, list[dict]]:
     outcomes = {
         "run_id": RUN_IDS[2:],
-        "batch_date": [None, None, *DAYS[:2]],
+        "batch_date": [None, None, *DAYS[:2]] * 3 + FAR_DAYS,
         "control_id": CONTROL_IDS,
         "control_name": [None, "", "named"],
         "status": ["PASS", "pass", "PASS", "FAIL", "fail", "ERROR", "SKIP", " FAIL", "", None],
         "severity": ["BLOCK", "block", "WARN", "", None, None],
         "blocking_flag": [True, False, None],
-        "variance": [None, 0.0, 0.1, -2.5e-7],
+        "variance": [None, 0.0, 0.1, -2.5e-7] * 5 + [float("nan"), float("inf")],
         "details": [*NOTES, "\x00", None],
         "executed_sql_hash": [None, "", "aa", "AA", "bb"],
         **dict.fromkeys(["total_count", "fail_count", "control_value"], [None, -1, 0, 1, 2, 3, 10**15]),
-        **dict.fromkeys(["executed_at", "executed_ts"], [None, *TIMES]),
+        **dict.fromkeys(["executed_at", "executed_ts"], [None, *TIMES, datetime(1582, 10, 10, 0, 0, 0, 1)]),
     }
     audit = _pick(
         random,
@@ -259,6 +262,9 @@ def _drop_folder(random: Random) -> tuple[list[dict], list[dict]]:
     files = {
         "claims__20260210.csv": ["a", "1"],
         "claims_a b+c%20[é]_20260210.csv": ["", "first record", ""],
+        "sent 12:30.txt": ["a", "1"],
+        "old/claims_events_20260210.csv": ["a", "1"],
+        "_SUCCESS": [],
         "claims_events_20260230.csv": ["a"],
         "claims_events_20260301.csv.tmp": ["a"],
     }

@@ -173,6 +173,7 @@ def logged_files(tables_dir: str) -> list[PlainFile]:
 def write_files(folder: Path, files: Iterable[PlainFile]) -> None:
     folder.mkdir(exist_ok=True)
     for file in files:
+        (folder / file.name).parent.mkdir(exist_ok=True)
         (folder / file.name).write_bytes(file.content)
 
 

@@ -64,6 +64,13 @@ def test_commands_print_their_findings(site, capsys, arguments, shown):
     assert shown in capsys.readouterr().out
 
 
+def test_dashboard_filters_narrow_the_list_of_controls_alone(site, capsys):
+    site.run("dashboard", "--status", "pass", "--severity", "WARN")
+    controls, _, failures = capsys.readouterr().out.partition("Failures")
+    assert "C5_EVENT_DOMAIN" in controls and "C6_RUN_AUDIT" not in controls
+    assert "C2_DQ_NON_NEGATIVE" in failures and "C2_DQ_NON_NEGATIVE" not in controls
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_every_report_can_be_saved(spark, site, tmp_path, name):
     assert site.run("report", name, "--save", tmp_path / "report") == 0

@@ -67,7 +67,7 @@ def test_a_dimension_never_changes_a_key_that_it_has(spark, warehouse):
 def test_extending_the_status_history_equals_rebuilding_it(spark, warehouse, tmp_path):
     write_awkward_tables(tmp_path)
     raw, table = spark.read.parquet(str(tmp_path / "raw_snapshot.parquet")), warehouse["claim_status_history"]
-    for through in (DAYS[1], DAYS[2], DAYS[2], DAYS[-1]):
+    for through in (DAYS[1], DAYS[2], DAYS[2], DAYS[-1], date.max):
         extend_status_history(table, raw.where(raw.batch_date <= through))
     assert_same_rows(table.read(), status_periods(raw))
 

@@ -1,7 +1,5 @@
 from __future__ import annotations
 
-from pathlib import Path
-
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -119,10 +117,10 @@ def test_an_overwrite_fails_rather_than_lose_another_writers_rows(spark, table,
 def test_a_folder_deletes_only_what_it_named_itself(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     own = folder.new_name("scratch-")
-    folder.make(own)
-    folder.make("theirs")
+    (tmp_path / own).mkdir()
+    (tmp_path / "theirs").mkdir()
     for name in ("theirs", "", f"{own}/../theirs"):
         with pytest.raises(PermissionError):
             folder.discard(name)
     folder.discard(own)
-    assert list(Path(tmp_path).iterdir()) == [tmp_path / "theirs"]
+    assert list(tmp_path.iterdir()) == [tmp_path / "theirs"]
