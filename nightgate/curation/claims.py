@@ -68,7 +68,7 @@ def rows_after_each_merge(curated: DataFrame, batches: DataFrame, dates: Collect
     """
     carried = batches.select(F.col("claim_id").alias("carried_id"), F.col("batch_date").alias("carried_on")).distinct()
     is_replaced = (F.col("claim_id") == F.col("carried_id")) & (F.col("carried_on") <= F.col("batch_date"))
-    kept = in_batches(curated, dates).join(carried, is_replaced, "left_anti")
+    kept = in_batches(curated, dates).join(carried.hint("merge"), is_replaced, "left_anti")
     return _counts_of(kept.select("batch_date").union(carried.select("carried_on")), dates)
 
 

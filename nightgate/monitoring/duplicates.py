@@ -19,9 +19,12 @@ def claim_clusters(snapshot: DataFrame) -> DataFrame:
     The keys of one loss are each linked to the least of them rather than to one another, so a loss
     that many claims share adds as many links as it has claims.
     """
-    lodged = snapshot.where(F.trim("customer_id") != "").select(*_LOSS, claim_key().alias("a")).dropna().distinct()
-    shared = lodged.groupBy(*_LOSS).agg(F.min("a").alias("b"), F.count("*").alias("keys")).where(F.col("keys") > 1)
-    members = materialize(connected_components(lookup(lodged, shared, _LOSS).select("a", "b")), "members")
+    lodged = snapshot.where(F.trim("customer_id") != "").select(*_LOSS, claim_key().alias("key")).dropna()
+    losses = lodged.groupBy(*_LOSS).agg(F.min("key").alias("least_key"), F.max("key").alias("greatest_key"))
+    shared = materialize(losses.where("least_key <> greatest_key").drop("greatest_key"), "shared_losses")
+    links = lookup(lodged, shared, _LOSS).selectExpr("key AS a", "least_key AS b")
+
+    members = materialize(connected_components(links), "members")
     clusters = members.groupBy("component").agg(F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size"))
     clustered = lookup(members, clusters, ["component"])
     return clustered.select(F.col("node").alias("claim_key"), "cluster_id", "cluster_size")

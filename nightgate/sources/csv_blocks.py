@@ -65,7 +65,8 @@ def summarise(block: Block) -> Iterator[pa.RecordBatch]:
     text = _as_array(lines, block)
     line_starts = np.concatenate([[0], np.flatnonzero(text == _LINE_FEED) + 1])
     is_filled = np.diff(line_starts) > 1
-    cases = [_inside_quotes(text, line_starts, begins_inside) for begins_inside in (False, True)]
+    quotes = _Quotes(text)
+    cases = [quotes.enclose(line_starts, begins_inside) for begins_inside in (False, True)]
     summary = {
         "path": block.path,
         "start": block.start,
@@ -114,27 +115,40 @@ def split_records(block: Block, width: int, names: Sequence[str]) -> Iterator[pa
         yield pa.record_batch(columns)
 
 
-def _inside_quotes(text: np.ndarray, positions: np.ndarray, begins_inside: bool) -> np.ndarray:
-    """Whether each of `positions` in some whole lines lies inside a quoted field.
+class _Quotes:
+    """Where the quoted fields of some whole lines begin and end.
 
-    Only a run of an odd number of quotes changes anything. After a delimiter it opens a field or
-    closes the open one. Anywhere else it closes the open field or is plain text, so the state is
+    Only a run of an odd number of quotes, a turn, changes anything. After a delimiter it opens a field
+    or closes the open one. Anywhere else it closes the open field or is plain text, so the state is
     outside after it, and from there on simply alternates.
     """
-    quotes = np.flatnonzero(text == _QUOTE)
-    runs = np.flatnonzero(np.diff(quotes, prepend=-2) > 1)
-    turns = quotes[runs[np.diff(runs, append=len(quotes)) % 2 == 1]]
-    turn_no = np.arange(1, len(turns) + 1)
-    follows_delimiter = np.isin(text[turns - 1], (_COMMA, _LINE_FEED))
-    last_outside = np.maximum.accumulate(np.where(follows_delimiter, -int(begins_inside), turn_no))
-    states = np.concatenate([[begins_inside], (turn_no - last_outside) % 2 == 1])
-    return states[np.searchsorted(turns, positions)]
+
+    def __init__(self, text: np.ndarray) -> None:
+        quotes = np.flatnonzero(text == _QUOTE)
+        runs = np.flatnonzero(np.diff(quotes, prepend=-2) > 1)
+        self._turns = quotes[runs[_is_odd(np.diff(runs, append=len(quotes)))]]
+        self._follows_delimiter = _is_delimiter(text[self._turns - 1])
+
+    def enclose(self, positions: np.ndarray | int, begins_inside: bool) -> np.ndarray:
+        """Whether each of `positions` lies inside a quoted field."""
+        turn_no = np.arange(1, len(self._turns) + 1)
+        last_outside = np.maximum.accumulate(np.where(self._follows_delimiter, -int(begins_inside), turn_no))
+        states = np.concatenate([[begins_inside], _is_odd(turn_no - last_outside)])
+        return states[np.searchsorted(self._turns, positions)]
+
+
+def _is_odd(numbers: np.ndarray) -> np.ndarray:
+    return (numbers & 1) == 1
+
+
+def _is_delimiter(text: np.ndarray) -> np.ndarray:
+    return (text == _COMMA) | (text == _LINE_FEED)
 
 
 def _field_edges(text: np.ndarray, begins_inside: bool) -> np.ndarray:
     """Where each field starts, and where the last one ends even if its quote is never closed."""
-    delimiters = np.flatnonzero((text == _COMMA) | (text == _LINE_FEED))[:-1]
-    return np.concatenate([[0], delimiters[~_inside_quotes(text, delimiters, begins_inside)] + 1, [len(text)]])
+    delimiters = np.flatnonzero(_is_delimiter(text))[:-1]
+    return np.concatenate([[0], delimiters[~_Quotes(text).enclose(delimiters, begins_inside)] + 1, [len(text)]])
 
 
 def _pieces(text: np.ndarray, edges: np.ndarray) -> pa.Array:
@@ -171,7 +185,7 @@ def _read_whole_records(block: Block) -> tuple[list[str], np.ndarray]:
         records, inside = bytearray(lines), block.ends_inside
         while inside and len(records) <= _MAX_TEXT_BYTES and (line := stream.readline()):
             records += line
-            inside = b'"' not in line or _inside_quotes(_as_array(line, block), len(line), True)
+            inside = b'"' not in line or _Quotes(_as_array(line, block)).enclose(len(line), begins_inside=True)
     if len(records) > _MAX_TEXT_BYTES:
         raise OSError(f"A record that starts before byte {block.end} of {block.path} doesn't end within 2 GiB.")
     header = _as_array(header, block)
