@@ -9,13 +9,13 @@ from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightgate.controls.register import NON_NEGATIVE
 from nightgate.controls.table_checks import check_batches
 from nightgate.curation.conform import typed_snapshot
-from nightgate.evidence.audit import Run, runs_frame, with_run_ids
+from nightgate.evidence.audit import Run, for_runs, runs_frame, with_run_ids
 from nightgate.evidence.exceptions import append_exceptions, row_exceptions
 from nightgate.evidence.results import append_results
 from nightgate.functions.values import or_zero, pass_or_fail
@@ -28,21 +28,20 @@ SIGN_CHECK = replace(NON_NEGATIVE, params=None)
 
 def run_sign_procedure(warehouse: Warehouse, runs: Sequence[Run]) -> DataFrame:
     """Check the signs in each run's batch, store the result and its exceptions, and give the run's verdict."""
-    run_ids = runs_frame(warehouse.spark, runs)
     rows = typed_snapshot(warehouse["raw_snapshot"].read(batch_date=[run.batch_date for run in runs]))
-    results = with_run_ids(check_batches(rows, [SIGN_CHECK], run_ids), runs)
+    results = with_run_ids(check_batches(rows, [SIGN_CHECK], runs_frame(warehouse.spark, runs)), runs)
     exceptions = row_exceptions(with_run_ids(rows, runs), [SIGN_CHECK])
 
-    earlier = warehouse["control_result"].read()
     store_results = partial(append_results, warehouse["control_result"], results)
     store_exceptions = partial(append_exceptions, warehouse["control_exceptions"], exceptions)
     appended, _ = concurrently(warehouse.spark, [store_results, store_exceptions])
 
-    # Ids are sometimes reused for another date, so the new result is counted by its own row, not by id.
     blocks = (F.col("severity") == "BLOCK") & (F.col("status") == "FAIL")
-    earlier_blocks = earlier.where(blocks).join(F.broadcast(run_ids), "run_id", "left_semi").groupBy("run_id").count()
-    block_failures = or_zero("count") + blocks.cast("bigint")
-    return appended.join(earlier_blocks, "run_id", "left").select(
+    stored_blocks = warehouse["control_result"].read().where(for_runs(runs) & blocks).groupBy("run_id").count()
+    # An id is sometimes reused for another date, whose new result must not count for this one.
+    of_other_dates = F.count_if(blocks).over(Window.partitionBy("run_id")) - blocks.cast("bigint")
+    block_failures = or_zero("count") - of_other_dates
+    return appended.join(stored_blocks, "run_id", "left").select(
         "batch_date",
         "run_id",
         "fail_count",

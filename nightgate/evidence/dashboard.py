@@ -46,7 +46,7 @@ def recent_evidence(results: DataFrame, audit: DataFrame, batches: int = RECENT_
 def with_record_counts(enriched: DataFrame) -> DataFrame:
     """Results as the dashboard shows them: labels in upper case, and `passed_count`."""
     labels = {name: F.upper(name) for name in ("severity", "status", "control_type")}
-    return enriched.withColumns(labels).select("*", passed_count())
+    return enriched.withColumns({**labels, "passed_count": passed_count()})
 
 
 def triage(enriched: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def rank_failures(results: DataFrame) -> DataFrame:
     """The failed controls of each run with a `failure_rank`, the most failing records first."""
     failed = results.where(has_failed()).withColumns({"status": F.upper("status"), "_size": F.zeroifnull("fail_count")})
     ranked = rank_in_groups(failed, "failure_rank", ["run_id"], {"_size": F.desc, "control_id": F.asc})
-    return ranked.drop("_size").select("*", passed_count())
+    return ranked.drop("_size").withColumn("passed_count", passed_count())
 
 
 def log_order(results: DataFrame) -> DataFrame:

@@ -90,4 +90,4 @@ def with_register(results: DataFrame, entries: DataFrame) -> DataFrame:
 
 def passed_count() -> Column:
     """The records that a control found in order; null unless it gave both its counts."""
-    return (F.col("total_count") - F.col("fail_count")).alias("passed_count")
+    return F.col("total_count") - F.col("fail_count")

@@ -17,13 +17,11 @@ from nightgate.functions.claims import has_failed
 from nightgate.functions.values import is_one_of, or_zero, text_array
 from nightgate.ingest.loading import are_loaded
 from nightgate.marts.daily import refresh_mart
-from nightgate.plans.governed import Clock, audited_runs, govern, new_run, runs_to_do
+from nightgate.plans.governed import DAYS_PER_STEP, Clock, audited_runs, finish_runs, govern, new_run, runs_to_do
 from nightgate.session import utc_now
 from nightgate.sources.drop_folder import DropFolder
 from nightgate.sources.warehouse import Warehouse
 
-DAYS_PER_STEP = 31
-
 
 def run_nightly(
     warehouse: Warehouse,
@@ -44,9 +42,7 @@ def run_nightly(
 
     run = last if status == "STARTED" else new_run(warehouse, batch_date, started_at or utc_now(), last)
     promoted = govern(warehouse, drop, [run], controls)
-    if promoted:
-        refresh_mart(warehouse)
-    close_runs(warehouse, [run], promoted)
+    finish_runs(warehouse, [run], promoted)
     return bool(promoted)
 
 

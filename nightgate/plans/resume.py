@@ -12,8 +12,8 @@ from nightgate.controls.batches import Batches
 from nightgate.controls.results import cleared_runs, store_results
 from nightgate.controls.suite import load_failure, run_suite
 from nightgate.curation.claims import is_promoted, promote_runs
-from nightgate.evidence.audit import Run, close_runs, for_runs, latest_statuses
-from nightgate.marts.daily import refresh_mart
+from nightgate.evidence.audit import Run, for_runs, latest_statuses
+from nightgate.plans.governed import finish_runs
 from nightgate.schemas import BIGINT, BOOLEAN, DATE, TEXT, layout
 from nightgate.session import local_frame
 from nightgate.sources.warehouse import Warehouse
@@ -44,9 +44,7 @@ def finish_stopped_runs(warehouse: Warehouse) -> DataFrame:
     curated = warehouse["curated_claims"]
     cleared = {*cleared_runs(runs, results), *(run for run in runs if is_promoted(curated, run))}
     promoted = promote_runs(curated, batches.rows("snapshot"), sorted(cleared))
-    if promoted:
-        refresh_mart(warehouse)
-    close_runs(warehouse, runs, promoted)
+    finish_runs(warehouse, runs, promoted)
 
     raw_rows = {result.run: result.total_count for result in results if result.control == register.NON_NEGATIVE}
     report = [

@@ -8,6 +8,8 @@ import pytest
 
 from nightgate.evidence.audit import scheduled_start
 from nightgate.marts.daily import kpi_view
+from nightgate.plans.derived import extend_derived_tables
+from nightgate.plans.layers import reset_data_layers
 from nightgate.plans.nightly import run_backfill, run_nightly
 from nightgate.plans.resume import finish_stopped_runs
 from nightgate.sources.warehouse import Warehouse
@@ -132,3 +134,17 @@ def test_a_restarted_backfill_goes_on_and_retries_failed_days_on_request(warehou
     assert values(warehouse["run_audit"], "status") == ["FAILED", "PASSED", "PASSED", "PASSED"]
     for table in ("raw_snapshot", "curated_claims"):
         assert values(warehouse[table], "claim_id") == [None, None, "OF_2", "OF_3", "OF_4"]
+
+
+def test_a_reset_warehouse_is_rebuilt_from_its_files_beside_the_old_evidence(warehouse, open_drop, sound_night):
+    run_nightly(warehouse, open_drop(), DAY_1)
+    reset_data_layers(warehouse)
+    assert not extend_derived_tables(warehouse, DAY_1)
+
+    outcomes = run_backfill(warehouse, open_drop(), rerun=["PASSED"])
+    assert values(outcomes, "outcome", "snapshot_rows", "record_count") == [("PROMOTED", 2, 2)]
+    assert values(warehouse["run_audit"], "status") == ["PASSED", "PASSED"]
+    for _ in range(2):
+        assert extend_derived_tables(warehouse, DAY_1)
+    derived = ["curated_events", "dim_policy", "dim_customer", "claim_status_history", "policy_mart", "batch_sketches"]
+    assert [warehouse[name].read().count() for name in derived] == [1, 1, 1, 1, 1, 3]
