@@ -49,10 +49,13 @@ def with_record_counts(enriched: DataFrame) -> DataFrame:
     return enriched.withColumns({**labels, "passed_count": passed_count()})
 
 
-def triage(enriched: DataFrame) -> DataFrame:
-    """`with_record_counts` and a `triage_rank` within each run: blocking controls first, then by status."""
+def triage(enriched: DataFrame, run_sizes: DataFrame | None = None) -> DataFrame:
+    """`with_record_counts` and a `triage_rank` within each run: blocking controls first, then by status.
+
+    `run_sizes`, the `count` of results per `run_id`, saves enriching them once more just to count them.
+    """
     order = {"blocking_flag": F.desc_nulls_last, "status": F.asc_nulls_last, "control_id": F.asc}
-    return rank_in_groups(with_record_counts(enriched), "triage_rank", ["run_id"], order)
+    return rank_in_groups(with_record_counts(enriched), "triage_rank", ["run_id"], order, run_sizes)
 
 
 def rank_failures(results: DataFrame) -> DataFrame:

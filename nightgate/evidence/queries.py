@@ -149,8 +149,9 @@ def evidence_record_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def evidence_triage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dashboard's result table for every run, in triage order."""
-    dated = results.with_audited_dates(_results(spark, tables_dir), _audit(spark, tables_dir))
-    return dashboard.triage(_enriched(spark, tables_dir, dated)).select(
+    stored = _results(spark, tables_dir)
+    dated = results.with_audited_dates(stored, _audit(spark, tables_dir))
+    return dashboard.triage(_enriched(spark, tables_dir, dated), stored.groupBy("run_id").count()).select(
         *["run_id", "triage_rank", "batch_date", "control_id", "description", "control_type", "enabled", "sql_path"],
         *["severity", "status", "blocking_flag", "total_count", "fail_count", "passed_count", "variance"],
         *["details", "executed_at", "executed_sql_hash"],

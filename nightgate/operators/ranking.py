@@ -31,9 +31,22 @@ def magnitude_band(number: Column) -> Column:
     return F.floor(F.signum(number) * F.log1p(F.abs(number.cast("double"))) * 256)
 
 
-def rank_in_groups(rows: DataFrame, name: str, group: Sequence[str], order: SortOrder) -> DataFrame:
-    """Add the rank `name` of each row within its `group`, however large that is."""
-    return _rank_by_size(rows, name, group, order, sizes=rows.groupBy(*group).count())
+def rank_in_groups(
+    rows: DataFrame, name: str, group: Sequence[str], order: SortOrder, sizes: DataFrame | None = None
+) -> DataFrame:
+    """Add the rank `name` of each row within its `group`, however large that is.
+
+    Pass `sizes`, each group with its `count`, if there is a cheaper way to them than counting `rows`.
+    """
+    by_window = F.rank().over(Window.partitionBy(*group).orderBy(*_sort_keys(order))).cast("bigint")
+    if sizes is None:
+        sizes = rows.groupBy(*group).count()
+    large = sizes.where(F.col("count") > SMALL_GROUP_ROWS).select(*group, F.lit(True).alias("_large"))
+    if large.isEmpty():
+        return rows.withColumn(name, by_window)
+    marked = lookup(rows, materialize(large, "large_groups"), group)
+    small_groups = marked.where(F.isnull("_large")).withColumn(name, by_window)
+    return small_groups.unionByName(_rank_large_groups(marked.where("_large"), name, group, order)).drop("_large")
 
 
 def rank_overall(rows: DataFrame, name: str, order: SortOrder, band: Callable[[Column], Column]) -> DataFrame:
@@ -47,20 +60,10 @@ def rank_overall(rows: DataFrame, name: str, order: SortOrder, band: Callable[[C
     banded = rows.withColumn("_band", band(F.col(first_column)))
     before = _rows_before([], [first_direction("_band")]).alias("_before_band")
     sizes = materialize(banded.groupBy("_band").count().select("*", before), "bands")
-    ranked = lookup(_rank_by_size(banded, name, ["_band"], order, sizes), sizes.drop("count"), ["_band"])
+    ranked = lookup(rank_in_groups(banded, name, ["_band"], order, sizes), sizes.drop("count"), ["_band"])
     return ranked.withColumn(name, F.col(name) + F.col("_before_band")).drop("_band", "_before_band")
 
 
-def _rank_by_size(rows: DataFrame, name: str, group: Sequence[str], order: SortOrder, sizes: DataFrame) -> DataFrame:
-    by_window = F.rank().over(Window.partitionBy(*group).orderBy(*_sort_keys(order))).cast("bigint")
-    large = sizes.where(F.col("count") > SMALL_GROUP_ROWS).select(*group, F.lit(True).alias("_large"))
-    if large.isEmpty():
-        return rows.withColumn(name, by_window)
-    marked = lookup(rows, materialize(large, "large_groups"), group)
-    small_groups = marked.where(F.isnull("_large")).withColumn(name, by_window)
-    return small_groups.unionByName(_rank_large_groups(marked.where("_large"), name, group, order)).drop("_large")
-
-
 def _rank_large_groups(rows: DataFrame, name: str, group: Sequence[str], order: SortOrder) -> DataFrame:
     """Count tied rows once, cut the distinct sort keys into even ranges, and add up the counts before each.
 
