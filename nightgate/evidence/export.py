@@ -70,7 +70,7 @@ class EvidenceExport:
         name = f"export={number:06d}"
         sharded = documents.withColumn("shard", F.crc32(F.col("run_id").cast("binary")) % SHARDS)
         sharded.write.save(self.folder.path_of(name), "json", partitionBy="shard", timestampNTZFormat=_TIME_FORMAT)
-        self.folder.publish_line(f"{name}/_COMPLETE", "")
+        self.folder.publish(f"{name}/_COMPLETE", b"")
         return self.folder.path_of(name)
 
     def documents(self, run_id: str | None = None) -> DataFrame:

@@ -47,7 +47,7 @@ def train_and_save(model: ClaimModel, snapshot: DataFrame, test_from: date, path
         log.warning("There are too few claims before %s to learn from; no model is saved.", test_from)
         return scored
     quality, _ = concurrently(spark, [lambda: model.quality(scored), lambda: fitted.save(f"{path}/model")])
-    Folder(spark, path).publish_line("quality.json", json.dumps(quality))
+    Folder(spark, path).publish("quality.json", json.dumps(quality).encode())
     log.info("Saved a model to %s; on the test claims: %s", path, quality)
     return scored
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import io
 import re
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
+from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
@@ -16,7 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from nightgate.sources.filesystem import Folder
+
 MAX_CONCURRENT_ACTIONS = 8
+_LIBRARY_ARCHIVE = "nightgate-library.zip"
 
 # What the jobs run best with. The first two are Spark's defaults, which they rely on to split hot keys.
 SETTINGS = {
@@ -64,6 +70,23 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let Python workers import this library, even if it is not installed on their machines.
+
+    Nothing is left to do if it was imported from an archive, which spark-submit ships itself.
+    """
+    context, package = spark.sparkContext, Path(__file__).parent
+    if not package.is_dir() or any(path.endswith(_LIBRARY_ARCHIVE) for path in context.listFiles):
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        for module in sorted(package.rglob("*.py")):
+            archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
+    folder = Folder(spark, work_folder(spark, "library"))
+    folder.publish(_LIBRARY_ARCHIVE, content.getvalue())
+    context.addPyFile(folder.path_of(_LIBRARY_ARCHIVE))
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: StructType) -> DataFrame:
     """A few rows of metadata, such as runs or file names, as a DataFrame. Absent columns are null.
 

@@ -60,11 +60,11 @@ class Folder:
                 head += more
         return head.partition(b"\n")[0].decode(errors="replace")
 
-    def publish_line(self, name: str, line: str) -> None:
+    def publish(self, name: str, content: bytes) -> None:
         """Create a small file that readers see whole or not at all; never over another."""
         draft = self.new_name(f"{name}.draft-")
         with closing(self._files.create(self._at(draft), False)) as stream:
-            stream.write(line.encode())
+            stream.write(content)
         if self.exists(name) or not self._files.rename(self._at(draft), self._at(name)):
             raise FileExistsError(self.path_of(name))
 

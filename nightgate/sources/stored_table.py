@@ -243,7 +243,7 @@ class StoredTable:
     def _commit(self, base: _Version, receipts: Receipts | None = None, **changes: Any) -> None:
         """Publish the successor of `base`. This fails if another writer got there first."""
         version = replace(base, number=base.number + 1, receipts={**base.receipts, **(receipts or {})}, **changes)
-        self.folder.publish_line(_version_file(version.number), json.dumps(asdict(version)))
+        self.folder.publish(_version_file(version.number), json.dumps(asdict(version)).encode())
         self._seen = version
 
 

@@ -54,7 +54,7 @@ class Stopped(BaseException):
 @contextmanager
 def stopping_before(table: str, write_no: int = 1, error: type[BaseException] = Stopped) -> Iterator[None]:
     """Stop the job when it has written files for `table` for the `write_no`-th time, but not yet published them."""
-    publish, seen = Folder.publish_line, []
+    publish, seen = Folder.publish, []
 
     def publish_or_stop(folder: Folder, name: str, line: str) -> None:
         if folder.path.endswith(f"/{table}"):
@@ -63,5 +63,5 @@ def stopping_before(table: str, write_no: int = 1, error: type[BaseException] =
                 raise error(f"stopped before {table}")
         publish(folder, name, line)
 
-    with patch.object(Folder, "publish_line", publish_or_stop):
+    with patch.object(Folder, "publish", publish_or_stop):
         yield
