@@ -34,10 +34,15 @@ def _doublings(amount: str) -> str:
     return f"signum({amount}) * ceil(log2(1 + abs({amount})))"
 
 
+def _at_most(limit: int, number: str) -> str:
+    """Unlike `least`, this leaves an unknown number unknown."""
+    return f"if({number} > {limit}, {limit}, {number})"
+
+
 SIGNALS = {
     "cost": Signal("kind", _doublings("incurred")),
     "report_delay": Signal("lodgement_channel", _doublings("delay")),
-    "paid_share": Signal("claim_status", "least(floor(5 * paid / (1 + incurred)), 10)"),
+    "paid_share": Signal("claim_status", _at_most(10, "floor(5 * paid / (1 + incurred))")),
     "status_move": Signal("claim_status", f"array_position(array{CLAIM_STATUSES}, previous.claim_status)"),
     "cost_move": Signal("claim_status", _doublings("10 * (incurred - previous.incurred) / (1 + previous.incurred)")),
     "paid_move": Signal("claim_status", _doublings("10 * (paid - previous.paid) / (1 + incurred)")),

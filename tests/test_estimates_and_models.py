@@ -14,7 +14,7 @@ import pytest
 
 from nightgate.curation.conform import typed_events
 from nightgate.models import queries as models
-from nightgate.models.anomalies import unusual_claims
+from nightgate.models.anomalies import observe, unusual_claims
 from nightgate.models.denial import DENIAL
 from nightgate.models.incurred import INCURRED
 from nightgate.models.training import score_with_saved, train_and_save
@@ -147,3 +147,9 @@ def test_anomaly_scores_are_finite_and_ranked(spark, tables_dir):
     scores = sorted(row.anomaly_score for row in queue)
     assert all(0 <= score < math.inf for score in scores) and len({row.claim_id for row in queue}) == len(queue)
     assert all(row.review_rank == 1 + len(scores) - bisect_right(scores, row.anomaly_score) for row in queue)
+
+
+def test_an_unknown_amount_is_no_sign_of_overpayment(spark):
+    rows = claim_row(DAY_1, "OVERPAID", (1, 900, None)), claim_row(DAY_1, "UNKNOWN", (1, None, 1))
+    observed = observe(snapshot_of(spark, *rows), typed_events(events_of(spark)))
+    assert values(observed, "claim_id", "paid_share") == [("OVERPAID", 10), ("UNKNOWN", None)]
