@@ -8,6 +8,7 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -18,27 +19,33 @@ from nightgate.controls import register
 from nightgate.controls.register_file import read_register_file
 from nightgate.controls.severity import run_sign_procedure
 from nightgate.controls.suite import check_run
+from nightgate.controls.trials import recheck_history, try_prechecks
 from nightgate.curation.classification import publish_extracts
 from nightgate.curation.conform import typed_snapshot
-from nightgate.curation.quarantine import salvage
 from nightgate.evidence.audit import Run
-from nightgate.evidence.export import EvidenceExport, evidence_documents
-from nightgate.evidence.results import upgrade_results
+from nightgate.evidence.backtest import Setting, changed_verdicts
+from nightgate.evidence.dashboard import in_control_order
+from nightgate.evidence.export import EvidenceExport
+from nightgate.evidence.results import conform_results, upgrade_results, with_register
+from nightgate.evidence.retention import archive_old_runs
 from nightgate.ingest.deliveries import check_completeness, record_manifest
 from nightgate.ingest.rejects import record_rejects
+from nightgate.ingest.screening import screen_and_load
 from nightgate.ingest.validation import record_violations
 from nightgate.marts.daily import refresh_mart, with_rates
 from nightgate.models.denial import DENIAL
 from nightgate.models.incurred import INCURRED
 from nightgate.models.training import score_with_saved, train_and_save
 from nightgate.plans import layers
+from nightgate.plans.corrections import apply_corrections
 from nightgate.plans.derived import extend_derived_tables
 from nightgate.plans.nightly import run_backfill, run_nightly
-from nightgate.plans.replay import replay_batches
+from nightgate.plans.replay import replay_batches, retry_batches, salvage_date
 from nightgate.plans.resume import finish_stopped_runs
+from nightgate.plans.rollback import withdraw_dates
 from nightgate.reports import REPORTS, dashboard_panels, run_report
 from nightgate.schemas import RAW_EVENTS, RAW_SNAPSHOT
-from nightgate.session import build_session, utc_now
+from nightgate.session import build_session, scratch_space, utc_now
 from nightgate.sources.drop_folder import DropFolder
 from nightgate.sources.filesystem import Folder
 from nightgate.sources.warehouse import TABLES, Warehouse
@@ -47,6 +54,8 @@ from nightgate.streaming.drop_watcher import watch_drop_folder
 from nightgate.streaming.events import follow_claim_states, follow_events, follow_payment_days
 from nightgate.streaming.increments import parquet_stream
 
+log = logging.getLogger(__name__)
+
 type Arguments = argparse.Namespace
 type Command = Callable[[Warehouse, Arguments], DataFrame | bool | None]
 
@@ -61,7 +70,11 @@ _STREAMS = {
 _OPTIONS = {
     "--batch-date": {"type": date.fromisoformat, "required": True, "help": "the batch, as YYYY-MM-DD"},
     "--drop": {"required": True, "help": "the folder that the files are delivered to"},
-    "--crlf": {"action": "store_true", "help": "the files end their lines with CR LF"},
+    "--prev-batch-date": {"type": date.fromisoformat, "help": "the batch to compare with; by default the day before"},
+    "--dates": {"nargs": "+", "type": date.fromisoformat, "required": True, "help": "the batches, as YYYY-MM-DD"},
+    "--baseline": {"help": "Parquet files with the curated claims from before the first batch in RAW"},
+    "--age-days": {"type": int, "required": True, "help": "archive the runs that have been idle for longer"},
+    "--thresholds": {"nargs": "+", "type": int, "default": [0], "help": "the thresholds to try as blocking"},
     "--register": {"type": Path, "help": "a JSON or YAML register, instead of the default controls"},
     "--fail-on-warning": {"action": "store_true", "help": "let every failed control block"},
     "--first": {"type": date.fromisoformat, "help": "the first day; by default the earliest delivered"},
@@ -78,13 +91,14 @@ _OPTIONS = {
     "--model-dir": {"required": True, "help": "the folder of the saved model"},
     "--test-from": {"type": date.fromisoformat, "required": True, "help": "hold out the claims from this batch on"},
     "report": {"choices": REPORTS, "metavar": "report", "help": ", ".join(REPORTS)},
+    "run": {"help": "a run id"},
     "stream": {"choices": _STREAMS},
     "model": {"choices": _MODELS},
     "table": {"choices": TABLES, "metavar": "table"},
     "query": {"help": "a query that names warehouse tables, such as run_audit"},
 }
-_FILES = ("--drop", "--crlf")
-_GOVERNED = (*_FILES, "--register", "--fail-on-warning")
+_CONTROLS = ("--register", "--fail-on-warning")
+_GOVERNED = ("--drop", *_CONTROLS)
 
 _COMMANDS: dict[Command, Sequence[str]] = {}
 
@@ -106,10 +120,11 @@ def setup(warehouse: Warehouse, args: Arguments) -> DataFrame:
     return layers.row_counts(warehouse)
 
 
-@_command("--batch-date", *_GOVERNED)
+@_command("--batch-date", "--prev-batch-date", *_GOVERNED)
 def nightly(warehouse: Warehouse, args: Arguments) -> bool:
     """Load, check and promote one date; exits with 1 unless it is promoted."""
-    return run_nightly(warehouse, _drop(warehouse, args), args.batch_date, _controls(warehouse, args))
+    drop, controls = _drop(warehouse, args), _controls(warehouse, args)
+    return run_nightly(warehouse, drop, args.batch_date, controls, prev_batch_date=args.prev_batch_date)
 
 
 @_command("--first", "--last", "--rerun", *_GOVERNED)
@@ -123,19 +138,64 @@ def backfill(warehouse: Warehouse, args: Arguments) -> DataFrame:
 def watch(warehouse: Warehouse, args: Arguments) -> None:
     """Send each pair of files through the gate as soon as it is complete."""
     controls = _controls(warehouse, args)
-    watch_drop_folder(warehouse, args.drop, controls, every=args.every, crlf=args.crlf).awaitTermination()
+    watch_drop_folder(warehouse, args.drop, controls, every=args.every).awaitTermination()
+
+
+@_command(*_CONTROLS)
+def resume(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """Finish the runs that stopped after their load; one that had been blocked stays blocked."""
+    return finish_stopped_runs(warehouse, _controls(warehouse, args))
+
+
+@_command("--dates", *_GOVERNED)
+def correct(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """Let the corrected files of some dates replace their earlier deliveries, and judge the dates again."""
+    files = _drop(warehouse, args).nightly(dates=args.dates)
+    return apply_corrections(warehouse, files, _controls(warehouse, args)).sort("batch_date")
+
+
+@_command("--dates", "--baseline")
+def withdraw(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """Take promoted batches back, and list the claims that this changes."""
+    return withdraw_dates(warehouse, args.dates, args.baseline and warehouse.spark.read.parquet(args.baseline))
 
 
 @_command()
-def resume(warehouse: Warehouse, _: Arguments) -> DataFrame:
-    """Finish the runs that stopped after their load."""
-    return finish_stopped_runs(warehouse)
+def retry(warehouse: Warehouse, _: Arguments) -> None:
+    """Judge every batch in RAW again by the table controls, each in a new run, and promote those that pass."""
+    retry_batches(warehouse, utc_now())
+
+
+@_command("--register")
+def recheck(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """Evaluate the register's table controls on every past batch, and file an exception for each failure."""
+    controls = register.load_controls(_register(warehouse, args))
+    on_tables = [each for each in controls if each.enabled and each.control_type not in ("precheck", "gate")]
+    return recheck_history(warehouse, on_tables, utc_now().time())
 
 
-@_command("--batch-date", "--run-id", *_GOVERNED)
+@_command("--drop", "--register")
+def trial(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """Show how the register's prechecks would judge every delivered date; nothing is stored."""
+    prechecks = [each for each in register.load_controls(_register(warehouse, args)) if each.control_type == "precheck"]
+    trials = {f"{each.entry_no} {each.control_id}": each for each in prechecks}
+    return try_prechecks(warehouse, _drop(warehouse, args), trials).sort("batch_date", "trial")
+
+
+@_command("--thresholds", "--register")
+def backtest(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """List the past runs whose verdict would change if one control only warned, or blocked at other thresholds."""
+    entries = register.entries_by_id(_register(warehouse, args))
+    results = with_register(conform_results(warehouse["control_result"].read()), entries)
+    settings = [Setting(False, 0), *(Setting(True, threshold) for threshold in args.thresholds)]
+    return changed_verdicts(warehouse["run_audit"].read(), results, settings)
+
+
+@_command("--batch-date", "--prev-batch-date", "--run-id", *_GOVERNED)
 def check(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Evaluate the register on a batch as it stands in RAW; nothing is loaded or promoted."""
-    results = check_run(warehouse, _run(args), _controls(warehouse, args), _drop(warehouse, args))
+    run = replace(_run(args), prev_batch_date=args.prev_batch_date)
+    results = check_run(warehouse, run, _controls(warehouse, args), _drop(warehouse, args))
     return results.select("run_id", "control_id", "blocking_flag", "status", "total_count", "fail_count", "details")
 
 
@@ -148,7 +208,7 @@ def check_signs(warehouse: Warehouse, args: Arguments) -> bool:
 @_command("--batch-date")
 def salvage_batch(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Quarantine the offending rows of a blocked batch and promote the rest."""
-    return salvage(warehouse, typed_snapshot(warehouse["raw_snapshot"].read(batch_date=[args.batch_date])))
+    return salvage_date(warehouse, args.batch_date)
 
 
 @_command("--source")
@@ -177,30 +237,42 @@ def follow(warehouse: Warehouse, args: Arguments) -> None:
     start(warehouse, parquet_stream(warehouse.spark, args.source, schema), args.every).awaitTermination()
 
 
-@_command(*_FILES)
+@_command("--drop")
 def arrivals(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Show for each day which of its two files are still missing."""
     return check_completeness(_drop(warehouse, args).files()).sort(F.desc("batch_date"))
 
 
-@_command(*_FILES)
+@_command("--drop")
 def manifest(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Record the record count and checksum of every delivered file."""
     return record_manifest(warehouse, _drop(warehouse, args)).sort("file_name")
 
 
-@_command(*_FILES)
+@_command("--drop")
 def rejects(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Record everything that would make the load refuse a file."""
     return record_rejects(warehouse, _drop(warehouse, args)).sort("file_name", "record_no")
 
 
-@_command(*_FILES)
+@_command("--drop")
 def violations(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Record every rule of the row contracts that a delivered record breaks."""
     return record_violations(warehouse, _drop(warehouse, args)).sort("file_name", "line_no")
 
 
+@_command("--drop")
+def screen(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """Load every sound file without controls, and show each file's line ending and any damage."""
+    return screen_and_load(warehouse, _drop(warehouse, args)).sort("file_name")
+
+
+@_command("run")
+def evidence(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """List the stored results of one run in control order."""
+    return in_control_order(warehouse["control_result"].read(), warehouse["run_audit"].read(), args.run)
+
+
 @_command("--run-id", "--register", "--severity", "--status", "--control")
 def dashboard(warehouse: Warehouse, args: Arguments) -> None:
     """Show a run's summary, results and failures, and the recent trends."""
@@ -240,8 +312,15 @@ def score(warehouse: Warehouse, args: Arguments) -> DataFrame:
 @_command("--to")
 def export_evidence(warehouse: Warehouse, args: Arguments) -> None:
     """Write every run's evidence as a JSON document."""
-    documents = evidence_documents(warehouse["control_result"].read(), warehouse["run_audit"].read())
-    EvidenceExport(warehouse.spark, args.to).write(documents)
+    EvidenceExport(warehouse.spark, args.to).write(warehouse["control_result"].read(), warehouse["run_audit"].read())
+
+
+@_command("--age-days")
+def archive_evidence(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """Move the evidence of old runs to the archive tables; the deciding run of every date stays."""
+    moves = archive_old_runs(warehouse, utc_now().date(), args.age_days)
+    totals = [F.sum(name).alias(name) for name in ("live_rows", "archived_rows")]
+    return moves.groupBy("table_name", "disposition").agg(*totals).sort("table_name", "disposition")
 
 
 @_command("--to")
@@ -272,13 +351,14 @@ def superseded(warehouse: Warehouse, _: Arguments) -> None:
 
 @_command()
 def reset(warehouse: Warehouse, _: Arguments) -> DataFrame:
-    """Empty the RAW, INT and GOLD tables; the evidence stays."""
+    """Empty the RAW, INT and GOLD tables; the evidence stays. This erases no file: see `superseded`."""
     layers.reset_data_layers(warehouse)
+    log.warning("The old rows are still on disk. To erase them, delete the folders that `superseded` lists.")
     return layers.row_counts(warehouse)
 
 
 def _drop(warehouse: Warehouse, args: Arguments) -> DropFolder:
-    return DropFolder(warehouse.spark, args.drop, args.crlf)
+    return DropFolder(warehouse.spark, args.drop)
 
 
 def _run(args: Arguments) -> Run:
@@ -314,10 +394,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("nightgate").setLevel(logging.INFO)
-    outcome = args.command(Warehouse(build_session(), args.warehouse), args)
-    if isinstance(outcome, DataFrame):
-        if args.save:
+    spark = build_session()
+    with scratch_space(spark):
+        outcome = args.command(Warehouse(spark, args.warehouse), args)
+        if isinstance(outcome, DataFrame) and args.save:
             outcome.write.parquet(args.save)
-        else:
+        elif isinstance(outcome, DataFrame):
             outcome.show(args.rows, truncate=False)
     return 1 if outcome is False else 0

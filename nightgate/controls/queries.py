@@ -6,7 +6,7 @@ or events never came still gets its result.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from nightgate.controls.prechecks import check_run_audit
 from nightgate.controls.severity import run_sign_procedure
 from nightgate.controls.suite import check_run
 from nightgate.controls.table_checks import check_batches, check_datasets, check_known_repeats, repeated_keys
+from nightgate.controls.trials import recheck_history
 from nightgate.curation.conform import typed_events
 from nightgate.evidence.audit import Run, latest_statuses, scheduled_run_id
 from nightgate.evidence.results import append_results
@@ -32,6 +33,11 @@ def _raw_batches(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataF
     return read_table(spark, tables_dir, "raw_snapshot"), typed_events(read_table(spark, tables_dir, "raw_events"))
 
 
+def _sql_controls(spark: SparkSession, tables_dir: str) -> list[register.Control]:
+    controls = register.load_controls(read_table(spark, tables_dir, "control_register"))
+    return [control for control in controls if control.enabled and control.control_type == "sql"]
+
+
 def control_non_negative(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per batch: no amount is below zero."""
     snapshot, events = _raw_batches(spark, tables_dir)
@@ -89,14 +95,18 @@ def control_run_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def control_custom_sql(spark: SparkSession, tables_dir: str, batch_date: date = date(2026, 2, 8)) -> DataFrame:
     """Run and store the register's enabled SQL controls for the scheduled run of one batch."""
-    controls = register.load_controls(read_table(spark, tables_dir, "control_register"))
-    written = [control for control in controls if control.enabled and control.control_type == "sql"]
     warehouse = Warehouse.sandbox(spark, tables_dir, "raw_snapshot", "raw_events")
-    return check_run(warehouse, Run.scheduled(batch_date), written).select(
+    return check_run(warehouse, Run.scheduled(batch_date), _sql_controls(spark, tables_dir)).select(
         "entry_no", "control_id", "status", "total_count", "fail_count", "variance", "executed_sql_hash"
     )
 
 
+def register_recheck(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the register's enabled SQL controls at noon of every past batch, and file each failure as an exception."""
+    warehouse = Warehouse.sandbox(spark, tables_dir, "raw_snapshot", "raw_events")
+    return recheck_history(warehouse, _sql_controls(spark, tables_dir), time(12))
+
+
 def severity_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stand-alone sign procedure for the latest run of every audited batch."""
     warehouse = Warehouse.sandbox(spark, tables_dir, "raw_snapshot", "control_result", "control_exceptions")

@@ -10,6 +10,9 @@ A control's `control_type` says how it is evaluated:
 
 For the first two, `params` may set `dataset` (`snapshot` by default, or `events`) and
 `require_rows`, which makes an empty batch fail. However many there are, they share one scan.
+
+`C1_SCHEMA` takes `<dataset>_required_headers`, a list of names, and `<dataset>_schema`, a JSON Schema or
+its path. `C6_RUN_AUDIT` takes `table` and `min_rows`. Any other parameter makes a precheck an ERROR.
 """
 
 from __future__ import annotations
@@ -26,6 +29,9 @@ from nightgate.functions.claims import CLAIM_KEY_SQL, RETURNED_TO_WORK_SQL
 from nightgate.schemas import AMOUNTS, APPROVED_EVENT_TYPES, CONTROL_REGISTER, PRIVACY_CLASSES
 from nightgate.session import local_frame
 
+BASIC_TYPES = ("precheck", "sql", "gate")
+ALL_TYPES = (*BASIC_TYPES, "row_rule", "unique_key")
+
 
 @dataclass(frozen=True)
 class Control:
@@ -101,6 +107,9 @@ SNAPSHOT_CONTROLS = (NON_NEGATIVE, PRIVACY_DOMAIN, UNIQUE_CLAIM)
 TABLE_CONTROLS = (NON_NEGATIVE, PRIVACY_DOMAIN, EVENT_DOMAIN, UNIQUE_CLAIM)
 
 # Business rules that a register may add to the defaults.
+CLOSED_HAS_DATE = Control(
+    "DQ002", "row_rule", "A closed claim has a close date.", "claim_status = 'CLOSED' AND close_date IS NULL"
+)
 RULE_LIBRARY = (
     Control(
         "DQ001",
@@ -110,7 +119,7 @@ RULE_LIBRARY = (
         severity="WARN",
         blocking=False,
     ),
-    Control("DQ002", "row_rule", "A closed claim has a close date.", "claim_status = 'CLOSED' AND close_date IS NULL"),
+    CLOSED_HAS_DATE,
     Control(
         "DQ003",
         "row_rule",

@@ -3,7 +3,7 @@
 The file holds a list of entries, bare or under the key `controls`. An entry's keys are the columns
 of the register table; `id`, `type` and `query` are short for `control_id`, `control_type` and
 `sql_text`. Two things may be left to other files in or below the register's folder: a control's
-statement, as its `sql_path`, and a row contract, as a `<dataset>_contract` parameter.
+statement, as its `sql_path`, and a row contract, as a `<dataset>_schema` parameter.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ def _complete(written: Mapping[str, Any], folder: Path) -> dict[str, Any]:
         entry["sql_text"] = _read_below(folder, entry["sql_path"])
     if isinstance(params := entry.get("params"), dict):
         for name, value in params.items():
-            if name.endswith("_contract") and isinstance(value, str):
+            if name.endswith("_schema") and isinstance(value, str):
                 params[name] = json.loads(_read_below(folder, value))
     return entry
 

@@ -4,8 +4,7 @@ Any number of dates is merged in one write, with the result of merging them one
 ascending order. Ids match exactly. There is no guard for recency: replaying an old date puts its
 claims back to that date. Rows without an id never match, so each date that has some adds one row.
 
-The table is divided by the month in which a claim was last carried. Settled claims stay behind in
-old months, which a merge leaves alone unless one of them comes back.
+A merge appends its own rows and rewrites nothing; see `sources.merged_table`.
 """
 
 from __future__ import annotations
@@ -21,11 +20,14 @@ from nightgate.evidence.audit import Run
 from nightgate.functions.values import is_one_of
 from nightgate.operators.keyed import latest_per_key, latest_with_count
 from nightgate.schemas import CURATED_CLAIMS, FILE_LINEAGE, LOAD_ORDER
-from nightgate.sources.stored_table import Receipts, StoredTable
+from nightgate.sources.merged_table import MergedTable
+from nightgate.sources.stored_table import Receipts
 
 log = logging.getLogger(__name__)
 
 TRACED_COLUMNS = [*CURATED_CLAIMS.names, *FILE_LINEAGE.names]
+_MERGE_KEY = ["claim_id", "_without_id"]
+_MERGE_ORDER = ["batch_date", *LOAD_ORDER]
 
 
 def batch_dates(rows: DataFrame) -> list[date]:
@@ -46,14 +48,17 @@ def last_loaded_rows(snapshot: DataFrame) -> DataFrame:
 
 def final_rows(snapshot: DataFrame) -> DataFrame:
     """The rows of `snapshot` that are left once all its dates are merged."""
-    dated = snapshot.where(F.isnotnull("batch_date"))
-    keyed = dated.select(*TRACED_COLUMNS, F.when(F.isnull("claim_id"), F.col("batch_date")).alias("_without_id"))
-    return latest_per_key(keyed, ["claim_id", "_without_id"], ["batch_date", *LOAD_ORDER]).select(*CURATED_CLAIMS.names)
+    return latest_per_key(_keyed(snapshot), _MERGE_KEY, _MERGE_ORDER).select(*CURATED_CLAIMS.names)
 
 
-def merge_batches(table: StoredTable, snapshot: DataFrame, receipts: Receipts | None = None) -> DataFrame:
+def merge_batches(table: MergedTable, snapshot: DataFrame, receipts: Receipts | None = None) -> DataFrame:
     """Merge every date of `snapshot` into the stored table and return the rows that went in. Nothing is deleted."""
-    return table.upsert(final_rows(snapshot), ["claim_id"], receipts)
+    return table.merge(final_rows(snapshot), receipts)
+
+
+def merge_dates(table: MergedTable, snapshot: DataFrame, dates: Collection[date]) -> DataFrame:
+    """`merge_batches` for `dates` of `snapshot`, outside any run. They count as promoted afterwards."""
+    return merge_batches(table, in_batches(snapshot, dates), {f"{day} merge_{day}": True for day in dates})
 
 
 def rows_per_date(curated: DataFrame) -> DataFrame:
@@ -61,43 +66,63 @@ def rows_per_date(curated: DataFrame) -> DataFrame:
     return curated.groupBy("batch_date").agg(F.count("*").alias("curated_rows"))
 
 
-def rows_after_each_merge(curated: DataFrame, batches: DataFrame, dates: Collection[date]) -> dict[date, int]:
-    """For each date, the curated rows that would carry it right after its own merge, before later dates move them.
-
-    These are the batch's claims, plus the stored rows of that date that no merge so far replaced.
-    """
-    carried = batches.select(F.col("claim_id").alias("carried_id"), F.col("batch_date").alias("carried_on")).distinct()
-    is_replaced = (F.col("claim_id") == F.col("carried_id")) & (F.col("carried_on") <= F.col("batch_date"))
-    kept = in_batches(curated, dates).join(carried.hint("merge"), is_replaced, "left_anti")
-    return _counts_of(kept.select("batch_date").union(carried.select("carried_on")), dates)
-
-
-def promote_dates(table: StoredTable, snapshot: DataFrame, dates: Collection[date]) -> dict[date, int]:
+def promote_dates(table: MergedTable, snapshot: DataFrame, dates: Collection[date]) -> dict[date, int]:
     """Merge `dates` of `snapshot` into the stored table, unchecked. Returns how many curated rows each has now."""
-    merge_batches(table, in_batches(snapshot, dates))
+    merge_dates(table, snapshot, dates)
     counts = _counts_of(table.read(), dates)
     log.info("Promoted %s", ", ".join(f"{day}: {rows} rows" for day, rows in counts.items()))
     return counts
 
 
-def promote_runs(table: StoredTable, snapshot: DataFrame, runs: Sequence[Run]) -> dict[Run, int]:
-    """Merge the batches of `runs`, except those that were merged before a stop. Returns each one's row count."""
+def promote_runs(table: MergedTable, snapshot: DataFrame, runs: Sequence[Run]) -> dict[Run, int]:
+    """Merge the batches of `runs`, except those that were merged before a stop.
+
+    Returns for each run the curated rows that carried its date right after its own merge, before later dates moved
+    them. The one shuffle of the merge also notes which dates carried each claim, and the counts come from that.
+    """
     if pending := [run for run in runs if not is_promoted(table, run)]:
         dates = [run.batch_date for run in pending]
-        batches = in_batches(snapshot, dates)
-        counts = rows_after_each_merge(table.read(batch_month={day.replace(day=1) for day in dates}), batches, dates)
-        merge_batches(table, batches, {_receipt(run): counts[run.batch_date] for run in pending})
+        draft = table.stage_merge(_final_rows_with_dates(in_batches(snapshot, dates)))
+        counts = _counts_of(_carried_after_own_merge(table, draft.read(), dates), dates)
+        table.publish([draft], {_receipt(run): counts[run.batch_date] for run in pending})
     receipts = table.receipts
     return {run: receipts[_receipt(run)] for run in runs}
 
 
-def is_promoted(table: StoredTable, run: Run) -> bool:
+def is_promoted(table: MergedTable, run: Run) -> bool:
     return _receipt(run) in table.receipts
 
 
-def promoted_dates(table: StoredTable) -> set[date]:
-    """The dates that runs have merged into the table."""
-    return {date.fromisoformat(receipt.partition(" ")[0]) for receipt in table.receipts}
+def promoted_dates(table: MergedTable) -> set[date]:
+    """The dates that have been merged into the table and not withdrawn."""
+    return {_date_in(receipt) for receipt in table.receipts}
+
+
+def withdrawal_receipts(table: MergedTable, dates: Collection[date]) -> Receipts:
+    """What a write must carry for `dates` to count as promoted no longer. Each name is a date and a run id."""
+    return dict.fromkeys(receipt for receipt in table.receipts if _date_in(receipt) in dates)
+
+
+def _keyed(snapshot: DataFrame) -> DataFrame:
+    dated = snapshot.where(F.isnotnull("batch_date"))
+    return dated.select(*TRACED_COLUMNS, F.when(F.isnull("claim_id"), F.col("batch_date")).alias("_without_id"))
+
+
+def _final_rows_with_dates(snapshot: DataFrame) -> DataFrame:
+    """`final_rows`, each with the dates that it was `carried_on`."""
+    newest = F.max(F.struct(*dict.fromkeys([*_MERGE_ORDER, *CURATED_CLAIMS.names]))).alias("row")
+    claims = _keyed(snapshot).groupBy(*_MERGE_KEY).agg(newest, F.collect_set("batch_date").alias("carried_on"))
+    return claims.select(*[f"row.{name}" for name in CURATED_CLAIMS.names], "carried_on")
+
+
+def _carried_after_own_merge(table: MergedTable, merged: DataFrame, dates: Collection[date]) -> DataFrame:
+    """A `batch_date` for each claim of each batch, and for each stored row of such a date that outlives its merge."""
+    carried = merged.select(F.explode("carried_on").alias("batch_date"))
+    if in_batches(table.versions(), dates).isEmpty():
+        return carried
+    first_carried = merged.select("claim_id", F.array_min("carried_on").alias("first_date")).hint("merge")
+    stored = in_batches(table.read(), dates).join(first_carried, "claim_id", "left")
+    return carried.union(stored.where("(first_date <= batch_date) IS NOT TRUE").select("batch_date"))
 
 
 def _counts_of(rows: DataFrame, dates: Collection[date]) -> dict[date, int]:
@@ -107,3 +132,7 @@ def _counts_of(rows: DataFrame, dates: Collection[date]) -> dict[date, int]:
 
 def _receipt(run: Run) -> str:
     return f"{run.batch_date} {run.run_id}"
+
+
+def _date_in(receipt: str) -> date:
+    return date.fromisoformat(receipt.partition(" ")[0])

@@ -11,11 +11,21 @@ from pyspark.sql.types import StructType
 from nightgate.functions.parsing import read_as
 from nightgate.functions.values import time_literal
 from nightgate.operators.keyed import latest_per_key
-from nightgate.schemas import EVENT_FIELDS, EVENT_KEY, FILE_LINEAGE, LOAD_ORDER, SNAPSHOT_FIELDS, TEXT, positional
+from nightgate.schemas import (
+    CURATED_EVENTS,
+    EVENT_FIELDS,
+    EVENT_KEY,
+    FILE_LINEAGE,
+    LOAD_ORDER,
+    SNAPSHOT_FIELDS,
+    TEXT,
+    positional,
+)
 from nightgate.session import utc_now
 
 # An event that lacks any of these cannot be merged.
 EVENT_IDENTITY = ["batch_date", *EVENT_KEY]
+LOAD_TIME_COLUMNS = ("loaded_at", "load_ts")
 
 
 def raw_layout(raw: DataFrame) -> str:
@@ -25,7 +35,7 @@ def raw_layout(raw: DataFrame) -> str:
 
 def load_time_column(raw: DataFrame) -> str | None:
     """Which of its two names the table has for the load time, if any."""
-    return next((name for name in ("loaded_at", "load_ts") if name in map(str.lower, raw.columns)), None)
+    return next((name for name in LOAD_TIME_COLUMNS if name in map(str.lower, raw.columns)), None)
 
 
 def with_named_fields(raw: DataFrame, fields: StructType, *extra: Column) -> DataFrame:
@@ -74,6 +84,11 @@ def current_events(events: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _last_loaded(events, EVENT_KEY, ["batch_date"], ["batch_date", *columns]).dropna(subset=EVENT_IDENTITY)
 
 
+def latest_deliveries(events: DataFrame) -> DataFrame:
+    """`current_events` with all the columns of the curated events."""
+    return current_events(events, CURATED_EVENTS.names)
+
+
 def _dated_claims(snapshot: DataFrame) -> DataFrame:
     return snapshot.where("claim_id IS NOT NULL AND batch_date IS NOT NULL")
 

@@ -1,48 +1,27 @@
-"""Promoting claim events into the curated table: once per claim, time and type."""
+"""Promoting claim events into the curated table: once per claim, time and type.
+
+The table keeps each event's lineage, so the latest delivery wins in whatever order deliveries are merged.
+"""
 
 from __future__ import annotations
 
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightgate.curation.conform import EVENT_IDENTITY, current_events, typed_events
-from nightgate.operators.keyed import broadcast_if_few
-from nightgate.schemas import EVENT_KEY
+from nightgate.curation.conform import EVENT_IDENTITY, latest_deliveries, typed_events
 from nightgate.session import concurrently
-from nightgate.sources.stored_table import StoredTable
-from nightgate.sources.warehouse import BATCH_WEEK, Warehouse
+from nightgate.sources.warehouse import Warehouse
 
 
 def merge_events(warehouse: Warehouse, raw: DataFrame) -> None:
     """Upsert RAW event rows and quarantine those without a key. Merging them again changes neither table."""
-    upsert = partial(upsert_events, warehouse["curated_events"], typed_events(raw))
+    upsert = partial(warehouse["curated_events"].merge, latest_deliveries(typed_events(raw)))
     set_aside = partial(warehouse["quarantined_events"].append_new, unidentified_rows(raw), ["row_hash"])
     concurrently(warehouse.spark, [upsert, set_aside])
 
 
-def upsert_events(table: StoredTable, events: DataFrame) -> None:
-    """Merge typed `events` of any dates into the curated table.
-
-    The table keeps each event's lineage, so the latest delivery wins in whatever order deliveries
-    are merged. Events come weeks late, but a second delivery follows the first within days. So the
-    table is divided by the week of delivery, and only the weeks in which deliveries of one event
-    meet are rewritten. They are looked for only in the months that the new events fall in.
-    """
-    columns = table.schema.names
-    incoming = table.stage(current_events(events, columns))
-    weeks = _weeks_of_rivals(table.read(event_month=incoming.values("event_month")), incoming.read())
-
-    contested, uncontested = incoming.split(batch_week=weeks)
-    drafts = [uncontested]
-    if weeks:
-        drafts.append(table.stage(current_events(table.read(batch_week=weeks).unionByName(contested.read()), columns)))
-    table.publish(drafts, batch_week=weeks)
-    contested.discard()
-
-
 def unidentified_rows(raw: DataFrame) -> DataFrame:
     """The RAW rows, as delivered, that lack a readable batch date or key, with the `reason` and a `row_hash`."""
     rows = typed_events(raw, F.struct(*raw.columns).alias("_raw"))
@@ -52,11 +31,3 @@ def unidentified_rows(raw: DataFrame) -> DataFrame:
         F.concat(F.lit("Missing or unreadable: "), lacking).alias("reason"),
         F.sha2(F.to_json("_raw"), 256).alias("row_hash"),
     )
-
-
-def _weeks_of_rivals(stored: DataFrame, incoming: DataFrame) -> set[date]:
-    """The weeks of delivery, on either side, of the events that both sides hold."""
-    earlier = stored.select(*EVENT_KEY, BATCH_WEEK.derive().alias("stored_week"))
-    later = incoming.select(*EVENT_KEY, BATCH_WEEK.derive().alias("incoming_week"))
-    rivals = earlier.join(broadcast_if_few(later), list(EVENT_KEY)).select("stored_week", "incoming_week")
-    return {week for weeks in rivals.distinct().collect() for week in weeks}

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightgate.controls.register import NON_NEGATIVE, PRIVACY_DOMAIN
-from nightgate.curation.claims import TRACED_COLUMNS, merge_batches
+from nightgate.curation.claims import TRACED_COLUMNS, merge_batches, promote_runs
+from nightgate.evidence.audit import Run
 from nightgate.functions.claims import claim_key
 from nightgate.functions.values import money_total
 from nightgate.operators.keyed import latest_per_key, lookup
@@ -19,14 +21,16 @@ from nightgate.sources.warehouse import Warehouse
 _CLAIM_IN_BATCH = ["batch_date", "claim_key"]
 
 
-def salvage(warehouse: Warehouse, snapshot: DataFrame) -> DataFrame:
+def salvage(warehouse: Warehouse, snapshot: DataFrame, runs: Sequence[Run] = ()) -> DataFrame:
     """Quarantine and promote whole batches, then account for every row by date and disposition.
 
-    The quarantine of a batch is replaced, not added to, so a rerun changes nothing.
+    The quarantine of a batch is replaced, not added to, so a rerun changes nothing. With `runs`, one for each
+    date, the rows are promoted in their name.
     """
     promoted, rejected = split_rows(snapshot)
     quarantine = warehouse["quarantined_claims"]
-    promote = partial(merge_batches, warehouse["curated_claims"], promoted)
+    curated = warehouse["curated_claims"]
+    promote = partial(promote_runs, curated, promoted, runs) if runs else partial(merge_batches, curated, promoted)
     set_aside, _ = concurrently(warehouse.spark, [partial(quarantine.stage, rejected), promote])
     quarantine.publish([set_aside], batch_date=set_aside.values("batch_date"))
     return _account(snapshot, set_aside.read())

@@ -79,7 +79,8 @@ def dimension_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
 def claim_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One dated period per claim and status, over all of RAW."""
     table = Warehouse.sandbox(spark)["claim_status_history"]
-    status_history.extend_status_history(table, read_table(spark, tables_dir, "raw_snapshot"))
+    snapshot = read_table(spark, tables_dir, "raw_snapshot")
+    status_history.extend_status_history(table, snapshot, claims.batch_dates(snapshot))
     return table.read()
 
 

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from nightgate.curation.claims import in_batches
 from nightgate.curation.conform import claim_states
-from nightgate.functions.values import date_literal
-from nightgate.sources.stored_table import StoredTable
+from nightgate.sources.merged_table import MergedTable
 
 
-def status_periods(snapshot: DataFrame, current: DataFrame | None = None) -> DataFrame:
-    """The periods that `snapshot` shows, continuing the `current` periods of earlier batches.
+def status_periods(snapshot: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """The periods that `snapshot` shows, continuing those of `earlier` batches.
 
     A period starts when a claim first appears or changes status; absence doesn't end it. States
     are reduced to one per claim and date first, so a claim's window is bounded by the calendar.
@@ -26,8 +27,8 @@ def status_periods(snapshot: DataFrame, current: DataFrame | None = None) -> Dat
         F.col("batch_date").alias("last_seen"),
         F.lit(1).cast("bigint").alias("nights"),
     )
-    if current is not None:
-        stretches = stretches.unionByName(current.select(*stretches.columns))
+    if earlier is not None:
+        stretches = stretches.unionByName(earlier.select(*stretches.columns))
 
     by_date = Window.partitionBy("claim_id").orderBy("valid_from")
     is_first = F.lag("valid_from").over(by_date).isNull()
@@ -47,15 +48,19 @@ def status_periods(snapshot: DataFrame, current: DataFrame | None = None) -> Dat
     )
 
 
-def extend_status_history(table: StoredTable, snapshot: DataFrame) -> None:
-    """Add the batches of `snapshot` that come after the last one the stored history covers.
+def extend_status_history(table: MergedTable, snapshot: DataFrame, dates: Collection[date]) -> None:
+    """Add the batches of `dates` to the stored history. `snapshot` must also hold those that it covers already.
 
-    Only the current periods of the claims in those batches can change.
+    Only the claims in the added batches change. Dates after all covered ones continue their stored periods.
+    A date that comes late, or again, has their periods worked out anew from all covered batches.
     """
-    current = None
-    if covered := table.receipts.get("covered_through"):
-        snapshot = snapshot.where(F.col("batch_date") > date_literal(date.fromisoformat(covered)))
-        current = table.read().where("is_current").join(snapshot.select("claim_id").distinct(), "claim_id", "left_semi")
-    (newest,) = snapshot.agg(F.max("batch_date").cast("string")).first()
-    if newest or not table.exists():
-        table.upsert(status_periods(snapshot, current), ["claim_id", "period_no"], {"covered_through": newest})
+    covered = set(map(date.fromisoformat, table.receipts.get("dates", ())))
+    batches = in_batches(snapshot, dates)
+    claims = batches.select("claim_id").distinct()
+    if not covered:
+        periods = status_periods(batches)
+    elif min(dates, default=date.max) > max(covered):
+        periods = status_periods(batches, table.read().join(claims, "claim_id", "left_semi"))
+    else:
+        periods = status_periods(in_batches(snapshot, {*covered, *dates}).join(claims, "claim_id", "left_semi"))
+    table.merge(periods, {"dates": sorted(map(str, {*covered, *dates}))})

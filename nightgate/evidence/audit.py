@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightgate.functions.file_names import NIGHTLY_DATASETS, nightly_name
-from nightgate.functions.values import is_one_of, time_literal
+from nightgate.functions.values import is_one_of, mapped, or_zero, time_literal
 from nightgate.operators.keyed import latest_per_key
-from nightgate.schemas import BIGINT, DATE, RUN_AUDIT, TEXT, layout
+from nightgate.schemas import DATE, PROMOTION_HISTORY, RUN_AUDIT, TEXT, layout
 from nightgate.session import local_frame, utc_now
 from nightgate.sources.stored_table import StoredTable
-from nightgate.sources.warehouse import Warehouse
+from nightgate.sources.warehouse import RUN_MONTH_PATTERN, Warehouse
 
 # A batch is scheduled for this time of the following night.
 SCHEDULED_TIME = time(2, 15)
@@ -27,11 +28,21 @@ PROMOTED_DATASET = "CLAIMS_SNAPSHOT"
 
 @dataclass(frozen=True, order=True)
 class Run:
-    """One attempt at one batch. Its start is also the load time of the rows that it loads."""
+    """One attempt at one batch. Its start is also the load time of the rows that it loads.
+
+    A run that `is_resumed` was found in the audit, so it may have stored some of its evidence already.
+    """
 
     batch_date: date
     run_id: str
     started_at: datetime
+    prev_batch_date: date | None = field(default=None, compare=False)
+    is_resumed: bool = field(default=False, compare=False)
+
+    @property
+    def previous_date(self) -> date:
+        """The batch that controls compare this one with: `prev_batch_date`, or else the day before."""
+        return self.prev_batch_date or self.batch_date - timedelta(days=1)
 
     @classmethod
     def starting(cls, batch_date: date, started_at: datetime) -> Run:
@@ -60,19 +71,30 @@ def for_runs(runs: Iterable[Run]) -> Column:
     return is_one_of("run_id", {run.run_id for run in runs})
 
 
+def evidence_of(table: StoredTable, runs: Iterable[Run]) -> DataFrame:
+    """The rows of `runs` in an evidence table, read from the months in their ids alone."""
+    runs = list(runs)
+    months = {found and found[0] for found in (re.search(RUN_MONTH_PATTERN, run.run_id) for run in runs)}
+    return table.read(run_month=months).where(for_runs(runs))
+
+
+def months_of(days: Iterable[date]) -> set[date]:
+    return {day.replace(day=1) for day in days}
+
+
 def with_run_ids(rows: DataFrame, runs: Iterable[Run]) -> DataFrame:
     """The `rows` of the batches of `runs`, each with its `run_id`. There is one run per calendar day at most."""
     return rows.join(F.broadcast(runs_frame(rows.sparkSession, runs)), "batch_date")
 
 
 def append_once(table: StoredTable, rows: DataFrame, runs: Iterable[Run], per: Sequence[str]) -> DataFrame:
-    """Append the evidence of `runs`, except what they stored before a stop. Returns the rows as stored.
+    """Append the evidence of `runs`, except what a resumed one stored before its stop. Returns the rows as stored.
 
     `per` names what a run stores in one piece, such as all its rows of one control or file. Those
     pieces are few but may be huge, so the stored ones are broadcast rather than shuffling `rows`.
     """
-    if table.locations():
-        stored = table.read().where(for_runs(runs)).select("run_id", *per).distinct()
+    if (resumed := [run for run in runs if run.is_resumed]) and table.locations():
+        stored = evidence_of(table, resumed).select("run_id", *per).distinct()
         rows = rows.join(F.broadcast(stored), stored.columns, "left_anti")
     return table.append(rows)
 
@@ -86,7 +108,7 @@ def latest_runs(audit: DataFrame) -> DataFrame:
 def latest_statuses(audit: DataFrame) -> dict[Run, str | None]:
     """`latest_runs` for a job to plan with, in date order. There is one entry per calendar day at most."""
     rows = sorted(latest_runs(audit).collect(), key=lambda row: row.batch_date)
-    return {Run(row.batch_date, row.run_id, row.start_ts): row.status for row in rows}
+    return {Run(row.batch_date, row.run_id, row.start_ts, is_resumed=True): row.status for row in rows}
 
 
 def audited_dates(audit: DataFrame) -> DataFrame:
@@ -95,7 +117,7 @@ def audited_dates(audit: DataFrame) -> DataFrame:
 
 
 def open_runs(warehouse: Warehouse, runs: Sequence[Run]) -> None:
-    """Record `runs` as STARTED. A run that has its record already is left as it is."""
+    """Record `runs` as STARTED. A resumed run has its record already."""
     records = [
         {
             **vars(run),
@@ -104,37 +126,40 @@ def open_runs(warehouse: Warehouse, runs: Sequence[Run]) -> None:
             "start_ts": run.started_at,
             "status": "STARTED",
             "record_count": 0,
-            "created_at": utc_now(),
+            "created_at": max(utc_now(), run.started_at),
         }
         for run in runs
+        if not run.is_resumed
     ]
-    opened = local_frame(warehouse.spark, records, RUN_AUDIT).coalesce(1)
-    append_once(warehouse["run_audit"], opened, runs, per=["batch_date"])
+    if records:
+        warehouse["run_audit"].append(local_frame(warehouse.spark, records, RUN_AUDIT).coalesce(1))
 
 
 def close_runs(warehouse: Warehouse, runs: Sequence[Run], promoted: Mapping[Run, int]) -> None:
     """End `runs`: those in `promoted` as PASSED with their row count and a history entry, the others as FAILED.
 
     The audit record is closed last, so a run that stops anywhere before is still seen as unfinished.
-    The audit has only a row per run, and rewriting it also keeps it in few files.
+    Only the months of `runs` are rewritten, which also keeps each in few files.
     """
-    table = warehouse["run_audit"]
-    endings = [
-        {**vars(run), "final_status": "PASSED" if run in promoted else "FAILED", "final_count": promoted.get(run, 0)}
-        for run in runs
-    ]
-    shape = layout(run_id=TEXT, batch_date=DATE, final_status=TEXT, final_count=BIGINT)
-    audit = table.read()
-    closing = (F.col("status") == "STARTED") & F.isnotnull("final_status")
-    final = {"status": F.col("final_status"), "record_count": F.col("final_count"), "end_ts": time_literal(utc_now())}
-    closed = (
-        audit.join(F.broadcast(local_frame(warehouse.spark, endings, shape)), ["run_id", "batch_date"], "left")
-        .withColumns({name: F.when(closing, value).otherwise(F.col(name)) for name, value in final.items()})
-        .select(*audit.columns)
-    )
+    table, now = warehouse["run_audit"], utc_now()
     if promoted:
-        record_promotions(warehouse, closed.where(for_runs(promoted)))
-    table.overwrite(closed)
+        entries = _history_entries(warehouse.spark, {run.run_id for run in promoted}, "PROMOTED", now)
+        append_once(warehouse["promotion_history"], entries, promoted, per=["status"])
+
+    record = "concat(batch_date, ' ', run_id)"
+    closing = (F.col("status") == "STARTED") & is_one_of(record, [f"{run.batch_date} {run.run_id}" for run in runs])
+    count = mapped(record, {f"{run.batch_date} {run.run_id}": rows for run, rows in promoted.items()})
+    status = F.when(count.isNull(), "FAILED").otherwise("PASSED")
+    final = {"status": status, "record_count": or_zero(count), "end_ts": F.greatest(time_literal(now), "start_ts")}
+    months = months_of(run.batch_date for run in runs)
+    closed = {name: F.when(closing, value).otherwise(F.col(name)) for name, value in final.items()}
+    table.publish([table.stage(table.read(batch_month=months).withColumns(closed), rebalance=True)], batch_month=months)
+
+
+def record_withdrawals(warehouse: Warehouse, run_ids: Iterable[str]) -> None:
+    """Note in the promotion history that what these runs promoted has been taken back, unless it says so already."""
+    entries = _history_entries(warehouse.spark, run_ids, "WITHDRAWN", utc_now())
+    warehouse["promotion_history"].append_new(entries, ["run_id", "status"])
 
 
 def record_promotions(warehouse: Warehouse, audit: DataFrame) -> None:
@@ -142,3 +167,8 @@ def record_promotions(warehouse: Warehouse, audit: DataFrame) -> None:
     passed = audit.where(F.col("status") == "PASSED").groupBy("run_id").agg(F.max("end_ts").alias("promoted_ts"))
     entries = passed.withColumns({"dataset_name": F.lit(PROMOTED_DATASET), "status": F.lit("PROMOTED")})
     warehouse["promotion_history"].append_new(entries, ["run_id"])
+
+
+def _history_entries(spark: SparkSession, run_ids: Iterable[str], status: str, at: datetime) -> DataFrame:
+    common = {"dataset_name": PROMOTED_DATASET, "promoted_ts": at, "status": status}
+    return local_frame(spark, [{"run_id": run_id, **common} for run_id in run_ids], PROMOTION_HISTORY).coalesce(1)

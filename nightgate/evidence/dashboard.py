@@ -38,6 +38,16 @@ def evidence_of_runs(results: DataFrame, audit: DataFrame, run_ids: Collection[s
     return with_audited_dates(conform_results(results.where(chosen)), audit.where(chosen))
 
 
+def in_control_order(results: DataFrame, audit: DataFrame, run_id: str | None = None) -> DataFrame:
+    """The conformed, dated results with their `control_rank` in their run: of all runs, or of one, sorted by it."""
+    if run_id is not None:
+        chosen = is_one_of("run_id", [run_id])
+        return in_control_order(results.where(chosen), audit.where(chosen)).sort("control_rank")
+    dated, sizes = with_audited_dates(conform_results(results), audit), results.groupBy("run_id").count()
+    ranked = rank_in_groups(dated, "control_rank", ["run_id"], {"control_id": F.asc}, sizes)
+    return ranked.select("run_id", "control_rank", *dated.columns[1:])
+
+
 def recent_evidence(results: DataFrame, audit: DataFrame, batches: int = RECENT_BATCHES) -> DataFrame:
     """The results of `recent_runs`."""
     return evidence_of_runs(results, audit, {row.run_id for row in recent_runs(audit, batches).collect()})

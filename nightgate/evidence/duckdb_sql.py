@@ -273,3 +273,47 @@ BATCH_RECOVERY_TIME = """
         (SELECT count(DISTINCT run_id) FROM run_audit WHERE batch_date = recoveries.batch_date AND status = 'FAILED'
             AND (recovered_at IS NULL OR start_ts < recovered_at)) AS failed_runs
     FROM recoveries"""
+
+EVIDENCE_FOR_RUN = f"""
+    SELECT run_id, rank() OVER (PARTITION BY run_id ORDER BY control_id) AS control_rank, batch_date, control_id,
+        status, total_count, fail_count, severity, control_name, variance, blocking_flag, details, executed_sql_hash,
+        executed_at
+    FROM {_dated()}"""
+
+EVIDENCE_RETENTION = f"""
+    WITH stored(table_name, run_id, moment) AS (
+        SELECT 'run_audit', run_id, greatest(start_ts, end_ts) FROM run_audit
+        UNION ALL SELECT 'control_result', run_id, greatest(executed_at, executed_ts) FROM control_result
+        UNION ALL SELECT 'control_result_legacy', run_id, executed_ts FROM control_result_legacy
+        UNION ALL SELECT 'control_exceptions', run_id, recorded_ts FROM control_exceptions
+    ), runs AS (
+        SELECT run_id, max(moment) AS last_activity,
+            CASE WHEN run_id IN (SELECT run_id FROM {LATEST_RUNS}) THEN 'DECIDING'
+                WHEN last_activity < TIMESTAMP '2025-12-26' THEN 'ARCHIVED' ELSE 'KEPT' END AS disposition
+        FROM stored GROUP BY run_id
+    )
+    SELECT table_name, run_id, last_activity, disposition,
+        {rows_where("disposition <> 'ARCHIVED'")} AS live_rows, count(*) - live_rows AS archived_rows
+    FROM stored JOIN runs USING (run_id) GROUP BY table_name, run_id, last_activity, disposition"""
+
+THRESHOLD_BACKTEST = f"""
+    WITH results AS (FROM {_enriched(_ALL_VINTAGES)} WHERE control_type IS DISTINCT FROM 'gate'
+    ), trials AS (
+        SELECT DISTINCT control_id AS tried, blocking, threshold::BIGINT AS threshold
+        FROM results, (VALUES (false, 0), (true, 0), (true, 10), (true, 100)) AS settings(blocking, threshold)
+    ), judged AS (
+        SELECT *, {HAS_FAILED} AND blocking_flag AS blocks,
+            CASE WHEN control_id <> tried THEN blocks
+                WHEN upper(status) IN ('PASS', 'FAIL') AND fail_count > 0 AND control_type IS DISTINCT FROM 'precheck'
+                    THEN blocking AND fail_count > threshold
+                ELSE blocking AND {HAS_FAILED} END AS would_block
+        FROM results, trials
+    ), verdicts AS (
+        SELECT tried AS control_id, blocking, threshold, run_id,
+            {rows_where("blocks")} > 0 AS was_blocked, {rows_where("would_block")} > 0 AS is_blocked
+        FROM judged GROUP BY tried, blocking, threshold, run_id
+    )
+    SELECT control_id, blocking, threshold, run_id, audited_date AS batch_date,
+        run_id = (SELECT run_id FROM {LATEST_RUNS} WHERE batch_date = audited_date) AS is_latest,
+        if(was_blocked, 'LET_THROUGH', 'BLOCKED') AS effect
+    FROM verdicts JOIN {_AUDITED_DATES} USING (run_id) WHERE was_blocked <> is_blocked"""

@@ -1,93 +1,110 @@
-"""Evidence as JSON documents for offline audit, one per run.
+"""Evidence as JSON documents for offline audit: {"run_id": ..., "results": [...], "audit": [...]} for each run.
 
-An export is a folder of JSON Lines files, `export=<n>/shard=<k>/`, where `k` follows from the run
-id. Each line is one run's document: {"run_id", "page", "pages", "audit_rows", "results", "audit"}.
-A run too large to hold in one task's memory continues on further pages, so nothing is cut.
+A run's document is in the file named after the date in its id, such as `2026-02-08.json`, or else in
+`undated.json`. A file holds its documents one after another, as `jq` reads them. Every entry has a line of its
+own, so a document of any size is written as a stream of lines and read back by many tasks.
 """
 
 from __future__ import annotations
 
-import zlib
+import re
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
-from nightgate.operators.keyed import lookup, union_all
-from nightgate.schemas import BIGINT, CONTROL_RESULT, RUN_AUDIT, TEXT, layout
-from nightgate.session import materialize
+from nightgate.functions.values import or_zero
+from nightgate.operators.keyed import lookup
+from nightgate.schemas import CONTROL_RESULT, RUN_AUDIT
+from nightgate.session import concurrently
 from nightgate.sources.filesystem import Folder, literal_path
 from nightgate.sources.stored_table import fit_to
 
-ENTRIES_PER_PAGE = 10_000
-SHARDS = 16
-
-_RESULT = StructType([field for field in CONTROL_RESULT if field.name != "run_id"])
-_AUDIT = StructType([field for field in RUN_AUDIT if field.name != "run_id"])
-DOCUMENT = layout(
-    run_id=TEXT, page=BIGINT, pages=BIGINT, audit_rows=BIGINT, results=ArrayType(_RESULT), audit=ArrayType(_AUDIT)
-)
+_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_UNDATED = "undated"
 # Spark would write only milliseconds. It reads any ISO time without being told the format, and faster so.
-_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-
-
-def evidence_documents(results: DataFrame, audit: DataFrame, entries_per_page: int = ENTRIES_PER_PAGE) -> DataFrame:
-    """The documents of all runs that have results."""
-    entries = union_all(
-        [
-            fit_to(results, CONTROL_RESULT).select("run_id", F.struct(*_RESULT.names).alias("result")),
-            fit_to(audit, RUN_AUDIT).select("run_id", F.struct(*_AUDIT.names).alias("audit")),
-        ]
-    )
-    sizes = union_all([results.select("run_id"), audit.select("run_id", F.lit(True).alias("is_audit"))])
-    sizes = sizes.groupBy("run_id").agg(F.count("*").alias("entries"), F.count("is_audit").alias("audit_rows"))
-    large_runs = sizes.where(F.col("entries") > entries_per_page)
-
-    # Numbering at the scan spreads even identical rows evenly over the pages of a large run.
-    numbered = entries.withColumn("entry_no", F.monotonically_increasing_id())
-    pages = F.coalesce(F.ceil(F.col("entries") / entries_per_page), F.lit(1))
-    documents = (
-        lookup(numbered, materialize(large_runs, "large_runs"), ["run_id"])
-        .withColumns({"pages": pages, "page": F.pmod(F.xxhash64("entry_no"), pages) + 1})
-        .groupBy("run_id", "page", "pages", "entries", "audit_rows")
-        .agg(F.collect_list("result").alias("results"), F.collect_list("audit").alias("audit"))
-    )
-    has_results = F.coalesce(F.col("entries") > F.col("audit_rows"), F.size("results") > 0)
-    audit_rows = F.coalesce("audit_rows", F.size("audit"))
-    return documents.where(has_results).withColumn("audit_rows", audit_rows).select(*DOCUMENT.names)
+_WRITING = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 class EvidenceExport:
-    """The exports in `path`. Readers get the last complete one, so a new export replaces the old in one step."""
+    """The documents in the folder `path`."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
 
-    def write(self, documents: DataFrame) -> str:
-        """Write a new export and return its folder."""
-        number = max((int(name.partition("=")[2]) for name in self._exports()), default=0) + 1
-        name = f"export={number:06d}"
-        sharded = documents.withColumn("shard", F.crc32(F.col("run_id").cast("binary")) % SHARDS)
-        sharded.write.save(self.folder.path_of(name), "json", partitionBy="shard", timestampNTZFormat=_TIME_FORMAT)
-        self.folder.publish(f"{name}/_COMPLETE", b"")
-        return self.folder.path_of(name)
-
-    def documents(self, run_id: str | None = None) -> DataFrame:
-        """All documents, or that of one run, for which only its shard is read."""
-        complete = [name for name in self._exports() if self.folder.exists(f"{name}/_COMPLETE")]
-        if not complete:
-            raise FileNotFoundError(f"No complete export in {self.folder.path}")
-        reader = self.spark.read.schema(layout(DOCUMENT, shard=BIGINT)).option("mode", "FAILFAST")
-        documents = reader.json(literal_path(self.folder.path_of(complete[-1])))
-        if run_id is not None:
-            shard = zlib.crc32(run_id.encode()) % SHARDS
-            documents = documents.where((F.col("shard") == shard) & (F.col("run_id") == run_id))
-        return documents.drop("shard")
-
-    def results(self) -> DataFrame:
-        """The exported results as rows again, each with the number of `audit_rows` of its run."""
-        return self.documents().select("run_id", F.inline("results"), "audit_rows")
-
-    def _exports(self) -> list[str]:
-        return [name for name in self.folder.names() if name.startswith("export=")]
+    def write(self, results: DataFrame, audit: DataFrame) -> None:
+        """Write a document for every run that has results, in place of those of an earlier export.
+
+        Each file is replaced in one step, so after a stop a run has its old or its new document, never both.
+        A file that an earlier export listed and that gets no document now is left empty.
+        """
+        draft = self.folder.new_name("_draft-")
+        lines = _document_lines(results, audit)
+        lines.write.option("maxRecordsPerFile", 0).partitionBy("file").text(self.folder.path_of(draft), "none")
+        written = {name.removeprefix("file=") for name in self.folder.names(draft) if name.startswith("file=")}
+        listed = sorted({*self._listed(), *written})
+
+        def publish(name: str, content: str = "") -> None:
+            source = f"{draft}/file={name}"
+            if name not in written:
+                self.folder.publish(f"{source}/part", content.encode())
+            (part,) = self.folder.names(source)
+            self.folder.put_in_place(f"{source}/{part}", name)
+
+        publish("_files", "\n".join(listed))
+        concurrently(self.spark, [partial(publish, name) for name in listed])
+        self.folder.discard(draft)
+
+    def results(self, run_id: str | None = None) -> DataFrame:
+        """The exported results as rows again, each with its run's number of `audit_rows`; all, or those of one run."""
+        audit_rows = self.audit(run_id).groupBy("run_id").count()
+        counted = lookup(self._entries("result", CONTROL_RESULT, run_id), audit_rows, ["run_id"])
+        return counted.withColumn("audit_rows", or_zero("count")).drop("count")
+
+    def audit(self, run_id: str | None = None) -> DataFrame:
+        """The exported audit rows: all, or those of one run, for which only its own file is read."""
+        return self._entries("audit", RUN_AUDIT, run_id)
+
+    def _listed(self) -> list[str]:
+        return self.folder.read_text("_files").split() if self.folder.exists("_files") else []
+
+    def _entries(self, kind: str, schema: StructType, run_id: str | None) -> DataFrame:
+        files = "*.json" if run_id is None else file_of(run_id)
+        lines = self.spark.read.text(literal_path(self.folder.path), pathGlobFilter=files)
+        entry = F.substr("value", F.lit(2))
+        of_kind = lines.where(entry.startswith(f'{{"kind":"{kind}"'))
+        rows = of_kind.select(F.inline(F.array(F.from_json(entry, schema, {"mode": "FAILFAST"}))))
+        return rows if run_id is None else rows.where(F.col("run_id") == run_id)
+
+
+def file_of(run_id: str) -> str:
+    """The name of the file that holds the document of a run."""
+    found = re.search(_DATE, run_id)
+    return f"{found[0] if found else _UNDATED}.json"
+
+
+def _document_lines(results: DataFrame, audit: DataFrame) -> DataFrame:
+    """Each entry as the `text` to write to its `file`, in order, with whatever its document needs around it."""
+
+    def entries(rows: DataFrame, schema: StructType, kind: str) -> DataFrame:
+        entry = F.to_json(F.struct(F.lit(kind).alias("kind"), *schema.names), _WRITING)
+        return fit_to(rows, schema).select("run_id", F.lit(kind == "audit").alias("is_audit"), entry.alias("entry"))
+
+    stem = F.coalesce(F.nullif(F.regexp_extract("run_id", _DATE, 0), F.lit("")), F.lit(_UNDATED))
+    rows = entries(results, CONTROL_RESULT, "result").union(entries(audit, RUN_AUDIT, "audit"))
+    in_run = Window.partitionBy("file", "run_id").orderBy("is_audit", "entry")
+    placed = rows.withColumn("file", F.concat(stem, F.lit(".json"))).repartition("file").withColumns({
+        "previous": F.lag("is_audit").over(in_run),
+        "next": F.lead("is_audit").over(in_run),
+        "has_results": ~F.first("is_audit").over(in_run),
+    })
+    run_id = F.rtrim(F.to_json(F.struct("run_id"), {"ignoreNullFields": "false"}), F.lit("}"))
+    before = (
+        F.when(F.isnull("previous"), F.concat(run_id, F.lit(',"results":[\n ')))
+        .when(F.col("previous") != F.col("is_audit"), '],"audit":[\n ')
+        .otherwise(",")
+    )
+    after = F.when(F.isnotnull("next"), "").when(F.col("is_audit"), "\n]}").otherwise('\n],"audit":[]}')
+    return placed.where("has_results").select("file", F.concat(before, "entry", after).alias("text"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +12,14 @@ from nightgate.controls import register, table_checks
 from nightgate.controls.metrics import evaluate_metrics
 from nightgate.curation.conform import typed_events
 from nightgate.evidence import audit, dashboard, exceptions, results, run_reports
-from nightgate.evidence.export import EvidenceExport, evidence_documents
+from nightgate.evidence.backtest import changed_verdicts
+from nightgate.evidence.export import EvidenceExport
+from nightgate.evidence.retention import archive_old_runs
 from nightgate.operators.keyed import union_all
 from nightgate.session import concurrently, materialize, work_folder
 from nightgate.sources.stored_table import StoredTable
 from nightgate.sources.tables import read_any_layout, read_table, table_path
-from nightgate.sources.warehouse import Warehouse
+from nightgate.sources.warehouse import ARCHIVED_TABLES, Warehouse
 
 _RESULT_TABLES = ("control_result", "control_result_legacy")
 
@@ -89,7 +92,7 @@ def evidence_upgrade(spark: SparkSession, tables_dir: str) -> DataFrame:
 def evidence_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export every run's evidence as a JSON document and read the results back from the export."""
     export = EvidenceExport(spark, work_folder(spark, "evidence"))
-    export.write(evidence_documents(_results(spark, tables_dir), _audit(spark, tables_dir)))
+    export.write(_results(spark, tables_dir), _audit(spark, tables_dir))
     return export.results().select(*results.EVIDENCE_COLUMNS, "executed_ts", "audit_rows")
 
 
@@ -247,3 +250,20 @@ def control_sql_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def batch_recovery_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How long each blocked batch waited for a rerun that passed."""
     return run_reports.recovery_times(_audit(spark, tables_dir))
+
+
+def evidence_for_run(spark: SparkSession, tables_dir: str, run_id: str | None = None) -> DataFrame:
+    """The stored results of every run, or of one, in control order and with batch dates filled from the audit."""
+    return dashboard.in_control_order(_results(spark, tables_dir), _audit(spark, tables_dir), run_id)
+
+
+def evidence_retention(
+    spark: SparkSession, tables_dir: str, today: date = date(2026, 2, 24), age_days: int = 60
+) -> DataFrame:
+    """Archive the evidence of old runs, keeping the deciding run of every date, and account for each run's rows."""
+    return archive_old_runs(Warehouse.sandbox(spark, tables_dir, *ARCHIVED_TABLES), today, age_days)
+
+
+def threshold_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The past runs that another threshold or blocking flag of one control would have let through or blocked."""
+    return changed_verdicts(_audit(spark, tables_dir), _every_vintage(spark, tables_dir))

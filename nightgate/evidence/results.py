@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,10 +44,9 @@ def append_results(table: StoredTable, results: DataFrame) -> DataFrame:
     return table.append(_stamped(results))
 
 
-def append_missing_results(table: StoredTable, results: DataFrame, runs: Iterable[Run]) -> None:
-    """Append those results of `runs` that the table doesn't hold yet, so a restart repeats none."""
-    identity = [name for name in ("batch_date", "control_id", "status") if name in table.schema.names]
-    append_once(table, _stamped(results), runs, per=identity)
+def append_missing_results(table: StoredTable, results: DataFrame, runs: Iterable[Run], per: Sequence[str]) -> None:
+    """Append the results of `runs`, except those that a resumed run has stored with the same values in `per`."""
+    append_once(table, _stamped(results), runs, per)
 
 
 def upgrade_results(table: StoredTable) -> None:

@@ -1,4 +1,8 @@
-"""Splitting a header line by the feeds' CSV dialect, which `sources.csv_blocks` describes."""
+"""The feeds' CSV dialect, as expressions.
+
+Commas separate fields. A field that starts with a double quote may hold commas, line feeds and
+doubled quotes. Backslashes, spaces and quotes inside an unquoted field are ordinary characters.
+"""
 
 from __future__ import annotations
 
@@ -6,14 +10,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # All repeats are possessive, so matching is linear and needs no stack however long a field is.
-_FIELD_AND_COMMA = r'((?:"[^"]*+(?:""[^"]*+)*+")?+[^,]*+),'
+_TO_CLOSING_QUOTE = r'[^"]*+(?:""[^"]*+)*+"'
+_FIELD_AND_COMMA = rf'((?:"{_TO_CLOSING_QUOTE})?+[^,]*+),'
+_CLOSED_FIELD = rf'(?:"{_TO_CLOSING_QUOTE}|(?!"))[^,]*+'
+
+
+def split_fields(record: Column) -> Column:
+    """The unquoted fields of a record. Unlike `from_csv`, this needn't know how many there are."""
+    still_quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+    return F.when(record.contains('"'), F.transform(still_quoted, _unquote)).otherwise(F.split(record, ","))
+
+
+def ends_inside_quotes(line: Column, begins_inside: bool) -> Column:
+    """Whether a quoted field is open at the end of `line`, given whether one was at its start."""
+    first_field = rf"{_TO_CLOSING_QUOTE}[^,]*+" if begins_inside else _CLOSED_FIELD
+    all_closed = line.rlike(rf"^{first_field}(?:,{_CLOSED_FIELD})*+\z")
+    return F.when(line.contains('"'), ~all_closed).otherwise(begins_inside)
 
 
 def _unquote(field: Column) -> Column:
     content = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.like('"%"'), content).otherwise(field)
-
-
-def split_fields(line: Column) -> Column:
-    """The unquoted fields of a line. Unlike `from_csv`, this needn't know how many there are."""
-    return F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1), _unquote)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Mapping
 from datetime import date, datetime
 
 from pyspark.sql import Column
@@ -34,8 +34,16 @@ def is_one_of(column: str, values: Collection[date | str | None]) -> Column:
     return F.expr(" OR ".join(conditions) or "false")
 
 
-def sql_literal(value: datetime | date | str) -> str:
+def mapped(key: str, values: Mapping[str, datetime | str | int]) -> Column:
+    """The one of some `values` that belongs to the SQL expression `key`, or null."""
+    cases = " ".join(f"WHEN {sql_literal(known)} THEN {sql_literal(value)}" for known, value in values.items())
+    return F.expr(f"CASE {key} {cases} END" if values else "NULL")
+
+
+def sql_literal(value: datetime | date | str | int) -> str:
     """A constant as SQL text. Text that would need escaping is spelled in hex, which no parser setting affects."""
+    if isinstance(value, int):
+        return f"{value}L"
     if isinstance(value, date):
         return f"{'TIMESTAMP_NTZ' if isinstance(value, datetime) else 'DATE'} '{value}'"
     return f"'{value}'" if re.fullmatch(r"[\w .:-]*", value) else f"string(X'{value.encode().hex()}')"

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql.types import StructType
 
 from nightgate import schemas
+from nightgate.curation.conform import LOAD_TIME_COLUMNS
 
 
 @dataclass(frozen=True)
@@ -71,6 +72,14 @@ class Feed:
     raw_fields: StructType
     load_time_column: str
 
+    def stored_as(self, table: StructType) -> Feed:
+        """The feed for a RAW table of any layout: its fields go to the first columns, whatever those are called."""
+        names = [name.lower() for name in table.names]
+        if not set(schemas.FILE_LINEAGE.names) <= set(names[len(self.fields) :]):
+            raise ValueError(f"{self.raw_table} needs {len(self.fields)} columns for the fields, and then the lineage.")
+        load_time = next((name for name in LOAD_TIME_COLUMNS if name in names), self.load_time_column)
+        return replace(self, raw_fields=table[: len(self.fields)], load_time_column=load_time)
+
 
 # Contracts check the shape of a date only; whether the day is real is left to the load.
 _DATE_SHAPE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"

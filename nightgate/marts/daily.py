@@ -6,14 +6,15 @@ shrink as their claims move on. That is why a refresh aggregates all dates, not
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Collection
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightgate.curation.claims import rows_per_date
 from nightgate.evidence.audit import latest_runs
-from nightgate.functions.values import money_total, or_zero, time_literal
+from nightgate.functions.values import is_one_of, money_total, or_zero, time_literal
 from nightgate.operators.keyed import latest_per_key, union_all
 from nightgate.schemas import DAILY_MART
 from nightgate.session import utc_now
@@ -40,13 +41,17 @@ def daily_figures(curated: DataFrame) -> DataFrame:
     return fit_to(figures, DAILY_MART).drop("refresh_ts")
 
 
-def refresh_mart(warehouse: Warehouse, refreshed_at: datetime | None = None) -> None:
-    """Upsert the current figures into the stored mart. A date that has lost all its claims keeps its old row."""
+def refresh_mart(warehouse: Warehouse, refreshed_at: datetime | None = None, withdrawn: Collection[date] = ()) -> None:
+    """Upsert the current figures into the stored mart.
+
+    A date that has lost all its claims keeps its old row, unless it is among the `withdrawn`.
+    """
     mart = warehouse["daily_mart"]
+    standing = mart.read().where(~is_one_of("batch_date", withdrawn))
     fresh = daily_figures(warehouse["curated_claims"].read()).withColumns(
         {"refresh_ts": time_literal(refreshed_at or utc_now()), "is_fresh": F.lit(True)}
     )
-    mart.overwrite(latest_per_key(union_all([fresh, mart.read()]), ["batch_date"], ["is_fresh"]).drop("is_fresh"))
+    mart.overwrite(latest_per_key(union_all([fresh, standing]), ["batch_date"], ["is_fresh"]).drop("is_fresh"))
     publish_views(warehouse)
 
 

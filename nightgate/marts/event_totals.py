@@ -1,8 +1,12 @@
-"""Totals over distinct typed events, which the streams keep current between nightly snapshots."""
+"""Totals over distinct typed events, which the streams keep current between nightly snapshots.
+
+`claim_totals` and `daily_payments` state them for a whole table of events. The other functions reach the same
+figures from changes: events with a `sign` of 1 if they count from now on, and of -1 if they no longer do.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightgate.functions.values import money_total
@@ -16,7 +20,7 @@ def claim_totals(events: DataFrame) -> DataFrame:
         F.min("event_ts").alias("first_event_ts"),
         F.max("event_ts").alias("last_event_ts"),
         F.max(status)["new_status"].alias("current_status"),
-        money_total(F.when(F.col("event_type") == "PAYMENT", F.col("amount_delta"))).alias("payment_sum"),
+        money_total(_payment()).alias("payment_sum"),
     )
 
 
@@ -27,3 +31,59 @@ def daily_payments(payments: DataFrame) -> DataFrame:
         F.count_if(F.col("amount_delta") < 0).alias("reversal_count"),
         money_total("amount_delta").alias("payment_sum"),
     )
+
+
+def claim_changes(changes: DataFrame) -> DataFrame:
+    """What `changes` add to the totals of each claim. Events with a `sign` of 0 state its status anew."""
+    sign = F.col("sign")
+    return _per_claim(
+        changes.withColumns({
+            "event_count": sign,
+            "first_event_ts": F.col("event_ts"),
+            "last_event_ts": F.col("event_ts"),
+            "current_status": F.when(sign >= 0, F.col("new_status")),
+            "payment_sum": sign * _payment(),
+            "_status_ts": F.col("event_ts"),
+            "_status_type": F.col("event_type"),
+            "_restates_status": sign == 0,
+            "merge_no": F.lit(0),
+        })
+    )
+
+
+def add_up_claim_changes(merges: DataFrame) -> DataFrame:
+    """The results of `claim_changes` for several increments, each with its `merge_no`, as one row per claim."""
+    restated_in = F.max(F.when(F.col("_restates_status"), F.col("merge_no"))).over(Window.partitionBy("claim_id"))
+    standing = F.when(F.col("merge_no") >= F.zeroifnull(restated_in), F.col("current_status"))
+    return _per_claim(merges.withColumn("current_status", standing))
+
+
+def with_payment_changes(days: DataFrame, changes: DataFrame) -> DataFrame:
+    """The `daily_payments` in `days` after `changes`. A day and currency that lose all their payments go."""
+    moves = changes.selectExpr(
+        "date(event_ts) AS event_date",
+        "currency",
+        "sign AS payment_count",
+        "if(amount_delta < 0, sign, 0) AS reversal_count",
+        "sign * amount_delta AS payment_sum",
+    )
+    counts = [F.sum(name).alias(name) for name in ("payment_count", "reversal_count")]
+    totals = days.unionByName(moves).groupBy("event_date", "currency")
+    return totals.agg(*counts, money_total("payment_sum").alias("payment_sum")).where("payment_count > 0")
+
+
+def _payment() -> Column:
+    return F.when(F.col("event_type") == "PAYMENT", F.col("amount_delta"))
+
+
+def _per_claim(parts: DataFrame) -> DataFrame:
+    status = F.when(F.isnotnull("current_status"), F.struct("_status_ts", "_status_type", "merge_no", "current_status"))
+    totals = parts.groupBy("claim_id").agg(
+        F.sum("event_count").alias("event_count"),
+        F.min("first_event_ts").alias("first_event_ts"),
+        F.max("last_event_ts").alias("last_event_ts"),
+        money_total("payment_sum").alias("payment_sum"),
+        F.bool_or("_restates_status").alias("_restates_status"),
+        F.max(status).alias("status"),
+    )
+    return totals.select("*", "status.*").drop("status", "merge_no")

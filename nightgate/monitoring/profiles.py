@@ -10,7 +10,7 @@ from pyspark.sql.types import StructField
 
 from nightgate.functions.values import or_zero, text_array
 from nightgate.schemas import AMOUNTS, BIGINT, DATE, MONEY, SNAPSHOT_FIELDS, TIME
-from nightgate.sources.stored_table import StoredTable
+from nightgate.sources.merged_table import MergedTable
 
 IDENTIFIERS = ("claim_id", "policy_id", "customer_id")
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -68,14 +68,14 @@ def _values_by_column(snapshot: DataFrame, columns: Sequence[str]) -> DataFrame:
     return snapshot.where(F.isnotnull("batch_date")).unpivot("batch_date", list(columns), "column_name", "value")
 
 
-def store_distinct_sketches(table: StoredTable, batches: DataFrame, columns: Sequence[str] = IDENTIFIERS) -> None:
+def store_distinct_sketches(table: MergedTable, batches: DataFrame, columns: Sequence[str] = IDENTIFIERS) -> None:
     """Sketch the distinct values of whole batches, replacing earlier sketches of the same dates.
 
     Values are hashed first, because the sketch would otherwise skip empty text.
     """
     sketch = F.hll_sketch_agg(F.when(F.isnotnull("value"), F.xxhash64("value")), _DISTINCT_SKETCH_BITS)
     values = _values_by_column(batches, columns).groupBy(*_PROFILED)
-    table.upsert(values.agg(F.count("value").alias("value_count"), sketch.alias("sketch")), _PROFILED)
+    table.merge(values.agg(F.count("value").alias("value_count"), sketch.alias("sketch")))
 
 
 def distinct_estimates(sketches: DataFrame) -> DataFrame:

@@ -40,12 +40,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.join(table.withColumnsRenamed(renamed), matches, "left").drop(*renamed.values())
 
 
-def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """Stored `keys` as one side of a join: broadcast if a count shows them to be few, and else shuffled.
+def broadcast_if_few(keys: DataFrame, count: int | None = None) -> DataFrame:
+    """Stored `keys` as one side of a join: broadcast if their `count` shows them to be few, and else shuffled.
 
     Left to itself, Spark judges a few columns of compressed files to be far smaller than they are in memory.
     """
-    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys.hint("merge")
+    return F.broadcast(keys) if (keys.count() if count is None else count) <= MAX_BROADCAST_KEYS else keys.hint("merge")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -25,10 +25,11 @@ def extend_derived_tables(warehouse: Warehouse, batch_date: date) -> bool:
     if batch_date not in promoted_dates(warehouse["curated_claims"]):
         return False
     snapshot = typed_snapshot(warehouse["raw_snapshot"].read(batch_date=[batch_date]))
+    every_batch = typed_snapshot(warehouse["raw_snapshot"].read())
     steps = [
         partial(merge_events, warehouse, warehouse["raw_events"].read(batch_date=[batch_date])),
         *[partial(add_new_keys, warehouse, dimension, snapshot) for dimension in DIMENSIONS],
-        partial(extend_status_history, warehouse["claim_status_history"], snapshot),
+        partial(extend_status_history, warehouse["claim_status_history"], every_batch, [batch_date]),
         partial(store_distinct_sketches, warehouse["batch_sketches"], snapshot),
         partial(refresh_policy_mart, warehouse),
     ]

@@ -2,8 +2,10 @@
 
 from nightgate.curation.duckdb_sql import PROMOTE_SNAPSHOT
 from nightgate.functions.duckdb_sql import (
+    CURATED_COLUMNS,
     LATEST_RUNS,
     MART_FIGURES,
+    TYPED_EVENTS,
     TYPED_LEGACY_SNAPSHOT,
     merged_rows,
     passing_batches,
@@ -61,3 +63,42 @@ LAYER_SETUP_AND_RESET = """
         UNION ALL SELECT 'CTRL', 'promotion_history', 0
     )
     SELECT *, if(layer = 'CTRL', rows_before, 0) AS rows_after FROM filled"""
+
+PROMOTION_ROLLBACK = f"""
+    WITH withdrawn AS (
+        SELECT batch_date FROM raw_snapshot
+        WHERE batch_date IS NOT NULL AND claim_status = 'CLOSED' AND close_date IS NULL
+    ), affected AS (
+        SELECT claim_id, max(batch_date) AS withdrawn_date FROM raw_snapshot WHERE claim_id IS NOT NULL
+        GROUP BY claim_id HAVING withdrawn_date IN (FROM withdrawn)
+    ), remaining AS (FROM {merged_rows("(FROM raw_snapshot ANTI JOIN withdrawn USING (batch_date))")}
+    ), states AS (
+        FROM remaining UNION ALL SELECT {CURATED_COLUMNS} FROM curated_claims ANTI JOIN remaining USING (claim_id)
+    )
+    SELECT claim_id, withdrawn_date, if(batch_date IS NULL, 'REMOVED', 'RESTORED') AS action,
+        states.* EXCLUDE (claim_id)
+    FROM affected LEFT JOIN states USING (claim_id)"""
+
+RUN_AUDIT_WITHOUT_CLOCK_TIMES = f"""
+    WITH days AS (SELECT batch_date FROM raw_snapshot UNION SELECT batch_date FROM {TYPED_EVENTS}
+    ), runs AS (
+        SELECT batch_date, TIMESTAMP '2026-02-24 02:15:00' + to_seconds(delay) AS start_ts,
+            'run_' || batch_date || strftime(start_ts, '_%H%M%S') AS new_id,
+            batch_date IN (SELECT batch_date FROM {passing_batches("raw_snapshot")}) AS passed
+        FROM days, range(100) AS delays(delay)
+        WHERE batch_date IS NOT NULL AND new_id NOT IN (SELECT run_id FROM run_audit)
+        QUALIFY delay = min(delay) OVER (PARTITION BY batch_date)
+    ), merges AS (SELECT DISTINCT batch_date, claim_id FROM raw_snapshot JOIN runs USING (batch_date) WHERE passed
+    ), right_after AS (
+        SELECT batch_date FROM merges
+        UNION ALL
+        SELECT batch_date FROM curated_claims AS stored
+        WHERE NOT EXISTS (FROM merges WHERE claim_id = stored.claim_id AND batch_date <= stored.batch_date)
+    )
+    SELECT * EXCLUDE (end_ts, created_at) FROM run_audit
+    UNION ALL
+    SELECT new_id, 'claims_snapshot_events', batch_date,
+        strftime(batch_date, 'claims_snapshot_%Y%m%d.csv,claims_events_%Y%m%d.csv'),
+        start_ts, if(passed, 'PASSED', 'FAILED'),
+        (SELECT count(*) FROM right_after WHERE batch_date = runs.batch_date AND passed)
+    FROM runs"""

@@ -3,23 +3,34 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from dataclasses import replace
 from datetime import date, datetime, timedelta
-from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightgate.controls.register import DEFAULT_CONTROLS, Control
 from nightgate.curation.claims import is_promoted
-from nightgate.evidence.audit import close_runs, latest_runs
+from nightgate.evidence.audit import latest_runs, months_of
 from nightgate.evidence.results import conform_results
 from nightgate.functions.claims import has_failed
+from nightgate.functions.file_names import date_in
 from nightgate.functions.values import is_one_of, or_zero, text_array
 from nightgate.ingest.loading import are_loaded
-from nightgate.marts.daily import refresh_mart
-from nightgate.plans.governed import DAYS_PER_STEP, Clock, audited_runs, finish_runs, govern, new_run, runs_to_do
+from nightgate.plans.governed import (
+    DAYS_PER_STEP,
+    Clock,
+    audited_runs,
+    finish_runs,
+    govern,
+    govern_backlog,
+    new_runs,
+    runs_to_do,
+)
+from nightgate.schemas import TEXT, layout
 from nightgate.session import utc_now
 from nightgate.sources.drop_folder import DropFolder
+from nightgate.sources.stored_table import StoredTable
 from nightgate.sources.warehouse import Warehouse
 
 
@@ -29,18 +40,23 @@ def run_nightly(
     batch_date: date,
     controls: Sequence[Control] = DEFAULT_CONTROLS,
     started_at: datetime | None = None,
+    prev_batch_date: date | None = None,
 ) -> bool:
     """Load and check one date, then promote it and refresh the mart, or block it. True if it was promoted.
 
     It is safe to repeat. If the date's last run stopped half way, that run is finished instead of
-    starting another, and a promoted date whose files haven't changed since is left alone.
+    starting another, and a promoted date whose files haven't changed since is left alone. Controls
+    compare the batch with `prev_batch_date`, by default the day before.
     """
-    last, status = audited_runs(warehouse, [batch_date]).get(batch_date, (None, None))
+    audited = audited_runs(warehouse, [batch_date])
+    last, status = audited.get(batch_date, (None, None))
     was_promoted = status == "PASSED" and is_promoted(warehouse["curated_claims"], last)
     if was_promoted and are_loaded(warehouse, drop.nightly(dates=[batch_date])):
         return True
 
-    run = last if status == "STARTED" else new_run(warehouse, batch_date, started_at or utc_now(), last)
+    if status != "STARTED":
+        (last,) = new_runs(warehouse, [batch_date], lambda _: started_at or utc_now(), audited)
+    run = replace(last, prev_batch_date=prev_batch_date)
     promoted = govern(warehouse, drop, [run], controls)
     finish_runs(warehouse, [run], promoted)
     return bool(promoted)
@@ -65,20 +81,26 @@ def run_backfill(
     delivered = drop.nightly().dates
     first, last = first or min(delivered, default=None), last or max(delivered, default=None)
     days = [first + timedelta(days=offset) for offset in range((last - first).days + 1)] if first and last else []
-    for step in batched(runs_to_do(warehouse, days, clock, rerun), days_per_step):
-        close_runs(warehouse, step, govern(warehouse, drop, step, controls))
-    refresh_mart(warehouse)
+    govern_backlog(warehouse, drop, runs_to_do(warehouse, days, clock, rerun), controls, days_per_step)
     return outcomes(warehouse, days, controls)
 
 
+def with_load_outcomes(raw: StoredTable, days: DataFrame) -> DataFrame:
+    """A RAW table's rows, each with the `outcome` and `record_count` in `days` of the night that loaded it, if any."""
+    rows = raw.read_as(layout(raw.schema, delivery=TEXT)).withColumn("night", date_in(F.col("delivery")))
+    nights = days.select(F.col("batch_date").alias("night"), "outcome", "record_count")
+    return rows.join(F.broadcast(nights), "night", "left").drop("night", "delivery")
+
+
 def outcomes(warehouse: Warehouse, days: Sequence[date], controls: Sequence[Control] = DEFAULT_CONTROLS) -> DataFrame:
     """What became of the latest run of each of `days`, from the stored evidence."""
-    runs = latest_runs(warehouse["run_audit"].read().where(is_one_of("batch_date", days)))
+    runs = latest_runs(warehouse["run_audit"].read(batch_month=months_of(days)).where(is_one_of("batch_date", days)))
+    months = {f"{day:%Y-%m}" for day in days}
 
     def rows_loaded(dataset: str) -> Column:
         return F.sum(F.when((F.col("dataset") == dataset) & (F.col("status") == "LOADED"), F.col("row_count")))
 
-    loads = warehouse["load_log"].read().where(is_one_of("file_date", days)).groupBy("run_id")
+    loads = warehouse["load_log"].read(run_month=months).where(is_one_of("file_date", days)).groupBy("run_id")
     loads = loads.agg(
         F.bool_or(F.col("status") == "MISSING").alias("any_missing"),
         F.bool_or(F.col("status") == "REFUSED").alias("any_refused"),
@@ -87,8 +109,8 @@ def outcomes(warehouse: Warehouse, days: Sequence[date], controls: Sequence[Cont
     )
     gates = [control.control_id for control in controls if control.control_type == "gate"]
     failures = (
-        conform_results(warehouse["control_result"].read())
-        .where(is_one_of("batch_date", days) & has_failed() & ~F.col("control_id").isin(gates))
+        conform_results(warehouse["control_result"].read(run_month=months))
+        .where(has_failed() & ~F.col("control_id").isin(gates))
         .groupBy("run_id")
         .agg(F.sort_array(F.collect_set("control_id")).alias("failed"))
     )

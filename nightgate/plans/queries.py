@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightgate.curation.claims import merge_batches
+from nightgate.controls import register
+from nightgate.controls.table_checks import check_batches
+from nightgate.curation.claims import batch_dates, merge_batches, merge_dates
 from nightgate.marts.daily import refresh_mart, with_rates
 from nightgate.plans import layers
-from nightgate.plans.replay import gate_and_promote, replay_batches
+from nightgate.plans.replay import gate_and_promote, replay_batches, retry_batches
 from nightgate.plans.resume import finish_stopped_runs
+from nightgate.plans.rollback import withdraw_dates
 from nightgate.session import concurrently
 from nightgate.sources.tables import read_any_layout, read_table
 from nightgate.sources.warehouse import Warehouse
@@ -35,9 +39,27 @@ def gated_daily_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def resume_stopped_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Finish the runs that stopped after their load."""
+    """Finish the runs that stopped after their load, judging their snapshots as RAW holds them now."""
     warehouse = Warehouse.sandbox(spark, tables_dir, "run_audit", "control_result", "raw_snapshot", "curated_claims")
-    return finish_stopped_runs(warehouse)
+    controls = [*register.SNAPSHOT_CONTROLS, register.RUN_IS_AUDITED, register.PROMOTION_GATE]
+    return finish_stopped_runs(warehouse, controls, verdicts_stand=False)
+
+
+def run_audit(spark: SparkSession, tables_dir: str, started_at: datetime = datetime(2026, 2, 24, 2, 15)) -> DataFrame:
+    """The audit after retrying every batch in RAW, each in a new run beside the earlier ones."""
+    warehouse = Warehouse.sandbox(spark, tables_dir, "run_audit", "raw_snapshot", "raw_events", "curated_claims")
+    retry_batches(warehouse, started_at)
+    return warehouse["run_audit"].read()
+
+
+def promotion_rollback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Promote all of RAW, then withdraw the batches that have a closed claim without a close date."""
+    warehouse = Warehouse.sandbox(spark, tables_dir, "raw_snapshot", "curated_claims", "daily_mart")
+    snapshot, baseline = warehouse["raw_snapshot"].read(), warehouse["curated_claims"].read()
+    merge_dates(warehouse["curated_claims"], snapshot, batch_dates(snapshot))
+    refresh_mart(warehouse)
+    failed = check_batches(snapshot, [register.CLOSED_HAS_DATE]).where("status = 'FAIL'")
+    return withdraw_dates(warehouse, batch_dates(failed), baseline)
 
 
 def replay_legacy_batches(spark: SparkSession, tables_dir: str) -> DataFrame:

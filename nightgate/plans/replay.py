@@ -1,18 +1,25 @@
-"""Sending rows that are already in RAW through the gate, for rebuilds and for batches in the old layout."""
+"""Sending rows that are already in RAW through the gate: rebuilds, retries, old layouts and salvage."""
 
 from __future__ import annotations
 
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nightgate.controls.batches import Batches
 from nightgate.controls.gate import open_gates, with_gate
-from nightgate.controls.register import SNAPSHOT_CONTROLS
+from nightgate.controls.register import PROMOTION_GATE, SNAPSHOT_CONTROLS, TABLE_CONTROLS
+from nightgate.controls.results import cleared_runs, store_results
+from nightgate.controls.suite import run_suite
 from nightgate.controls.table_checks import check_batches
-from nightgate.curation.claims import batch_dates, in_batches, merge_batches
-from nightgate.curation.conform import typed_snapshot
-from nightgate.evidence.audit import scheduled_run_id
+from nightgate.curation.claims import batch_dates, merge_dates, promote_runs
+from nightgate.curation.conform import typed_events, typed_snapshot
+from nightgate.curation.quarantine import salvage
+from nightgate.evidence.audit import open_runs, scheduled_run_id
 from nightgate.evidence.results import append_results
-from nightgate.session import materialize
+from nightgate.plans.governed import finish_runs, runs_to_do, runs_with_free_ids
+from nightgate.session import materialize, utc_now
 from nightgate.sources.warehouse import Warehouse
 
 
@@ -24,7 +31,7 @@ def gate_and_promote(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     snapshot = typed_snapshot(raw)
     results = with_gate(materialize(check_batches(snapshot, SNAPSHOT_CONTROLS), "results"))
     stored = append_results(warehouse["control_result"], results.withColumn("run_id", scheduled_run_id()))
-    return merge_batches(warehouse["curated_claims"], in_batches(snapshot, batch_dates(open_gates(stored))))
+    return merge_dates(warehouse["curated_claims"], snapshot, batch_dates(open_gates(stored)))
 
 
 def replay_batches(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
@@ -47,3 +54,29 @@ def replay_batches(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     return merged.join(before, "claim_id", "left").select(
         "claim_id", effect.alias("effect"), "batch_date", "claim_status", "claim_amount_incurred", *before.columns[1:]
     )
+
+
+def retry_batches(warehouse: Warehouse, started_at: datetime) -> None:
+    """Give every date in RAW a new audited run, from `started_at` on: judge its tables again and promote it or not.
+
+    Each record is STARTED before its batch is judged, and says PASSED only after the merge. Earlier runs stay as
+    they are, finished or not.
+    """
+    snapshot, events = typed_snapshot(warehouse["raw_snapshot"].read()), typed_events(warehouse["raw_events"].read())
+    days = batch_dates(snapshot.select("batch_date").union(events.select("batch_date")))
+    runs = runs_with_free_ids(warehouse, dict.fromkeys(days, started_at))
+    open_runs(warehouse, runs)
+    batches = Batches(warehouse, runs)
+    results = run_suite(batches, [*TABLE_CONTROLS, PROMOTION_GATE])
+    store_results(batches, results)
+    finish_runs(warehouse, runs, promote_runs(warehouse["curated_claims"], snapshot, cleared_runs(runs, results)))
+
+
+def salvage_date(warehouse: Warehouse, batch_date: date) -> DataFrame:
+    """`salvage` one blocked batch in an audited run of its own, after which the date counts as promoted."""
+    runs = runs_to_do(warehouse, [batch_date], lambda _: utc_now(), rerun=["FAILED", "PASSED", None])
+    open_runs(warehouse, runs)
+    rows = Batches(warehouse, runs).rows("snapshot")
+    account = salvage(warehouse, rows, runs)
+    finish_runs(warehouse, runs, promote_runs(warehouse["curated_claims"], rows, runs))
+    return account

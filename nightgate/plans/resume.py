@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from nightgate.controls import register
 from nightgate.controls.batches import Batches
+from nightgate.controls.register import Control
 from nightgate.controls.results import cleared_runs, store_results
 from nightgate.controls.suite import load_failure, run_suite
-from nightgate.curation.claims import is_promoted, promote_runs
-from nightgate.evidence.audit import Run, for_runs, latest_statuses
-from nightgate.plans.governed import finish_runs
+from nightgate.curation.claims import is_promoted, promote_runs, rows_per_date
+from nightgate.evidence.audit import Run, evidence_of, latest_statuses
+from nightgate.plans.governed import blocked_before, finish_runs
 from nightgate.schemas import BIGINT, BOOLEAN, DATE, TEXT, layout
 from nightgate.session import local_frame
 from nightgate.sources.warehouse import Warehouse
@@ -24,11 +25,14 @@ _REPORT = layout(
 )
 
 
-def finish_stopped_runs(warehouse: Warehouse) -> DataFrame:
+def finish_stopped_runs(
+    warehouse: Warehouse, controls: Sequence[Control] = register.DEFAULT_CONTROLS, verdicts_stand: bool = True
+) -> DataFrame:
     """Check, promote and close every date whose latest run is still STARTED, and report on each.
 
     Nothing is loaded and the files aren't checked again: a run passes only if it had stored a PASS
-    for both file checks before it stopped, and its rows in RAW pass the table controls now.
+    for both file checks before it stopped, and its rows in RAW pass the other `controls` now. A run that had
+    stored a blocking failure fails, unless `verdicts_stand` is turned off. Only its missing results are added.
     """
     runs = [run for run, status in latest_statuses(warehouse["run_audit"].read()).items() if status == "STARTED"]
     if not runs:
@@ -36,21 +40,21 @@ def finish_stopped_runs(warehouse: Warehouse) -> DataFrame:
 
     vouched = _passed_file_checks(warehouse, runs)
     doubts = [load_failure(run, "The file checks had not passed before the stop") for run in runs if run not in vouched]
-    table_controls = register.TABLE_CONTROLS if warehouse["raw_events"].exists() else register.SNAPSHOT_CONTROLS
     batches = Batches(warehouse, runs)
-    results = run_suite(batches, [*table_controls, register.RUN_IS_AUDITED, register.PROMOTION_GATE], settled=doubts)
-    store_results(batches, results)
+    results = run_suite(batches, [each for each in controls if each.control_id not in _FILE_CHECKS], settled=doubts)
+    store_results(batches, results, per=["control_id"])
 
     curated = warehouse["curated_claims"]
-    cleared = {*cleared_runs(runs, results), *(run for run in runs if is_promoted(curated, run))}
+    cleared = set(cleared_runs(runs, results)) - set(blocked_before(warehouse, runs) if verdicts_stand else ())
+    cleared |= {run for run in runs if is_promoted(curated, run)}
     promoted = promote_runs(curated, batches.rows("snapshot"), sorted(cleared))
     finish_runs(warehouse, runs, promoted)
 
-    raw_rows = {result.run: result.total_count for result in results if result.control == register.NON_NEGATIVE}
+    raw_rows = dict(rows_per_date(batches.rows("snapshot")).collect())
     report = [
         {
             **vars(run),
-            "raw_rows": raw_rows[run],
+            "raw_rows": raw_rows.get(run.batch_date, 0),
             "file_checks_passed": run in vouched,
             "status": "PASSED" if run in promoted else "FAILED",
             "record_count": promoted.get(run, 0),
@@ -61,7 +65,7 @@ def finish_stopped_runs(warehouse: Warehouse) -> DataFrame:
 
 
 def _passed_file_checks(warehouse: Warehouse, runs: Sequence[Run]) -> set[Run]:
-    stored = warehouse["control_result"].read().where(for_runs(runs) & F.col("control_id").isin(_FILE_CHECKS))
+    stored = evidence_of(warehouse["control_result"], runs).where(F.col("control_id").isin(_FILE_CHECKS))
     has_both = F.size(F.collect_set("control_id")) == len(_FILE_CHECKS)
     passed = dict(stored.groupBy("run_id").agg(has_both & F.bool_and(F.upper("status").eqNullSafe("PASS"))).collect())
     return {run for run in runs if passed.get(run.run_id)}

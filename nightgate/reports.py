@@ -28,13 +28,13 @@ REPORTS: dict[str, tuple[Callable[..., DataFrame], list[str]]] = {
     "latest-runs": (run_reports.deciding_runs, ["run_audit"]),
     "recovery-times": (run_reports.recovery_times, ["run_audit"]),
     "scorecards": (dashboard.scorecards, ["evidence", "run_audit"]),
-    "status-counts": (dashboard.status_counts, ["control_result"]),
+    "status-counts": (dashboard.status_counts, ["results"]),
     "facets": (dashboard.facets, ["evidence"]),
     "control-log": (dashboard.log_order, ["control_result"]),
     "promotion-decisions": (run_reports.promotion_decisions, ["run_audit", "evidence"]),
     "audit-integrity": (run_reports.integrity_findings, ["run_audit", "evidence"]),
-    "failure-streaks": (run_reports.failure_streaks, ["control_result", "run_audit"]),
-    "sql-versions": (run_reports.sql_versions, ["control_result"]),
+    "failure-streaks": (run_reports.failure_streaks, ["results", "run_audit"]),
+    "sql-versions": (run_reports.sql_versions, ["results"]),
     "exception-totals": (exceptions.reconcile_exceptions, ["control_result", "control_exceptions"]),
     "recurring-claims": (exceptions.recurring_claims, ["control_exceptions", "run_audit", "curated_claims"]),
     "snapshot-loads": (lineage.loads_per_file, ["snapshot"]),
@@ -93,5 +93,6 @@ def _inputs(warehouse: Warehouse, register: DataFrame) -> dict[str, Callable[[],
     return warehouse.readers() | {
         "snapshot": lambda: typed_snapshot(warehouse["raw_snapshot"].read()),
         "events": lambda: typed_events(warehouse["raw_events"].read()),
+        "results": lambda: conform_results(warehouse["control_result"].read()),
         "evidence": evidence,
     }

@@ -176,8 +176,11 @@ LOAD_REJECTS = layout(
     run_id=TEXT, file_name=TEXT, record_no=BIGINT, column_name=TEXT, reason=TEXT, raw_value=TEXT, record_text=TEXT
 )
 CONTRACT_VIOLATIONS = layout(run_id=TEXT, file_name=TEXT, line_no=BIGINT, column_name=TEXT, keyword=TEXT)
+CORRECTIONS = layout(
+    run_id=TEXT, batch_date=DATE, fingerprints=TEXT, passed_before=BOOLEAN, promoted_amount=MONEY_TOTAL
+)
 
-SEEN_CLAIM_KEYS = layout(batch_date=DATE, claim_key=TEXT, increment=BIGINT)
+SEEN_CLAIM_KEYS = layout(batch_date=DATE, claim_key=TEXT)
 BATCH_STATUS = layout(
     batch_date=DATE,
     total_count=BIGINT,
@@ -197,6 +200,8 @@ CLAIM_EVENT_STATE = layout(
     current_status=TEXT,
     payment_sum=MONEY_TOTAL,
 )
+# What one increment adds to a claim's state: also the event that gave the status, and whether earlier ones are void.
+CLAIM_STATE_CHANGES = layout(CLAIM_EVENT_STATE, _status_ts=TIME, _status_type=TEXT, _restates_status=BOOLEAN)
 
 
 def _event_ledger(*columns: str) -> T.StructType:

@@ -7,14 +7,18 @@ import re
 import tempfile
 import uuid
 import zipfile
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from threading import Lock
 from typing import Any
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,7 +26,12 @@ from pyspark.sql.types import StructType
 from nightgate.sources.filesystem import Folder
 
 MAX_CONCURRENT_ACTIONS = 8
+# What a failed Spark job raises.
+JOB_ERRORS = (PySparkException, Py4JJavaError)
+
 _LIBRARY_ARCHIVE = "nightgate-library.zip"
+_SCRATCH_PROPERTY = "nightgate.scratch"
+_shipping = Lock()
 
 # What the jobs run best with. The first two are Spark's defaults, which they rely on to split hot keys.
 SETTINGS = {
@@ -53,6 +62,24 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
     Only a local session may do without that setting; it then gets a temporary folder.
     """
+    parent = spark.sparkContext.getLocalProperty(_SCRATCH_PROPERTY) or _shared_folder(spark)
+    return f"{parent}/{purpose}_{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Keep the work folders of this block, and of the actions that it starts, in a new folder that goes at its end."""
+    context, shared = spark.sparkContext, Folder(spark, _shared_folder(spark))
+    outer, own = context.getLocalProperty(_SCRATCH_PROPERTY), shared.new_name("job_")
+    context.setLocalProperty(_SCRATCH_PROPERTY, shared.path_of(own))
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCRATCH_PROPERTY, outer)
+        shared.discard(own)
+
+
+def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
@@ -60,7 +87,7 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="nightgate-"))
         shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/{purpose}_{uuid.uuid4().hex[:12]}"
+    return shared.rstrip("/")
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -75,16 +102,20 @@ def ship_library(spark: SparkSession) -> None:
 
     Nothing is left to do if it was imported from an archive, which spark-submit ships itself.
     """
-    context, package = spark.sparkContext, Path(__file__).parent
-    if not package.is_dir() or any(path.endswith(_LIBRARY_ARCHIVE) for path in context.listFiles):
-        return
+    package = Path(__file__).parent
+    with _shipping:
+        if package.is_dir() and not any(path.endswith(_LIBRARY_ARCHIVE) for path in spark.sparkContext.listFiles):
+            spark.sparkContext.addPyFile(_archived(spark, package))
+
+
+def _archived(spark: SparkSession, package: Path) -> str:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for module in sorted(package.rglob("*.py")):
             archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-    folder = Folder(spark, work_folder(spark, "library"))
+    folder = Folder(spark, f"{_shared_folder(spark)}/library_{uuid.uuid4().hex[:12]}")
     folder.publish(_LIBRARY_ARCHIVE, content.getvalue())
-    context.addPyFile(folder.path_of(_LIBRARY_ARCHIVE))
+    return folder.path_of(_LIBRARY_ARCHIVE)
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: StructType) -> DataFrame:
@@ -102,6 +133,11 @@ def concurrently[R](spark: SparkSession, actions: Iterable[Callable[[], R]]) ->
         return [action.result() for action in running]
 
 
+def mentions(text: str, table: str) -> bool:
+    """Whether a SQL text may name `table`."""
+    return bool(re.search(rf"\b{table}\b", text, re.IGNORECASE))
+
+
 def query_over(
     spark: SparkSession,
     tables: Mapping[str, Callable[[], DataFrame]],
@@ -114,7 +150,7 @@ def query_over(
     command that changes anything. Spark binds the parameters as values, never as SQL. Only the
     tables that the text mentions are opened.
     """
-    mentioned = {name: read() for name, read in tables.items() if re.search(rf"\b{name}\b", text, re.IGNORECASE)}
+    mentioned = {name: read() for name, read in tables.items() if mentions(text, name)}
     named = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in mentioned)
     body = text.rstrip("; \t\r\n")
     if not mentioned:

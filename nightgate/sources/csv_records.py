@@ -1,67 +1,94 @@
-"""Numbered CSV records from files of any size, in parallel and without a shuffle.
+"""Numbered CSV records from files of any size, on Spark's text source.
 
 Spark's CSV reader accepts line breaks in fields only with `multiLine`, which reads each file in one
 task. It also has no record numbers, and can't tell an empty field from one that a short record
-lacks. So files are cut into blocks and read in two passes, as in Ge et al., "Speculative
-Distributed CSV Data Parsing for Big Data Analytics" (SIGMOD 2019):
+lacks. So files are read as lines, in whatever splits Spark plans, and in two passes, as in Ge et al.,
+"Speculative Distributed CSV Data Parsing for Big Data Analytics" (SIGMOD 2019):
 
-1. Each block is summed up for both ways it can begin, outside or inside a quoted field. Chaining
-   these summaries settles how it really begins and how many records come before it.
-2. Each block is split into records and fields. Typing and checking them is left to Spark.
-
-Only the list of blocks is held centrally, like the list of splits of any other scan.
+1. An aggregate sums up each split for both ways it can begin, outside or inside a quoted field. A window
+   over these summaries settles how each really begins and how many records come before it.
+2. The summaries are joined back to the lines. Only the lines of records that span several are shuffled.
 """
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from nightgate.functions.csv_text import ends_inside_quotes, split_fields
+from nightgate.functions.values import is_one_of, sql_literal, text_array
+from nightgate.operators.keyed import broadcast_if_few, union_all
+from nightgate.schemas import BOOLEAN, TEXT, layout
+from nightgate.session import local_frame, materialize, ship_library
+from nightgate.sources.filesystem import literal_path
 
-from nightgate.schemas import BIGINT, BOOLEAN, TEXT, layout, positional
-from nightgate.sources import csv_blocks
-from nightgate.sources.csv_blocks import Block
+_FILES = layout(file_name=TEXT, scan_name=TEXT, header_line=TEXT, crlf=BOOLEAN)
+_RUNNING = {
+    "line_no": "long",
+    "hash_sum": "long",
+    "checksum": "long",
+    "continues_if_outside": "boolean",
+    "records_if_outside": "long",
+    "continues_if_inside": "boolean",
+    "records_if_inside": "long",
+}
+_CASES = ("outside", "inside")
+_FOR_SECOND_PASS = ["split", "lines", "expected", "begins_inside", "records_before", "file_name", "crlf"]
 
-MIN_BLOCK_BYTES = 1 << 20
-MAX_BLOCK_BYTES = 32 << 20
-MAX_TASK_BYTES = 128 << 20
-_BLOCKS_PER_FILE = 16
 
-_SUMMARY = layout(path=TEXT, start=BIGINT, digest=TEXT, records=ArrayType(BIGINT), ends_inside=ArrayType(BOOLEAN))
-_RECORD = layout(file_name=TEXT, record_no=BIGINT, fits_header=BOOLEAN)
+@dataclass(frozen=True)
+class CsvFile:
+    """A file's place and first line. `scan_name` is its name as Spark's scans report it, escaped as in a URL."""
 
-# The tasks carry their code with them, so executors don't need this package installed.
-cloudpickle.register_pickle_by_value(csv_blocks)
+    file_name: str
+    scan_name: str
+    path: str
+    header_line: str
+    crlf: bool
 
 
 @dataclass(frozen=True)
 class FileIndex:
-    """What the first pass learns of a file. Files of equal content have the same `fingerprint`."""
+    """What the first pass learns of a file. Files of equal content have the same `fingerprint`.
+
+    `bad_encoding_at` is the first record with invalid UTF-8, 0 for the header, and `open_quote_at` the one
+    in which the file ends inside quotes. `splits` is the stored table of summaries, its own among them.
+    """
+
+    file: CsvFile
+    splits: DataFrame
+    split_count: int = 0
+    row_count: int = 0
+    fingerprint: str = "empty"
+    has_line_breaks: bool = False
+    bad_encoding_at: int | None = None
+    open_quote_at: int | None = None
 
-    row_count: int
-    fingerprint: str
-    blocks: list[Block]
 
+def index_files(spark: SparkSession, files: Sequence[CsvFile]) -> list[FileIndex]:
+    """The first pass. It stores a row per split, and collects only a row per file."""
+    described = F.broadcast(local_frame(spark, map(vars, files), _FILES).coalesce(1))
+    figures = ["split_count", "row_count", "fingerprint", "has_line_breaks", "bad_encoding_at", "open_quote_at"]
+    splits = _settled(_summaries(_lines(spark, files))).join(described, "scan_name")
+    splits = materialize(splits.select(*_FOR_SECOND_PASS, "start", "records", "header_line", *figures), "splits")
+    per_file = {name: rest for name, *rest in splits.where("start = 0").select("file_name", *figures).collect()}
+    return [FileIndex(file, splits, *per_file.get(file.file_name, ())) for file in files]
 
-def index_files(
-    spark: SparkSession, sizes: Mapping[str, int], crlf: bool = False, block_bytes: int | None = None
-) -> dict[str, FileIndex]:
-    """The first pass over the files whose qualified paths and sizes are given."""
-    blocks = {path: _cut(path, size, crlf, block_bytes) for path, size in sizes.items()}
-    every_block = [block for of_file in blocks.values() for block in of_file]
-    summaries = _map_blocks(spark, every_block, csv_blocks.summarise, _SUMMARY).collect()
-    summary_of = {(row.path, row.start): row for row in summaries}
-    return {path: _chain((block, summary_of[path, block.start]) for block in blocks[path]) for path in sizes}
+
+def split_summaries(indexes: Sequence[FileIndex]) -> DataFrame:
+    """One row per split of some files, at least one: its `file_name`, the `records` that start in it, and more."""
+    tables = {id(index.splits): index.splits for index in indexes}
+    return union_all(tables.values()).where(is_one_of("file_name", [index.file.file_name for index in indexes]))
 
 
 def read_records(
-    spark: SparkSession, indexes: Iterable[FileIndex], width: int = 0, names: Sequence[str] = ()
+    spark: SparkSession, indexes: Sequence[FileIndex], width: int = 0, names: Sequence[str] = ()
 ) -> DataFrame:
     """The second pass: one row per record after a header. Blank lines are no records.
 
@@ -70,63 +97,162 @@ def read_records(
     - With `names`: the struct `by_name` of the fields that the header calls so, the last if it repeats
       a name, and the `absent_names` that the header lacks.
 
-    A field that isn't there is null; an empty one isn't.
-
-    Spark can't estimate the size of these rows, so aggregate or store them before an inner join.
+    A field that isn't there is null; an empty one isn't. If the header ends in CR LF, records may too. A record
+    whose quote is never closed would be the whole rest of its file, so only its first line is returned.
     """
-    schema = layout(_RECORD, positional(width), record_text=TEXT) if width else _RECORD
+    columns = ["file_name", "record_no", "size(fields) = header_width AS fits_header"]
+    if width:
+        columns += [*(f"get(fields, {place}) AS col_{place + 1}" for place in range(width)), "record_text"]
     if names:
-        schema = layout(schema, by_name=layout(**dict.fromkeys(names, TEXT)), absent_names=ArrayType(TEXT))
-    blocks = [block for index in indexes for block in index.blocks]
-    return _map_blocks(spark, blocks, partial(csv_blocks.split_records, width=width, names=names), schema)
+        pairs = ", ".join(f"{sql_literal(name)}, get(fields, places[{at}])" for at, name in enumerate(names))
+        columns += [f"named_struct({pairs}) AS by_name", "absent_names"]
+    # Behind a generator the fields are split once; Spark would repeat a plain expression in every pushed filter.
+    fields = F.explode(F.array(split_fields(F.col("record_text"))))
+    return _record_texts(spark, indexes, names).withColumn("fields", fields).selectExpr(*columns)
+
 
+def _lines(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
+    """Every `line` of the files with its `split`, what it does to quotes, and the running figures of its split."""
+    ship_library(spark)
+    # Left unset, this follows the number of live executors, and the two passes could get different splits.
+    if spark.conf.get("spark.sql.files.minPartitionNum", None) is None:
+        spark.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
+    scanned = spark.read.text([literal_path(file.path) for file in files], lineSep="\n").selectExpr(
+        "value AS line", "_metadata.file_name AS scan_name", "_metadata.file_block_start AS start"
+    )
+    line, crlf = F.col("line"), is_one_of("scan_name", [file.scan_name for file in files if file.crlf])
+    flagged = scanned.withColumns({
+        "split": F.xxhash64("scan_name", "start"),
+        "opens": ends_inside_quotes(line, begins_inside=False),
+        "stays_open": ends_inside_quotes(line, begins_inside=True),
+        "is_filled": (line != "") & ~((line == "\r") & crlf),
+    })
+    shape = ", ".join(map(" ".join, _RUNNING.items()))
+    running = F.arrow_udf(_running_figures, shape).asNondeterministic()
+    figures = running("split", F.col("start") == 0, "opens", "stays_open", "is_filled", F.xxhash64(line))
+    not_for_header = {flag: F.expr(f"{flag} AND (start > 0 OR line_no > 1)") for flag in ("opens", "is_filled")}
+    return flagged.withColumn("running", figures).select(*flagged.columns, "running.*").withColumns(not_for_header)
 
-def file_checksums(spark: SparkSession, sizes: Mapping[str, int]) -> DataFrame:
-    """`file_name` and `sha256` of whole files.
 
-    The digest is sequential by definition, so here alone a file cannot be split. The nightly load
-    doesn't wait for it: it knows files by their fingerprint.
+def _running_figures(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+    """Running totals over the flags of each split's lines, in scan order. A window would shuffle all the text.
+
+    For both ways that the split can begin: whether a line continues a record, and the records begun so far.
+    The two sums are Fletcher's checksum over the lines' hashes.
     """
-    files = [Block(path, 0, size) for path, size in sizes.items()]
-    return _map_blocks(spark, files, csv_blocks.digest_file, layout(file_name=TEXT, sha256=TEXT))
+    current = None
+    for batch in batches:
+        columns = [column.to_numpy(zero_copy_only=False) for column in batch]
+        parts = []
+        for first, end in pairwise([0, *np.flatnonzero(np.diff(columns[0])) + 1, len(columns[0])]):
+            split, opens_file, opens, stays_open, is_filled, hashes = (column[first:end] for column in columns)
+            if split[0] != current:
+                current, is_open, last = split[0], {"outside": False, "inside": True}, dict.fromkeys(_RUNNING, 0)
+            part = {"line_no": last["line_no"] + np.arange(1, len(split) + 1)}
+            part["hash_sum"] = last["hash_sum"] + hashes.cumsum()
+            part["checksum"] = last["checksum"] + part["hash_sum"].cumsum()
+            is_header = opens_file & (part["line_no"] == 1)
+            for case in _CASES:
+                states = _quote_states(is_open[case], opens & ~is_header, stays_open)
+                part[f"continues_if_{case}"], is_open[case] = states[:-1], states[-1]
+                begins_record = is_filled & ~is_header & ~states[:-1]
+                part[f"records_if_{case}"] = last[f"records_if_{case}"] + begins_record.cumsum()
+            last = {name: values[-1] for name, values in part.items()}
+            parts.append(pa.record_batch(part).to_struct_array())
+        yield pa.concat_arrays(parts)
 
 
-def _cut(path: str, size: int, crlf: bool, block_bytes: int | None) -> list[Block]:
-    """The blocks depend on nothing but the file's size, so its fingerprint is the same on any cluster."""
-    step = block_bytes or min(max(size // _BLOCKS_PER_FILE + 1, MIN_BLOCK_BYTES), MAX_BLOCK_BYTES)
-    return [Block(path, start, min(start + step, size), crlf) for start in range(0, size, step)]
+def _quote_states(begins_inside: bool, opens: np.ndarray, stays_open: np.ndarray) -> np.ndarray:
+    """Whether a quote is open before the first line and after each. A line settles that, keeps it or flips it."""
+    flipped = np.append(False, np.logical_xor.accumulate(opens & ~stays_open))
+    last_settled = np.maximum.accumulate(np.arange(len(flipped)) * np.append(True, opens == stays_open))
+    return (np.append(begins_inside, opens) ^ flipped)[last_settled] ^ flipped
 
 
-def _chain(summarised: Iterable[tuple[Block, Row]]) -> FileIndex:
-    """Walk a file's blocks in order: each begins the way the one before it ended."""
-    inside, row_count, fingerprint, with_records = False, 0, hashlib.sha256(), []
-    for block, summary in summarised:
-        records, ends_inside = summary.records[inside], summary.ends_inside[inside]
-        if records:
-            placed = block._replace(begins_inside=inside, ends_inside=ends_inside, records_before=row_count)
-            with_records.append(placed._replace(digest=summary.digest))
-        fingerprint.update(summary.digest.encode())
-        inside, row_count = ends_inside, row_count + records
-    return FileIndex(row_count, fingerprint.hexdigest(), with_records)
+def _summaries(lines: DataFrame) -> DataFrame:
+    figures = ["count(*) AS lines", "max_by(hash_sum, line_no) AS hash_total", "max_by(checksum, line_no) AS expected"]
+    for case in _CASES:
+        is_open = f"if(continues_if_{case}, stays_open, opens)"
+        figures += [
+            f"max(records_if_{case}) AS count_if_{case}",
+            f"max_by({is_open}, line_no) AS ends_open_if_{case}",
+            f"bool_or({is_open}) AS breaks_if_{case}",
+            f"min(if(is_valid_utf8(line), NULL, records_if_{case})) AS invalid_if_{case}",
+        ]
+    return lines.groupBy("scan_name", "start", "split").agg(*map(F.expr, figures))
 
 
-def _map_blocks(
-    spark: SparkSession, blocks: Sequence[Block], work: Callable[[Block], Iterator[pa.RecordBatch]], schema: StructType
-) -> DataFrame:
-    """The rows that `work` makes of `blocks`, in tasks of about equal size that keep every core busy."""
-    total = sum(block.end - block.start for block in blocks)
-    task_bytes = min(max(total // spark.sparkContext.defaultParallelism + 1, MIN_BLOCK_BYTES), MAX_TASK_BYTES)
-    shares: dict[int, list[Block]] = {}
-    handed_out = 0
-    for block in blocks:
-        shares.setdefault(handed_out // task_bytes, []).append(block)
-        handed_out += block.end - block.start
-    tasks = list(shares.values())
-
-    def run_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for task in batch["id"].to_pylist():
-                for block in tasks[task]:
-                    yield from work(block)
-
-    return spark.range(len(tasks), numPartitions=max(1, len(tasks))).mapInArrow(run_tasks, schema)
+def _settled(summaries: DataFrame) -> DataFrame:
+    """Each split with how it begins, the records before it and its file's totals. Splits chain as lines do."""
+    in_order, whole_file = "OVER (PARTITION BY scan_name ORDER BY start)", "OVER (PARTITION BY scan_name)"
+    wrapped = "pmod({}, 18446744073709551616BD)".format
+    settles = "ends_open_if_outside = ends_open_if_inside"
+    settled = f"last(if({settles}, ends_open_if_inside != flipped, NULL), true) {in_order}"
+    steps = [
+        {"flipped": f"count_if(ends_open_if_outside AND NOT ends_open_if_inside) {in_order} % 2 = 1"},
+        {"ends_open": f"coalesce({settled}, false) != flipped", "lines_so_far": f"sum(lines) {in_order}"},
+        {"begins_inside": f"lag(ends_open, 1, false) {in_order}", "all_lines": f"sum(lines) {whole_file}"},
+        {
+            "records": _actual("count"),
+            "records_before": f"sum({_actual('count')}) {in_order} - {_actual('count')}",
+            "share": wrapped("expected + CAST(hash_total AS decimal(19)) * (all_lines - lines_so_far)"),
+        },
+    ]
+    for step in steps:
+        summaries = summaries.withColumns({name: F.expr(text) for name, text in step.items()})
+    file = Window.partitionBy("scan_name")
+    sums = [F.expr(wrapped(f"sum(CAST({name} AS decimal(20))) {whole_file}")) for name in ("hash_total", "share")]
+    return summaries.withColumns({
+        "split_count": F.count("*").over(file),
+        "row_count": F.sum("records").over(file),
+        "fingerprint": F.sha2(F.concat_ws(" ", "all_lines", *sums), 256),
+        "has_line_breaks": F.bool_or(F.expr(_actual("breaks"))).over(file),
+        "bad_encoding_at": F.min(F.expr(f"records_before + {_actual('invalid')}")).over(file),
+        "open_quote_at": F.when(F.max_by("ends_open", "start").over(file), F.sum("records").over(file)),
+    })
+
+
+def _actual(figure: str) -> str:
+    return f"if(begins_inside, {figure}_if_inside, {figure}_if_outside)"
+
+
+def _record_texts(spark: SparkSession, indexes: Sequence[FileIndex], names: Sequence[str]) -> DataFrame:
+    """Each `record_text` with its `file_name`, `record_no` and what its file's header says about `names`."""
+    header, wanted = split_fields(F.col("header_line")), text_array(names)
+    of_header = {
+        "header_width": F.size(header),
+        "places": F.transform(wanted, lambda name: _last_place(header, name)),
+        "absent_names": F.array_except(wanted, header),
+    }
+    identity = ["file_name", "record_no", "crlf", *of_header]
+    if not (indexes := [index for index in indexes if index.row_count]):
+        nothing = "SELECT '' AS file_name, 0L AS record_no, '' AS header_line, '' AS record_text WHERE false"
+        return spark.sql(nothing).withColumns(of_header)
+
+    splits = split_summaries(indexes).withColumns(of_header).select(*_FOR_SECOND_PASS, "open_quote_at", *of_header)
+    splits = broadcast_if_few(splits, sum(index.split_count for index in indexes))
+    is_cut_off = "record_no <=> open_quote_at"
+
+    single_lines = _placed(_lines(spark, [index.file for index in indexes]), splits)
+    texts = single_lines.where(f"NOT continues AND is_filled AND (NOT opens OR {is_cut_off})").select(*identity, "line")
+    if with_breaks := [index.file for index in indexes if index.has_line_breaks]:
+        parts = _placed(_lines(spark, with_breaks), splits).where(f"(continues OR opens) AND NOT {is_cut_off}")
+        joined = F.array_join(F.sort_array(F.collect_list(F.struct("start", "line_no", "line")))["line"], "\n")
+        texts = texts.union(parts.groupBy(*identity).agg(joined))
+    line = F.col("line")
+    without_ending = F.when(F.col("crlf") & line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return texts.withColumn("record_text", without_ending)
+
+
+def _placed(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """`lines` with their `record_no`, and whether each `continues` a record. A changed file raises an error."""
+    unchanged = "line_no < lines OR line_no = lines AND checksum = expected"
+    error = "raise_error(concat(scan_name, ' changed while it was being read.'))"
+    continues = f"if({unchanged}, {_actual('continues')}, {error}) AS continues"
+    record_no = f"records_before + {_actual('records')} AS record_no"
+    return lines.join(splits, "split", "left").selectExpr("*", continues, record_no)
+
+
+def _last_place(header: Column, name: Column) -> Column:
+    from_end = F.array_position(F.reverse(header), name)
+    return F.when(from_end > 0, F.size(header) - from_end).cast("int")

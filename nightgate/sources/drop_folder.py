@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Collection, Iterable, Sequence
 from copy import copy
 from dataclasses import dataclass
 from datetime import date
 from threading import Lock
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightgate.functions.file_names import NIGHTLY_DATASETS, dataset_in, date_in
 from nightgate.schemas import BIGINT, DATE, TEXT, TIME, layout
-from nightgate.session import local_frame
-from nightgate.sources.csv_records import FileIndex, file_checksums, index_files, read_records
-from nightgate.sources.filesystem import FileInfo, Folder
+from nightgate.session import JOB_ERRORS, local_frame, ship_library
+from nightgate.sources.csv_records import CsvFile, FileIndex, index_files, read_records, split_summaries
+from nightgate.sources.filesystem import FileInfo, Folder, locate
 
+# A first line this long is no header. Reading stops there, so a file without line feeds does no harm.
+_MAX_HEADER_BYTES = 1 << 20
 _LISTING = layout(file_name=TEXT, size_bytes=BIGINT, arrived_at=TIME)
 _CLAIM_FILES = layout(_LISTING, dataset=TEXT, file_date=DATE)
 
@@ -41,17 +45,17 @@ def nightly_files(files: DataFrame) -> DataFrame:
 class DropFolder:
     """The claim files of a folder as they were listed once, or a selection of them.
 
-    Only the listing, a couple of entries per day, is held in memory. Records stay in Spark. With
-    `crlf`, every CR LF in the files is read as a line feed.
+    Only the listing, a couple of entries per day, is held in memory. Records stay in Spark. Each file
+    may end its lines in LF or in CR LF; its header tells which.
     """
 
-    def __init__(self, spark: SparkSession, path: str, crlf: bool = False) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
-        self.crlf = crlf
         listing = claim_files(local_frame(spark, map(vars, self.folder.files()), _LISTING))
         self.entries = [ClaimFile(*row) for row in sorted(listing.collect())]
-        # Shared with all selections, so a file is indexed once however many jobs read it.
+        # Shared with all selections, so a file is opened and indexed once however many jobs read it.
+        self._csv_files: dict[str, CsvFile] = {}
         self._indexes: dict[str, FileIndex] = {}
         self._indexing = Lock()
 
@@ -82,33 +86,76 @@ class DropFolder:
 
     def header_lines(self) -> dict[str, str]:
         """The first line of each file, which is empty if it has none."""
-        return {name: self.folder.first_line(name).removesuffix("\r" if self.crlf else "") for name in self.names}
+        return {name: self._csv_file(name).header_line for name in self.names}
 
     def headers(self) -> DataFrame:
-        """`files` with each one's `header_line`."""
-        lines = self.header_lines()
-        rows = [{**vars(entry), "header_line": lines[entry.file_name]} for entry in self.entries]
-        return local_frame(self.spark, rows, layout(_CLAIM_FILES, header_line=TEXT))
+        """`files` with each one's `header_line`, and its `line_ending`: LF, CRLF, or null if it has no bytes."""
+        rows = []
+        for entry in self.entries:
+            file = self._csv_file(entry.file_name)
+            ending = "CRLF" if file.crlf else "LF" if entry.size_bytes else None
+            rows.append({**vars(entry), "header_line": file.header_line, "line_ending": ending})
+        return local_frame(self.spark, rows, layout(_CLAIM_FILES, header_line=TEXT, line_ending=TEXT))
 
     def indexes(self) -> dict[str, FileIndex]:
-        """The record count and fingerprint of each file, by name."""
+        """The record count, fingerprint and damage of each file, by name."""
         with self._indexing:
-            if lacking := {path: size for path, size in self._sizes().items() if path not in self._indexes}:
-                self._indexes.update(index_files(self.spark, lacking, self.crlf))
-        return {name: self._indexes[self.folder.path_of(name)] for name in self.names}
+            if lacking := [self._csv_file(name) for name in self.names if name not in self._indexes]:
+                self._indexes.update({index.file.file_name: index for index in index_files(self.spark, lacking)})
+        return {name: self._indexes[name] for name in self.names}
+
+    def fingerprints(self) -> list[str | None]:
+        """The fingerprint of each entry; None for one that can't be read."""
+        try:
+            indexes = self.indexes()
+        except JOB_ERRORS:
+            indexes = self.named(set(self.names) - set(self.read_errors())).indexes()
+        return [indexes[name].fingerprint if name in indexes else None for name in self.names]
 
     def records(self, width: int = 0, names: Sequence[str] = ()) -> DataFrame:
         """Every record with its first `width` fields and those called `names`; see `csv_records.read_records`."""
-        return read_records(self.spark, self.indexes().values(), width, names)
+        return read_records(self.spark, list(self.indexes().values()), width, names)
 
     def record_counts(self) -> DataFrame:
         """`file_name` and `row_count`, the number of records after the header."""
-        counts = [{"file_name": name, "row_count": index.row_count} for name, index in self.indexes().items()]
-        return local_frame(self.spark, counts, layout(file_name=TEXT, row_count=BIGINT))
+        counts = self.files().select("file_name", F.lit(0).cast("bigint").alias("records"))
+        if self.entries:
+            counts = counts.union(split_summaries(list(self.indexes().values())).select("file_name", "records"))
+        return counts.groupBy("file_name").agg(F.sum("records").alias("row_count"))
 
     def checksums(self) -> DataFrame:
-        """`file_name` and the `sha256` of all its bytes."""
-        return file_checksums(self.spark, self._sizes())
-
-    def _sizes(self) -> dict[str, int]:
-        return {self.folder.path_of(entry.file_name): entry.size_bytes for entry in self.entries}
+        """`file_name` and the `sha256` of all its bytes, streamed in constant memory.
+
+        The digest is sequential by definition, so here alone a file cannot be split. The nightly load
+        doesn't wait for it: it knows files by their fingerprint.
+        """
+        ship_library(self.spark)
+        path = F.concat(F.lit(self.folder.path_of("")), "file_name")
+        tasks = min(len(self.entries), self.spark.sparkContext.defaultParallelism) or 1
+        return self.files().repartition(tasks).select("file_name", F.arrow_udf(_digests, TEXT)(path).alias("sha256"))
+
+    def read_errors(self) -> dict[str, str]:
+        """After a job on these files has failed: those that can't be read even on their own, with the error."""
+        errors = {}
+        for name in self.names:
+            try:
+                self.named([name]).records(1).write.format("noop").mode("append").save()
+            except JOB_ERRORS as error:
+                errors[name] = " ".join(str(error).splitlines()[:2])
+        return errors
+
+    def _csv_file(self, name: str) -> CsvFile:
+        if name not in self._csv_files:
+            line, place = self.folder.first_line(name, _MAX_HEADER_BYTES), self.folder.path_of(name)
+            header = line.removesuffix("\r")
+            self._csv_files[name] = CsvFile(name, self.folder.escaped(name), place, header, crlf=header != line)
+        return self._csv_files[name]
+
+
+def _digests(paths: pa.Array) -> pa.Array:
+    def digest(path: str) -> str:
+        store, location = locate(path)
+        with store.open_input_stream(location, compression=None) as stream:
+            return hashlib.file_digest(stream, "sha256").hexdigest()
+
+    return pa.array(map(digest, paths.to_pylist()), pa.string())

@@ -7,7 +7,9 @@ import uuid
 from contextlib import closing
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 _READ_STEP_BYTES = 4096
@@ -26,10 +28,17 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def locate(path: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system and location of a fully qualified Spark path, for tasks that stream a file's bytes."""
+    scheme, _, rest = path.partition(":")
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
+
+
 class Folder:
     """A folder on any file system. Names are relative to it; only metadata passes through here."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._jvm = spark._jvm
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         location = self._path_class(str(path))
         self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -52,11 +61,23 @@ class Folder:
         """The files directly in the folder, including empty ones, which Spark's readers leave out."""
         return [_describe(entry) for entry in self._files.listStatus(self._at("")) if entry.isFile()]
 
-    def first_line(self, name: str) -> str:
-        """The text of a file up to its first line feed."""
+    def size_bytes(self, name: str) -> int:
+        return self._files.getContentSummary(self._at(name)).getLength()
+
+    def escaped(self, name: str) -> str:
+        """A file's name as `_metadata.file_name` gives it in a scan."""
+        return self._at(name).toUri().getRawPath().rpartition("/")[2]
+
+    def read_text(self, name: str = "") -> str:
+        """The whole of a small file, such as a piece of configuration."""
+        with closing(self._files.open(self._at(name))) as stream:
+            return stream.readAllBytes().decode()
+
+    def first_line(self, name: str, max_bytes: int) -> str:
+        """The text of a file up to its first line feed, or its first `max_bytes` if that comes later."""
         head = b""
         with closing(self._files.open(self._at(name))) as stream:
-            while b"\n" not in head and (more := stream.readNBytes(max(_READ_STEP_BYTES, len(head)))):
+            while b"\n" not in head and (more := stream.readNBytes(min(_READ_STEP_BYTES, max_bytes - len(head)))):
                 head += more
         return head.partition(b"\n")[0].decode(errors="replace")
 
@@ -68,6 +89,13 @@ class Folder:
         if self.exists(name) or not self._files.rename(self._at(draft), self._at(name)):
             raise FileExistsError(self.path_of(name))
 
+    def put_in_place(self, draft: str, name: str) -> None:
+        """Give the file `name` the content of the file `draft`, in one step where the file system can."""
+        hadoop = self._jvm.org.apache.hadoop.fs
+        renaming = hadoop.FileContext.getFileContext(self._files.getUri(), self._files.getConf())
+        # The enumeration holds NONE, which has no effect, and OVERWRITE.
+        renaming.rename(self._at(draft), self._at(name), getattr(hadoop, "Options$Rename").values())
+
     def new_name(self, prefix: str) -> str:
         """A name that nothing in the folder has had before."""
         name = prefix + uuid.uuid4().hex

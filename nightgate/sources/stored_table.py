@@ -13,13 +13,16 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
+from operator import and_
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from nightgate.functions.values import is_one_of
-from nightgate.operators.keyed import broadcast_if_few, union_all
+from nightgate.operators.keyed import broadcast_if_few
 from nightgate.schemas import TEXT, layout
 from nightgate.session import local_frame
 from nightgate.sources.filesystem import Folder, literal_path
@@ -36,7 +39,12 @@ class Partition:
 
     name: str
     kind: DataType
-    derive: Callable[[], Column]
+    derive: Callable[[DataFrame], Column]
+
+    def column_for(self, schema: StructType) -> str:
+        """Its name beside the columns of `schema`: marked by `_` if one of those has that name but another type."""
+        clashes = any(each.name.lower() == self.name and each.dataType == TEXT != self.kind for each in schema)
+        return "_" * clashes + self.name
 
 
 @dataclass(frozen=True)
@@ -50,9 +58,10 @@ class Draft:
     def read(self) -> DataFrame:
         return self.table.scan(self.folders, self.schema)
 
-    def values(self, partition: str) -> set[str]:
+    def values(self, partition: str) -> set[str | None]:
         """The values that the rows have in a partition column, as text."""
-        return {_partition_values(folder)[partition] for folder in self.folders}
+        written = {_partition_values(folder)[partition] for folder in self.folders}
+        return {None if value == _NULL_PARTITION else value for value in written}
 
     def split(self, **partitions: Collection) -> tuple[Draft, Draft]:
         """The rows in some partitions, and the others."""
@@ -83,6 +92,7 @@ class StoredTable:
 
     A write may carry `receipts`: notes, such as "this file is loaded", that become visible
     together with its rows. They let a restarted job see which of its writes already happened.
+    A note of None takes a receipt back.
     """
 
     def __init__(
@@ -122,22 +132,34 @@ class StoredTable:
 
         `read(batch_date=days)` gives only those partitions, without even listing the others.
         """
-        version, schema = self._current(), self.schema
-        if schema is None:
+        if self.schema is None:
             raise FileNotFoundError(f"Nothing has been written to {self.folder.path}")
-        folders = _within(version.folders, partitions)
-        if not version.adopted:
+        return self.read_as(self.schema, **partitions)
+
+    def read_as(self, schema: StructType, **partitions: Collection) -> DataFrame:
+        """`read`, with the columns of `schema`, which may name partition columns too."""
+        folders = _within(self._current().folders, partitions)
+        if not self._current().adopted:
             return self.scan(folders, schema)
-        adopted = self.spark.read.schema(schema).parquet(literal_path(version.adopted))
-        for name, values in partitions.items():
-            adopted = fit_to(self._with_partitions(adopted).where(is_one_of(name, values)), schema)
-        return union_all([adopted, self.scan(folders, schema)]) if folders else adopted
+        rows, is_chosen = self._adopted(partitions)
+        adopted = fit_to(rows.where(is_chosen), schema)
+        return adopted.union(self.scan(folders, schema)) if folders else adopted
+
+    def partitions_of(self, rows: DataFrame) -> dict[str, set]:
+        """The values that `rows`, which have the table's columns, take in each partition column."""
+        columns = [each.column_for(self.schema) for each in self._partitions]
+        found = self._with_partitions(rows).select(*columns).distinct().collect()
+        return {each.name: {row[place] for row in found} for place, each in enumerate(self._partitions)}
+
+    def size_bytes(self, **partitions: Collection) -> int:
+        """The size of the table's own files in some partitions."""
+        return sum(map(self.folder.size_bytes, _within(self._current().folders, partitions)))
 
     def scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         """The rows in some of the table's subfolders, published or not."""
         if not folders:
             return local_frame(self.spark, [], schema)
-        derived = {each.name: each.kind for each in self._partitions if each.name not in map(str.lower, schema.names)}
+        derived = {name: each.kind for name, each in self._derived(schema).items()}
         reader = self.spark.read.schema(layout(schema, write=TEXT, **derived)).option("basePath", self.folder.path)
         return fit_to(reader.parquet(*[literal_path(self.folder.path_of(each)) for each in folders]), schema)
 
@@ -146,6 +168,12 @@ class StoredTable:
         if not self.exists():
             self._commit(self._current(), schema=self._declared.jsonValue())
 
+    def widen(self, schema: StructType) -> None:
+        """Add the columns of `schema` that the table lacks. They are null in the rows that it has."""
+        own = self.schema or StructType()
+        if lacking := [column for column in schema if column.name not in own.names]:
+            self._commit(self._current(), schema=StructType([*own, *lacking]).jsonValue())
+
     def adopt(self, path: str, schema: StructType | None = None) -> None:
         """Start the table from existing Parquet data without copying or changing it, by default in its own layout."""
         if self.exists():
@@ -154,18 +182,21 @@ class StoredTable:
         schema = schema or self.spark.read.parquet(literal_path(path)).schema
         self._commit(self._current(), schema=schema.jsonValue(), adopted=path)
 
-    def stage(self, rows: DataFrame) -> Draft:
-        """Write `rows` where readers of the table don't see them yet."""
+    def stage(self, rows: DataFrame, rebalance: bool = False) -> Draft:
+        """Write `rows` where readers don't see them yet. `rebalance` them if every task holds many partitions."""
         name = self.folder.new_name(_WRITE)
-        by = [partition.name for partition in self._partitions]
-        self._with_partitions(rows).write.parquet(self.folder.path_of(name), partitionBy=by or None)
+        by = [partition.column_for(rows.schema) for partition in self._partitions]
+        divided = self._with_partitions(rows)
+        writer = (divided.hint("rebalance", *by) if rebalance else divided).write
+        writer.parquet(self.folder.path_of(name), partitionBy=by or None)
         return Draft(self, rows.schema.toNullable(), self._leaves(name))
 
     def publish(self, drafts: Sequence[Draft], receipts: Receipts | None = None, **replaced: Collection) -> None:
         """Add `drafts` to the table, in place of the `replaced` partitions if any are named."""
-        if replaced and self._current().adopted:
-            self.compact()
         base, schema = self._current(), self.schema or drafts[0].schema
+        if replaced and base.adopted:
+            rows, is_replaced = self._adopted(replaced)
+            base, drafts = replace(base, adopted=None), [*drafts, self.stage(rows.where(~is_replaced.eqNullSafe(True)))]
         dropped = set(_within(base.folders, replaced) if replaced else ())
         folders = [each for each in base.folders if each not in dropped] + _folders_of(drafts)
         self._commit(base, receipts, schema=schema.jsonValue(), folders=folders)
@@ -184,24 +215,6 @@ class StoredTable:
             rows = rows.join(broadcast_if_few(self.read(**partitions).select(*keys)), list(keys), "left_anti")
         return self.append(rows, receipts)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], receipts: Receipts | None = None) -> DataFrame:
-        """Let `rows` replace the stored rows of their `keys`, or add them; null keys never match.
-
-        They are written first and their keys read back, so they are computed once. Only the partitions
-        that hold one of those keys are rewritten. Returns `rows` as stored.
-        """
-        base, schema = self._current(), self.schema or rows.schema.toNullable()
-        drafts = [self.stage(fit_to(rows, schema))]
-        fresh, replaced = drafts[0].read(), set()
-        if self.locations():
-            new_keys = broadcast_if_few(fresh.select(*keys))
-            touched = self._partitions_holding(new_keys) if self._partitions and not base.adopted else {}
-            replaced = set(_within(base.folders, touched))
-            drafts.append(self.stage(fit_to(self.read(**touched).join(new_keys, list(keys), "left_anti"), schema)))
-        folders = [each for each in base.folders if each not in replaced] + _folders_of(drafts)
-        self._commit(base, receipts, schema=schema.jsonValue(), adopted=None, folders=folders)
-        return fresh
-
     def overwrite(self, rows: DataFrame, receipts: Receipts | None = None) -> None:
         """Make `rows` the whole table, schema included. They may be computed from the table itself."""
         base, draft = self._current(), self.stage(rows)
@@ -209,40 +222,47 @@ class StoredTable:
 
     def compact(self) -> None:
         """Rewrite the table, which gathers the small files of many appends."""
-        self.overwrite(self.read())
+        base, draft = self._current(), self.stage(self.read(), rebalance=True)
+        self._commit(base, schema=draft.schema.jsonValue(), adopted=None, folders=draft.folders)
 
     def truncate(self) -> None:
         """Empty the table and forget its receipts. The schema stays."""
         self._commit(replace(self._current(), receipts={}), adopted=None, folders=[])
 
     def _with_partitions(self, rows: DataFrame) -> DataFrame:
-        lacking = [each for each in self._partitions if each.name not in map(str.lower, rows.columns)]
-        return rows.withColumns({each.name: each.derive() for each in lacking}) if lacking else rows
+        lacking = self._derived(rows.schema)
+        return rows.withColumns({name: each.derive(rows) for name, each in lacking.items()}) if lacking else rows
+
+    def _derived(self, schema: StructType) -> dict[str, Partition]:
+        columns = {each.column_for(schema): each for each in self._partitions}
+        return {name: each for name, each in columns.items() if name not in map(str.lower, schema.names)}
 
-    def _partitions_holding(self, keys: DataFrame) -> dict[str, set]:
-        names = [partition.name for partition in self._partitions]
-        holders = self._with_partitions(self.read().join(keys, keys.columns, "left_semi"))
-        found = holders.select(*names).distinct().collect()
-        return {name: {row[name] for row in found} for name in names}
+    def _adopted(self, partitions: Mapping[str, Collection]) -> tuple[DataFrame, Column]:
+        """The adopted rows, which lie in no partition folders, and the condition for being in `partitions`."""
+        rows = self.spark.read.schema(self.schema).parquet(literal_path(self._current().adopted))
+        named = [each for each in self._partitions if each.name in partitions]
+        conditions = [is_one_of(each.column_for(self.schema), partitions[each.name]) for each in named]
+        return self._with_partitions(rows), reduce(and_, conditions, F.lit(True))
 
     def _leaves(self, written: str) -> list[str]:
         """The subfolders of one write that hold its files."""
         leaves = [written]
         for partition in self._partitions:
             below = [(leaf, name) for leaf in leaves for name in self.folder.names(leaf)]
-            leaves = [f"{leaf}/{name}" for leaf, name in below if name.startswith(f"{partition.name}=")]
+            leaves = [f"{leaf}/{name}" for leaf, name in below if name.lstrip("_").startswith(f"{partition.name}=")]
         return leaves
 
     def _current(self) -> _Version:
         if self._seen is None or self.folder.exists(_version_file(self._seen.number + 1)):
             published = [name for name in self.folder.names("_versions") if name.endswith(".json")]
-            fields = json.loads(self.folder.first_line(f"_versions/{published[-1]}")) if published else {}
+            fields = json.loads(self.folder.read_text(f"_versions/{published[-1]}")) if published else {}
             self._seen = _Version(**fields)
         return self._seen
 
     def _commit(self, base: _Version, receipts: Receipts | None = None, **changes: Any) -> None:
         """Publish the successor of `base`. This fails if another writer got there first."""
-        version = replace(base, number=base.number + 1, receipts={**base.receipts, **(receipts or {})}, **changes)
+        kept = {name: note for name, note in {**base.receipts, **(receipts or {})}.items() if note is not None}
+        version = replace(base, number=base.number + 1, receipts=kept, **changes)
         self.folder.publish(_version_file(version.number), json.dumps(asdict(version)).encode())
         self._seen = version
 
@@ -256,7 +276,7 @@ def _folders_of(drafts: Iterable[Draft]) -> list[str]:
 
 
 def _partition_values(folder: str) -> dict[str, str]:
-    return dict(part.split("=", 1) for part in folder.split("/"))
+    return dict(part.lstrip("_").split("=", 1) for part in folder.split("/"))
 
 
 def _within(folders: list[str], partitions: Mapping[str, Collection]) -> list[str]:

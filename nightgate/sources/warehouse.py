@@ -10,33 +10,54 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nightgate import schemas
+from nightgate.curation.conform import latest_deliveries, raw_layout
 from nightgate.functions.parsing import read_date
+from nightgate.marts.event_totals import add_up_claim_changes
 from nightgate.session import query_over, work_folder
 from nightgate.sources.filesystem import Folder
+from nightgate.sources.merged_table import Fold, MergedTable, newest_merge_wins
 from nightgate.sources.stored_table import Partition, StoredTable
 from nightgate.sources.tables import table_path
 
-BATCH_DATE = Partition("batch_date", schemas.DATE, lambda: read_date(F.col("col_1")))
+# Run ids carry the date of their batch.
+RUN_MONTH_PATTERN = r"[0-9]{4}-[0-9]{2}"
+
+
+def _batch_date_of(raw: DataFrame) -> Column:
+    return read_date(F.col("batch_date" if raw_layout(raw) == "named" else "col_1"))
+
+
+def _run_month_of(_: DataFrame) -> Column:
+    return F.nullif(F.regexp_extract("run_id", RUN_MONTH_PATTERN, 0), F.lit(""))
+
+
+BATCH_DATE = Partition("batch_date", schemas.DATE, _batch_date_of)
 # The nightly file that the load took a row from; null for rows that reached RAW in another way.
-DELIVERY = Partition("delivery", schemas.TEXT, lambda: F.lit(None).cast("string"))
-BATCH_WEEK = Partition("batch_week", schemas.DATE, lambda: F.trunc("batch_date", "week"))
-BATCH_MONTH = Partition("batch_month", schemas.DATE, lambda: F.trunc("batch_date", "month"))
-SEEN_MONTH = Partition("seen_month", schemas.DATE, lambda: F.trunc("last_seen", "month"))
-EVENT_MONTH = Partition("event_month", schemas.DATE, lambda: F.trunc(F.col("event_ts").cast("date"), "month"))
+DELIVERY = Partition("delivery", schemas.TEXT, lambda _: F.lit(None).cast("string"))
+BATCH_MONTH = Partition("batch_month", schemas.DATE, lambda _: F.trunc("batch_date", "month"))
+EVENT_DAY = Partition("event_day", schemas.DATE, lambda _: F.col("event_ts").cast("date"))
+RUN_MONTH = Partition("run_month", schemas.TEXT, _run_month_of)
+# The call of the retention job that archived a row.
+MOVE = Partition("move", schemas.BIGINT, lambda _: F.lit(0))
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """Where a table lives. One without a `schema` takes that of its first write."""
+    """Where a table lives. Without a `schema` it takes that of its first write; with a `fold` it is a `MergedTable`."""
 
     layer: str
     schema: StructType | None = None
     partitions: tuple[Partition, ...] = ()
+    fold: Fold | None = None
+
+
+def _evidence(schema: StructType | None = None) -> TableSpec:
+    return TableSpec("CTRL", schema, (RUN_MONTH,))
 
 
 def _dimension(key: str) -> TableSpec:
@@ -46,38 +67,47 @@ def _dimension(key: str) -> TableSpec:
 CORE_TABLES = {
     "raw_snapshot": TableSpec("RAW", schemas.RAW_SNAPSHOT, (BATCH_DATE, DELIVERY)),
     "raw_events": TableSpec("RAW", schemas.RAW_EVENTS, (BATCH_DATE, DELIVERY)),
-    "curated_claims": TableSpec("INT", schemas.CURATED_CLAIMS, (BATCH_MONTH,)),
-    "curated_events": TableSpec("INT", schemas.CURATED_EVENTS, (BATCH_WEEK, EVENT_MONTH)),
+    "curated_claims": TableSpec("INT", schemas.CURATED_CLAIMS, fold=newest_merge_wins("claim_id")),
+    "curated_events": TableSpec("INT", schemas.CURATED_EVENTS, fold=latest_deliveries),
     "dim_policy": _dimension("policy_id"),
     "dim_customer": _dimension("customer_id"),
     "dim_actor": _dimension("actor_id"),
     "daily_mart": TableSpec("GOLD", schemas.DAILY_MART),
-    "run_audit": TableSpec("CTRL", schemas.RUN_AUDIT),
-    "control_result": TableSpec("CTRL", schemas.CONTROL_RESULT),
-    "control_exceptions": TableSpec("CTRL", schemas.CONTROL_EXCEPTIONS),
-    "promotion_history": TableSpec("CTRL", schemas.PROMOTION_HISTORY),
+    "run_audit": TableSpec("CTRL", schemas.RUN_AUDIT, (BATCH_MONTH,)),
+    "control_result": _evidence(schemas.CONTROL_RESULT),
+    "control_exceptions": _evidence(schemas.CONTROL_EXCEPTIONS),
+    "promotion_history": _evidence(schemas.PROMOTION_HISTORY),
 }
 
+# The evidence that the retention job moves to a table `archived_<name>`.
+ARCHIVED_TABLES = ("run_audit", "control_result", "control_result_legacy", "control_exceptions")
+
 # These appear when the job that keeps them first runs.
 JOB_TABLES = {
     "classified_snapshot": TableSpec("RAW"),
-    "seen_claim_keys": TableSpec("RAW", schemas.SEEN_CLAIM_KEYS, (BATCH_WEEK,)),
-    "claim_status_history": TableSpec("INT", partitions=(SEEN_MONTH,)),
-    "claim_ledger": TableSpec("INT", schemas.CLAIM_LEDGER),
-    "payment_ledger": TableSpec("INT", schemas.PAYMENT_LEDGER, (EVENT_MONTH,)),
-    "claim_event_state": TableSpec("INT", schemas.CLAIM_EVENT_STATE),
-    "batch_sketches": TableSpec("GOLD"),
+    "seen_claim_keys": TableSpec("RAW", schemas.SEEN_CLAIM_KEYS, (BATCH_DATE,)),
+    "claim_status_history": TableSpec("INT", fold=newest_merge_wins("claim_id")),
+    "claim_ledger": TableSpec("INT", schemas.CLAIM_LEDGER, (EVENT_DAY,)),
+    "payment_ledger": TableSpec("INT", schemas.PAYMENT_LEDGER, (EVENT_DAY,)),
+    "claim_event_state": TableSpec("INT", schemas.CLAIM_STATE_CHANGES, fold=add_up_claim_changes),
+    "batch_sketches": TableSpec("GOLD", fold=newest_merge_wins("batch_date", "column_name")),
     "batch_status": TableSpec("GOLD", schemas.BATCH_STATUS),
     "payment_days": TableSpec("GOLD", schemas.PAYMENT_DAYS),
     "policy_mart": TableSpec("GOLD"),
     "arrived_files": TableSpec("CTRL"),
-    "contract_violations": TableSpec("CTRL", schemas.CONTRACT_VIOLATIONS),
-    "duplicate_keys": TableSpec("CTRL"),
+    "contract_violations": _evidence(schemas.CONTRACT_VIOLATIONS),
+    "control_result_legacy": _evidence(),
+    "corrections": _evidence(schemas.CORRECTIONS),
+    "duplicate_keys": _evidence(),
+    "expiring_runs": TableSpec("CTRL"),
     "file_manifest": TableSpec("CTRL"),
-    "load_log": TableSpec("CTRL", schemas.LOAD_LOG),
-    "load_rejects": TableSpec("CTRL", schemas.LOAD_REJECTS),
+    "load_log": _evidence(schemas.LOAD_LOG),
+    "load_rejects": _evidence(schemas.LOAD_REJECTS),
     "quarantined_claims": TableSpec("CTRL", partitions=(BATCH_DATE,)),
     "quarantined_events": TableSpec("CTRL"),
+    "replaced_events": _evidence(),
+    "replaced_snapshot": _evidence(),
+    **{f"archived_{name}": TableSpec("CTRL", partitions=(MOVE,)) for name in ARCHIVED_TABLES},
 }
 TABLES = CORE_TABLES | JOB_TABLES
 
@@ -101,11 +131,14 @@ class Warehouse:
             warehouse[name].adopt(table_path(tables_dir, name), TABLES[name].schema)
         return warehouse
 
-    def __getitem__(self, name: str) -> StoredTable:
+    def __getitem__(self, name: str) -> StoredTable | MergedTable:
         if name not in self._tables:
             spec = TABLES[name]
             path = self.path(spec.layer.lower(), name)
-            self._tables[name] = StoredTable(self.spark, path, spec.schema, spec.partitions)
+            if spec.fold:
+                self._tables[name] = MergedTable(self.spark, path, spec.schema, spec.fold)
+            else:
+                self._tables[name] = StoredTable(self.spark, path, spec.schema, spec.partitions)
         return self._tables[name]
 
     def path(self, *parts: str) -> str:

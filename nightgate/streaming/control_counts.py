@@ -1,7 +1,8 @@
 """Keeping the blocking control counts of every batch current while its rows are still arriving.
 
 The counts add up across increments. Duplicates do too, as an increment's rows that have a claim
-key less the keys that it is the first to bring, so the copies may arrive far apart.
+key less the keys that it is the first to bring, so the copies may arrive far apart. Only the
+keys of the increment's own batches are read for that.
 """
 
 from __future__ import annotations
@@ -11,10 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from nightgate.controls.register import NON_NEGATIVE, PRIVACY_DOMAIN
+from nightgate.curation.claims import batch_dates
 from nightgate.functions.claims import claim_key
 from nightgate.functions.values import or_zero, pass_or_fail
 from nightgate.operators.keyed import union_all
-from nightgate.sources.warehouse import BATCH_WEEK, Warehouse
+from nightgate.sources.warehouse import Warehouse
 from nightgate.streaming.increments import follow, has_applied, receipt_of
 
 _CLAIM_IN_BATCH = ["batch_date", "claim_key"]
@@ -26,14 +28,15 @@ def follow_control_counts(warehouse: Warehouse, stream: DataFrame, every: str |
     seen, status = warehouse["seen_claim_keys"], warehouse["batch_status"]
 
     def apply(rows: DataFrame, increment: int) -> None:
-        weeks = [week for (week,) in rows.select(BATCH_WEEK.derive()).distinct().collect()]
-        if not has_applied(seen, increment):
-            keys = rows.select(*_CLAIM_IN_BATCH).dropna().distinct().withColumn("increment", F.lit(increment))
-            seen.append_new(keys, _CLAIM_IN_BATCH, receipt_of(increment), batch_week=weeks)
+        if has_applied(seen, increment):
+            return
+        keys = rows.select(*_CLAIM_IN_BATCH).dropna().distinct()
+        known = seen.read(batch_date=batch_dates(rows)).hint("merge")
+        first_seen = seen.stage(keys.join(known, _CLAIM_IN_BATCH, "left_anti"), rebalance=True)
         if not has_applied(status, increment):
-            first_seen = seen.read(batch_week=weeks).where(F.col("increment") == increment)
-            not_duplicates = first_seen.select("batch_date", F.lit(-1).alias("duplicate_rows"))
+            not_duplicates = first_seen.read().select("batch_date", F.lit(-1).alias("duplicate_rows"))
             status.overwrite(_add_up(union_all([status.read(), rows, not_duplicates])), receipt_of(increment))
+        seen.publish([first_seen], receipt_of(increment))
 
     tallies = stream.where(F.isnotnull("batch_date")).select(
         "batch_date",

@@ -1,34 +1,39 @@
 """Three jobs that follow a stream of RAW event rows. Each has its own tables and progress, and can run alone.
 
-The two that keep totals append every delivery to a ledger, in just the columns that they need.
-What an increment touches is restated from the latest deliveries in that ledger rather than
-adjusted, so a correction replaces what it corrects and applying an increment twice changes nothing.
+An increment costs what its own rows cost, however long the history is. The two jobs that keep totals append
+every delivery to a ledger that is divided by the day of the event. They look up only the increment's events
+there, take back what those correct, and add the difference to the totals.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from nightgate.curation.conform import current_events, typed_events
-from nightgate.curation.events import unidentified_rows, upsert_events
-from nightgate.functions.values import is_one_of
-from nightgate.marts.event_totals import claim_totals, daily_payments
-from nightgate.operators.keyed import lookup
-from nightgate.session import concurrently
+from nightgate.curation.conform import EVENT_IDENTITY, current_events, latest_deliveries, typed_events
+from nightgate.curation.events import unidentified_rows
+from nightgate.marts.event_totals import claim_changes, with_payment_changes
+from nightgate.operators.keyed import broadcast_if_few, union_all
+from nightgate.schemas import EVENT_KEY
+from nightgate.session import concurrently, materialize
+from nightgate.sources.stored_table import Receipts, StoredTable
 from nightgate.sources.warehouse import Warehouse
 from nightgate.streaming.increments import follow, has_applied, receipt_of
 
+# Stores the effect of an increment, given its changes, its deliveries and the receipt to write with it.
+type Update = Callable[[DataFrame, DataFrame, Receipts], object]
+
 
 def follow_events(warehouse: Warehouse, stream: DataFrame, every: str | None = None) -> StreamingQuery:
     """Start keeping `curated_events`, and `quarantined_events` for the rows without a key."""
     quarantine = warehouse["quarantined_events"]
 
     def apply(raw: DataFrame, increment: int) -> None:
-        writes = [partial(upsert_events, warehouse["curated_events"], typed_events(raw))]
+        writes = [partial(warehouse["curated_events"].merge, latest_deliveries(typed_events(raw)))]
         if not has_applied(quarantine, increment):
             writes.append(partial(quarantine.append, unidentified_rows(raw), receipt_of(increment)))
         concurrently(warehouse.spark, writes)
@@ -37,29 +42,55 @@ def follow_events(warehouse: Warehouse, stream: DataFrame, every: str | None = N
 
 
 def follow_claim_states(warehouse: Warehouse, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Start keeping `claim_event_state`: each claim's status and payments according to its events."""
-    ledger = warehouse["claim_ledger"]
+    """Start keeping `claim_event_state`: each claim's status and payments according to its events.
+
+    Only a correction that takes a status away makes it look for that claim's other events in the whole ledger.
+    """
+    ledger, states = warehouse["claim_ledger"], warehouse["claim_event_state"]
 
-    def apply(deliveries: DataFrame, _: int) -> None:
-        changed = ledger.append(deliveries).select("claim_id", F.lit(True).alias("has_changed")).distinct()
-        of_changed = lookup(ledger.read(), changed, ["claim_id"]).where("has_changed")
-        restated = claim_totals(current_events(of_changed, ledger.schema.names))
-        warehouse["claim_event_state"].upsert(restated, ["claim_id"])
+    def update(changes: DataFrame, deliveries: DataFrame, receipt: Receipts) -> None:
+        changes = materialize(changes, "changes")
+        bereft = changes.where("new_status IS NOT NULL AND new.new_status IS NULL").select("claim_id")
+        if count := bereft.count():
+            own = ledger.read().union(deliveries).join(broadcast_if_few(bereft, count), "claim_id", "left_semi")
+            changes = union_all([changes, current_events(own, ledger.schema.names).withColumn("sign", F.lit(0))])
+        states.merge(claim_changes(changes), receipt)
 
+    apply = partial(_book, ledger, states, update)
     return follow(typed_events(stream).select(*ledger.schema.names), warehouse, "claim_states", apply, every)
 
 
 def follow_payment_days(warehouse: Warehouse, stream: DataFrame, every: str | None = None) -> StreamingQuery:
     """Start keeping `payment_days`: the payment totals by the day on which they were made."""
-    ledger = warehouse["payment_ledger"]
+    ledger, days = warehouse["payment_ledger"], warehouse["payment_days"]
 
-    def apply(deliveries: DataFrame, _: int) -> None:
-        event_date = F.col("event_ts").cast("date").alias("event_date")
-        changed = [row.event_date for row in ledger.append(deliveries).select(event_date).dropna().distinct().collect()]
-        of_months = ledger.read(event_month={day.replace(day=1) for day in changed})
-        of_changed = of_months.select("*", event_date).where(is_one_of("event_date", changed))
-        restated = daily_payments(current_events(of_changed, ledger.schema.names))
-        warehouse["payment_days"].upsert(restated, ["event_date"])
+    def update(changes: DataFrame, _: DataFrame, receipt: Receipts) -> None:
+        days.overwrite(with_payment_changes(days.read(), changes), receipt)
 
     payments = typed_events(stream).where(F.col("event_type") == "PAYMENT").select(*ledger.schema.names)
-    return follow(payments, warehouse, "payment_days", apply, every)
+    return follow(payments, warehouse, "payment_days", partial(_book, ledger, days, update), every)
+
+
+def _book(ledger: StoredTable, totals: StoredTable, update: Update, rows: DataFrame, increment: int) -> None:
+    """Update the totals and then extend the ledger, so a restart in between still finds the same changes."""
+    if has_applied(ledger, increment):
+        return
+    draft = ledger.stage(rows, rebalance=True)
+    if not has_applied(totals, increment):
+        deliveries = draft.read().dropna(subset=EVENT_IDENTITY)
+        same_days = ledger.read(event_day=draft.values("event_day") - {None})
+        update(_changes(same_days.dropna(subset=EVENT_IDENTITY), deliveries), deliveries, receipt_of(increment))
+    ledger.publish([draft], receipt_of(increment))
+
+
+def _changes(booked: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """For each event whose latest delivery is now another: that one with `sign` 1, and any earlier one with -1.
+
+    Both carry the latest as `new`. After its key, a ledger's columns are in the order that tells which that is.
+    """
+    earlier = booked.join(broadcast_if_few(deliveries.select(*EVENT_KEY)), list(EVENT_KEY), "left_semi")
+    delivery = F.struct(*deliveries.drop(*EVENT_KEY).columns)
+    events = union_all([earlier.withColumn("is_booked", F.lit(True)), deliveries]).groupBy(*EVENT_KEY)
+    latest = events.agg(F.max(delivery).alias("new"), F.max(F.when(F.col("is_booked"), delivery)).alias("old"))
+    signed = latest.where("NOT new <=> old").selectExpr("*", "stack(2, 1, new, -1, old) AS (sign, event)")
+    return signed.where("event IS NOT NULL").select(*EVENT_KEY, "event.*", "sign", "new")

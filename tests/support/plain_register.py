@@ -28,12 +28,12 @@ def entries(tables_dir: str) -> list[dict]:
     return found
 
 
-def sql_result(entry: dict, tables_dir: str, day: date) -> dict:
+def sql_result(entry: dict, tables_dir: str, day: date, **bound: str) -> dict:
     text = entry.get("sql_text")
     if text is None:
         return BROKEN
     values = {"batch_date": str(day), "prev_batch_date": str(day - timedelta(1)), "run_id": f"run_{day}_021500"}
-    values |= {"threshold": entry["threshold"], **entry["params"]}
+    values |= {"threshold": entry["threshold"], **bound, **entry["params"]}
     try:
         with connect(tables_dir) as connection:
             used = {name: values[name] for name in re.findall(r":(\w+)", text)}

@@ -56,12 +56,12 @@ def stopping_before(table: str, write_no: int = 1, error: type[BaseException] =
     """Stop the job when it has written files for `table` for the `write_no`-th time, but not yet published them."""
     publish, seen = Folder.publish, []
 
-    def publish_or_stop(folder: Folder, name: str, line: str) -> None:
+    def publish_or_stop(folder: Folder, name: str, content: bytes) -> None:
         if folder.path.endswith(f"/{table}"):
             seen.append(name)
             if len(seen) == write_no:
                 raise error(f"stopped before {table}")
-        publish(folder, name, line)
+        publish(folder, name, content)
 
     with patch.object(Folder, "publish", publish_or_stop):
         yield

@@ -3,24 +3,28 @@ from __future__ import annotations
 import hashlib
 import json
 from dataclasses import replace
+from datetime import time, timedelta
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from nightgate.controls import register
 from nightgate.controls.batches import Batches
-from nightgate.controls.queries import control_custom_sql
+from nightgate.controls.queries import control_custom_sql, register_recheck
 from nightgate.controls.register import NON_NEGATIVE, PROMOTION_GATE, RULE_LIBRARY, Control
 from nightgate.controls.register_file import read_register_file
 from nightgate.controls.results import cleared_runs, store_results, summarise
 from nightgate.controls.severity import run_sign_procedure
-from nightgate.controls.suite import run_suite
+from nightgate.controls.suite import check_run, run_suite
+from nightgate.controls.trials import recheck_history, try_prechecks
 from nightgate.evidence.audit import Run
 from nightgate.schemas import CONTROL_RESULT
 from nightgate.session import local_frame
 from tests.support import plain_register
 from tests.support.compare import assert_same_rows
 from tests.support.deliveries import claim, write_pair
-from tests.support.rows import DAY_1, DAY_2, DAY_3, claim_row, event_row, events_of, snapshot_of, values
+from tests.support.rows import DAY_1, DAY_2, DAY_3, DAY_4, claim_row, event_row, events_of, snapshot_of, values
 
 SOUND_RUN, FAULTY_RUN, EMPTY_RUN = map(Run.scheduled, (DAY_1, DAY_2, DAY_3))
 
@@ -170,7 +174,7 @@ def test_a_register_file_brings_its_statements_and_contracts(spark, loaded, tmp_
     (tmp_path / "controls.yaml").write_text("""
         controls:
           - {id: FEW_ROWS, severity: warn, sql_path: count.sql, threshold: 3}
-          - {id: C1_SCHEMA, type: precheck, params: {snapshot_contract: short.json}}
+          - {id: C1_SCHEMA, type: precheck, params: {snapshot_schema: short.json}}
           - {description: An entry without an id is none.}
     """)
     controls = register.load_controls(read_register_file(spark, tmp_path / "controls.yaml"))
@@ -189,3 +193,62 @@ def test_a_register_file_with_a_stray_path_or_key_is_refused(spark, tmp_path, en
     (tmp_path / "controls.json").write_text(json.dumps([entry]))
     with pytest.raises(ValueError, match="outside|unknown keys"):
         read_register_file(spark, tmp_path / "controls.json")
+
+
+def test_a_second_check_under_one_run_id_stores_its_own_count_and_exceptions(spark, loaded):
+    check_run(loaded, FAULTY_RUN, [NON_NEGATIVE])
+    loaded["raw_snapshot"].append(snapshot_of(spark, claim_row(DAY_2, "LATE", (-1, 0, 0))))
+    check_run(loaded, FAULTY_RUN, [NON_NEGATIVE])
+    assert values(loaded["control_result"], "fail_count") == [1, 2]
+    assert values(loaded["control_exceptions"], "claim_id") == ["A", "A", "LATE"]
+
+
+def test_a_type_that_the_caller_does_not_allow_is_an_error(loaded):
+    (result,) = run_suite(Batches(loaded, [SOUND_RUN]), [NON_NEGATIVE], types=register.BASIC_TYPES)
+    assert (result.status, result.fail_count) == ("ERROR", 1)
+
+
+def test_prechecks_follow_their_parameters_and_refuse_unknown_ones(loaded, tmp_path, drop_path, open_drop):
+    def given(control: Control, **params) -> Control:
+        return replace(control, params=json.dumps(params))
+
+    write_pair(drop_path, DAY_1, [claim(DAY_1, "A")])
+    (tmp_path / "brief.json").write_text('{"properties": {"note": {"maxLength": 3}, "absent": {"maxLength": 0}}}')
+    check_run(loaded, SOUND_RUN, [NON_NEGATIVE])
+    trials = {
+        "audit": given(register.RUN_IS_AUDITED, table="CTRL.CONTROL_RESULT"),
+        "contract": given(register.FILE_SCHEMA, events_schema=str(tmp_path / "brief.json")),
+        "header": given(register.FILE_SCHEMA, snapshot_required_headers=["branch_code"]),
+    }
+    tried = values(try_prechecks(loaded, open_drop(), trials), "trial", "status", "fail_count", "violation_count")
+    assert tried == [("audit", "PASS", 0, None), ("contract", "FAIL", 1, 1), ("header", "FAIL", 1, 0)]
+    assert statuses(loaded, SOUND_RUN, given(register.RUN_IS_AUDITED, min_rows=0, tabel="run_audit")) == ["ERROR"]
+
+
+def test_a_recheck_compares_each_batch_with_the_one_that_really_came_before(spark, loaded):
+    loaded["raw_snapshot"].append(snapshot_of(spark, claim_row(DAY_4, "A")))
+    lost_rows = "count_if(batch_date = :prev_batch_date) - count_if(batch_date = :batch_date)"
+    shrinks = Control("U1", "sql", sql_text=f"SELECT greatest({lost_rows}, 0) AS fail_count FROM raw_snapshot")
+    report = recheck_history(loaded, [shrinks], time(12))
+    compared = values(report, "batch_date", "prev_batch_date", "status")
+    assert compared[1:] == [(DAY_2, DAY_1, "PASS"), (DAY_4, DAY_2, "FAIL")]
+    filed = ("run_2026-03-05_120000", "batch_exception_2", '{"previous": "2026-03-03", "rows": null}', "BLOCK")
+    assert values(loaded["control_exceptions"], "run_id", "claim_id", "error_message", "severity") == [filed]
+    assert loaded["control_result"].read().count() == 3
+
+
+def test_the_recheck_of_the_register_agrees_with_duckdb(spark, data_root, tmp_path):
+    snapshot = pq.read_table(data_root / "sf0.001/raw_snapshot.parquet")
+    days = sorted(set(snapshot["batch_date"].drop_null().to_pylist()))[1::12]
+    pq.write_table(snapshot.filter(pc.field("batch_date").isin(days)), tmp_path / "raw_snapshot.parquet")
+    for name in ("raw_events.parquet", "control_register.parquet"):
+        (tmp_path / name).symlink_to(data_root / "sf0.001" / name)
+
+    expected, figures = [], ["status", "total_count", "fail_count", "variance"]
+    for previous, day in zip([days[0] - timedelta(1), *days], days):
+        for entry in plain_register.entries(str(tmp_path)):
+            if entry["enabled"] and entry["control_type"] == "sql":
+                result = plain_register.sql_result(entry, str(tmp_path), day, prev_batch_date=str(previous))
+                expected.append((day, entry["entry_no"], previous, *map(result.get, figures)))
+    rechecked = register_recheck(spark, str(tmp_path))
+    assert_same_rows(rechecked.select("batch_date", "entry_no", "prev_batch_date", *figures), expected)

@@ -1,18 +1,18 @@
-"""The block reader against a character-by-character parser, with blocks cut at every possible place."""
+"""The reader against a character-by-character parser, with splits cut at every possible place."""
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
 from pathlib import Path
+from random import Random
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
-from pyspark.errors import PythonException
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from nightgate.functions.csv_text import split_fields
-from nightgate.sources.csv_blocks import Block, split_records, summarise
-from nightgate.sources.csv_records import index_files, read_records
+from nightgate.sources import csv_records
 from nightgate.sources.drop_folder import DropFolder
 from tests.support.awkward_tables import NOTES
 from tests.support.compare import final_plan
@@ -21,16 +21,17 @@ from tests.support.deliveries import csv_line
 WIDTH = 4
 
 
-def parse_slowly(text: str) -> list[list[str]]:
-    """The still quoted fields of each record after the header."""
-    body = (text if text.endswith("\n") else text + "\n").partition("\n")[2]
+def parse_slowly(text: str) -> tuple[list[list[str]], bool]:
+    """The still quoted fields of each whole record after the header, and whether an unfinished one follows."""
+    header, _, body = (text if text.endswith("\n") else text + "\n").partition("\n")
     records, fields, state = [], [""], "start"
-    for at, char in enumerate(body):
-        if char in ",\n" and (state != "quoted" or at == len(body) - 1):
+    for char in body:
+        if char in ",\n" and state != "quoted":
             state = "start"
             if char == ",":
                 fields.append("")
             else:
+                fields[-1] = fields[-1].removesuffix("\r" if header.endswith("\r") else "")
                 records += [fields] if fields != [""] else []
                 fields = [""]
             continue
@@ -39,100 +40,99 @@ def parse_slowly(text: str) -> list[list[str]]:
             state = {"start": "quoted", "quoted": "closed", "closed": "quoted", "plain": "plain"}[state]
         elif state != "quoted":
             state = "plain"
-    return records
+    return records, state == "quoted"
 
 
 def unquote(field: str) -> str:
     return field[1:-1].replace('""', '"') if field.startswith('"') and field.endswith('"') else field
 
 
-def read_in_blocks(path: Path, block_bytes: int) -> list[dict]:
-    inside, rows = False, []
-    for start in range(0, path.stat().st_size, block_bytes):
-        block = Block(f"file:{path}", start, start + block_bytes)
-        (summary,) = next(summarise(block)).to_pylist()
-        if summary["records"][inside]:
-            block = block._replace(digest=summary["digest"], begins_inside=inside, records_before=len(rows))
-            block = block._replace(ends_inside=summary["ends_inside"][inside])
-            found = [row for batch in split_records(block, WIDTH, ()) for row in batch.to_pylist()]
-            assert len(found) == summary["records"][inside]
-            rows += found
-        inside = summary["ends_inside"][inside]
-    return rows
-
-
-def read_with_spark(spark, path: Path, block_bytes: int, **columns):
-    indexes = index_files(spark, {f"file:{path}": path.stat().st_size}, block_bytes=block_bytes)
-    return read_records(spark, indexes.values(), **columns)
-
-
-@pytest.fixture(scope="module")
-def scratch_file(tmp_path_factory) -> Path:
-    return tmp_path_factory.mktemp("csv") / "any.csv"
-
-
-@settings(max_examples=600, deadline=None, database=None)
-@given(text=st.text('a,,"""\n\né\\\r', max_size=60), block_bytes=st.integers(1, 25))
-def test_any_text_in_any_blocks_reads_as_it_does_in_sequence(scratch_file, text, block_bytes):
-    scratch_file.write_bytes(text.encode())
-    expected = [
-        (number, ",".join(fields), *[*map(unquote, fields), *[None] * WIDTH][:WIDTH])
-        for number, fields in enumerate(parse_slowly(text), start=1)
-    ]
-    columns = ["record_no", "record_text", *(f"col_{position + 1}" for position in range(WIDTH))]
-    assert [tuple(map(row.get, columns)) for row in read_in_blocks(scratch_file, block_bytes)] == expected
-
-
-@pytest.mark.parametrize("block_bytes", [7, 64, 10_000])
-def test_written_fields_come_back_exactly(spark, tmp_path, block_bytes):
+def deliver(spark, folder: Path, *contents: str, name: str = "events") -> DropFolder:
+    for number, content in enumerate(contents):
+        (folder / f"claims_{name}{number:04d}_20260301.csv").write_bytes(content.encode())
+    return DropFolder(spark, str(folder))
+
+
+@pytest.fixture
+def split_at(spark, spark_settings, monkeypatch):
+    """Sets the size of splits. Their summaries stay in memory, or Spark would cut that file into as tiny ones."""
+    monkeypatch.setattr(csv_records, "materialize", lambda rows, _: spark.createDataFrame(rows.toArrow()))
+    spark_settings({"spark.sql.files.maxPartitionNum": 5})
+    return lambda size: spark_settings({"spark.sql.files.maxPartitionBytes": size})
+
+
+@pytest.mark.parametrize("split_bytes", [1, 7, 25])
+def test_any_text_in_any_splits_reads_as_it_does_in_sequence(spark, tmp_path, spark_settings, split_at, split_bytes):
+    split_at(split_bytes)
+    spark_settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 11})
+    spark_settings({"spark.sql.sources.parallelPartitionDiscovery.threshold": 1000})
+    chance = Random(split_bytes)
+    texts = ["".join(chance.choices('a,,"""\n\né\\\r', k=chance.randrange(60))) for _ in range(200)]
+    drop, found = deliver(spark, tmp_path, *texts), defaultdict(list)
+    for name, *record in drop.records(WIDTH).drop("fits_header").collect():
+        found[name].append(tuple(record))
+
+    for text, (name, index) in zip(texts, drop.indexes().items(), strict=True):
+        records, is_cut_off = parse_slowly(text)
+        expected = [
+            (number, *[*map(unquote, fields), *[None] * WIDTH][:WIDTH], ",".join(fields))
+            for number, fields in enumerate(records, start=1)
+        ]
+        assert sorted(found[name])[: len(records)] == expected
+        assert index.row_count == len(found[name]) == len(records) + is_cut_off
+        assert index.open_quote_at == (index.row_count if is_cut_off else None)
+
+
+@pytest.mark.parametrize("split_bytes", [7, 64, 10_000])
+def test_written_fields_come_back_exactly(spark, tmp_path, split_at, split_bytes):
+    split_at(split_bytes)
     written = [(first, second) for first in NOTES for second in ["x" * 90 + "\n" * 30, *NOTES[:4]]]
-    path = tmp_path / "a b%20+[é].csv"
-    path.write_bytes("\n".join(["one,two", *map(csv_line, written)]).encode())
-    rows = read_with_spark(spark, path, block_bytes, width=2).sort("record_no").collect()
+    drop = deliver(spark, tmp_path, "\n".join(["one,two", *map(csv_line, written)]), name="a b%20+[é]")
+    rows = sorted(drop.records(2).collect())
     assert [(row.col_1, row.col_2) for row in rows] == written
     assert [row.record_no for row in rows] == list(range(1, len(written) + 1))
-    assert {(row.file_name, row.fits_header) for row in rows} == {(path.name, True)}
+    assert {(row.file_name, row.fits_header) for row in rows} == {(drop.names[0], True)}
 
 
 def test_fields_by_name_tell_empty_from_lacking(spark, tmp_path):
-    path = tmp_path / "named.csv"
-    path.write_text('a,"b",a\n1,,3\n4\n')
-    rows = read_with_spark(spark, path, 100, names=["a", "b", "c"]).sort("record_no").collect()
+    rows = deliver(spark, tmp_path, 'a,"b",a\n1,,3\n4\n').records(names=["a", "b", "c"]).sort("record_no").collect()
     assert [(*row.by_name, row.fits_header) for row in rows] == [("3", "", None, True), (None, None, None, False)]
     assert rows[0].absent_names == ["c"]
 
 
-def test_one_large_file_is_read_by_many_tasks_without_a_shuffle(spark, tmp_path):
+@pytest.mark.parametrize(("note", "shuffles"), [("one line, padded to some length", 0), ("two\nlines, also padded", 1)])
+def test_one_large_file_is_read_by_many_tasks_and_only_broken_records_are_shuffled(
+    spark, tmp_path, split_at, note, shuffles
+):
+    split_at(1 << 20)
     count = 150_000
-    lines = (f'{number},"two\nlines, padded to some length"\n' for number in range(1, count + 1))
-    (tmp_path / "claims_events_20260301.csv").write_text("n,note\n" + "".join(lines))
-    records = DropFolder(spark, str(tmp_path)).records(1)
+    drop = deliver(spark, tmp_path, "n,note\n" + "".join(f'{number},"{note}"\n' for number in range(1, count + 1)))
+    records = drop.records(1)
     misplaced = records.where(F.col("col_1").cast("bigint") != F.col("record_no"))
-    assert "Exchange" not in final_plan(misplaced) and misplaced.isEmpty()
-    per_task = [row["count"] for row in records.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(per_task) == count and len(per_task) >= min(4, spark.sparkContext.defaultParallelism)
+    plan = final_plan(misplaced)
+    assert len(re.findall("- Exchange ", plan)) == shuffles and "FileScan text" in plan and misplaced.isEmpty()
+    assert records.count() == drop.record_counts().first().row_count == count
+    assert drop.indexes()[drop.names[0]].split_count >= 4 <= records.rdd.getNumPartitions()
 
 
-def test_crlf_files_read_like_plain_ones(spark, tmp_path):
-    (tmp_path / "claims_events_20260301.csv").write_bytes(b'a,b\r\n1,"x\r\ny"\r\n\r\n2,z\r\n')
-    drop = DropFolder(spark, str(tmp_path), crlf=True)
-    assert list(drop.header_lines().values()) == ["a,b"]
-    assert sorted(tuple(row.by_name) for row in drop.records(names=["a", "b"]).collect()) == [("1", "x\ny"), ("2", "z")]
+def test_crlf_files_read_like_plain_ones_in_the_same_folder(spark, tmp_path):
+    drop = deliver(spark, tmp_path, 'a,b\r\n1,"x\ny\r\nz"\r\n\r\n2,z\r\n', 'a,b\n1,"x\ny\r\nz"\n\n2,z\n')
+    assert sorted(drop.headers().select("header_line", "line_ending").collect()) == [("a,b", "CRLF"), ("a,b", "LF")]
+    found = sorted(tuple(row.by_name) for row in drop.records(names=["a", "b"]).collect())
+    assert found == [("1", "x\ny\r\nz")] * 2 + [("2", "z")] * 2
 
 
-def test_fingerprints_follow_the_content_alone(spark, tmp_path):
-    for day, content in enumerate(["h\n1\n2\n", "h\n1\n2\n", "h\n2\n1\n", "H\n1\n2\n", ""], start=1):
-        (tmp_path / f"claims_events_2026030{day}.csv").write_text(content)
-    fingerprints = [index.fingerprint for index in DropFolder(spark, str(tmp_path)).indexes().values()]
+def test_fingerprints_follow_the_content_alone(spark, tmp_path, split_at):
+    fingerprints = deliver(spark, tmp_path, "h\n1\n2\n", "h\n1\n2\n", "h\n2\n1\n", "H\n1\n2\n", "").fingerprints()
     assert fingerprints[0] == fingerprints[1] and len(set(fingerprints)) == 4
+    split_at(2)
+    assert DropFolder(spark, str(tmp_path)).fingerprints() == fingerprints
 
 
 def test_a_file_that_changes_between_the_passes_fails_the_job(spark, tmp_path):
-    path = tmp_path / "changing.csv"
-    path.write_text("h\n1\n")
-    records = read_with_spark(spark, path, 100)
-    path.write_text("h\n2\n")
-    with pytest.raises(PythonException, match="changed while it was being read"):
+    records = deliver(spark, tmp_path, "h\n1\n").records()
+    deliver(spark, tmp_path, "h\n2\n")
+    with pytest.raises(PySparkException, match="changed while it was being read"):
         records.collect()
 
 

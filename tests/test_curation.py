@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date, datetime
 from decimal import Decimal
 
-from nightgate.curation.claims import promote_dates
+from nightgate.curation.claims import batch_dates, promote_dates
 from nightgate.curation.classification import COLUMN_CLASSES, column_classes, publish_extracts, tag_columns
 from nightgate.curation.dimensions import add_new_keys
 from nightgate.curation.events import merge_events
@@ -14,9 +14,9 @@ from nightgate.curation.status_history import extend_status_history, status_peri
 from nightgate.marts.daily import kpi_view, refresh_mart
 from nightgate.plans import layers
 from nightgate.sources.warehouse import CORE_TABLES
-from tests.support.awkward_tables import DAYS, write_awkward_tables
+from tests.support.awkward_tables import write_awkward_tables
 from tests.support.compare import assert_same_rows
-from tests.support.rows import DAY_1, DAY_2, LOADED_AT, claim_row, event_row, events_of, snapshot_of, values
+from tests.support.rows import DAY_1, DAY_2, DAY_3, LOADED_AT, claim_row, event_row, events_of, snapshot_of, values
 
 
 def test_ids_match_exactly_and_an_old_date_rolls_its_claims_back(spark, warehouse):
@@ -39,13 +39,13 @@ def test_the_views_follow_refreshes_and_an_emptied_date_keeps_its_old_row(spark,
     assert_same_rows(spark.table(kpi_view(warehouse, "denial_rate")), [(DAY_1, 0.0), (DAY_2, 1.0)])
 
 
-def test_a_correction_rewrites_only_its_weeks_and_merging_again_changes_nothing(spark, warehouse):
+def test_a_correction_rewrites_nothing_and_merging_again_changes_nothing(spark, warehouse):
     january = date(2026, 1, 5)
     payment = {"event_ts": "2026-01-04 10:00:00", "event_type": "PAYMENT"}
     first = [event_row(january, "OLD"), event_row(DAY_1, "A", **payment, amount_delta="1"), event_row(DAY_1, None)]
     table = warehouse["curated_events"]
     merge_events(warehouse, events_of(spark, *first))
-    untouched = [path for path in table.locations() if f"batch_week={january}" in path]
+    untouched = table.locations()
 
     merge_events(warehouse, events_of(spark, event_row(date(2026, 3, 9), "A", **payment, amount_delta="2")))
     assert untouched and set(untouched) < set(table.locations())
@@ -67,11 +67,20 @@ def test_a_dimension_never_changes_a_key_that_it_has(spark, warehouse):
 def test_extending_the_status_history_equals_rebuilding_it(spark, warehouse, tmp_path):
     write_awkward_tables(tmp_path)
     raw, table = spark.read.parquet(str(tmp_path / "raw_snapshot.parquet")), warehouse["claim_status_history"]
-    for through in (DAYS[1], DAYS[2], DAYS[2], DAYS[-1], date.max):
-        extend_status_history(table, raw.where(raw.batch_date <= through))
+    days = batch_dates(raw)
+    for dates in (days[:2], days[2:3], days[2:3], days[5:], days[3:5]):
+        extend_status_history(table, raw, dates)
     assert_same_rows(table.read(), status_periods(raw))
 
 
+def test_a_date_that_comes_late_splits_the_period_that_it_falls_in(spark, warehouse):
+    raw = snapshot_of(spark, claim_row(DAY_1, "A"), claim_row(DAY_2, "A", claim_status="DENIED"), claim_row(DAY_3, "A"))
+    for day in (DAY_1, DAY_3, DAY_2):
+        extend_status_history(warehouse["claim_status_history"], raw, [day])
+    periods = values(warehouse["claim_status_history"], "period_no", "claim_status", "valid_to")
+    assert periods == [(1, "OPEN", DAY_2), (2, "DENIED", DAY_3), (3, "OPEN", None)]
+
+
 def test_salvaging_twice_adds_nothing_and_keeps_other_batches_in_quarantine(spark, warehouse):
     salvage(warehouse, snapshot_of(spark, claim_row(DAY_1, "OLD", pii_class="?")))
     rows = [claim_row(DAY_2, "A"), claim_row(DAY_2, "A"), claim_row(DAY_2, "B", (-1, 0, 0)), claim_row(None, "C")]

@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import json
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from nightgate.controls import register
 from nightgate.evidence import dashboard
 from nightgate.evidence.audit import record_promotions
-from nightgate.evidence.export import EvidenceExport, evidence_documents
+from nightgate.evidence.export import EvidenceExport, file_of
 from nightgate.evidence.results import append_results, upgrade_results, with_register
+from nightgate.evidence.retention import archive_old_runs
+from nightgate.reports import run_report
 from nightgate.schemas import CONTROL_RESULT, RUN_AUDIT
 from nightgate.session import local_frame
 from tests.support.awkward_tables import LAYOUTS
 from tests.support.compare import assert_same_rows
-from tests.support.rows import Stopped, stopping_before, values
+from tests.support.rows import DAY_1, DAY_2, Stopped, stopping_before, values
 
 THEN = datetime(2025, 10, 5, 2, 30, 0, 1)
 
@@ -54,23 +56,68 @@ def test_the_history_gets_only_the_runs_that_it_lacks(warehouse, audit):
     assert values(warehouse["promotion_history"], "run_id") == ["a", "b"]
 
 
-def test_a_second_export_replaces_the_first_and_each_run_can_be_found(spark, tmp_path, results, audit):
+def documents_in(folder: Path) -> list[dict]:
+    """Every document in any file below `folder`, as a plain JSON parser reads it."""
+    documents = []
+    for path in sorted(folder.rglob("*.json")):
+        rest = path.read_text("utf-8")
+        while rest:
+            document, end = json.JSONDecoder().raw_decode(rest)
+            assert path.name == file_of(document["run_id"])
+            documents.append(document)
+            rest = rest[end:].lstrip()
+    return documents
+
+
+def test_a_second_export_leaves_one_copy_and_each_run_can_be_found(spark, tmp_path, results, audit):
+    export, dated = EvidenceExport(spark, str(tmp_path)), "run_2026-03-02_021500"
+    export.write(results("run_2026-03-01_021500", dated), audit())
+    export.write(results('a/"é}', 'a/"é}', dated), audit('a/"é}', "no results"))
+    sizes = [(each["run_id"], len(each["results"]), len(each["audit"])) for each in documents_in(tmp_path)]
+    assert sizes == [(dated, 1, 0), ('a/"é}', 2, 1)]
+    assert values(export.results('a/"é}'), "status", "audit_rows") == [("PASS", 1)] * 2
+    assert [name.rpartition("/")[2] for name in export.audit(dated).inputFiles()] == ["2026-03-02.json"]
+
+
+def test_a_run_of_50_000_results_is_one_document(spark, tmp_path, results, audit):
     export = EvidenceExport(spark, str(tmp_path))
-    export.write(evidence_documents(results("gone"), audit()))
-    folder = export.write(evidence_documents(results("a/é", "a/é", "b"), audit("a/é", "no results")))
-    assert values(export.documents(), "run_id") == ["a/é", "b"]
-    (document,) = export.documents("a/é").collect()
-    assert (len(document.results), len(document.audit)) == (2, 1)
-    files = Path(folder.removeprefix("file:")).glob("*/*.json")
-    lines = [line for file in files for line in file.read_bytes().splitlines()]
-    assert sorted(json.loads(line)["run_id"] for line in lines) == ["a/é", "b"]
-
-
-def test_a_huge_run_continues_on_further_pages(results, audit):
-    documents = evidence_documents(results(*["hot"] * 500, "small"), audit("hot"), entries_per_page=50)
-    sizes = values(documents.where("run_id = 'hot'").select(F.size("results").alias("size")), "size")
-    assert sum(sizes) == 500 and max(sizes) < 100
-    assert values(documents.where("run_id = 'small'"), "page", "pages") == [(1, 1)]
+    export.write(results(*["hot"] * 50_000), audit("hot", "hot"))
+    (document,) = documents_in(tmp_path)
+    assert (len(document["results"]), len(document["audit"])) == (50_000, 2) and export.results().count() == 50_000
+
+
+def test_one_run_is_looked_up_in_control_order_with_dates_from_its_audit(spark):
+    stored = [("r", "C2", None), ("r", "C10", DAY_1), ("r", "C2", None), ("r", "c1", None), ("other", "A", None)]
+    columns = ["run_id", "control_id", "batch_date"]
+    rows = local_frame(spark, [dict(zip(columns, row)) for row in stored], CONTROL_RESULT)
+    records = local_frame(spark, [{"run_id": "r", "batch_date": day} for day in (DAY_1, DAY_2)], RUN_AUDIT)
+    found = dashboard.in_control_order(rows, records, "r").select("control_rank", "control_id", "batch_date")
+    assert found.collect() == [(1, "C10", DAY_1), (2, "C2", DAY_2), (2, "C2", DAY_2), (4, "c1", DAY_2)]
+    assert dashboard.in_control_order(rows, records, "unknown").isEmpty()
+
+
+def test_archiving_survives_stops_and_a_later_call_adds_to_the_archive(spark, warehouse, results):
+    starts = {"old": datetime(2026, 1, 1), "newer": datetime(2026, 2, 1), "deciding": datetime(2026, 2, 2)}
+    records = [{"run_id": run_id, "batch_date": DAY_1, "start_ts": start} for run_id, start in starts.items()]
+    warehouse["run_audit"].append(local_frame(spark, records, RUN_AUDIT))
+    warehouse["control_result"].append(results("old", "old", "newer", "deciding", "timeless"))
+    for table, write_no in [("archived_control_result", 2), ("control_result", 1)]:
+        with stopping_before(table, write_no), pytest.raises(Stopped):
+            archive_old_runs(warehouse, date(2026, 2, 11), age_days=10)
+    archive_old_runs(warehouse, date(2026, 2, 11), age_days=10)
+    assert values(warehouse["archived_control_result"], "run_id") == ["old", "old"]
+
+    archive_old_runs(warehouse, date(2027, 1, 1), age_days=10)
+    assert values(warehouse["archived_control_result"], "run_id") == ["newer", "old", "old"]
+    assert values(warehouse["archived_run_audit"], "run_id") == ["newer", "old"]
+    assert values(warehouse["control_result"], "run_id") == ["deciding", "timeless"]
+
+
+def test_reports_read_a_result_table_of_the_old_layout(spark, warehouse):
+    old = local_frame(spark, [{"run_id": "old", "status": "fail"}], LAYOUTS["control_result_legacy"])
+    warehouse["control_result"].overwrite(old)
+    counts = run_report(warehouse, "status-counts", register.register_table(spark, []))
+    assert values(counts, "total", "failed") == [(1, 1)]
 
 
 def test_an_empty_choice_finds_nothing(spark, results):

@@ -5,19 +5,24 @@ from __future__ import annotations
 from datetime import datetime
 
 import pytest
+from pyspark.errors import PySparkException
 
+from nightgate.controls.register import CLOSED_HAS_DATE, DEFAULT_CONTROLS, Control
 from nightgate.evidence.audit import scheduled_start
 from nightgate.marts.daily import kpi_view
 from nightgate.plans.derived import extend_derived_tables
 from nightgate.plans.layers import reset_data_layers
 from nightgate.plans.nightly import run_backfill, run_nightly
 from nightgate.plans.resume import finish_stopped_runs
+from nightgate.schemas import EVENT_FIELDS, FILE_LINEAGE, TEXT, TIME, layout
+from nightgate.session import local_frame
+from nightgate.sources import drop_folder
 from nightgate.sources.warehouse import Warehouse
-from tests.support.awkward_tables import write_awkward_tables
+from tests.support.awkward_tables import LAYOUTS, write_awkward_tables
 from tests.support.compare import assert_same_rows
 from tests.support.deliveries import FIELD_NAMES, claim, event, write_file, write_pair
 from tests.support.plain_model import PlainWarehouse, logged_files, write_files
-from tests.support.rows import DAY_1, DAY_2, DAY_3, Stopped, stopping_before, values
+from tests.support.rows import DAY_1, DAY_2, DAY_3, DAY_4, Stopped, stopping_before, values
 
 
 @pytest.fixture
@@ -148,3 +153,69 @@ def test_a_reset_warehouse_is_rebuilt_from_its_files_beside_the_old_evidence(war
         assert extend_derived_tables(warehouse, DAY_1)
     derived = ["curated_events", "dim_policy", "dim_customer", "claim_status_history", "policy_mart", "batch_sketches"]
     assert [warehouse[name].read().count() for name in derived] == [1, 1, 1, 1, 1, 3]
+
+
+def test_a_cut_off_note_an_invalid_byte_and_an_unreadable_file_fail_only_their_own_dates(
+    warehouse, drop_path, open_drop, monkeypatch
+):
+    # The damage is made up for the test.
+    cut_off = f'{DAY_1},B,{DAY_1}T10:00:00Z,NOTE,,,,AUD,DESK,"cut o'
+    write_pair(drop_path, DAY_1, [claim(DAY_1, "A")], [event(DAY_1, "A"), cut_off, *[event(DAY_1, "C")] * 998])
+    for day in (DAY_2, DAY_3, DAY_4):
+        write_pair(drop_path, day, [claim(day, "A")])
+    snapshot = drop_path / "claims_snapshot_20260303.csv"
+    snapshot.write_bytes(snapshot.read_bytes().replace(b",P1,", b",P\xff,"))
+
+    index_files = drop_folder.index_files
+
+    def failing_on_one_file(spark, files):
+        if any(file.file_name == "claims_events_20260304.csv" for file in files):
+            raise PySparkException("Too many bytes before delimiter")
+        return index_files(spark, files)
+
+    monkeypatch.setattr(drop_folder, "index_files", failing_on_one_file)
+    outcomes = run_backfill(warehouse, open_drop(), clock=scheduled_start)
+    assert [row.outcome for row in outcomes.sort("batch_date").collect()] == ["LOAD_FAILED"] * 3 + ["PROMOTED"]
+    rejects = values(warehouse["load_rejects"], "reason", "record_no")
+    assert rejects == [("BAD_ENCODING", 1), ("OPEN_QUOTE", 2), ("READ_ERROR", 0)]
+    assert values(warehouse["raw_snapshot"], "batch_date") == [DAY_4]
+    assert values(warehouse["raw_events"], "col_1") == [str(DAY_4)]
+
+
+@pytest.mark.parametrize("days_per_step", [1, 31])
+def test_a_control_on_the_curated_claims_sees_the_earlier_days_whatever_the_step(
+    warehouse, drop_path, open_drop, days_per_step
+):
+    for day in (DAY_1, DAY_2):
+        write_pair(drop_path, day, [claim(day, "A")])
+    only_the_first = Control("U1", "sql", sql_text="SELECT count(*) AS fail_count FROM curated_claims")
+    warehouse["curated_claims"].create()
+    outcomes = run_backfill(warehouse, open_drop(), controls=[only_the_first], days_per_step=days_per_step)
+    assert values(outcomes, "batch_date", "outcome") == [(DAY_1, "PROMOTED"), (DAY_2, "BLOCKED")]
+
+
+def test_a_run_that_was_blocked_before_its_stop_is_not_promoted_by_resuming(warehouse, drop_path, open_drop):
+    write_pair(drop_path, DAY_1, [claim(DAY_1, "A", claim_status="CLOSED")])
+    with stopping_before("run_audit", write_no=2), pytest.raises(Stopped):
+        run_nightly(warehouse, open_drop(), DAY_1, [*DEFAULT_CONTROLS, CLOSED_HAS_DATE])
+    assert values(finish_stopped_runs(warehouse), "file_checks_passed", "status") == [(True, "FAILED")]
+    results = warehouse["control_result"].read()
+    assert results.count() == 9 and values(results.where("control_id = 'C7_PROMOTION_GATE'"), "status") == ["FAIL"]
+    assert not warehouse["curated_claims"].exists()
+
+
+def test_a_night_loads_by_position_into_the_other_layouts(spark, warehouse, drop_path, open_drop):
+    layouts = {
+        "raw_snapshot": LAYOUTS["raw_snapshot_legacy"],
+        "raw_events": layout(layout(**dict.fromkeys(EVENT_FIELDS.names, TEXT)), FILE_LINEAGE, loaded_at=TIME),
+        "control_result": LAYOUTS["control_result_legacy"],
+    }
+    for name, columns in layouts.items():
+        warehouse[name].overwrite(local_frame(spark, [], columns))
+    write_pair(drop_path, DAY_1, [claim(DAY_1, "A", close_date="soon")], [event(DAY_1, "A")])
+    assert run_nightly(warehouse, open_drop(), DAY_1)
+    assert values(warehouse["raw_snapshot"], "col_3", "col_17", "col_24") == [("A", "soon", "100.00")]
+    assert values(warehouse["raw_events"].read(batch_date=[DAY_1]), "batch_date", "claim_id") == [(str(DAY_1), "A")]
+    assert values(warehouse["curated_claims"], "claim_id", "claim_amount_incurred") == [("A", 100)]
+    assert values(warehouse["control_result"], "status") == ["PASS"] * 8
+    assert all(warehouse[name].read().schema == columns for name, columns in layouts.items())

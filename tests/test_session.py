@@ -1,8 +1,10 @@
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
-from nightgate.session import concurrently, materialize, work_folder
+from nightgate.session import concurrently, materialize, scratch_space, work_folder
 
 
 @pytest.fixture
@@ -37,3 +39,13 @@ def test_concurrent_actions_keep_their_order_and_pass_on_failures(spark):
     assert concurrently(spark, [spark.range(size).count for size in range(12)]) == list(range(12))
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, [spark.range(1).count, lambda: 1 / 0])
+
+
+def test_a_job_removes_its_own_work_folders_and_no_others(spark):
+    def stored() -> Path:
+        return Path(materialize(spark.range(1), "rows").inputFiles()[0].removeprefix("file:"))
+
+    earlier = stored()
+    with scratch_space(spark):
+        own = [stored(), *concurrently(spark, [stored])]
+    assert earlier.exists() and stored().exists() and not any(path.exists() for path in own)

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from nightgate.schemas import BIGINT, TEXT, layout
 from nightgate.session import local_frame
 from nightgate.sources.filesystem import Folder
+from nightgate.sources.merged_table import MERGES_PER_FOLD, MergedTable, newest_merge_wins
 from nightgate.sources.stored_table import Partition, StoredTable
 from tests.support.rows import Stopped, stopping_before, values
 
 SCHEMA = layout(key=TEXT, value=BIGINT)
-INITIAL = Partition("initial", TEXT, lambda: F.substring("key", 1, 1))
+INITIAL = Partition("initial", TEXT, lambda _: F.substring("key", 1, 1))
 
 
 @pytest.fixture
@@ -30,19 +31,36 @@ def test_append_keeps_to_the_columns_of_the_table(table, rows):
     assert table.read().schema == SCHEMA and values(table, "key", "value") == [("a", None)]
 
 
-def test_upsert_replaces_by_key_and_never_matches_null(table, rows):
-    table.append(rows(("a", 1), ("b", 2), (None, 3)))
-    before = table.read()
-    table.upsert(rows(("b", None), ("c", 5), (None, 6)), ["key"])
-    assert values(table, "key", "value") == [(None, 3), (None, 6), ("a", 1), ("b", None), ("c", 5)]
-    assert values(before, "value") == [1, 2, 3]
+@pytest.fixture
+def merged(spark, tmp_path) -> MergedTable:
+    return MergedTable(spark, str(tmp_path / "pairs"), SCHEMA, newest_merge_wins("key"))
+
+
+def test_a_merge_replaces_by_key_and_never_matches_null(merged, rows):
+    merged.append(rows(("a", 1), ("b", 2), (None, 3)))
+    before = merged.read()
+    merged.merge(rows(("b", None), ("c", 5), (None, 6)))
+    assert values(merged, "key", "value") == [(None, 3), (None, 6), ("a", 1), ("b", None), ("c", 5)]
+    assert values(before, "value") == [1, 2, 3] and not merged.superseded_folders()
 
 
-def test_upsert_rewrites_only_the_partitions_that_hold_its_keys(table, rows):
-    table.append(rows(("ax", 1), ("bx", 2), ("by", 3)))
-    table.upsert(rows(("ay", 4), ("bx", 5)), ["key"])
-    assert values(table, "value") == [1, 3, 4, 5]
-    assert [folder.rpartition("/")[2] for folder in table.superseded_folders()] == ["initial=b"]
+def test_small_merges_are_folded_among_themselves_and_a_large_base_is_left_alone(spark, merged, rows):
+    merged.merge(spark.range(20_000).selectExpr("md5(string(id)) AS key", "0L AS value"))
+    (base,) = merged.locations()
+    for value in range(1, MERGES_PER_FOLD + 3):
+        merged.merge(rows(("again", value), (None, 100)).coalesce(1))
+    assert base in merged.locations() and len(merged.locations()) == 4
+    expected = [MERGES_PER_FOLD + 2] + [100] * (MERGES_PER_FOLD + 2)
+    assert values(merged.read().where("value > 0"), "value") == expected
+    merged.compact()
+    assert len(merged.locations()) == 1 and values(merged.versions().where("value > 0"), "value") == expected
+
+
+def test_a_stopped_merge_leaves_the_old_table(merged, rows):
+    merged.merge(rows(("a", 1)), {"first": True})
+    with stopping_before("pairs"), pytest.raises(Stopped):
+        merged.merge(rows(("a", 2)), {"first": None})
+    assert values(merged, "key", "value") == [("a", 1)] and merged.receipts == {"first": True}
 
 
 def test_append_new_adds_only_unknown_keys(table, rows):
@@ -51,7 +69,7 @@ def test_append_new_adds_only_unknown_keys(table, rows):
     assert values(table, "value") == [1, 3]
 
 
-@pytest.mark.parametrize("write", [StoredTable.append, StoredTable.overwrite, lambda t, r: t.upsert(r, ["key"])])
+@pytest.mark.parametrize("write", [StoredTable.append, StoredTable.overwrite])
 def test_a_failed_or_stopped_write_leaves_the_old_table(spark, table, rows, write):
     table.append(rows(("a", 1)), {"first": True})
     failing = spark.range(9, numPartitions=3).selectExpr("'a' AS key", "if(id < 8, id, raise_error('boom')) AS value")
