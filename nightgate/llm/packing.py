@@ -69,7 +69,7 @@ def assemble_sequences(pieces: DataFrame, capacity: int, pad_id: int) -> DataFra
     sequences = pieces.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), parts.alias("parts"))
     joined = F.aggregate("parts.token_ids", F.lit(b""), lambda done, part: F.concat(done, part))
     padded = F.rpad(as_32_bit(joined, F.col("n_tokens")), 4 * capacity, F.lit(pad_id.to_bytes(4, "little")))
-    return sequences.select("sequence_id", "n_tokens", F.col("parts.offset").alias("piece_offsets"), padded.alias("token_ids"))
+    return sequences.withColumns({"piece_offsets": F.col("parts.offset"), "token_ids": padded}).drop("parts")
 
 
 def as_32_bit(token_ids: Column, count: Column) -> Column:

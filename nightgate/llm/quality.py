@@ -28,7 +28,8 @@ def learn_quality(
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     measured = labelled.select("doc_id", "quality", text_statistics(whole_text()).alias("statistics"))
     sample = _first_by_hash(measured.select("doc_id", "quality", "statistics.*").distinct(), max_rows).toArrow()
-    return RuleEnsemble.fit({name: sample[name].to_numpy() for name in STATISTICS}, sample["quality"].to_numpy(), fitting)
+    features = {name: sample[name].to_numpy() for name in STATISTICS}
+    return RuleEnsemble.fit(features, sample["quality"].to_numpy(), fitting)
 
 
 def score_quality(docs: DataFrame, rules: RuleEnsemble) -> DataFrame:

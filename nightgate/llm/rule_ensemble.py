@@ -158,7 +158,8 @@ def _lasso_logistic(matches: np.ndarray, labels: np.ndarray, prior: float, penal
         chances = _sigmoid(log_odds(weights))
         slopes = (shares * chances - ones).astype(np.float32) @ design
         free = np.flatnonzero((weights != 0) | (np.abs(slopes) >= penalties))
-        scaled = design[:, free] * np.sqrt(shares * np.maximum(chances * (1 - chances), 1e-5), dtype=np.float32)[:, None]
+        curvatures = shares * np.maximum(chances * (1 - chances), 1e-5)
+        scaled = design[:, free] * np.sqrt(curvatures, dtype=np.float32)[:, None]
         step = np.zeros_like(weights)
         step[free] = _penalised_step(weights[free], slopes[free], scaled.T @ scaled, penalties[free])
         before = loss(weights)

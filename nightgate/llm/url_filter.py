@@ -72,7 +72,8 @@ def _best_rules(stems: DataFrame, index: DataFrame, shapes: list[tuple[int, int]
     """The winning rule of each stem that has one. A short host or path yields itself for the larger shapes."""
     listed = ", ".join(f"named_struct('labels', {labels}, 'length', {length})" for labels, length in shapes)
     expression = F.expr("concat(substring_index(stem.host, '.', -labels), left(stem.path, length))")
-    digests = stems.select("stem", F.inline(F.expr(f"array({listed})"))).select("stem", _digest(expression).alias("own"))
+    expanded = stems.select("stem", F.inline(F.expr(f"array({listed})")))
+    digests = expanded.select("stem", _digest(expression).alias("own"))
     hits = digests.join(index, F.substring("own", 1, prefix_bytes) == F.col("prefix"))
     confirmed = hits.select("stem", "own", F.explode("entries").alias("entry")).where("entry.digest = own")
     return confirmed.groupBy("stem").agg(F.max("entry").alias("best"))

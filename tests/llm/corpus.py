@@ -15,7 +15,8 @@ from nightgate.session import local_frame
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 # Texts that tend to break things: nothing, only white space, odd spaces, wide characters and one huge word.
-ODD_TEXTS = [None, "", " \t\r\n ", "x", "a\u00a0b \u3000 c\x1fd", "İstanbul ǅ ΣΑΣ 😀 語", "e\u0301 \u0301 \x00", "w" * 70_000]
+ODD_TEXTS = [None, "", " \t\r\n ", "x", "a\u00a0b \u3000 c\x1fd", "İstanbul ǅ ΣΑΣ 😀 語", "e\u0301 \u0301 \x00"]
+ODD_TEXTS.append("w" * 70_000)
 UNUSABLE_VECTORS = [None, [], [0.0] * 8, [1.0] * 7 + [None], [float("nan")] * 8, [1.0] * 7 + [float("-inf")], [1.0]]
 
 _SYLLABLES = ["ka", "lo", "mi", "né", "ru", "sa", "ti", "vo", "zu", "bé"]

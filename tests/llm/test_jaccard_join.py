@@ -78,4 +78,5 @@ def test_links_spread_over_many_tasks_give_the_same_classes(spark):
 
 
 def test_the_query_matches_its_sql(spark, corpus_dir):
-    assert_matches_sql(queries.near_duplicate_documents(spark, corpus_dir), duckdb_sql.NEAR_DUPLICATE_DOCUMENTS, corpus_dir)
+    classes = queries.near_duplicate_documents(spark, corpus_dir)
+    assert_matches_sql(classes, duckdb_sql.NEAR_DUPLICATE_DOCUMENTS, corpus_dir)

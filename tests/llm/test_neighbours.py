@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from itertools import groupby
+
 import numpy as np
 import pytest
 
@@ -61,8 +63,8 @@ def test_a_small_index_gives_all_other_usable_rows_with_ties_to_the_smaller_id(s
     usable = [(4, same), (4, same), (2, same), (9, same), (1, opposite), (None, same)]
     rows = with_extras(embeddings(spark, [*usable, *enumerate(UNUSABLE_VECTORS, start=10)]), "vector", "code", "rank")
     hits = HashIndex.build(rows).search(rows, 20, radius=0).sort("query_id", "rank").collect()
-    expected = {1: [2, 4, 9], 2: [4, 9, 1], 4: [2, 9, 1], 9: [2, 4, 1]}
-    assert [(hit.query_id, hit.vec_id) for hit in hits] == [(query, row) for query in expected for row in expected[query]]
+    found = {query: [hit.vec_id for hit in own] for query, own in groupby(hits, lambda hit: hit.query_id)}
+    assert found == {1: [2, 4, 9], 2: [4, 9, 1], 4: [2, 9, 1], 9: [2, 4, 1]}
 
 
 def test_no_rows_give_none(spark):

@@ -46,7 +46,7 @@ def test_a_few_rules_recover_a_conjunction_from_noisy_labels(spark):
     heaviest = max(rules.weights, key=lambda rule: abs(rules.weights[rule]))
     assert {comparison.feature for comparison in heaviest} == {"a", "b"} and len(rules.weights) < 80
 
-    unseen = table(spark, "a double, b double, noise double, more_noise double", np.array(list(features.values())).T[4000:])
+    unseen = table(spark, ", ".join(f"{name} double" for name in features), list(zip(*features.values()))[4000:])
     scores = np.array(unseen.select(rules.probability(F.struct("*"))).collect())[:, 0]
     assert np.mean((scores > 0.5) == truth[4000:]) > 0.98
 

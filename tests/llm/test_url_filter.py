@@ -12,7 +12,8 @@ from tests.support.compare import assert_matches_sql, assert_same_rows, final_pl
 
 # Made-up hosts, paths and rules.
 HOSTS = ["example.org", "A.b.EXAMPLE.org", "badexample.org", "org", ".org", "example.org:80", "É.com", "x.net", ""]
-PATHS = ["", "/", "/es/", "/es", "/ES/1", "/en/1", "/en/12?a=/es/", "/en/2#/de/", "?/de/", "/de/x://y", "/" + "p" * 50_000]
+PATHS = ["", "/", "/es/", "/es", "/ES/1", "/en/1", "/en/12?a=/es/", "/en/2#/de/", "?/de/", "/de/x://y"]
+PATHS.append("/" + "p" * 50_000)
 ALLOW = ["org/", "com/de/x", "x.net", "b.example.org/e", "example.org/es/", *(f"x.net/{n}" for n in range(600))]
 BLOCK = ["example.org/es/", "example.org/en/1", "COM/de/", "org/ES/1", "com/de/", "/no-host", ""]
 
