@@ -12,7 +12,7 @@ from nightgate.schemas import TEXT, layout
 from nightgate.session import local_frame
 from nightgate.sources.filesystem import Folder
 from nightgate.sources.tables import table_path
-from nightgate.sources.warehouse import CORE_TABLES, TABLES, Warehouse
+from nightgate.sources.warehouse import ARCHIVED_TABLES, CORE_TABLES, TABLES, Warehouse
 
 DATA_LAYERS = ("RAW", "INT", "GOLD")
 
@@ -23,9 +23,10 @@ def set_up(warehouse: Warehouse, exports_dir: str | None = None) -> None:
     A new table starts from its `<name>.parquet` in `exports_dir`, if there is one, in whatever layout that has.
     """
     exported = Folder(warehouse.spark, exports_dir).names() if exports_dir else []
-    for name in CORE_TABLES:
+    for name in {*CORE_TABLES, *ARCHIVED_TABLES}:
         if f"{name}.parquet" in exported and not warehouse[name].exists():
             warehouse[name].adopt(table_path(exports_dir, name))
+    for name in CORE_TABLES:
         warehouse[name].create()
     publish_views(warehouse)
 

@@ -55,6 +55,12 @@ def test_the_exit_code_tells_whether_the_batch_got_through(site):
         (["backfill", "--drop", "drop"], "|2026-03-03|BLOCKED "),
         (["check", "--drop", "drop", "--batch-date", DAY_1], "0 audit records, 1 needed"),
         (["resume"], "|file_checks_passed|"),
+        (["screen", "--drop", "drop"], "|LF         |LOADED "),
+        (["trial", "--drop", "drop"], "|2026-03-03|1 C1_SCHEMA        |FAIL "),
+        (["backtest", "--thresholds", 5], "|is_latest|"),
+        (["evidence", "by hand"], "|control_rank|"),
+        (["recheck"], "|batch_exception_1|"),
+        (["archive-evidence", "--age-days", 30], "|DECIDING "),
         (["superseded"], "/ctrl/run_audit/write="),
     ],
     ids=lambda value: value[0] if isinstance(value, list) else "",
@@ -80,7 +86,7 @@ def test_every_report_can_be_saved(spark, site, tmp_path, name):
 def test_exports_and_models(site, tmp_path, capsys):
     site.run("export-evidence", "--to", tmp_path / "evidence")
     site.run("export-claims", "--to", tmp_path / "claims")
-    assert list(tmp_path.glob("evidence/*/*/*.json")) and (tmp_path / "claims" / "clearance=HIGH").exists()
+    assert list(tmp_path.glob("evidence/2026-03-0[23].json")) and (tmp_path / "claims" / "clearance=HIGH").exists()
     assert site.run("train", "denial", "--model-dir", tmp_path / "model", "--test-from", DAY_2) == 1
     assert site.run("train", "incurred", "--model-dir", tmp_path / "model", "--test-from", DAY_2) == 0
     site.run("score", "incurred", "--model-dir", tmp_path / "model", "--batch-date", DAY_2)
@@ -101,6 +107,9 @@ def test_a_warehouse_from_exported_tables_can_be_repaired_compacted_and_reset(sp
     assert values(warehouse["batch_status"], "gate_status") == ["PASS"]
     assert set(values(warehouse["quarantined_claims"], "batch_date")) == {date(2026, 2, 2)}
 
+    site.run("withdraw", "--dates", "2026-02-02", "--baseline", tmp_path / "curated_claims.parquet")
+    assert values(warehouse["promotion_history"], "status") == ["PROMOTED", "WITHDRAWN"]
+
     for command in (["upgrade-evidence"], ["compact", "daily_mart"], ["reset"]):
         site.run(*command)
     assert warehouse["curated_claims"].read().isEmpty() and warehouse["control_result"].read().count() == evidence + 4
