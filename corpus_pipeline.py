@@ -7,6 +7,8 @@ nulls, ties and repeated rows is stated by the operator that a stage calls. No r
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from nightgate.llm.frames import held_out
@@ -15,7 +17,7 @@ from nightgate.llm.language import Prototypes, keep_identified
 from nightgate.llm.line_dedup import drop_repeated_text
 from nightgate.llm.mixing import Mix, resample_sources
 from nightgate.llm.queries import training_pieces
-from nightgate.session import materialize
+from nightgate.session import build_session, materialize, scratch_space
 from nightgate.sources.tables import read_any_layout
 
 # Repeating documents would undo the stages before, so large sources are thinned and none is read twice.
@@ -62,3 +64,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("tables", help="the folder that holds documents.parquet")
+    parser.add_argument("pieces", help="a new Parquet folder for the pieces of the sequences")
+    args, spark = parser.parse_args(), build_session()
+    with scratch_space(spark):
+        run(spark, args.tables).write.parquet(args.pieces)
+
+
+if __name__ == "__main__":
+    main()
