@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from nightgate.operators.keyed import lookup
 
 FOLDS = 5
+_SMALLEST_SPLIT_BYTES = 4 << 20
+_WORTH_A_TASK_BYTES = 512 << 10
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -20,6 +22,14 @@ def whole_text() -> Column:
     return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
 
 
+def spread(docs: DataFrame) -> DataFrame:
+    """`docs` dealt over the cores if their files are too small for Spark's scan to use them all; else as they are."""
+    size = int(str(docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _WORTH_A_TASK_BYTES)
+    return docs.repartition(tasks) if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES else docs
+
+
 def spare_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that no column of `rows` has, in any case."""
     taken = {column.lower() for column in rows.columns}

@@ -18,12 +18,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightgate.llm.arrays import scrambled, text_slices
 from nightgate.llm.characters import CharacterTable, code_points
-from nightgate.llm.frames import whole_text
+from nightgate.llm.frames import spare_name, spread, whole_text
 from nightgate.llm.vectors import summed_by_key
 from nightgate.session import ship_library
 
@@ -75,7 +75,7 @@ class Prototypes:
             if sums:
                 yield pa.record_batch({"key": list(sums), "sum": list(sums.values())})
 
-        totals = summed_by_key(labelled.mapInArrow(bundle, "key string, sum array<double>"))
+        totals = summed_by_key(spread(labelled).mapInArrow(bundle, "key string, sum array<double>"))
         units = {language: total / np.linalg.norm(total) for language, total in totals.items() if total.any()}
         return cls(tuple(units), np.array(list(units.values())).reshape(-1, dimensions))
 
@@ -99,8 +99,9 @@ def identify_languages(docs: DataFrame, prototypes: Prototypes) -> DataFrame:
     A text that is null or has no letter is `und` with a score of 0, and so is any text if nothing was learned.
     A tie goes to the language that sorts first. Columns named like the results are replaced.
     """
-    found = _nearest(docs, prototypes)
-    return docs.withColumns({"lang_pred": found["lang_pred"], "score": found["score"]})
+    found = spare_name(docs, "found")
+    results = {name: F.col(found)[name] for name in ("lang_pred", "score")}
+    return _with_nearest(docs, prototypes, found).withColumns(results).drop(found)
 
 
 def keep_identified(
@@ -112,19 +113,21 @@ def keep_identified(
     """
     if not prototypes.languages:
         return docs.where(whole_text().rlike(r"\p{L}"))
-    found = _nearest(docs, prototypes)
+    found = spare_name(docs, "found")
     wanted = set(prototypes.languages if languages is None else languages) - {UNDETERMINED}
-    return docs.where(found["lang_pred"].isin(sorted(wanted)) & (found["score"] >= min_score))
+    is_kept = F.col(found)["lang_pred"].isin(sorted(wanted)) & (F.col(found)["score"] >= min_score)
+    return _with_nearest(docs, prototypes, found).where(is_kept).drop(found)
 
 
-def _nearest(docs: DataFrame, prototypes: Prototypes) -> Column:
+def _with_nearest(docs: DataFrame, prototypes: Prototypes, name: str) -> DataFrame:
     ship_library(docs.sparkSession)
 
     @F.arrow_udf("lang_pred string, score double")
     def nearest_language(texts: pa.Array) -> pa.Array:
         return prototypes.nearest(texts)
 
-    return nearest_language(whole_text())
+    # The mark keeps Spark from copying this costly call into the filters that it pushes down.
+    return spread(docs).withColumn(name, nearest_language.asNondeterministic()(whole_text()))
 
 
 def _weighted_trigrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from nightgate.llm.arrays import binaries, flat_bytes, joined_ranges
 from nightgate.llm.cutting_stock import Pattern, cutting_patterns
-from nightgate.llm.frames import whole_text, with_amount_before
+from nightgate.llm.frames import spread, whole_text, with_amount_before
 from nightgate.llm.tokenizing import encoder_for
 from nightgate.operators.keyed import broadcast_if_few
 from nightgate.session import local_frame, materialize, ship_library
@@ -111,7 +111,7 @@ def _pieces(docs: DataFrame, vocabulary: str, end_id: int, capacity: int) -> Dat
                 })
                 doc_ids, full_so_far, tails_so_far = doc_ids[len(totals) :], full_numbers[-1], tail_numbers[-1]
 
-    return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).mapInArrow(cut, _PIECES)
+    return spread(docs).select(F.col("doc_id").cast("long"), whole_text().alias("text")).mapInArrow(cut, _PIECES)
 
 
 def _slots(spark: SparkSession, patterns: Counter[Pattern]) -> DataFrame:
