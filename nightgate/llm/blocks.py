@@ -1,7 +1,7 @@
 """Corpus-wide facts about hashed pieces of text, at a few bytes of shuffle per piece.
 
 Exploding a corpus into one row per shingle shuffles many times its size, and a frequent shingle makes
-a hot key. Here texts are grouped into blocks of a few megabytes instead. A block reduces its own keys
+a hot key. Here texts are grouped into blocks of some megabytes instead. A block reduces its own keys
 and sends them, packed, to one group per key range; that group answers only for the keys which several
 blocks hold. No key travels more than once per block, however frequent it is.
 """
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from math import ceil
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from nightgate.llm.arrays import binaries, column_of, flat_bytes, long_lists, run_offsets
 from nightgate.session import ship_library
 
-BLOCK_BYTES = 4 << 20
+_MIN_BLOCK_BYTES = 4 << 20
+_MAX_BLOCK_BYTES = 64 << 20
 _BLOCKS_PER_RANGE = 2
 
 
@@ -54,13 +55,17 @@ _NOTHING = Tally(np.empty(0, np.uint64), np.empty(0, np.int64))
 class TextBlocks:
     """The distinct rows of a frame with a `text` column, in blocks of about `block_bytes`.
 
+    By default they grow with the square root of the corpus, from 4 MiB to 64 MiB at about 100 TB, which keeps
+    a dozen keys or more in every message. A task needs some twenty times its block's size in memory.
+
     A row's block depends on its content alone, so a task that is run again sees the same rows. Repeated
     rows are merged before the shuffle, and all steps of one job read that same shuffle.
     """
 
-    def __init__(self, rows: DataFrame, block_bytes: int = BLOCK_BYTES) -> None:
+    def __init__(self, rows: DataFrame, block_bytes: int | None = None) -> None:
         ship_library(rows.sparkSession)
         total_bytes = rows.agg(F.sum(F.octet_length("text") + 32)).first()[0] or 1
+        block_bytes = block_bytes or min(max(isqrt(50 * total_bytes), _MIN_BLOCK_BYTES), _MAX_BLOCK_BYTES)
         count = ceil(total_bytes / block_bytes)
         block = F.pmod(F.xxhash64(*rows.columns), F.lit(count)).alias("block")
         self._blocks = rows.groupBy(block).agg(F.collect_set(F.struct(*rows.columns)).alias("rows"))

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightgate.llm.arrays import column_of, long_lists, offsets_of, run_offsets
-from nightgate.llm.blocks import BLOCK_BYTES, Tally, TextBlocks
+from nightgate.llm.blocks import Tally, TextBlocks
 from nightgate.llm.components import classes_of, with_class, with_smallest_id
 from nightgate.llm.frames import spare_name, whole_text
 from nightgate.llm.words import Words
@@ -48,7 +48,7 @@ class Similarity:
         return (100 + self.percent) * overlap >= self.percent * (size_a + size_b)
 
 
-def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int | None = None) -> DataFrame:
     """One row per row of `docs`: `doc_id`, `n_shingles` and `component_id`, the least id reachable by links.
 
     A to Z are lower-cased. A text with fewer words than a shingle has its whole word sequence as its only
@@ -64,7 +64,7 @@ def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity(), bloc
 
 
 def drop_near_duplicates(
-    docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int | None = None
 ) -> DataFrame:
     """`docs` with all their columns, but only one row of each class of `jaccard_classes`.
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightgate.llm.arrays import column_of, first_of_run, run_offsets
-from nightgate.llm.blocks import BLOCK_BYTES, Tally, TextBlocks
+from nightgate.llm.blocks import Tally, TextBlocks
 from nightgate.llm.frames import spare_name, whole_text
 from nightgate.llm.words import Words, sliding
 from nightgate.operators.keyed import lookup
@@ -41,7 +41,7 @@ class Units:
 
 
 def remove_repeats(
-    docs: DataFrame, units: Units = Units(), spans_as: str = "removed", block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, units: Units = Units(), spans_as: str = "removed", block_bytes: int | None = None
 ) -> DataFrame:
     """Every row of `docs`, with repeats cut from `text` and listed in the column `spans_as`.
 
