@@ -7,19 +7,20 @@ et al., "Efficient similarity joins for near duplicate detection" (WWW 2008), fo
    first; two similar sets must then meet within their prefixes. Shingles that occur once can meet nothing
    and are left out of the prefix, which leaves most texts with none.
 2. Nodes with the same size and prefix collapse into a group. Only groups are indexed and filtered.
-3. Pairs of groups are expanded to their members and verified on their whole sets. That happens twice:
-   first in stars, which joins any crowd of near copies in linear work, and then for every remaining
-   pair that passes the filters and is not connected yet. No link that matters to a class is lost.
+3. Pairs of groups are expanded to their members and verified on their whole sets. Stars around the most
+   central texts come first, and grow while they keep joining crowds of near copies in linear work. Then
+   comes every pair that passes the filters and is not connected yet, so no link that matters is lost.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import inf
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightgate.llm.arrays import column_of, long_lists, offsets_of, run_offsets
@@ -30,7 +31,8 @@ from nightgate.llm.words import Words
 from nightgate.operators.keyed import broadcast_if_few, lookup
 from nightgate.session import materialize
 
-_SETS = "node long, text_key binary, size long, prefix array<long>, shingles array<long>"
+_SETS = "node long, text_key binary, size long, centrality long, prefix array<long>, shingles array<long>"
+_HUB_GROWTH = 16
 
 
 @dataclass(frozen=True)
@@ -48,7 +50,9 @@ class Similarity:
         return (100 + self.percent) * overlap >= self.percent * (size_a + size_b)
 
 
-def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int | None = None) -> DataFrame:
+def jaccard_classes(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int | None = None
+) -> DataFrame:
     """One row per row of `docs`: `doc_id`, `n_shingles` and `component_id`, the least id reachable by links.
 
     A to Z are lower-cased. A text with fewer words than a shingle has its whole word sequence as its only
@@ -76,7 +80,8 @@ def drop_near_duplicates(
     identity = F.struct("doc_id", "text_key").alias("identity")
     rank = F.struct(F.isnull("doc_id"), identity, (F.col("count") > 1).alias("repeated"))
     winners = copies.where("size > 0").groupBy("component").agg(F.min(rank).alias("best"))
-    kept = winners.select("best.identity", "best.repeated").union(copies.where("size = 0").select(identity, F.lit(False)))
+    wordless = copies.where("size = 0").select(identity, F.lit(False))
+    kept = winners.select("best.identity", "best.repeated").union(wordless)
 
     key, repeated = spare_name(docs, "identity"), spare_name(docs, "repeated")
     kept = materialize(kept.toDF(key, repeated), "kept")
@@ -97,17 +102,19 @@ def _classified(docs: DataFrame, similarity: Similarity, block_bytes: int) -> tu
     keyed = docs.select(*_identity(), whole_text().alias("text"))
     rows = materialize(keyed.drop("text"), "rows")
     sets = materialize(_prefixed_sets(TextBlocks(keyed.drop("doc_id"), block_bytes), similarity), "sets")
-    members = sets.where("size(prefix) > 0").select("node", "size", "prefix", F.xxhash64("size", "prefix").alias("group"))
-
-    classes = classes_of(_verified(_star_pairs(members, similarity), sets, similarity))
-    open_pairs = materialize(_open_pairs(with_class(members, classes), similarity), "pairs")
-    nodes = with_class(sets.select("node", "text_key", "size"), classes)
-    if not open_pairs.isEmpty():
-        involved = open_pairs.select(F.explode(F.array("node_a", "node_b")).alias("node")).distinct()
-        needed = sets.join(broadcast_if_few(involved), "node", "left_semi")
-        merged = classes_of(_verified(open_pairs, needed, similarity))
-        nodes = with_class(nodes.drop("node").withColumnRenamed("component", "node"), merged)
-
+    identities = {"group": F.xxhash64("size", "prefix"), "component": F.col("node")}
+    members = sets.where("size(prefix) > 0").select("node", "size", "prefix", "centrality").withColumns(identities)
+
+    hubs, crowd = 1, inf
+    while True:
+        members = _merged(members, _star_pairs(members, similarity, hubs), sets, similarity)
+        earlier_crowd, crowd = crowd, _largest_crowd(members, similarity)
+        if crowd <= _HUB_GROWTH or crowd > earlier_crowd / 2:
+            break
+        hubs *= _HUB_GROWTH
+    members = _merged(members, _open_pairs(members, similarity), sets, similarity)
+
+    nodes = with_class(sets.select("node", "text_key", "size"), members.select("node", "component"))
     first_ids = rows.groupBy("text_key").agg(F.min("doc_id").alias("first_id"))
     return rows, with_smallest_id(nodes.join(first_ids, "text_key"))
 
@@ -115,6 +122,7 @@ def _classified(docs: DataFrame, similarity: Similarity, block_bytes: int) -> tu
 def _prefixed_sets(blocks: TextBlocks, similarity: Similarity) -> DataFrame:
     """One row per distinct text. Those that can link with no other have an empty `prefix` and no `shingles`.
 
+    `centrality` is the frequency of a text's rarest shingle, which is greatest for the original of many copies.
     Frequencies and prefixes use shortened hashes. Two shingles that agree in those only add a candidate.
     """
     bound = np.uint64(blocks.short_keys)
@@ -130,15 +138,17 @@ def _prefixed_sets(blocks: TextBlocks, similarity: Similarity) -> DataFrame:
         unique = np.diff(offsets_of(frequencies == 1)[offsets])
         can_link = unique < prefix_ends
 
-        prefixes = [tokens[:0]]
+        prefixes, centrality = [tokens[:0]], np.zeros_like(sizes)
         for text in np.flatnonzero(can_link):
             own = slice(offsets[text], offsets[text + 1])
             rarest_first = np.lexsort((tokens[own], frequencies[own]))
             prefixes.append(tokens[own][rarest_first[unique[text] : prefix_ends[text]]])
+            centrality[text] = frequencies[own].min()
         return pa.table({
             "node": (block << 32) + np.arange(len(rows)),
             "text_key": rows["text_key"],
             "size": sizes,
+            "centrality": centrality,
             "prefix": long_lists(np.concatenate(prefixes), offsets_of((prefix_ends - unique) * can_link)),
             "shingles": long_lists(shingles[np.repeat(can_link, sizes)], offsets_of(sizes * can_link)),
         })
@@ -177,19 +187,33 @@ def _side(rows: DataFrame, side: str) -> DataFrame:
     return rows.toDF(*(name if name == "token" else f"{name}_{side}" for name in rows.columns))
 
 
-def _star_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each member with the head of its group, and each head with the head that has a token earliest."""
-    groups = members.groupBy("group", "size", "prefix").agg(F.min("node").alias("node"))
-    heads = members.groupBy("group").agg(F.min("node").alias("node_a"))
-    within = lookup(members.select("group", "node"), heads, ["group"]).select("node_a", "node")
+def _groups(members: DataFrame) -> DataFrame:
+    """One row per group and component, with the `node` and `centrality` of its head, the most central member."""
+    head = F.max(F.struct("centrality", "node")).alias("head")
+    return members.groupBy("group", "component", "size", "prefix").agg(head).select("*", "head.*").drop("head")
+
+
+def _indexed(postings: DataFrame, similarity: Similarity) -> DataFrame:
+    """The shorter prefix within which a set must meet any similar set that is not smaller."""
+    return postings.where(similarity.reached(F.col("rest"), F.col("size"), F.col("size")))
+
+
+def _star_pairs(members: DataFrame, similarity: Similarity, hubs: int) -> DataFrame:
+    """The heads in different components that share a prefix token, if one is among its `hubs` most central."""
+    postings = _postings(_groups(members).drop("group"), similarity)
+    most_central = Window.partitionBy("token").orderBy(F.desc("centrality"), F.expr("-rest / size"), "node")
+    chosen = postings.withColumn("place", F.row_number().over(most_central)).where(F.col("place") <= hubs)
+    pairs = lookup(_side(postings, "b"), _side(chosen, "a"), ["token"])
+    ends = [F.struct(F.col(f"node_{side}").alias("node"), F.col(f"component_{side}").alias("of")) for side in "ab"]
+    pairs = pairs.where("component_a != component_b").where(_may_link(similarity))
+    ordered = pairs.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).select("a.*", "b.*")
+    return ordered.toDF("node_a", "component_a", "node_b", "component_b").distinct()
+
 
-    postings = _postings(groups.drop("group"), similarity)
-    earliest = F.max(F.struct((F.col("rest") / F.col("size")).alias("share"), "node", "size", "rest"))
-    hubs = postings.groupBy("token").agg(earliest.alias("hub")).select("token", "hub.*")
-    across = lookup(_side(postings, "b"), _side(hubs, "a"), ["token"]).where(_may_link(similarity))
-    pairs = across.select("node_a", "node_b").union(within).where("node_a != node_b")
-    ends = F.least("node_a", "node_b"), F.greatest("node_a", "node_b")
-    return pairs.select(*ends, *ends).toDF("node_a", "node_b", "component_a", "component_b").distinct()
+def _largest_crowd(members: DataFrame, similarity: Similarity) -> int:
+    """The most components that are indexed under one token."""
+    indexed = _indexed(_postings(members, similarity), similarity).select("token", "component").distinct()
+    return indexed.groupBy("token").count().agg(F.max("count")).first()[0] or 0
 
 
 def _open_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -198,8 +222,8 @@ def _open_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
     A token's postings are first matched with one summary per component, so that those of a single
     component, however many, never meet each other.
     """
-    postings = _postings(members.drop("node").distinct(), similarity)
-    indexed = postings.where(similarity.reached(F.col("rest"), F.col("size"), F.col("size")))
+    postings = _postings(_groups(members).drop("node", "centrality"), similarity)
+    indexed = _indexed(postings, similarity)
     summaries = postings.groupBy("token", "component").agg(F.min("size").alias("size"), F.max("rest").alias("rest"))
     promising = _side(indexed, "a").join(_side(summaries, "b"), "token").where("component_a != component_b")
     promising = promising.where(_may_link(similarity)).drop("size_b", "rest_b")
@@ -213,11 +237,17 @@ def _open_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
     return pairs.drop("group_a", "group_b")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Stored links (`a`, `b`) between the components of those `pairs` whose whole sets are similar enough."""
-    shingles = sets.where("size(shingles) > 0").select("node", "shingles").hint("merge")
+def _merged(members: DataFrame, pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """`members`, stored, after uniting the components of those `pairs` whose whole sets are similar enough."""
+    pairs = materialize(pairs, "pairs")
+    if not (count := pairs.count()):
+        return members
+    involved = broadcast_if_few(pairs.select(F.explode(F.array("node_a", "node_b")).alias("node")), 2 * count)
+    shingles = sets.join(involved, "node", "left_semi").select("node", "shingles").hint("merge")
     for side in "ab":
-        pairs = pairs.join(_side(shingles, side), f"node_{side}")
+        pairs = lookup(pairs, _side(shingles, side), [f"node_{side}"])
     overlap = F.size(F.array_intersect("shingles_a", "shingles_b")).cast("long")
     similar = similarity.reached(overlap, F.size("shingles_a").cast("long"), F.size("shingles_b"))
-    return materialize(pairs.where(similar).select("component_a", "component_b").toDF("a", "b").distinct(), "links")
+    links = materialize(pairs.where(similar).select("component_a", "component_b").toDF("a", "b").distinct(), "links")
+    united = lookup(members, classes_of(links).toDF("component", "united"), ["component"])
+    return materialize(united.withColumn("component", F.coalesce("united", "component")).drop("united"), "members")
