@@ -29,7 +29,7 @@ class BinaryEncoder:
     projection: np.ndarray
 
     @classmethod
-    def fit(cls, sample: np.ndarray, rounds: int = 30, seed: int = 0) -> BinaryEncoder:
+    def fit(cls, sample: np.ndarray, iterations: int = 30, seed: int = 0) -> BinaryEncoder:
         """Take the leading principal components, and rotate them until their signs lose the least."""
         units = unit_rows(sample)
         centre = units.sum(axis=0) / max(len(units), 1)
@@ -37,7 +37,7 @@ class BinaryEncoder:
         axes = np.linalg.eigh(centred.T @ centred)[1][:, -CODE_BITS:]
         reduced = centred @ axes
         rotation = _nearest_rotation(np.random.default_rng(seed).normal(size=(axes.shape[1], CODE_BITS)))
-        for _ in range(rounds):
+        for _ in range(iterations):
             rotation = _nearest_rotation(reduced.T @ np.sign(reduced @ rotation))
         return cls(centre, axes @ rotation)
 

@@ -46,7 +46,7 @@ def test_the_learned_rotation_loses_less_than_a_random_one():
     def agreement(encoder: BinaryEncoder) -> float:
         return np.abs((unit_rows(sample) - encoder.centre) @ encoder.projection).sum()
 
-    assert agreement(BinaryEncoder.fit(sample)) > 1.1 * agreement(BinaryEncoder.fit(sample, rounds=0))
+    assert agreement(BinaryEncoder.fit(sample)) > 1.1 * agreement(BinaryEncoder.fit(sample, iterations=0))
 
 
 def test_clustered_vectors_reach_their_recall_within_a_small_radius_over_many_shards(spark):
