@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import compress
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -13,15 +15,17 @@ from tokenizers import AddedToken, Tokenizer
 from nightgate.llm.arrays import binaries, flat_bytes, text_slices
 
 _SLICE_BYTES = 2 << 20
-_LIBRARY_CALL_BYTES = 2 << 10
+_LIBRARY_CALL_BYTES = 8 << 10
 _CACHED_PIECES = 700_000
 _LONGEST_CACHED_PIECE = 40
 
 # Bytes that can begin a white-space character in UTF-8: controls and space, and four lead bytes.
 _MAY_BE_BLANK = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
+_IS_MARK = np.isin(np.arange(256), list(b".,;:!?"))
 # Texts are cut at a space like the one in here, so no piece can contain this.
 _SEPARATOR = "\x01 \x7f"
-_PROBE = "It's  a\tTEST ,\n\n  of 12 345 cafés   \n and\r\n 語 ... ok "
+_PROBE = "It's  a\tTEST ,\n\n  of 12 345 cafés \u00a0 \n and\r\n 語 ... ok.\n\nSee: a.com,b;c!\nend? "
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -38,9 +42,10 @@ def encoder_for(path: str, end_id: int) -> TextEncoder:
 class TextEncoder:
     """Gives the library's ids without added special tokens, and then `end_id`, several times as fast.
 
-    Byte-level and word-level vocabularies never merge across the space in front of a word. Texts are cut
-    there, the library encodes each distinct piece once, and a bounded cache keeps the pieces met first,
-    which include the frequent ones. A vocabulary that fails a probe of that rule gets whole texts instead.
+    Byte-level and word-level vocabularies never merge across the space or line feed in front of a word, or
+    with the mark after it. Texts are cut there, the library encodes each distinct piece once, and a bounded
+    cache keeps the pieces met first, which include the frequent ones. A vocabulary that fails a probe of
+    that rule gets whole texts instead.
     """
 
     def __init__(self, path: str, end_id: int) -> None:
@@ -52,9 +57,9 @@ class TextEncoder:
         self.id_type = np.dtype("<u2" if max(self._tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4")
         self._known: dict[str, bytes] = {}
 
+        probe = pa.array([_PROBE, *(token.content for token in self._tokenizer.get_added_tokens_decoder().values())])
         self._tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
         self._separator_id = self._tokenizer.token_to_id(_SEPARATOR)
-        probe = pa.array([_PROBE])
         self._encode = self._by_pieces
         if not np.array_equal(self._by_pieces(probe)[0], self._as_wholes(probe)[0]):
             self._encode = self._as_wholes
@@ -71,10 +76,7 @@ class TextEncoder:
 
     def _by_pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         content, borders = flat_bytes(texts)
-        spaces = np.flatnonzero(content[:-1] == ord(" "))
-        is_cut = np.zeros(len(content) + 1, bool)
-        is_cut[spaces[~_MAY_BE_BLANK[content[spaces + 1]]]] = is_cut[borders] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = _cuts(content, borders)
         pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
 
         coded = pieces.dictionary_encode()
@@ -95,8 +97,20 @@ class TextEncoder:
         encoded = binaries(np.delete(ids, ends).astype(self.id_type), np.append(0, ends - np.arange(len(ends))))
         if len(self._known) < _CACHED_PIECES:
             pairs = zip(words, encoded.to_numpy(zero_copy_only=False), strict=True)
-            self._known.update(pair for pair in pairs if len(pair[0]) <= _LONGEST_CACHED_PIECE)
+            self._known.update(compress(pairs, (np.diff(flat_bytes(pieces)[1]) <= _LONGEST_CACHED_PIECE).tolist()))
         return encoded
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
+
+def _cuts(content: np.ndarray, borders: np.ndarray) -> np.ndarray:
+    """Where the pieces of texts with these `borders` start, followed by the end of the last."""
+    below_letters = np.flatnonzero(content[:-1] < ord("A"))
+    before, own, after = (content[below_letters + shift] for shift in (-1, 0, 1))
+    leads_word = ~_MAY_BE_BLANK[after]
+    ends_line = leads_word & (own == ord("\n"))
+    is_cut = np.zeros(len(content) + 1, bool)
+    is_cut[below_letters] = leads_word & (own == ord(" ")) | ends_line | _IS_MARK[own] & _IS_LETTER[before]
+    is_cut[below_letters[ends_line] + 1] = is_cut[borders] = True
+    return np.flatnonzero(is_cut)
