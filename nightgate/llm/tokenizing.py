@@ -5,19 +5,18 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import compress
 from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import AddedToken, Tokenizer
 
 from nightgate.llm.arrays import binaries, flat_bytes, text_slices
 
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 4 << 20
 _LIBRARY_CALL_BYTES = 8 << 10
-_CACHED_PIECES = 700_000
-_LONGEST_CACHED_PIECE = 40
+_CACHE_BYTES = 32 << 20
 
 # Bytes that can begin a white-space character in UTF-8: controls and space, and four lead bytes.
 _MAY_BE_BLANK = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -55,7 +54,7 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._end_id = end_id
         self.id_type = np.dtype("<u2" if max(self._tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4")
-        self._known: dict[str, bytes] = {}
+        self._known_pieces, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.binary())
 
         probe = pa.array([_PROBE, *(token.content for token in self._tokenizer.get_added_tokens_decoder().values())])
         self._tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
@@ -84,21 +83,21 @@ class TextEncoder:
         return ids, offsets[np.searchsorted(cuts, borders)]
 
     def _of_distinct(self, pieces: pa.Array) -> pa.Array:
-        cached = pa.array(map(self._known.get, pieces.to_numpy(zero_copy_only=False)), pa.binary(), size=len(pieces))
-        is_new = cached.is_null().to_numpy(zero_copy_only=False)
-        fresh = [self._of_new(part) for part in text_slices(pieces.filter(is_new), _LIBRARY_CALL_BYTES)]
-        places = np.where(is_new, len(pieces) + np.cumsum(is_new) - 1, np.arange(len(pieces)))
-        return pa.concat_arrays([cached, *fresh]).take(places)
+        met_again = pc.index_in(self._known_pieces, pieces)
+        places = np.full(len(pieces), -1)
+        places[met_again.drop_null().to_numpy()] = pc.indices_nonzero(met_again.is_valid()).to_numpy()
+        new = pieces.filter(places < 0)
+        places[places < 0] = len(self._known_ids) + np.arange(len(new))
+
+        ids = pa.concat_arrays([self._known_ids, *map(self._of_new, text_slices(new, _LIBRARY_CALL_BYTES))])
+        if self._known_pieces.nbytes + new.nbytes + ids.nbytes <= _CACHE_BYTES:
+            self._known_pieces, self._known_ids = pa.concat_arrays([self._known_pieces, new]), ids
+        return ids.take(places)
 
     def _of_new(self, pieces: pa.Array) -> pa.Array:
-        words = pieces.to_numpy(zero_copy_only=False)
-        ids = self._ids(_SEPARATOR.join(words) + _SEPARATOR)
+        ids = self._ids(_SEPARATOR.join(pieces.to_numpy(zero_copy_only=False)) + _SEPARATOR)
         ends = np.flatnonzero(ids == self._separator_id)
-        encoded = binaries(np.delete(ids, ends).astype(self.id_type), np.append(0, ends - np.arange(len(ends))))
-        if len(self._known) < _CACHED_PIECES:
-            pairs = zip(words, encoded.to_numpy(zero_copy_only=False), strict=True)
-            self._known.update(compress(pairs, (np.diff(flat_bytes(pieces)[1]) <= _LONGEST_CACHED_PIECE).tolist()))
-        return encoded
+        return binaries(np.delete(ids, ends).astype(self.id_type), np.append(0, ends - np.arange(len(pieces))))
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
