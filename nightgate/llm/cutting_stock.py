@@ -46,13 +46,12 @@ def cutting_patterns(demand: Mapping[int, int], capacity: int, gap: float = 5e-4
 def relaxed_solution(sizes: np.ndarray, demand: np.ndarray, capacity: int, gap: float) -> tuple[np.ndarray, np.ndarray]:
     """Patterns, one row of item counts each, and the fractional number of bins that each fills.
 
-    A revised simplex keeps the inverse of the basis. Its dual prices go to a knapsack, whose best patterns
+    A revised simplex starts from first-fit decreasing. Its dual prices go to a knapsack, whose best patterns
     enter the basis, until the bound of Farley (1990) shows that less than `gap` is left to gain.
     """
-    basis = np.diag(capacity // sizes)
-    inverse = np.diag(1 / (capacity // sizes))
     # Slightly uneven demands keep the simplex from stalling on ties.
-    amounts = inverse @ (demand + np.random.default_rng(0).uniform(0, 1e-5, len(sizes)))
+    basis, amounts = _greedy_basis(sizes, demand + np.random.default_rng(0).uniform(0, 1e-5, len(sizes)), capacity)
+    inverse = np.linalg.inv(basis.T)
     least_bins = demand @ sizes / capacity
     for _ in range(_PRICINGS_PER_SIZE * len(sizes)):
         prices = inverse.sum(axis=0)
@@ -75,6 +74,18 @@ def relaxed_solution(sizes: np.ndarray, demand: np.ndarray, capacity: int, gap:
     return basis, amounts
 
 
+def _greedy_basis(sizes: np.ndarray, left: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """A first solution. Each pattern is used until a size runs out, which makes the patterns a triangular basis."""
+    basis, amounts = np.zeros((len(sizes), len(sizes)), int), np.zeros(len(sizes))
+    is_open = np.ones(len(sizes), bool)
+    for place in range(len(sizes)):
+        basis[place] = _first_fit(sizes, is_open * capacity, capacity)
+        limits = np.divide(left, basis[place], out=np.full(len(sizes), np.inf), where=basis[place] > 0)
+        amounts[place], is_open[limits.argmin()] = limits.min(), False
+        left = np.maximum(left - amounts[place] * basis[place], 0)
+    return basis, amounts
+
+
 def _best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
     """For each size, the dearest pattern that contains it: an unbounded knapsack, by dynamic programming."""
     value = np.zeros(capacity + 1)
