@@ -153,7 +153,7 @@ def close_runs(warehouse: Warehouse, runs: Sequence[Run], promoted: Mapping[Run,
     final = {"status": status, "record_count": or_zero(count), "end_ts": F.greatest(time_literal(now), "start_ts")}
     months = months_of(run.batch_date for run in runs)
     closed = {name: F.when(closing, value).otherwise(F.col(name)) for name, value in final.items()}
-    table.publish([table.stage(table.read(batch_month=months).withColumns(closed), rebalance=True)], batch_month=months)
+    table.publish([table.stage(table.read(batch_month=months).withColumns(closed))], batch_month=months)
 
 
 def record_withdrawals(warehouse: Warehouse, run_ids: Iterable[str]) -> None:

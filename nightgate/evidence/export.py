@@ -68,7 +68,8 @@ class EvidenceExport:
         return self._entries("audit", RUN_AUDIT, run_id)
 
     def _listed(self) -> list[str]:
-        return self.folder.read_text("_files").split() if self.folder.exists("_files") else []
+        listing = self.folder.read_text("_files") if self.folder.exists("_files") else ""
+        return re.findall(rf"(?:{_DATE}|{_UNDATED})\.json", listing)
 
     def _entries(self, kind: str, schema: StructType, run_id: str | None) -> DataFrame:
         files = "*.json" if run_id is None else file_of(run_id)

@@ -51,7 +51,8 @@ def refresh_mart(warehouse: Warehouse, refreshed_at: datetime | None = None, wit
     fresh = daily_figures(warehouse["curated_claims"].read()).withColumns(
         {"refresh_ts": time_literal(refreshed_at or utc_now()), "is_fresh": F.lit(True)}
     )
-    mart.overwrite(latest_per_key(union_all([fresh, standing]), ["batch_date"], ["is_fresh"]).drop("is_fresh"))
+    per_day = union_all([fresh, standing]).coalesce(1)
+    mart.overwrite(latest_per_key(per_day, ["batch_date"], ["is_fresh"]).drop("is_fresh"))
     publish_views(warehouse)
 
 
