@@ -27,21 +27,29 @@ from nightgate.operators.keyed import broadcast_if_few
 from nightgate.session import local_frame, materialize, ship_library
 
 LENGTH_CLASSES = 256
+MAX_PADDING = 0.02
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, token_ids binary, task long, number long"
-_SLOTS = "size long, first_rank long, end_rank long, per_sequence long, first_sequence long"
+_SLOTS = "slot_size long, first_rank long, end_rank long, per_sequence long, first_sequence long"
 _RESULT = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "token_ids"]
 
 
 def pack_documents(
-    docs: DataFrame, vocabulary: str, end_id: int, capacity: int, length_classes: int = LENGTH_CLASSES
+    docs: DataFrame,
+    vocabulary: str,
+    end_id: int,
+    capacity: int,
+    length_classes: int = LENGTH_CLASSES,
+    max_padding: float = MAX_PADDING,
 ) -> DataFrame:
     """One row per piece of a document, whose tokens are those of its whole `text` and then `end_id`.
 
     The piece holds `length` of the `doc_tokens` of `doc_id` from `start` on, as `token_ids`, and lies at `offset`
     in `sequence_id`. Sequences are numbered from 0 and filled from 0 without gaps. `token_ids` are the bytes of
     little-endian unsigned integers, 16-bit if the vocabulary allows and else 32-bit. For the plan, lengths are
-    rounded up to one of `length_classes`, which costs half a class of padding per document.
+    rounded up to one of `length_classes`, which costs half a class of padding per document. Some lengths fit
+    no good pattern, as when most tails hold just over half a sequence. If the plan pads over `max_padding`, the
+    tails of its poor patterns are laid end to end instead, and some of them are cut once more.
 
     A null or empty text is the end id alone. Every row is a document, with or without an id, repeated or not.
     Tails of one class are ranked by a hash of their id and tokens. Other columns are ignored; no rows give none.
@@ -54,12 +62,26 @@ def pack_documents(
     lottery = F.xxhash64("doc_id", "token_ids").alias("lottery")
     lengths = materialize(tails.select("task", "number", "length", size, lottery), "tails")
 
-    histogram = dict(lengths.groupBy("size").count().collect())
+    classes = lengths.groupBy("size").agg(F.count("*"), F.avg("length")).collect()
+    histogram = {size: count for size, count, _ in classes}
     patterns = cutting_patterns(histogram, capacity // step)
-    places = _places(lengths, histogram, _slots(spark, patterns))
-    packed = tails.join(places.hint("merge"), ["task", "number"])
-    full = _numbered(pieces.where(F.col("length") == capacity), patterns.total())
-    return packed.select(_RESULT).union(full.select(_RESULT))
+    kept = _well_filled(patterns, {size: length / capacity for size, _, length in classes}, max_padding)
+
+    placed = _with_sequence(lengths, histogram, _slots(spark, kept))
+    parts, sequences = _as_wholes(placed.where(F.isnotnull("sequence_id"))), kept.total()
+    if kept != patterns:
+        loose = materialize(placed.where(F.isnull("sequence_id")).select(lengths.columns), "loose_tails")
+        count, tokens = loose.agg(F.count("*"), F.sum("length")).first()
+        parts = parts.unionByName(_end_to_end(loose, count, sequences, capacity))
+        sequences += ceil(tokens / capacity)
+
+    width = F.expr("octet_length(token_ids) div length")
+    packed = tails.join(parts.hint("merge"), ["task", "number"]).withColumns({
+        "start": F.col("start") + F.col("skipped"),
+        "length": F.col("taken"),
+        "token_ids": F.substring("token_ids", F.col("skipped") * width + 1, F.col("taken") * width),
+    })
+    return packed.select(_RESULT).union(_numbered(pieces.where(F.col("length") == capacity), sequences).select(_RESULT))
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int, pad_id: int) -> DataFrame:
@@ -120,22 +142,50 @@ def _slots(spark: SparkSession, patterns: Counter[Pattern]) -> DataFrame:
     for pattern, sequences in sorted(patterns.items()):
         for size, per_sequence in Counter(pattern).items():
             ranks = {"first_rank": next_rank[size], "end_rank": next_rank[size] + sequences * per_sequence}
-            rows.append({"size": size, "per_sequence": per_sequence, "first_sequence": first_sequence, **ranks})
+            rows.append({"slot_size": size, "per_sequence": per_sequence, "first_sequence": first_sequence, **ranks})
             next_rank[size] = ranks["end_rank"]
         first_sequence += sequences
     return local_frame(spark, rows, StructType.fromDDL(_SLOTS))
 
 
-def _places(lengths: DataFrame, histogram: dict[int, int], slots: DataFrame) -> DataFrame:
-    """The `sequence_id` and `offset` of each tail."""
+def _well_filled(patterns: Counter[Pattern], share_of: dict[int, float], max_padding: float) -> Counter[Pattern]:
+    """All `patterns` if they pad little enough, one sequence apart; else only those that do so themselves."""
+    padding = {pattern: 1 - sum(map(share_of.get, pattern)) for pattern in patterns}
+    if sum(padding[pattern] * times for pattern, times in patterns.items()) <= 1 + max_padding * patterns.total():
+        return patterns
+    return Counter({pattern: times for pattern, times in patterns.items() if padding[pattern] <= max_padding})
+
+
+def _with_sequence(lengths: DataFrame, histogram: dict[int, int], slots: DataFrame) -> DataFrame:
+    """Each tail with its rank `before` in its size, and its `sequence_id`, which is null if no slot is left for it."""
     counts = F.lit(np.array([histogram.get(size, 0) for size in range(max(histogram, default=0) + 1)]))
     ranked = with_amount_before(lengths, "size", ["lottery", "task", "number"], F.lit(1), counts[F.col("size")])
-    rank = F.col("before")
-    slotted = ranked.join(F.broadcast(slots), "size").where((rank >= F.col("first_rank")) & (rank < F.col("end_rank")))
-    placed = slotted.withColumn("sequence_id", F.expr("first_sequence + (before - first_rank) div per_sequence"))
-    in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("size"), rank)
-    offset = F.sum("length").over(in_sequence) - F.col("length")
-    return placed.select("task", "number", "sequence_id", offset.alias("offset"))
+    fits = F.expr("size = slot_size AND before >= first_rank AND before < end_rank")
+    sequence_id = F.expr("first_sequence + (before - first_rank) div per_sequence")
+    return ranked.join(F.broadcast(slots), fits, "left").withColumn("sequence_id", sequence_id)
+
+
+def _as_wholes(placed: DataFrame) -> DataFrame:
+    """One part per tail: no token `skipped`, all `taken`, at its `offset` in its sequence."""
+    offset = "sum(length) OVER (PARTITION BY sequence_id ORDER BY size DESC, before) - length AS offset"
+    return placed.selectExpr("task", "number", "0L AS skipped", "length AS taken", "sequence_id", offset)
+
+
+def _end_to_end(loose: DataFrame, count: int, first_sequence: int, capacity: int) -> DataFrame:
+    """The parts of `count` tails that are laid end to end, and cut in two where a sequence ends."""
+    one_stream = loose.withColumn("stream", F.lit(0))
+    laid = with_amount_before(one_stream, "stream", ["lottery", "task", "number"], F.col("length"), F.lit(count))
+    touched = F.expr(f"sequence(before div {capacity}, (before + length - 1) div {capacity})")
+    opening = F.col("turn") * capacity
+    first, end = F.greatest("before", opening), F.least(F.col("before") + F.col("length"), opening + capacity)
+    return laid.withColumn("turn", F.explode(touched)).select(
+        "task",
+        "number",
+        (first - F.col("before")).alias("skipped"),
+        (end - first).alias("taken"),
+        (first_sequence + F.col("turn")).alias("sequence_id"),
+        (first - opening).alias("offset"),
+    )
 
 
 def _numbered(full: DataFrame, first_sequence: int) -> DataFrame:

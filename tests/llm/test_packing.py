@@ -44,12 +44,12 @@ def test_the_linear_program_reaches_a_known_optimum():
     assert cutting_patterns(demand, 100, gap=1e-7).total() == 453
 
 
-@pytest.mark.parametrize(("capacity", "classes"), [(64, 256), (101, 25)])
-def test_every_token_of_every_row_lies_in_one_piece(spark, capacity, classes):
+@pytest.mark.parametrize(("capacity", "classes", "max_padding"), [(64, 256, 1), (101, 25, 0.02)])
+def test_every_token_of_every_row_lies_in_one_piece(spark, capacity, classes, max_padding):
     texts = [*ODD_TEXTS, prose(0, 9_000), " a" * (capacity - 1), *(prose(seed, seed % 37) for seed in range(200))]
-    rows = [*enumerate(texts), (None, "no id"), *[(5, prose(1, 3))] * 100]
+    rows = [*enumerate(texts), (None, "no id"), *[(5, " a" * (capacity // 2 + 1))] * 400]
     docs = with_extras(documents(spark, rows), "length", "offset", "task")
-    packed = pack_documents(docs, vocabulary_path(BYTES), 0, capacity, classes)
+    packed = pack_documents(docs, vocabulary_path(BYTES), 0, capacity, classes, max_padding)
     pieces = packed.collect()
 
     tokens = Counter()
@@ -61,6 +61,8 @@ def test_every_token_of_every_row_lies_in_one_piece(spark, capacity, classes):
     assert tokens == Counter((doc_id, len(ids), *placed) for doc_id, ids in encoded for placed in enumerate(ids))
 
     lengths = sequence_lengths(pieces, capacity)
+    assert sum(lengths) >= (1 - max_padding) * capacity * (len(lengths) - 1)
+    assert any(piece.start % capacity for piece in pieces) == (max_padding < 1)
     sequences = assemble_sequences(packed, capacity, pad_id=70_000).sort("sequence_id").collect()
     matrix = np.array([np.frombuffer(sequence.token_ids, "<u4") for sequence in sequences])
     assert matrix.shape[1] == capacity and (matrix != 70_000).sum(axis=1).tolist() == lengths
