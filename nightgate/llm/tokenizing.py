@@ -19,7 +19,7 @@ _LIBRARY_CALL_BYTES = 8 << 10
 _CACHE_BYTES = 32 << 20
 
 # Bytes that can begin a white-space character in UTF-8: controls and space, and four lead bytes.
-_MAY_BE_BLANK = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_BLANK_BYTES = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 _IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
 _IS_MARK = np.isin(np.arange(256), list(b".,;:!?"))
 # Texts are cut at a space like the one in here, so no piece can contain this.
@@ -56,7 +56,10 @@ class TextEncoder:
         self.id_type = np.dtype("<u2" if max(self._tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4")
         self._known_pieces, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.binary())
 
-        probe = pa.array([_PROBE, *(token.content for token in self._tokenizer.get_added_tokens_decoder().values())])
+        specials = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        # The library takes a special token out first, so the white space in front of it belongs to no word.
+        self._begins_word = ~np.isin(np.arange(256), [*_BLANK_BYTES, *(special.encode()[0] for special in specials)])
+        probe = pa.array([_PROBE, *specials])
         self._tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
         self._separator_id = self._tokenizer.token_to_id(_SEPARATOR)
         self._encode = self._by_pieces
@@ -75,7 +78,7 @@ class TextEncoder:
 
     def _by_pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         content, borders = flat_bytes(texts)
-        cuts = _cuts(content, borders)
+        cuts = _cuts(content, borders, self._begins_word)
         pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
 
         coded = pieces.dictionary_encode()
@@ -103,11 +106,11 @@ class TextEncoder:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
 
-def _cuts(content: np.ndarray, borders: np.ndarray) -> np.ndarray:
+def _cuts(content: np.ndarray, borders: np.ndarray, begins_word: np.ndarray) -> np.ndarray:
     """Where the pieces of texts with these `borders` start, followed by the end of the last."""
     below_letters = np.flatnonzero(content[:-1] < ord("A"))
     before, own, after = (content[below_letters + shift] for shift in (-1, 0, 1))
-    leads_word = ~_MAY_BE_BLANK[after]
+    leads_word = begins_word[after]
     ends_line = leads_word & (own == ord("\n"))
     is_cut = np.zeros(len(content) + 1, bool)
     is_cut[below_letters] = leads_word & (own == ord(" ")) | ends_line | _IS_MARK[own] & _IS_LETTER[before]

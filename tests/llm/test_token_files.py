@@ -7,7 +7,7 @@ from itertools import accumulate, pairwise
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer, models
@@ -39,6 +39,7 @@ def encoded(encoder: TextEncoder, texts: list[str]) -> list[list[int]]:
 @pytest.mark.parametrize("name", [WORDS, BYTES])
 @settings(max_examples=400, deadline=None, database=None)
 @given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), max_size=5))
+@example(texts=["\n\n<|endoftext|>", "a\n\n b.\nc"])
 def test_encoding_by_pieces_gives_the_ids_of_the_library(name, texts):
     assert encoded(encoder_for(vocabulary_path(name), 7), texts) == [library_ids(name, text, 7) for text in texts]
 
