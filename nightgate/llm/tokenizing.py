@@ -110,9 +110,10 @@ def _cuts(content: np.ndarray, borders: np.ndarray, begins_word: np.ndarray) ->
     """Where the pieces of texts with these `borders` start, followed by the end of the last."""
     below_letters = np.flatnonzero(content[:-1] < ord("A"))
     before, own, after = (content[below_letters + shift] for shift in (-1, 0, 1))
-    leads_word = begins_word[after]
-    ends_line = leads_word & (own == ord("\n"))
     is_cut = np.zeros(len(content) + 1, bool)
-    is_cut[below_letters] = leads_word & (own == ord(" ")) | ends_line | _IS_MARK[own] & _IS_LETTER[before]
-    is_cut[below_letters[ends_line] + 1] = is_cut[borders] = True
+    is_cut[borders] = True
+    leads_word = begins_word[after] & ~is_cut[below_letters + 1]
+    ends_line = leads_word & (own == ord("\n"))
+    is_cut[below_letters] |= leads_word & (own == ord(" ")) | ends_line | _IS_MARK[own] & _IS_LETTER[before]
+    is_cut[below_letters[ends_line] + 1] = True
     return np.flatnonzero(is_cut)

@@ -3,6 +3,7 @@ from __future__ import annotations
 import zlib
 from functools import cache
 from itertools import accumulate, pairwise
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -39,11 +40,18 @@ def encoded(encoder: TextEncoder, texts: list[str]) -> list[list[int]]:
 @pytest.mark.parametrize("name", [WORDS, BYTES])
 @settings(max_examples=400, deadline=None, database=None)
 @given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), max_size=5))
-@example(texts=["\n\n<|endoftext|>", "a\n\n b.\nc"])
+@example(texts=["\n\n<|endoftext|>", "\n\n", "a\n\n b.\nc"])
 def test_encoding_by_pieces_gives_the_ids_of_the_library(name, texts):
     assert encoded(encoder_for(vocabulary_path(name), 7), texts) == [library_ids(name, text, 7) for text in texts]
 
 
+@pytest.mark.parametrize("name", [WORDS, BYTES])
+def test_a_text_is_encoded_alike_whatever_follows_it_in_a_large_batch(name):
+    chance = Random(0)
+    texts = ["".join(chance.choices([*FRAGMENTS, *"\n\n\n a,"], k=chance.randrange(12))) for _ in range(20_000)]
+    assert encoded(encoder_for(vocabulary_path(name), 7), texts) == [library_ids(name, text, 7) for text in texts]
+
+
 def test_a_vocabulary_that_merges_across_spaces_gets_whole_texts(tmp_path):
     # A made-up vocabulary with one token that spans a space.
     tokenizer = Tokenizer(models.BPE({"f": 0, " ": 1, "1": 2, "f ": 3}, [("f", " ")]))
