@@ -138,8 +138,8 @@ def test_the_registered_sql_controls_agree_with_duckdb(spark, tables_dir):
     assert_same_rows(results, [tuple(map(result.get, results.columns)) for result in expected])
 
 
-def test_storing_twice_keeps_one_set_of_evidence(loaded):
-    batches = Batches(loaded, [SOUND_RUN, FAULTY_RUN])
+def test_resumed_runs_that_store_twice_keep_one_set_of_evidence(loaded):
+    batches = Batches(loaded, [replace(run, is_resumed=True) for run in (SOUND_RUN, FAULTY_RUN)])
     results = run_suite(batches, [*register.TABLE_CONTROLS, *RULE_LIBRARY])
     for _ in range(2):
         store_results(batches, results)
