@@ -41,7 +41,8 @@ class Words:
         """One hash per word, taken eight bytes at a time."""
         eight_bytes = np.ndarray(len(self.content) - 7, "<u8", self.content, strides=1)
         sizes = self.ends - self.starts
-        hashes = scrambled(eight_bytes[self.starts] & _FIRST_BYTES[np.minimum(sizes, 8)]) + sizes.view(np.uint64)
+        opening = eight_bytes[self.starts] & _FIRST_BYTES[np.minimum(sizes, 8)]
+        hashes = scrambled(opening + scrambled(sizes.view(np.uint64)))
         for done in range(8, _LONG_WORD_BYTES, 8):
             longer = np.flatnonzero(sizes > done)
             more = eight_bytes[self.starts[longer] + done] & _FIRST_BYTES[np.minimum(sizes[longer] - done, 8)]
