@@ -91,6 +91,8 @@ class Folder:
 
     def put_in_place(self, draft: str, name: str) -> None:
         """Give the file `name` the content of the file `draft`, in one step where the file system can."""
+        if not self.exists(name) and self._files.rename(self._at(draft), self._at(name)):
+            return
         hadoop = self._jvm.org.apache.hadoop.fs
         renaming = hadoop.FileContext.getFileContext(self._files.getUri(), self._files.getConf())
         # The enumeration holds NONE, which has no effect, and OVERWRITE.
