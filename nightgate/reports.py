@@ -16,6 +16,8 @@ from nightgate.ingest import lineage
 from nightgate.marts import breakdowns, daily, history
 from nightgate.models.anomalies import unusual_claims
 from nightgate.monitoring import changes, duplicates, event_checks, profiles
+from nightgate.schemas import CONTROL_RESULT
+from nightgate.sources.stored_table import fit_to
 from nightgate.sources.warehouse import Warehouse
 
 # Each report's function and its inputs: warehouse tables, or the views of `_inputs`.
@@ -93,6 +95,6 @@ def _inputs(warehouse: Warehouse, register: DataFrame) -> dict[str, Callable[[],
     return warehouse.readers() | {
         "snapshot": lambda: typed_snapshot(warehouse["raw_snapshot"].read()),
         "events": lambda: typed_events(warehouse["raw_events"].read()),
-        "results": lambda: conform_results(warehouse["control_result"].read()),
+        "results": lambda: fit_to(warehouse["control_result"].read(), CONTROL_RESULT),
         "evidence": evidence,
     }
