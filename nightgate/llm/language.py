@@ -7,6 +7,10 @@ profiles of its texts. The nearest prototype by cosine names the language.
 
 Texts are lower-cased, and each run of other characters than letters counts as one space. A trigram weighs the
 square root of its count, so that a word repeated a thousand times doesn't drown the rest.
+
+A cosine alone can't tell a short text of a learned language from a long one of another in the same alphabet. A
+text with n distinct trigrams reaches about √(n / (n + breadth)) in its own language, so each language's breadth
+is learned too, and a text's fit is its cosine as a share of that.
 """
 
 from __future__ import annotations
@@ -32,7 +36,12 @@ DIMENSIONS = 2048
 MAX_LANGUAGES = 2000
 # Unrelated profiles have cosines of about 1 / √DIMENSIONS. This is over four times that.
 MIN_SCORE = 0.1
+# A language's own texts have a fit of about 1. Those of another have about the cosine of the two prototypes.
+MIN_FIT = 0.4
 
+# A few texts resemble their prototype just because they make it up, so no breadth below the first is believed.
+_BREADTHS = np.geomspace(100, 1e8, 200)
+_SIZE_BANDS = 2 ** (np.arange(128) / 4)
 _GRAM = 3
 _LETTER_BITS = 21
 _SLICE_BYTES = 128 << 10
@@ -46,10 +55,11 @@ _folded = CharacterTable(lambda sign: ord(sign.lower()[0]) if unicodedata.catego
 
 @dataclass(frozen=True)
 class Prototypes:
-    """The learned languages in alphabetical order, and one unit vector for each."""
+    """The learned languages in alphabetical order, and one unit vector and one breadth for each."""
 
     languages: tuple[str, ...]
     vectors: np.ndarray
+    breadths: np.ndarray | float = _BREADTHS[0]
 
     @classmethod
     def learn(cls, docs: DataFrame, dimensions: int = DIMENSIONS) -> Prototypes:
@@ -63,32 +73,44 @@ class Prototypes:
             raise ValueError(f"The column lang has over {MAX_LANGUAGES} values, which cannot all be languages.")
 
         def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = defaultdict(lambda: np.zeros(dimensions))
+            sums = defaultdict(lambda: np.zeros(dimensions + len(_SIZE_BANDS)))
             for batch in batches:
                 labels = batch["lang"].to_numpy(zero_copy_only=False)
                 for grams, weights in _weighted_trigrams(batch["text"]):
                     languages, label_of = np.unique(labels[: len(weights)], return_inverse=True)
-                    by_language = (label_of == np.arange(len(languages))[:, None]) @ weights
-                    for language, profile in zip(languages, _bundled(grams, by_language, dimensions)):
-                        sums[language] += profile
+                    members = label_of == np.arange(len(languages))[:, None]
+                    profiles, sizes = _bundled(grams, members @ weights, dimensions), members @ _size_bands(weights)
+                    for language, both in zip(languages, np.hstack([profiles, sizes])):
+                        sums[language] += both
                     labels = labels[len(weights) :]
             if sums:
                 yield pa.record_batch({"key": list(sums), "sum": list(sums.values())})
 
         totals = summed_by_key(spread(labelled).mapInArrow(bundle, "key string, sum array<double>"))
-        units = {language: total / np.linalg.norm(total) for language, total in totals.items() if total.any()}
-        return cls(tuple(units), np.array(list(units.values())).reshape(-1, dimensions))
-
-    def nearest(self, texts: pa.Array) -> pa.Array:
-        """For each text, the nearest language as `lang_pred` and its cosine, or 0 if that is less, as `score`."""
+        learned = {language: total for language, total in totals.items() if total[:dimensions].any()}
+        stacked = np.array(list(learned.values())).reshape(-1, dimensions + len(_SIZE_BANDS))
+        bundles, texts_by_size = np.hsplit(stacked, [dimensions])
+        lengths = np.linalg.norm(bundles, axis=1)
+        # A profile's length is about √dimensions, so a bundle's length tells the sum of its texts' cosines with it.
+        breadths = np.array(list(map(_breadth, texts_by_size, lengths / np.sqrt(dimensions))))
+        return cls(tuple(learned), bundles / lengths[:, None], breadths)
+
+    def nearest(self, texts: pa.Array, min_fit: float = 0.0) -> pa.Array:
+        """For each text, the nearest language as `lang_pred` and its cosine, or 0 if that is less, as `score`.
+
+        A text whose fit with that language is below `min_fit` is `und`.
+        """
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         done = 0
         for grams, weights in _weighted_trigrams(texts) if self.languages else ():
             rows = np.flatnonzero(weights.any(axis=1))
             profiles = _bundled(grams, weights[rows], self.vectors.shape[1])
             cosines = profiles @ self.vectors.T / np.linalg.norm(profiles, axis=1, keepdims=True)
-            names[done + rows] = np.array(self.languages, object)[cosines.argmax(axis=1)]
-            scores[done + rows] = cosines.max(axis=1).clip(0, 1)
+            best, score = cosines.argmax(axis=1), cosines.max(axis=1).clip(0, 1)
+            breadths = np.broadcast_to(self.breadths, len(self.languages))[best]
+            fits = score >= min_fit * _usual_cosine(np.count_nonzero(weights[rows], axis=1), breadths)
+            names[done + rows[fits]] = np.array(self.languages, object)[best[fits]]
+            scores[done + rows] = score
             done += len(weights)
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores], ["lang_pred", "score"])
 
@@ -105,9 +127,13 @@ def identify_languages(docs: DataFrame, prototypes: Prototypes) -> DataFrame:
 
 
 def keep_identified(
-    docs: DataFrame, prototypes: Prototypes, languages: Collection[str] | None = None, min_score: float = MIN_SCORE
+    docs: DataFrame,
+    prototypes: Prototypes,
+    languages: Collection[str] | None = None,
+    min_score: float = MIN_SCORE,
+    min_fit: float = MIN_FIT,
 ) -> DataFrame:
-    """The rows of `docs`, unchanged, that score at least `min_score` for a learned language, or one of `languages`.
+    """The rows of `docs`, unchanged, that reach `min_score` and `min_fit` in a learned language, or one of `languages`.
 
     Texts that are null or have no letter always go. If nothing was learned there is no other ground to reject one.
     """
@@ -116,20 +142,36 @@ def keep_identified(
     found = spare_name(docs, "found")
     wanted = set(prototypes.languages if languages is None else languages) - {UNDETERMINED}
     is_kept = F.col(found)["lang_pred"].isin(sorted(wanted)) & (F.col(found)["score"] >= min_score)
-    return _with_nearest(docs, prototypes, found).where(is_kept).drop(found)
+    return _with_nearest(docs, prototypes, found, min_fit).where(is_kept).drop(found)
 
 
-def _with_nearest(docs: DataFrame, prototypes: Prototypes, name: str) -> DataFrame:
+def _with_nearest(docs: DataFrame, prototypes: Prototypes, name: str, min_fit: float = 0.0) -> DataFrame:
     ship_library(docs.sparkSession)
 
     @F.arrow_udf("lang_pred string, score double")
     def nearest_language(texts: pa.Array) -> pa.Array:
-        return prototypes.nearest(texts)
+        return prototypes.nearest(texts, min_fit)
 
     # The mark keeps Spark from copying this costly call into the filters that it pushes down.
     return spread(docs).withColumn(name, nearest_language.asNondeterministic()(whole_text()))
 
 
+def _usual_cosine(distinct_trigrams: np.ndarray, breadth: np.ndarray) -> np.ndarray:
+    return np.sqrt(distinct_trigrams / (distinct_trigrams + breadth))
+
+
+def _size_bands(weights: np.ndarray) -> np.ndarray:
+    """For each text, a 1 in the band of its number of distinct trigrams. A text without any is in no band."""
+    bands = np.searchsorted(_SIZE_BANDS, np.count_nonzero(weights, axis=1), side="right") - 1
+    return (bands[:, None] == np.arange(len(_SIZE_BANDS))).astype(np.float64)
+
+
+def _breadth(texts_by_size: np.ndarray, cosine_sum: float) -> float:
+    """The breadth at which the usual cosines of a language's texts add up to what their real ones do."""
+    sums = _usual_cosine(_SIZE_BANDS, _BREADTHS[:, None]) @ texts_by_size
+    return _BREADTHS[np.abs(sums - cosine_sum).argmin()]
+
+
 def _weighted_trigrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For a few texts at a time: their distinct trigrams, and a row of weights of length 1 or 0 for each text."""
     for part in text_slices(texts, _SLICE_BYTES):

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from nightgate.llm import queries
 from nightgate.llm.frames import held_out
 from nightgate.llm.language import Prototypes, identify_languages, keep_identified, letter_vectors
-from tests.llm.corpus import ODD_TEXTS, documents, with_extras
+from tests.llm.corpus import ODD_TEXTS, documents, prose, with_extras
 from tests.support.compare import assert_same_rows
 
 SAMPLES = {
@@ -63,6 +64,27 @@ def test_any_script_is_learned_and_odd_texts_get_a_defined_result(spark):
     assert_same_rows(keep_identified(docs, prototypes, ["ru"]), docs.where("doc_id = 1"))
 
 
+def test_an_unlearned_language_in_the_same_alphabet_is_rejected_and_the_learned_ones_stay(spark, corpus_dir):
+    docs = spark.read.parquet(f"{corpus_dir}/documents.parquet")
+    prototypes = Prototypes.learn(docs.where(~held_out() & (F.col("lang") != "fr")))
+    given, kept = (dict(rows.groupBy("lang").count().collect()) for rows in (docs, keep_identified(docs, prototypes)))
+    assert kept.get("fr", 0) < 0.1 * given["fr"]
+    assert all(kept[language] >= 0.99 * given[language] for language in prototypes.languages)
+
+
+def test_a_language_with_many_trigrams_is_held_to_its_own_lower_cosines(spark):
+    def ideographs(seed: int) -> str:
+        """A made-up language in which any of 30 signs may follow any other."""
+        return "".join(chr(0x4E00 + sign) for sign in random.Random(seed).choices(range(30), k=1500))
+
+    rows = [(seed, prose(seed, 200), "narrow") for seed in range(400)]
+    docs = documents(spark, rows + [(seed, ideographs(seed), "broad") for seed in range(400)])
+    prototypes, unseen = Prototypes.learn(docs.where("doc_id >= 20")), docs.where("doc_id < 20")
+    assert prototypes.breadths.tolist() == pytest.approx([30**3, 100], rel=0.25)
+    assert identify_languages(unseen, prototypes).where("lang = 'broad' AND score < 0.35").count() == 20
+    assert keep_identified(unseen, prototypes).count() == 40
+
+
 def test_a_tie_goes_to_the_language_that_sorts_first():
     prototypes = Prototypes(("aa", "bb"), np.ones((2, 64)) / 8)
     assert prototypes.nearest(pa.array(["word"]))[0]["lang_pred"].as_py() == "aa"
