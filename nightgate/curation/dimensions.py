@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nightgate.operators.keyed import broadcast_if_few
+from nightgate.session import materialize
 from nightgate.sources.warehouse import Warehouse
 
 DIMENSIONS = ("policy", "customer")
@@ -13,5 +15,20 @@ DIMENSIONS = ("policy", "customer")
 def add_new_keys(warehouse: Warehouse, dimension: str, rows: DataFrame) -> DataFrame:
     """Append the keys of `rows` that the dimension lacks and return them. Stored keys never change."""
     key = f"{dimension}_id"
-    first_seen = rows.where(F.isnotnull(key)).groupBy(key).agg(F.min("loaded_at").alias("first_seen_at"))
-    return warehouse[f"dim_{dimension}"].append_new(first_seen, [key])
+    return warehouse[f"dim_{dimension}"].append_new(_first_seen(rows, key), [key])
+
+
+def withdraw_keys(warehouse: Warehouse, dimension: str, withdrawn: DataFrame, others: DataFrame) -> None:
+    """Date the keys that were first seen in the `withdrawn` rows by the `others` instead, or drop them."""
+    key, table = f"{dimension}_id", warehouse[f"dim_{dimension}"]
+    sightings = withdrawn.select(F.col(key).alias("seen"), "loaded_at").distinct().hint("merge")
+    is_first = (F.col(key) == F.col("seen")) & F.col("first_seen_at").eqNullSafe(F.col("loaded_at"))
+    keys = materialize(table.read().join(sightings, is_first, "left_semi").select(key), "withdrawn_keys")
+    if count := keys.count():
+        keys = broadcast_if_few(keys, count)
+        restored = _first_seen(others, key).join(keys, key, "left_semi")
+        table.overwrite(table.read().join(keys, key, "left_anti").unionByName(restored))
+
+
+def _first_seen(rows: DataFrame, key: str) -> DataFrame:
+    return rows.where(F.isnotnull(key)).groupBy(key).agg(F.min("loaded_at").alias("first_seen_at"))

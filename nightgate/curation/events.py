@@ -5,13 +5,19 @@ The table keeps each event's lineage, so the latest delivery wins in whatever or
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightgate.curation.conform import EVENT_IDENTITY, latest_deliveries, typed_events
-from nightgate.session import concurrently
+from nightgate.functions.values import is_one_of
+from nightgate.operators.keyed import broadcast_if_few
+from nightgate.schemas import EVENT_KEY
+from nightgate.session import concurrently, materialize
+from nightgate.sources.merged_table import MergedTable
 from nightgate.sources.warehouse import Warehouse
 
 
@@ -22,6 +28,15 @@ def merge_events(warehouse: Warehouse, raw: DataFrame) -> None:
     concurrently(warehouse.spark, [upsert, set_aside])
 
 
+def withdraw_events(table: MergedTable, dates: Collection[date], other_raw: DataFrame) -> None:
+    """Put the events that one of `dates` delivered last back to their latest delivery in `other_raw`, or drop them."""
+    is_withdrawn = is_one_of("batch_date", dates)
+    keys = materialize(table.read().where(is_withdrawn).select(*EVENT_KEY), "withdrawn_events")
+    if count := keys.count():
+        earlier = typed_events(other_raw).join(broadcast_if_few(keys, count), list(EVENT_KEY), "left_semi")
+        table.overwrite(table.read().where(~is_withdrawn).unionByName(latest_deliveries(earlier)))
+
+
 def unidentified_rows(raw: DataFrame) -> DataFrame:
     """The RAW rows, as delivered, that lack a readable batch date or key, with the `reason` and a `row_hash`."""
     rows = typed_events(raw, F.struct(*raw.columns).alias("_raw"))

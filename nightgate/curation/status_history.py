@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from nightgate.curation.claims import in_batches
 from nightgate.curation.conform import claim_states
+from nightgate.operators.keyed import broadcast_if_few
+from nightgate.session import materialize
 from nightgate.sources.merged_table import MergedTable
 
 
@@ -54,7 +56,7 @@ def extend_status_history(table: MergedTable, snapshot: DataFrame, dates: Collec
     Only the claims in the added batches change. Dates after all covered ones continue their stored periods.
     A date that comes late, or again, has their periods worked out anew from all covered batches.
     """
-    covered = set(map(date.fromisoformat, table.receipts.get("dates", ())))
+    covered = covered_dates(table)
     batches = in_batches(snapshot, dates)
     claims = batches.select("claim_id").distinct()
     if not covered:
@@ -64,3 +66,18 @@ def extend_status_history(table: MergedTable, snapshot: DataFrame, dates: Collec
     else:
         periods = status_periods(in_batches(snapshot, {*covered, *dates}).join(claims, "claim_id", "left_semi"))
     table.merge(periods, {"dates": sorted(map(str, {*covered, *dates}))})
+
+
+def withdraw_from_status_history(table: MergedTable, snapshot: DataFrame, dates: Collection[date]) -> None:
+    """Work out the periods of the claims that `dates` carried anew from the other covered batches of `snapshot`."""
+    withdrawn, remaining = covered_dates(table) & set(dates), covered_dates(table) - set(dates)
+    if withdrawn:
+        claims = broadcast_if_few(materialize(in_batches(snapshot, withdrawn).select("claim_id").distinct(), "claims"))
+        restated = status_periods(in_batches(snapshot, remaining).join(claims, "claim_id", "left_semi"))
+        untouched = table.read().join(claims, "claim_id", "left_anti")
+        table.overwrite(untouched.unionByName(restated), {"dates": sorted(map(str, remaining))})
+
+
+def covered_dates(table: MergedTable) -> set[date]:
+    """The batches that the stored history is made of."""
+    return set(map(date.fromisoformat, table.receipts.get("dates", ())))

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 from functools import partial
 
 from nightgate.curation.claims import promoted_dates
 from nightgate.curation.conform import typed_snapshot
-from nightgate.curation.dimensions import DIMENSIONS, add_new_keys
-from nightgate.curation.events import merge_events
-from nightgate.curation.status_history import extend_status_history
+from nightgate.curation.dimensions import DIMENSIONS, add_new_keys, withdraw_keys
+from nightgate.curation.events import merge_events, withdraw_events
+from nightgate.curation.status_history import covered_dates, extend_status_history, withdraw_from_status_history
+from nightgate.functions.values import is_one_of
 from nightgate.marts.breakdowns import refresh_policy_mart
 from nightgate.monitoring.profiles import store_distinct_sketches
 from nightgate.session import concurrently
@@ -35,3 +37,31 @@ def extend_derived_tables(warehouse: Warehouse, batch_date: date) -> bool:
     ]
     concurrently(warehouse.spark, steps)
     return True
+
+
+def withdraw_from_derived_tables(warehouse: Warehouse, dates: Collection[date]) -> None:
+    """Make the curated events, dimensions, status history and sketches what they would be without `dates`.
+
+    What those batches brought falls back on the other derived ones. Quarantined events are evidence, and stay.
+    Running it again changes nothing, so a stopped call can be repeated.
+    """
+    history, sketches = warehouse["claim_status_history"], warehouse["batch_sketches"]
+    remaining = covered_dates(history) - set(dates)
+
+    def from_events() -> None:
+        withdraw_events(warehouse["curated_events"], dates, warehouse["raw_events"].read(batch_date=remaining))
+
+    def from_dimension(dimension: str) -> None:
+        batches = (typed_snapshot(warehouse["raw_snapshot"].read(batch_date=days)) for days in (dates, remaining))
+        withdraw_keys(warehouse, dimension, *batches)
+
+    def from_history() -> None:
+        withdraw_from_status_history(history, typed_snapshot(warehouse["raw_snapshot"].read()), dates)
+
+    steps = {
+        "curated_events": from_events,
+        **{f"dim_{dimension}": partial(from_dimension, dimension) for dimension in DIMENSIONS},
+        "claim_status_history": from_history,
+        "batch_sketches": lambda: sketches.overwrite(sketches.read().where(~is_one_of("batch_date", dates))),
+    }
+    concurrently(warehouse.spark, [step for name, step in steps.items() if warehouse[name].exists()])

@@ -12,15 +12,17 @@ from nightgate.curation.claims import final_rows, in_batches, promoted_dates, wi
 from nightgate.curation.conform import typed_snapshot
 from nightgate.evidence.audit import record_withdrawals
 from nightgate.functions.values import is_one_of
+from nightgate.marts.breakdowns import refresh_policy_mart
 from nightgate.marts.daily import refresh_mart
 from nightgate.operators.keyed import broadcast_if_few, latest_per_key, union_all
+from nightgate.plans.derived import withdraw_from_derived_tables
 from nightgate.schemas import CURATED_CLAIMS
 from nightgate.session import local_frame, materialize
 from nightgate.sources.warehouse import Warehouse
 
 
 def withdraw_dates(warehouse: Warehouse, dates: Collection[date], baseline: DataFrame | None = None) -> DataFrame:
-    """Make the curated claims what they would be had `dates` never been promoted, and correct the mart.
+    """Make the curated claims, the derived tables and the marts what they would be had `dates` never been promoted.
 
     A claim that one of them carried last is RESTORED from its newest other promoted batch, else from `baseline`,
     the curated rows from before anything in RAW was merged, and else REMOVED. The report has a row for each, with
@@ -40,9 +42,13 @@ def withdraw_dates(warehouse: Warehouse, dates: Collection[date], baseline: Data
             affected.where("action = 'RESTORED'"),
             baseline.where(added_without_id),
         ])
+        # The dates count as promoted until the last of these writes, so a repeated call finishes a stopped one.
+        withdraw_from_derived_tables(warehouse, withdrawn)
         record_withdrawals(warehouse, [receipt.partition(" ")[2] for receipt in receipts])
         curated.overwrite(rows.select(*CURATED_CLAIMS.names), receipts)
     refresh_mart(warehouse, withdrawn=dates)
+    if warehouse["policy_mart"].exists():
+        refresh_policy_mart(warehouse)
     return affected
 
 

@@ -7,6 +7,7 @@ from datetime import datetime
 import pytest
 
 from nightgate.curation.claims import merge_dates, promoted_dates
+from nightgate.curation.dimensions import add_new_keys
 from nightgate.evidence.audit import Run, open_runs
 from nightgate.marts.daily import refresh_mart
 from nightgate.plans import duckdb_sql, queries
@@ -17,7 +18,19 @@ from nightgate.plans.replay import retry_batches, salvage_date
 from nightgate.plans.rollback import withdraw_dates
 from tests.support.compare import assert_matches_sql
 from tests.support.deliveries import claim, write_pair
-from tests.support.rows import DAY_1, DAY_2, DAY_3, DAY_4, Stopped, claim_row, snapshot_of, stopping_before, values
+from tests.support.rows import (
+    DAY_1,
+    DAY_2,
+    DAY_3,
+    DAY_4,
+    Stopped,
+    claim_row,
+    event_row,
+    events_of,
+    snapshot_of,
+    stopping_before,
+    values,
+)
 
 
 def test_a_corrected_file_unblocks_its_date_once_even_if_the_job_stops(warehouse, drop_path, open_drop):
@@ -64,6 +77,40 @@ def test_withdrawn_dates_leave_the_same_table_in_any_order(spark, warehouse, cal
     assert values(warehouse["promotion_history"], "status") == ["WITHDRAWN"] * 2
 
 
+def test_a_withdrawn_date_leaves_the_derived_tables_even_if_the_job_stops(spark, warehouse):
+    loaded = {day: datetime(2026, 3, day.day, 23) for day in (DAY_1, DAY_2, DAY_3)}
+    states = [(DAY_1, "A", "OPEN"), (DAY_2, "A", "DENIED"), (DAY_3, "A", "OPEN")]
+    states += [(DAY_2, "BAD", "OPEN"), (DAY_2, "B", "OPEN"), (DAY_3, "B", "OPEN")]
+    rows = [
+        claim_row(day, key, claim_status=status, policy_id=key, customer_id=key, loaded_at=loaded[day])
+        for day, key, status in states
+    ]
+    payments = [(DAY_1, "A", "10"), (DAY_2, "A", "99"), (DAY_2, "BAD", "5"), (DAY_2, "B", "1"), (DAY_3, "B", "2")]
+    events = [event_row(day, key, event_ts="2026-03-01 09:00:00", amount_delta=paid) for day, key, paid in payments]
+    warehouse["raw_events"].append(events_of(spark, *events))
+    merge_dates(warehouse["curated_claims"], warehouse["raw_snapshot"].append(snapshot_of(spark, *rows)), loaded)
+    known_before = datetime(2025, 1, 1)
+    add_new_keys(warehouse, "customer", snapshot_of(spark, {"customer_id": "BAD", "loaded_at": known_before}))
+    assert all(extend_derived_tables(warehouse, day) for day in loaded)
+
+    with stopping_before("dim_policy"), pytest.raises(Stopped):
+        withdraw_dates(warehouse, [DAY_2])
+    withdraw_dates(warehouse, [DAY_2])
+    first_seen = [("A", loaded[DAY_1]), ("B", loaded[DAY_3])]
+    assert values(warehouse["dim_policy"], "policy_id", "first_seen_at") == first_seen
+    assert values(warehouse["dim_customer"], "customer_id", "first_seen_at") == [*first_seen, ("BAD", known_before)]
+    assert values(warehouse["curated_events"], "claim_id", "amount_delta") == [("A", 10), ("B", 2)]
+    periods = values(warehouse["claim_status_history"], "claim_id", "claim_status", "valid_from", "nights")
+    assert periods == [("A", "OPEN", DAY_1, 2), ("B", "OPEN", DAY_3, 1)]
+    assert set(values(warehouse["batch_sketches"], "batch_date")) == {DAY_1, DAY_3}
+    assert values(warehouse["policy_mart"], "policy_id") == ["A", "B"]
+    assert not extend_derived_tables(warehouse, DAY_2)
+
+    withdraw_dates(warehouse, [DAY_1, DAY_3])
+    emptied = ["curated_events", "dim_policy", "claim_status_history", "batch_sketches", "policy_mart"]
+    assert all(warehouse[name].read().isEmpty() for name in emptied)
+
+
 def test_a_retry_gets_a_free_id_and_leaves_earlier_runs_alone(spark, warehouse):
     clock = datetime(2026, 3, 9, 2, 15)
     warehouse["raw_snapshot"].append(snapshot_of(spark, claim_row(DAY_1, "A"), claim_row(DAY_2, "A", (-1, 0, 0))))
