@@ -35,7 +35,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     it shuffle both sides afresh, even if `table` was just aggregated by `keys`, and only a join of
     that shape lets adaptive execution split a hot key of `rows` over many tasks.
     """
-    renamed = {key: f"_lookup_{key}" for key in keys}
+    prefix = "_lookup_"
+    while any(name.lower().startswith(prefix) for name in (*rows.columns, *table.columns)):
+        prefix = f"_{prefix}"
+    renamed = {key: prefix + key for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(table.withColumnsRenamed(renamed), matches, "left").drop(*renamed.values())
 

@@ -117,3 +117,9 @@ def test_a_hot_key_of_a_lookup_is_split_over_tasks(spark, spark_settings):
     rows = spark.range(90_000, numPartitions=8).withColumn("key", F.expr("if(id % 3 = 0, 0, id)"))
     looked_up = lookup(rows, rows.groupBy("key").count(), ["key"])
     assert "skew=true" in final_plan(looked_up)
+
+
+def test_a_lookup_keeps_columns_that_are_named_like_its_own(spark):
+    rows = spark.range(2).selectExpr("id AS key", "'own' AS _LOOKUP_key", "'too' AS __lookup_key")
+    looked_up = lookup(rows, spark.range(1).selectExpr("id AS key", "'found' AS value"), ["key"])
+    assert_same_rows(looked_up, [(0, "own", "too", "found"), (1, "own", "too", None)])
