@@ -29,7 +29,7 @@ from nightgate.llm.arrays import binaries, bounded_spans
 from nightgate.llm.frames import whole_text
 from nightgate.llm.tokenizing import encoder_for
 from nightgate.session import ship_library
-from nightgate.sources.filesystem import Folder, literal_path
+from nightgate.sources.filesystem import Folder, literal_path, locate
 
 _SHARDS = "shard int, name string, id_type string, n_documents long, n_tokens long"
 _TOKENS_PER_BATCH = 1 << 20
@@ -127,7 +127,7 @@ def _write_shard(batches: Iterator[pa.RecordBatch], folder: str, vocabulary: str
 def _located(path: str) -> tuple[fs.FileSystem, str]:
     if urlparse(path).scheme in ("", "file"):
         return fs.LocalFileSystem(use_mmap=True), path.removeprefix("file:")
-    return fs.FileSystem.from_uri(path)
+    return locate(path)
 
 
 def _mapped(path: str, item_type: str) -> np.ndarray:

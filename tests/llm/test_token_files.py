@@ -4,12 +4,14 @@ import zlib
 from functools import cache
 from itertools import accumulate, pairwise
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyarrow.fs import LocalFileSystem
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer, models
 
@@ -79,6 +81,17 @@ def test_every_row_comes_back_in_order_from_several_shards(spark, tmp_path, spar
     assert [shard[place].tolist() for shard in shards for place in range(len(shard))] == [ids for _, ids in expected]
 
 
+def test_a_shard_is_found_under_the_address_that_spark_has_for_an_object_store(tmp_path):
+    def stand_in(address: str) -> tuple[LocalFileSystem, str]:
+        """A made-up bucket, which like Arrow knows only the scheme `s3`."""
+        return LocalFileSystem(), address.replace("s3://bucket", str(tmp_path))
+
+    for kind, content, item_type in [("tokens", [7, 2], "<u2"), ("offsets", [0, 2], "<u8"), ("documents", [5], "<i8")]:
+        np.array(content, item_type).tofile(tmp_path / f"shard.{kind}")
+    with patch("pyarrow.fs.FileSystem", from_uri=stand_in):
+        assert TokenShard("s3a://bucket", "shard", "<u2")[0].tolist() == [7, 2]
+
+
 def test_no_rows_give_an_empty_manifest_which_is_never_overwritten(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), vocabulary_path(WORDS), 2)
     assert read_token_files(spark, str(tmp_path)).collect() == []
