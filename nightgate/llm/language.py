@@ -22,12 +22,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightgate.llm.arrays import scrambled, text_slices
 from nightgate.llm.characters import CharacterTable, code_points
 from nightgate.llm.frames import spare_name, spread, whole_text
+from nightgate.llm.saved import save_fields, saved_fields
 from nightgate.llm.vectors import summed_by_key
 from nightgate.session import ship_library
 
@@ -95,6 +96,15 @@ class Prototypes:
         breadths = np.array(list(map(_breadth, texts_by_size, lengths / np.sqrt(dimensions))))
         return cls(tuple(learned), bundles / lengths[:, None], breadths)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Prototypes:
+        fields = saved_fields(spark, path)
+        return cls(tuple(fields["languages"]), np.array(fields["vectors"]), np.array(fields["breadths"]))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the prototypes in the new folder `path`, for use on corpora that have no labels."""
+        save_fields(spark, path, vars(self))
+
     def nearest(self, texts: pa.Array, min_fit: float = 0.0) -> pa.Array:
         """For each text, the nearest language as `lang_pred` and its cosine, or 0 if that is less, as `score`.
 

@@ -17,13 +17,15 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nightgate.llm.binary_codes import CODE_BITS, BinaryEncoder, SubstringTables
+from nightgate.llm.saved import save_fields, saved_fields
 from nightgate.llm.vectors import common_width, matrix_of, usable_vector
 from nightgate.operators.keyed import latest_per_key
 from nightgate.session import materialize, ship_library
+from nightgate.sources.filesystem import literal_path
 
 SHARD_BYTES = 16 << 20
 FIT_ROWS = 10_000
@@ -56,6 +58,19 @@ class HashIndex:
         rows = materialize(_encoded(vectors, encoder), "index")
         return cls(encoder, rows, rows.count(), max(1, shard_bytes // (8 * width)))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> HashIndex:
+        ship_library(spark)
+        fields = saved_fields(spark, path)
+        encoder = BinaryEncoder(np.array(fields["centre"]), np.array(fields["projection"]))
+        return cls(encoder, spark.read.parquet(literal_path(f"{path}/rows")), fields["size"], fields["shard_rows"])
+
+    def save(self, path: str) -> None:
+        """Store the index in the new folder `path`. The encoder comes last, so a stopped call leaves none to load."""
+        self.rows.write.parquet(f"{path}/rows")
+        fields = {**vars(self.encoder), "size": self.size, "shard_rows": self.shard_rows}
+        save_fields(self.rows.sparkSession, path, fields)
+
     def search(self, queries: DataFrame, k: int, radius: int | None) -> DataFrame:
         """For each row of `queries`, the `k` rows of other id with the largest inner product within `radius` bits.
 

@@ -14,9 +14,11 @@ from math import log
 from operator import and_
 
 import numpy as np
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from nightgate.llm.saved import save_fields, saved_fields
+
 _CUTS = 128
 _LEARNING_RATE = 0.3
 _LASSO_STEPS = 25
@@ -70,6 +72,17 @@ class RuleEnsemble:
         intercept, *weights = _lasso_logistic(matches, labels, prior, fitting.penalty / len(labels) ** 0.5).tolist()
         return cls(intercept, {rule: weight for rule, weight in zip(by_rows.values(), weights) if weight})
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> RuleEnsemble:
+        fields = saved_fields(spark, path)
+        weights = {tuple(Comparison(**each) for each in rule["if"]): rule["weight"] for rule in fields["rules"]}
+        return cls(fields["intercept"], weights)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the rules in the new folder `path`, for use on corpora that have no labels."""
+        rules = [{"if": list(map(vars, rule)), "weight": weight} for rule, weight in self.weights.items()]
+        save_fields(spark, path, {"intercept": self.intercept, "rules": rules})
+
     def probability(self, features: Column) -> Column:
         """The ensemble as a built-in expression over a struct of the features."""
         terms = [F.when(_holds(rule, features), weight).otherwise(0.0) for rule, weight in self.weights.items()]
