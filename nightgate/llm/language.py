@@ -42,6 +42,8 @@ MIN_FIT = 0.4
 
 # A few texts resemble their prototype just because they make it up, so no breadth below the first is believed.
 _BREADTHS = np.geomspace(100, 1e8, 200)
+# The cosine of a text with n distinct trigrams may fall short by this much over √n through chance alone.
+_SCATTER = 0.5
 _SIZE_BANDS = 2 ** (np.arange(128) / 4)
 _GRAM = 3
 _LETTER_BITS = 21
@@ -108,7 +110,7 @@ class Prototypes:
     def nearest(self, texts: pa.Array, min_fit: float = 0.0) -> pa.Array:
         """For each text, the nearest language as `lang_pred` and its cosine, or 0 if that is less, as `score`.
 
-        A text whose fit with that language is below `min_fit` is `und`.
+        A text whose fit with that language is below `min_fit` is `und`; a short one gets the benefit of the doubt.
         """
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         done = 0
@@ -117,8 +119,9 @@ class Prototypes:
             profiles = _bundled(grams, weights[rows], self.vectors.shape[1])
             cosines = profiles @ self.vectors.T / np.linalg.norm(profiles, axis=1, keepdims=True)
             best, score = cosines.argmax(axis=1), cosines.max(axis=1).clip(0, 1)
-            breadths = np.broadcast_to(self.breadths, len(self.languages))[best]
-            fits = score >= min_fit * _usual_cosine(np.count_nonzero(weights[rows], axis=1), breadths)
+            sizes = np.count_nonzero(weights[rows], axis=1)
+            usual = _usual_cosine(sizes, np.broadcast_to(self.breadths, len(self.languages))[best])
+            fits = score + _SCATTER / np.sqrt(sizes) >= min_fit * usual
             names[done + rows[fits]] = np.array(self.languages, object)[best[fits]]
             scores[done + rows] = score
             done += len(weights)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from nightgate.llm import queries
 from nightgate.llm.frames import held_out
-from nightgate.llm.language import Prototypes, identify_languages, keep_identified, letter_vectors
+from nightgate.llm.language import MIN_FIT, Prototypes, identify_languages, keep_identified, letter_vectors
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_extras
 from tests.support.compare import assert_same_rows
 
@@ -85,6 +85,15 @@ def test_a_language_with_many_trigrams_is_held_to_its_own_lower_cosines(spark):
     assert keep_identified(unseen, prototypes).count() == 40
 
 
+def test_a_cosine_that_rejects_a_long_text_is_forgiven_in_a_short_one():
+    def named_at(cosine: float, text: str) -> str:
+        own, other = np.linalg.qr(np.column_stack([profile_by_definition(text), np.ones(256)]))[0].T
+        prototype = cosine * own * np.sign(own @ profile_by_definition(text)) + (1 - cosine**2) ** 0.5 * other
+        return Prototypes(("xx",), prototype[None]).nearest(pa.array([text]), MIN_FIT)[0]["lang_pred"].as_py()
+
+    assert [named_at(0.16, prose(1, words)) for words in (5, 500)] == ["xx", "und"]
+
+
 def test_a_tie_goes_to_the_language_that_sorts_first():
     prototypes = Prototypes(("aa", "bb"), np.ones((2, 64)) / 8)
     assert prototypes.nearest(pa.array(["word"]))[0]["lang_pred"].as_py() == "aa"
