@@ -33,6 +33,8 @@ from nightgate.session import materialize
 
 _SETS = "node long, text_key binary, size long, centrality long, prefix array<long>, shingles array<long>"
 _HUB_GROWTH = 16
+# Up to this many, Spark picks a token's hubs in every task before the shuffle, so a hot token fills no task.
+_MAX_HUBS = 1000
 
 
 @dataclass(frozen=True)
@@ -111,7 +113,7 @@ def _classified(docs: DataFrame, similarity: Similarity, block_bytes: int) -> tu
         earlier_crowd, crowd = crowd, _largest_crowd(members, similarity)
         if crowd <= _HUB_GROWTH or crowd > earlier_crowd / 2:
             break
-        hubs *= _HUB_GROWTH
+        hubs = min(hubs * _HUB_GROWTH, _MAX_HUBS)
     members = _merged(members, _open_pairs(members, similarity), sets, similarity)
 
     nodes = with_class(sets.select("node", "text_key", "size"), members.select("node", "component"))
