@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightgate.controls.register import NON_NEGATIVE, PRIVACY_DOMAIN
-from nightgate.curation.claims import TRACED_COLUMNS, merge_batches, promote_runs
+from nightgate.curation.claims import TRACED_COLUMNS, batch_dates, merge_batches, promote_runs
+from nightgate.curation.conform import typed_snapshot
 from nightgate.evidence.audit import Run
 from nightgate.functions.claims import claim_key
 from nightgate.functions.values import money_total
@@ -36,6 +38,23 @@ def salvage(warehouse: Warehouse, snapshot: DataFrame, runs: Sequence[Run] = ())
     return _account(snapshot, set_aside.read())
 
 
+def admitted_rows(warehouse: Warehouse, dates: Collection[date]) -> DataFrame:
+    """The curated columns and lineage of the RAW rows of `dates`, without the rows that a salvage set aside.
+
+    Whatever is built from promoted batches must start here. Only the salvaged dates are shuffled for it.
+    """
+
+    def batches(days: Collection[date]) -> DataFrame:
+        return typed_snapshot(warehouse["raw_snapshot"].read(batch_date=days)).select(*TRACED_COLUMNS)
+
+    quarantine = warehouse["quarantined_claims"]
+    salvaged = batch_dates(quarantine.read(batch_date=dates)) if quarantine.exists() else []
+    if not salvaged:
+        return batches(dates)
+    set_aside = quarantine.read(batch_date=salvaged).select(*TRACED_COLUMNS)
+    return batches(set(dates) - set(salvaged)).union(batches(salvaged).exceptAll(set_aside))
+
+
 def split_rows(snapshot: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows of `snapshot` that can be promoted, and the others with their `disposition`.
 

@@ -7,9 +7,9 @@ from datetime import date
 from functools import partial
 
 from nightgate.curation.claims import promoted_dates
-from nightgate.curation.conform import typed_snapshot
 from nightgate.curation.dimensions import DIMENSIONS, add_new_keys, withdraw_keys
 from nightgate.curation.events import merge_events, withdraw_events
+from nightgate.curation.quarantine import admitted_rows
 from nightgate.curation.status_history import covered_dates, extend_status_history, withdraw_from_status_history
 from nightgate.functions.values import is_one_of
 from nightgate.marts.breakdowns import refresh_policy_mart
@@ -21,13 +21,13 @@ from nightgate.sources.warehouse import Warehouse
 def extend_derived_tables(warehouse: Warehouse, batch_date: date) -> bool:
     """Add a batch to the curated events, dimensions, status history and sketches, and refresh the policy mart.
 
-    Nothing gets past the gate this way: it returns False for a date that no run has promoted.
-    Running it again changes nothing.
+    Nothing gets past the gate this way: it returns False for a date that no run has promoted, and leaves out
+    quarantined rows. Running it again changes nothing.
     """
     if batch_date not in promoted_dates(warehouse["curated_claims"]):
         return False
-    snapshot = typed_snapshot(warehouse["raw_snapshot"].read(batch_date=[batch_date]))
-    every_batch = typed_snapshot(warehouse["raw_snapshot"].read())
+    snapshot = admitted_rows(warehouse, [batch_date])
+    every_batch = admitted_rows(warehouse, {batch_date, *covered_dates(warehouse["claim_status_history"])})
     steps = [
         partial(merge_events, warehouse, warehouse["raw_events"].read(batch_date=[batch_date])),
         *[partial(add_new_keys, warehouse, dimension, snapshot) for dimension in DIMENSIONS],
@@ -52,11 +52,10 @@ def withdraw_from_derived_tables(warehouse: Warehouse, dates: Collection[date])
         withdraw_events(warehouse["curated_events"], dates, warehouse["raw_events"].read(batch_date=remaining))
 
     def from_dimension(dimension: str) -> None:
-        batches = (typed_snapshot(warehouse["raw_snapshot"].read(batch_date=days)) for days in (dates, remaining))
-        withdraw_keys(warehouse, dimension, *batches)
+        withdraw_keys(warehouse, dimension, admitted_rows(warehouse, dates), admitted_rows(warehouse, remaining))
 
     def from_history() -> None:
-        withdraw_from_status_history(history, typed_snapshot(warehouse["raw_snapshot"].read()), dates)
+        withdraw_from_status_history(history, admitted_rows(warehouse, covered_dates(history)), dates)
 
     steps = {
         "curated_events": from_events,

@@ -8,8 +8,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightgate.curation.claims import final_rows, in_batches, promoted_dates, withdrawal_receipts
-from nightgate.curation.conform import typed_snapshot
+from nightgate.curation.claims import final_rows, promoted_dates, withdrawal_receipts
+from nightgate.curation.quarantine import admitted_rows
 from nightgate.evidence.audit import record_withdrawals
 from nightgate.functions.values import is_one_of
 from nightgate.marts.breakdowns import refresh_policy_mart
@@ -53,13 +53,11 @@ def withdraw_dates(warehouse: Warehouse, dates: Collection[date], baseline: Data
 
 
 def _earlier_states(warehouse: Warehouse, withdrawn: set[date], remaining: set[date], baseline: DataFrame) -> DataFrame:
-    def batches(days: set[date]) -> DataFrame:
-        return in_batches(typed_snapshot(warehouse["raw_snapshot"].read(batch_date=days)), days)
-
-    carried = batches(withdrawn).where(F.isnotnull("claim_id")).groupBy("claim_id")
+    carried = admitted_rows(warehouse, withdrawn).where(F.isnotnull("claim_id")).groupBy("claim_id")
     claims = materialize(carried.agg(F.max("batch_date").alias("withdrawn_date")), "carried_claims")
     ids = broadcast_if_few(claims.select("claim_id"))
-    in_raw, in_baseline = (rows.join(ids, "claim_id", "left_semi") for rows in (batches(remaining), baseline))
+    earlier = admitted_rows(warehouse, remaining), baseline
+    in_raw, in_baseline = (rows.join(ids, "claim_id", "left_semi") for rows in earlier)
     from_raw = final_rows(in_raw).withColumn("raw_date", F.col("batch_date"))
     fallbacks = latest_per_key(union_all([from_raw, in_baseline]), ["claim_id"], ["raw_date"])
 

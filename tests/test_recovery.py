@@ -138,3 +138,15 @@ def test_a_salvaged_batch_is_audited_and_counts_as_promoted(spark, warehouse):
     assert values(salvage_date(warehouse, DAY_1), "disposition") == ["NEGATIVE_AMOUNT", "PROMOTED"]
     assert values(warehouse["run_audit"], "status", "record_count") == [("PASSED", 1)]
     assert values(warehouse["promotion_history"], "status") == ["PROMOTED"] and extend_derived_tables(warehouse, DAY_1)
+
+
+def test_quarantined_rows_are_neither_derived_nor_restored(spark, warehouse):
+    sound, negative = claim_row(DAY_1, "A", policy_id="P"), claim_row(DAY_1, "B", (-1, 0, 0), policy_id="Q")
+    raw = warehouse["raw_snapshot"].append(snapshot_of(spark, sound, sound, negative, claim_row(DAY_2, "B")))
+    salvage_date(warehouse, DAY_1)
+    merge_dates(warehouse["curated_claims"], raw, [DAY_2])
+    assert values(withdraw_dates(warehouse, [DAY_2]), "claim_id", "action") == [("B", "REMOVED")]
+
+    assert extend_derived_tables(warehouse, DAY_1)
+    assert values(warehouse["claim_status_history"], "claim_id") == ["A"]
+    assert values(warehouse["dim_policy"], "policy_id") == ["P"]
