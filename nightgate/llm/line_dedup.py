@@ -4,7 +4,8 @@ The units are lines, or paragraphs, with case and white space normalised. A pass
 a line changes that line's digest and would slip through, so every run of `passage_words` words is a unit
 too. Hashing all of those globally would be costly. A first exchange therefore counts only anchors, the
 least-hashed phrase of each run (winnowing: Schleimer, Wilkerson and Aiken, SIGMOD 2003). A run whose anchor
-occurs once cannot be repeated, so leaving it out changes no result.
+occurs once cannot be repeated, so leaving it out changes no result. The same exchange counts every short line,
+to tell boilerplate from a few words that recur by chance.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightgate.llm.arrays import column_of, first_of_run, run_offsets
+from nightgate.llm.arrays import column_of, first_of_run, run_offsets, scrambled
 from nightgate.llm.blocks import Tally, TextBlocks
 from nightgate.llm.frames import spare_name, whole_text
 from nightgate.llm.words import Words, sliding
@@ -33,11 +34,16 @@ _DIGEST_BOUND = 1 << 63
 
 @dataclass(frozen=True)
 class Units:
-    """What is compared. Shorter lines than `min_words` recur by chance and stay; passages may be None."""
+    """What is compared; passages may be None.
+
+    A line shorter than `min_words` is spared only if the corpus's distinct rows hold it at most `chance_count`
+    times in all, and its text is not a line-for-line copy of an earlier one.
+    """
 
     paragraphs: bool = False
     min_words: int = 5
     passage_words: int | None = 50
+    chance_count: int = 3
 
 
 def remove_repeats(
@@ -89,19 +95,22 @@ def _without(text: Column, spans: Column) -> Column:
 
 
 def _repeated_spans(blocks: TextBlocks, units: Units) -> DataFrame:
-    anchor_bound = blocks.short_keys
-
-    def count_anchors(rows: pa.Table, _: Tally) -> Tally:
-        return Tally.of_counts(_anchors(_normalised(rows), units.passage_words, anchor_bound)[0])
+    def count(rows: pa.Table, _: Tally) -> Tally:
+        words = _normalised(rows)
+        digests, _, sizes = _lines(words, units)
+        keys = _count_keys(digests[sizes < units.min_words])
+        if width := units.passage_words:
+            keys = np.concatenate([keys, _anchors(words, width)[0]])
+        return Tally.of_counts(keys)
 
     def earliest_ranks(rows: pa.Table, shared: Tally) -> Tally:
         words = _normalised(rows)
-        digests, firsts, _ = _units_by_digest(words, units, shared, anchor_bound)
+        digests, firsts, _ = _units_by_digest(words, units, shared)
         return _earliest(digests, rows["rank"].to_numpy()[words.text_of[firsts]])
 
     def locate(_: int, rows: pa.Table, shared: Tally) -> pa.Table:
         words = _normalised(rows)
-        digests, firsts, sizes = _units_by_digest(words, units, shared, anchor_bound)
+        digests, firsts, sizes = _units_by_digest(words, units, shared)
         texts = words.text_of[firsts]
         ranks = rows["rank"].to_numpy()[texts]
         in_earlier_text = ranks > shared.get(digests, _earliest(digests, ranks).get(digests, 0))
@@ -111,18 +120,22 @@ def _repeated_spans(blocks: TextBlocks, units: Units) -> DataFrame:
         changed = rows.select(["rank", "text_key"]).take(pa.array(list(spans), pa.int64()))
         return changed.append_column("spans", pa.array(list(spans.values()), _ARROW_SPANS))
 
-    anchors = blocks.share(count_anchors, np.add, anchor_bound) if units.passage_words else None
-    earliest = blocks.share(earliest_ranks, np.minimum, _DIGEST_BOUND, anchors)
-    # Anchors are even and digests odd, so one tally can hold both.
-    known = earliest if anchors is None else earliest.union(anchors)
-    return blocks.apply(locate, f"rank long, text_key long, spans {_SPANS}", known)
+    counts = blocks.share(count, np.add, _DIGEST_BOUND)
+    earliest = blocks.share(earliest_ranks, np.minimum, _DIGEST_BOUND, counts)
+    # The keys of counts are even and those of ranks odd, so one tally can hold both.
+    return blocks.apply(locate, f"rank long, text_key long, spans {_SPANS}", earliest.union(counts))
 
 
 def _normalised(rows: pa.Table) -> Words:
     return Words(pc.utf8_lower(column_of(rows, "text")))
 
 
-def _anchors(words: Words, width: int, bound: int) -> tuple[np.ndarray, np.ndarray]:
+def _count_keys(hashes: np.ndarray) -> np.ndarray:
+    """Even keys from the low bits, which are evenly spread even in the least of many hashes."""
+    return hashes % np.uint64(_DIGEST_BOUND // 2) * 2
+
+
+def _anchors(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The anchors of the runs of `width` words, and how many consecutive runs each one stands for.
 
     That is never more than `width`, so a passage that recurs within one text still counts twice.
@@ -132,20 +145,36 @@ def _anchors(words: Words, width: int, bound: int) -> tuple[np.ndarray, np.ndarr
     least = sliding(words.window_hashes(phrase_words), width - phrase_words + 1, np.minimum)[starts]
     stretch = first_of_run(least, words.text_of[starts])
     offsets = run_offsets(stretch, (np.arange(len(starts)) - stretch) // width)
-    return least[offsets[:-1]] % np.uint64(bound // 2) * 2, np.diff(offsets)
+    return _count_keys(least[offsets[:-1]]), np.diff(offsets)
+
+
+def _lines(words: Words, units: Units) -> tuple[np.ndarray, ...]:
+    """Digest, first word and word count of every line or paragraph that has a word."""
+    offsets = words.line_offsets(2 if units.paragraphs else 1)
+    firsts, sizes = offsets[:-1], np.diff(offsets)
+    return words.run_hashes(firsts, sizes), firsts, sizes
+
+
+def _whole_texts(words: Words, digests: np.ndarray, firsts: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Digest, first word and word count of each text that holds a `chosen` one of these lines."""
+    texts, sums = words.text_of[firsts], np.zeros(len(words.counts), np.uint64)
+    np.add.at(sums, texts, scrambled(digests + (firsts - words.offsets[texts]).view(np.uint64)))
+    holders = np.unique(texts[chosen])
+    return sums[holders], words.offsets[holders], words.counts[holders]
 
 
-def _units_by_digest(words: Words, units: Units, shared: Tally, bound: int) -> tuple[np.ndarray, ...]:
+def _units_by_digest(words: Words, units: Units, shared: Tally) -> tuple[np.ndarray, ...]:
     """Digest, first word and word count of each unit that may be repeated, by digest and then position."""
-    lines = words.line_offsets(2 if units.paragraphs else 1)
-    long_enough = np.diff(lines) >= units.min_words
-    firsts, sizes = lines[:-1][long_enough], np.diff(lines)[long_enough]
-    digests = words.run_hashes(firsts, sizes)
+    digests, firsts, sizes = _lines(words, units)
+    short, by_chance = sizes < units.min_words, np.zeros(len(sizes), bool)
+    by_chance[short] = shared.frequencies(_count_keys(digests[short])) <= units.chance_count
+    found = [(digests[~by_chance], firsts[~by_chance], sizes[~by_chance])]
+    found.append(_whole_texts(words, digests, firsts, by_chance))
     if width := units.passage_words:
-        anchors, runs = _anchors(words, width, bound)
+        anchors, runs = _anchors(words, width)
         passages = words.window_starts(width)[np.repeat(shared.frequencies(anchors) > 1, runs)]
-        digests = np.concatenate([digests, words.window_hashes(width)[passages]])
-        firsts, sizes = np.concatenate([firsts, passages]), np.concatenate([sizes, np.full(len(passages), width)])
+        found.append((words.window_hashes(width)[passages], passages, np.full(len(passages), width)))
+    digests, firsts, sizes = map(np.concatenate, zip(*found))
     digests = digests >> 1 | 1
     order = np.argsort(digests, kind="stable")
     return digests[order], firsts[order], sizes[order]

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,13 +14,19 @@ from tests.support.compare import assert_same_rows
 
 def words_left(rows: list[tuple[int, str | None]], units: Units) -> dict[int, list[str]]:
     """Walk through the corpus in order, remembering where each unit was seen first."""
-    first_seen, left = {}, {}
+    first_seen, left, parsed = {}, {}, []
     for doc_id, text in sorted(rows):
         found = list(WORD.finditer(text or ""))
         words = [match.group().lower() for match in found]
         gaps = [text[a.end() : b.start()] for a, b in zip(found, found[1:])]
         cuts = [0, *(place + 1 for place, gap in enumerate(gaps) if gap.count("\n") > units.paragraphs), len(words)]
-        runs = [("line", start, end) for start, end in zip(cuts, cuts[1:]) if end - start >= units.min_words]
+        parsed.append((doc_id, found, words, list(zip(cuts, cuts[1:]))))
+    counts = Counter(tuple(words[start:end]) for _, _, words, lines in parsed for start, end in lines)
+    for doc_id, found, words, lines in parsed:
+        runs = [(tuple(lines), 0, len(words))]
+        for start, end in lines:
+            if end - start >= units.min_words or counts[tuple(words[start:end])] > units.chance_count:
+                runs.append(("line", start, end))
         if width := units.passage_words:
             runs += [("passage", start, start + width) for start in range(len(words) - width + 1)]
         removed = set()
@@ -54,6 +61,17 @@ def test_lines_and_passages_match_brute_force(spark, units):
     assert_matches_brute_force(results, rows, units)
 
 
+@pytest.mark.parametrize("block_bytes", [None, 100])
+def test_short_lines_go_unless_they_are_rare_enough_to_be_chance(spark, block_bytes):
+    # The notices and the texts around them are made up for this test.
+    own = [prose(seed, 8) for seed in range(7)]
+    frequent = [f"{text}\nAll rights reserved." for text in own[:4]]
+    rare = [f"{text}\nThe end." for text in own[4:]]
+    texts = [*frequent, *rare, "\n".join(["Buy now."] * 9), "Two\nshort lines", "TWO\nshort  lines"]
+    results = remove_repeats(documents(spark, enumerate(texts)), block_bytes=block_bytes).sort("doc_id").collect()
+    assert [row.text for row in results] == [frequent[0], *own[1:4], *rare, "Buy now.", "Two\nshort lines", ""]
+
+
 def test_the_lines_around_a_cut_keep_their_breaks_and_indents(spark):
     line, passage = "Größe zählt hier gar nicht", prose(1, 50)
     texts = [f"{line}\nsee {passage}", f"é\n  {line}\n    kept", f"{line}\n  kept", f"a {passage} b", f"c\n{passage} d"]
