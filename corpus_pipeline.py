@@ -21,7 +21,8 @@ from nightgate.session import build_session, materialize, scratch_space
 from nightgate.sources.tables import read_any_layout
 
 # Repeating documents would undo the stages before, so large sources are thinned and none is read twice.
-SINGLE_PASS_MIX = Mix(budget=0.85, target_entropy=0.995, max_epochs=1.0)
+# Only the words that the weights rule out are dropped, and evening out may cost no more than 15% of them.
+SINGLE_PASS_MIX = Mix(budget=0.85, target_entropy=0.995, max_epochs=1.0, fill=True)
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

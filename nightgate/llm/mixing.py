@@ -27,6 +27,7 @@ class Mix:
 
     `budget` is its tokens as a multiple of the corpus's. The weights are flattened just until their entropy is
     `target_entropy` times that of equal weights, but never so far that a source is read over `max_epochs` times.
+    With `fill`, `budget` is only the least: the mix is the largest that those weights allow within `max_epochs`.
     """
 
     budget: float = 1.0
@@ -34,6 +35,7 @@ class Mix:
     max_epochs: float = 4.0
     block_tokens: int = 1 << 14
     seed: int = 0
+    fill: bool = False
 
     def __post_init__(self) -> None:
         if not 0 < self.budget <= self.max_epochs:
@@ -73,7 +75,8 @@ def plan_mix(docs: DataFrame, mix: Mix = Mix(), tokens: Column | None = None) ->
     sources_by_tokens = dict(totals.groupBy("tokens").count().collect())
     exponent = temperature_exponent(sources_by_tokens, mix)
     weight = F.pow("tokens", exponent) / _power_sum(sources_by_tokens, exponent)
-    asked = F.round(weight * mix.budget * _power_sum(sources_by_tokens, 1)).cast("long")
+    budget = _largest_budget(sources_by_tokens, exponent, mix) if mix.fill and sources_by_tokens else mix.budget
+    asked = F.round(weight * budget * _power_sum(sources_by_tokens, 1)).cast("long")
     budgets = totals.withColumns({
         "exponent": F.lit(exponent),
         "weight": weight,
@@ -143,6 +146,12 @@ def _turn(draw: Column, blocks: Column, epoch: Column, mix: Mix) -> Column:
     return F.xxhash64(F.lit(mix.seed), "source", epoch, F.pmod(draw, blocks))
 
 
+def _largest_budget(sources_by_tokens: Mapping[int, int], exponent: float, mix: Mix) -> float:
+    """The budget at which the source with the least tokens per weight, the smallest, is read `max_epochs` times."""
+    tokens_per_weight = min(sources_by_tokens) ** (1 - exponent) * _power_sum(sources_by_tokens, exponent)
+    return mix.max_epochs * tokens_per_weight / _power_sum(sources_by_tokens, 1)
+
+
 def _power_sum(sources_by_tokens: Mapping[int, int], exponent: float) -> float:
     return fsum(count * tokens**exponent for tokens, count in sources_by_tokens.items())
 

@@ -2,6 +2,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from nightgate.session import materialize
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_extras
@@ -31,6 +33,15 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert sum(row.length for row in pieces) == sum(row.doc_tokens for row in pieces if row.start == 0)
 
 
+@pytest.mark.parametrize("sizes, kept", [([40], [40]), ([50, 52], [50, 52]), ([100, 130], [100, 118])])
+def test_mixing_drops_only_what_the_weights_rule_out(spark, sizes, kept):
+    sources = [str(source) for source, size in enumerate(sizes) for _ in range(size)]
+    docs = documents(spark, [(doc_id, prose(doc_id, 10), "xx", source) for doc_id, source in enumerate(sources)])
+    mixed = corpus_pipeline.mix_by_temperature(spark, docs, "unused").collect()
+    assert Counter(int(row.source) for row in mixed) == dict(enumerate(kept))
+    assert len({row.doc_id for row in mixed}) == len(mixed)
+
+
 def test_no_documents_give_no_pieces(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
