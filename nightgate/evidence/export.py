@@ -1,8 +1,9 @@
 """Evidence as JSON documents for offline audit: {"run_id": ..., "results": [...], "audit": [...]} for each run.
 
-A run's document is in the file named after the date in its id, such as `2026-02-08.json`, or else in
-`undated.json`. A file holds its documents one after another, as `jq` reads them. Every entry has a line of its
-own, so a document of any size is written as a stream of lines and read back by many tasks.
+A run's document is in the parts named after the date in its id, such as `2026-02-08.a000000.json`, or else after
+`undated`. Joined in the order of their names, a date's parts hold its documents one after another, as
+`cat 2026-02-08.*.json | jq` reads them. Every entry has a line of its own, so many tasks write and read a date or
+a document of any size. Exports take turns at the letters `a` and `b`; the file `_current` names the one in force.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 import re
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +24,7 @@ from nightgate.sources.stored_table import fit_to
 
 _DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _UNDATED = "undated"
+_RESULTS, _AUDIT, _END = range(3)
 # Spark would write only milliseconds. It reads any ISO time without being told the format, and faster so.
 _WRITING = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -37,24 +39,26 @@ class EvidenceExport:
     def write(self, results: DataFrame, audit: DataFrame) -> None:
         """Write a document for every run that has results, in place of those of an earlier export.
 
-        Each file is replaced in one step, so after a stop a run has its old or its new document, never both.
-        A file that an earlier export listed and that gets no document now is left empty.
+        `_current` changes in one step once all parts are in place, so after a stop it names the whole old export
+        or the whole new one. A file that an earlier export listed and that gets no lines now is left empty.
         """
-        draft = self.folder.new_name("_draft-")
+        draft, letter = self.folder.new_name("_draft-"), "b" if self._current() == "a" else "a"
         lines = _document_lines(results, audit)
-        lines.write.option("maxRecordsPerFile", 0).partitionBy("file").text(self.folder.path_of(draft), "none")
-        written = {name.removeprefix("file=") for name in self.folder.names(draft) if name.startswith("file=")}
+        lines.write.option("maxRecordsPerFile", 0).partitionBy("stem").text(self.folder.path_of(draft), "none")
+        written = self._parts(draft, letter)
         listed = sorted({*self._listed(), *written})
+        own = {name for name in listed if f".{letter}" in name}
 
         def publish(name: str, content: str = "") -> None:
-            source = f"{draft}/file={name}"
+            source = written.get(name, f"{draft}/{name}")
             if name not in written:
-                self.folder.publish(f"{source}/part", content.encode())
-            (part,) = self.folder.names(source)
-            self.folder.put_in_place(f"{source}/{part}", name)
+                self.folder.publish(source, content.encode())
+            self.folder.put_in_place(source, name)
 
         publish("_files", "\n".join(listed))
-        concurrently(self.spark, [partial(publish, name) for name in listed])
+        concurrently(self.spark, [partial(publish, name) for name in own])
+        publish("_current", letter)
+        concurrently(self.spark, [partial(publish, name) for name in listed if name not in own])
         self.folder.discard(draft)
 
     def results(self, run_id: str | None = None) -> DataFrame:
@@ -67,12 +71,26 @@ class EvidenceExport:
         """The exported audit rows: all, or those of one run, for which only its own file is read."""
         return self._entries("audit", RUN_AUDIT, run_id)
 
+    def _parts(self, draft: str, letter: str) -> dict[str, str]:
+        """The files in `draft` by the names that they are to have, numbered in the order of their tasks."""
+        parts = {}
+        for folder in (name for name in self.folder.names(draft) if name.startswith("stem=")):
+            names = sorted(self.folder.names(f"{draft}/{folder}"), key=lambda name: int(name.split("-")[1]))
+            for number, name in enumerate(names):
+                parts[f"{folder.removeprefix('stem=')}.{letter}{number:06d}.json"] = f"{draft}/{folder}/{name}"
+        return parts
+
+    def _current(self) -> str | None:
+        return self.folder.read_text("_current") if self.folder.exists("_current") else None
+
     def _listed(self) -> list[str]:
         listing = self.folder.read_text("_files") if self.folder.exists("_files") else ""
-        return re.findall(rf"(?:{_DATE}|{_UNDATED})\.json", listing)
+        return re.findall(rf"(?:{_DATE}|{_UNDATED})(?:\.[ab][0-9]+)?\.json", listing)
 
     def _entries(self, kind: str, schema: StructType, run_id: str | None) -> DataFrame:
-        files = "*.json" if run_id is None else file_of(run_id)
+        stems = f"{{????-??-??,{_UNDATED}}}" if run_id is None else stem_of(run_id)
+        # An export in the older layout has one file per date and no letter.
+        files = f"{stems}.{letter}*.json" if (letter := self._current()) else f"{stems}.json"
         lines = self.spark.read.text(literal_path(self.folder.path), pathGlobFilter=files)
         entry = F.substr("value", F.lit(2))
         of_kind = lines.where(entry.startswith(f'{{"kind":"{kind}"'))
@@ -80,32 +98,40 @@ class EvidenceExport:
         return rows if run_id is None else rows.where(F.col("run_id") == run_id)
 
 
-def file_of(run_id: str) -> str:
-    """The name of the file that holds the document of a run."""
+def stem_of(run_id: str) -> str:
+    """How the names of the parts that hold the document of a run begin."""
     found = re.search(_DATE, run_id)
-    return f"{found[0] if found else _UNDATED}.json"
+    return found[0] if found else _UNDATED
 
 
 def _document_lines(results: DataFrame, audit: DataFrame) -> DataFrame:
-    """Each entry as the `text` to write to its `file`, in order, with whatever its document needs around it."""
+    """Each line's `stem` and `text`, in order within and across partitions, which may divide a document."""
 
-    def entries(rows: DataFrame, schema: StructType, kind: str) -> DataFrame:
+    def entries(rows: DataFrame, schema: StructType, kind: str, section: int) -> DataFrame:
         entry = F.to_json(F.struct(F.lit(kind).alias("kind"), *schema.names), _WRITING)
-        return fit_to(rows, schema).select("run_id", F.lit(kind == "audit").alias("is_audit"), entry.alias("entry"))
+        return rows.select("run_id", F.lit(section).alias("section"), entry.alias("entry"))
 
+    results, audit = fit_to(results, CONTROL_RESULT), fit_to(audit, RUN_AUDIT)
+    runs = results.select(F.col("run_id").alias("exported")).distinct()
+    audit = audit.join(runs, F.col("run_id").eqNullSafe(F.col("exported")), "left_semi")
+    rows = entries(results, CONTROL_RESULT, "result", _RESULTS).union(entries(audit, RUN_AUDIT, "audit", _AUDIT))
     stem = F.coalesce(F.nullif(F.regexp_extract("run_id", _DATE, 0), F.lit("")), F.lit(_UNDATED))
-    rows = entries(results, CONTROL_RESULT, "result").union(entries(audit, RUN_AUDIT, "audit"))
-    in_run = Window.partitionBy("file", "run_id").orderBy("is_audit", "entry")
-    placed = rows.withColumn("file", F.concat(stem, F.lit(".json"))).repartition("file").withColumns({
-        "previous": F.lag("is_audit").over(in_run),
-        "next": F.lead("is_audit").over(in_run),
-        "has_results": ~F.first("is_audit").over(in_run),
-    })
+    lines = rows.unionByName(_brackets(rows), allowMissingColumns=True).withColumn("stem", stem)
+
+    place = ["stem", "run_id", "section", "entry"]
+    follows_bracket = F.lag("bracket").over(Window.partitionBy(*place).orderBy(F.desc("bracket"))).isNotNull()
+    text = F.coalesce("bracket", F.concat(F.when(follows_bracket, " ").otherwise(","), "entry"))
+    return lines.repartitionByRange(*place).select("stem", text.alias("text"))
+
+
+def _brackets(rows: DataFrame) -> DataFrame:
+    """The lines around each run's lists. One that opens a list sorts with its first `entry`, which takes no comma."""
+
+    def line(section: int, text: Column) -> Column:
+        first = F.min(F.when(F.col("section") == section, F.col("entry")))
+        return F.struct(F.lit(section).alias("section"), first.alias("entry"), text.alias("bracket"))
+
     run_id = F.rtrim(F.to_json(F.struct("run_id"), {"ignoreNullFields": "false"}), F.lit("}"))
-    before = (
-        F.when(F.isnull("previous"), F.concat(run_id, F.lit(',"results":[\n ')))
-        .when(F.col("previous") != F.col("is_audit"), '],"audit":[\n ')
-        .otherwise(",")
-    )
-    after = F.when(F.isnotnull("next"), "").when(F.col("is_audit"), "\n]}").otherwise('\n],"audit":[]}')
-    return placed.where("has_results").select("file", F.concat(before, "entry", after).alias("text"))
+    opening = line(_RESULTS, F.concat(run_id, F.lit(',"results":[')))
+    lines = F.array(opening, line(_AUDIT, F.lit('],"audit":[')), line(_END, F.lit("]}")))
+    return rows.groupBy("run_id").agg(lines.alias("lines")).select("run_id", F.inline("lines"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from nightgate.controls import register
 from nightgate.evidence import dashboard
 from nightgate.evidence.audit import record_promotions
-from nightgate.evidence.export import EvidenceExport, file_of
+from nightgate.evidence.export import EvidenceExport, stem_of
 from nightgate.evidence.results import append_results, upgrade_results, with_register
 from nightgate.evidence.retention import archive_old_runs
 from nightgate.reports import run_report
@@ -59,11 +59,11 @@ def test_the_history_gets_only_the_runs_that_it_lacks(warehouse, audit):
 def documents_in(folder: Path) -> list[dict]:
     """Every document in any file below `folder`, as a plain JSON parser reads it."""
     documents = []
-    for path in sorted(folder.rglob("*.json")):
-        rest = path.read_text("utf-8")
+    for stem in sorted({path.name.partition(".")[0] for path in folder.rglob("*.json")}):
+        rest = "".join(path.read_text("utf-8") for path in sorted(folder.rglob(f"{stem}*.json")))
         while rest:
             document, end = json.JSONDecoder().raw_decode(rest)
-            assert path.name == file_of(document["run_id"])
+            assert stem == stem_of(document["run_id"])
             documents.append(document)
             rest = rest[end:].lstrip()
     return documents
@@ -76,7 +76,7 @@ def test_a_second_export_leaves_one_copy_and_each_run_can_be_found(spark, tmp_pa
     sizes = [(each["run_id"], len(each["results"]), len(each["audit"])) for each in documents_in(tmp_path)]
     assert sizes == [(dated, 1, 0), ('a/"é}', 2, 1)]
     assert values(export.results('a/"é}'), "status", "audit_rows") == [("PASS", 1)] * 2
-    assert [name.rpartition("/")[2] for name in export.audit(dated).inputFiles()] == ["2026-03-02.json"]
+    assert [name.rpartition("/")[2] for name in export.audit(dated).inputFiles()] == ["2026-03-02.b000000.json"]
 
 
 def test_a_run_of_50_000_results_is_one_document(spark, tmp_path, results, audit):
@@ -86,6 +86,36 @@ def test_a_run_of_50_000_results_is_one_document(spark, tmp_path, results, audit
     assert (len(document["results"]), len(document["audit"])) == (50_000, 2) and export.results().count() == 50_000
 
 
+def test_many_tasks_write_a_large_run_and_a_smaller_export_replaces_it(spark, spark_settings, tmp_path, results, audit):
+    spark_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    export = EvidenceExport(spark, str(tmp_path))
+    export.write(spark.range(4000).selectExpr("'hot' AS run_id", "id div 2 AS total_count"), audit("hot", "hot"))
+    sizes = [path.stat().st_size for path in tmp_path.glob("*.json")]
+    assert max(sizes) < sum(sizes) / 4
+    (document,) = documents_in(tmp_path)
+    assert sorted(each["total_count"] for each in document["results"]) == [number // 2 for number in range(4000)]
+    assert len(document["audit"]) == 2 and export.results("hot").count() == 4000
+    for _ in range(2):
+        export.write(results("hot"), audit())
+        assert [len(each["results"]) for each in documents_in(tmp_path)] == [1] == [export.results().count()]
+
+
+def test_a_stopped_export_leaves_the_old_one_in_force(spark, tmp_path, monkeypatch, results, audit):
+    export = EvidenceExport(spark, str(tmp_path))
+    export.write(results("old"), audit())
+    put_in_place = export.folder.put_in_place
+
+    def stop_at_the_switch(draft: str, name: str) -> None:
+        if name == "_current":
+            raise Stopped
+        put_in_place(draft, name)
+
+    monkeypatch.setattr(export.folder, "put_in_place", stop_at_the_switch)
+    with pytest.raises(Stopped):
+        export.write(results("new"), audit())
+    assert values(export.results(), "run_id") == ["old"]
+
+
 def test_one_run_is_looked_up_in_control_order_with_dates_from_its_audit(spark):
     stored = [("r", "C2", None), ("r", "C10", DAY_1), ("r", "C2", None), ("r", "c1", None), ("other", "A", None)]
     columns = ["run_id", "control_id", "batch_date"]
